@@ -143,5 +143,5 @@ def _scan_blocks(
         _scan(blocked, block_keys, order, measures)
         .join(carried, same_block, "left")
         .withColumns(corrected)
-        .drop(*carried.columns)
+        .drop(_BLOCK, *carried.columns)
     )

@@ -101,6 +101,8 @@ def heavy_customers(records: DataFrame, share: float = 0.005) -> DataFrame:
         named.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("records"))
+        # Grouping by a constant gives no row for an empty feed, where merging nothing would fail.
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), count_sum("records").alias("total_records"))
         .select(F.inline(leaders).alias("customer_id", "record_estimate"), "total_records")
         .where(F.col("record_estimate") >= F.col("total_records") * cut)

@@ -49,8 +49,11 @@ def stage_reliability(job_runs: DataFrame, stage_runs: DataFrame) -> DataFrame:
     keys, status = ["job_name", "stage_name"], F.col("status")
     seconds = seconds_between(F.col("started_at"), F.col("finished_at"))
     duration = F.when((status == SUCCESS) & (seconds >= 0), seconds.cast("double"))
-    timed = stage_runs.select("run_id", "stage_name", status, "retry_count", duration.alias("took"))
-    attempts = materialize(salted_join(timed, job_runs.select("run_id", "job_name"), ["run_id"]))
+    timed = stage_runs.select(
+        "stage_run_id", "run_id", "stage_name", status, "retry_count", duration.alias("took")
+    )
+    of_jobs = salted_join(timed, job_runs.select("run_id", "job_name"), ["run_id"])
+    attempts = materialize(of_jobs.drop("stage_run_id", "run_id"))
     tallies = attempts.groupBy(*keys).agg(
         F.count("*").alias("attempts"),
         F.count_if(status == FAILED).alias("failed_attempts"),

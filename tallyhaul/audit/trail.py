@@ -18,12 +18,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhaul import schemas
 from tallyhaul.audit.names import FAILED, LOAD_ANALYTICS, RUNNING, SUCCESS
 from tallyhaul.functions.periods import utc_now
 from tallyhaul.operators.dedup import keep_last
 from tallyhaul.storage.files import Folder, folder_name
+from tallyhaul.storage.snapshot import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -71,14 +73,13 @@ class AuditTrail:
             raise
         self._append(**attempt, **asdict(counts), status=SUCCESS)
 
-    def has_run(self, run_id: str) -> bool:
-        """Whether any stage was ever started under this run id."""
-        return Folder(self.spark, self.path).exists(folder_name("run", run_id))
-
     def events(self, run_id: str | None = None) -> DataFrame:
         """The events of one run, or of all."""
-        runs = "run-*" if run_id is None else folder_name("run", run_id)
-        return self.spark.read.schema(schemas.STAGE_EVENTS).json(f"{self.path}/{runs}")
+        folder = Folder(self.spark, self.path) if run_id is None else self._run_folder(run_id)
+        schema = StructType.fromDDL(schemas.STAGE_EVENTS)
+        if not folder.exists():
+            return no_rows(self.spark, schema)
+        return self.spark.read.json(folder.path, schema, recursiveFileLookup=True)
 
     def stage_runs(self, run_id: str | None = None) -> DataFrame:
         """One row per attempt, with the status and counts of its latest event."""
@@ -127,7 +128,7 @@ class AuditTrail:
 
     def finished_stages(self, run_id: str) -> set[str]:
         """The stages of a run whose latest attempt succeeded."""
-        if not self.has_run(run_id):
+        if not self._run_folder(run_id).exists():
             return set()
         last_events = keep_last(self.events(run_id), ["stage_name"], "event_id")
         return {row.stage_name for row in last_events.where(F.col("status") == SUCCESS).collect()}
@@ -135,10 +136,13 @@ class AuditTrail:
     def _append(self, **event: Any) -> None:
         event.update(event_id=self._next_id(), event_at=utc_now().isoformat())
         line = json.dumps(event)
-        folder = Folder(self.spark, f"{self.path}/{folder_name('run', event['run_id'])}")
+        folder = self._run_folder(event["run_id"])
         folder.add_text(f"{event['event_id']}-{event['stage_name']}.json", line)
         logger.info("%s", line)
 
+    def _run_folder(self, run_id: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{folder_name('run', run_id)}")
+
     def _next_id(self) -> int:
         """Microseconds of the clock, so that ids keep rising across restarts."""
         with self._id_lock:

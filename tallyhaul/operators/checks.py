@@ -64,12 +64,20 @@ def measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def require(rows: DataFrame, checks: Sequence[Check], table_name: str) -> None:
     """Raise ``CheckFailed`` unless the rows pass every check."""
+    if not checks:
+        return
     counts = _violation_counts(rows, checks).first()
     failures = [f"{c.name} ({counts[c.name]} rows)" for c in checks if counts[c.name]]
     if failures:
         raise CheckFailed(f"{table_name} failed its checks: {', '.join(failures)}", rows)
 
 
+def duplicate_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
+    """The keys that break ``unique``, with their number of ``copies`` and further aggregates."""
+    copies = F.count("*").alias("copies")
+    return rows.where(_all_present(keys)).groupBy(*keys).agg(copies, *details).where("copies > 1")
+
+
 def count_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row: ``child_rows``, and the ``orphan_rows`` and ``orphan_keys`` without a parent.
 

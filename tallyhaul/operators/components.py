@@ -1,19 +1,34 @@
 """Connected components by repeated contraction.
 
-Every node joins the neighbour with the lowest hash, and that neighbour's own choice in turn. The
-merged nodes form a smaller graph, on which the step is repeated. With fresh hashes each time, even
-a long chain vanishes in a logarithmic number of steps (Lacki, Mirrokni and Wlodarczyk, "Connected
-Components at Scale via Local Contractions", 2018).
+Each task merges the nodes that its own edges connect. Every node then joins the lowest-hashed node
+that it was merged with in any task, and these leaders form a smaller graph on which the step is
+repeated. With fresh hashes each time, even a chain that is scattered over all tasks vanishes in a
+logarithmic number of steps (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via
+Local Contractions", 2018).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.skew import salted_join
 from tallyhaul.storage.scratch import materialize
 
+# The task code travels with the task, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# With Spark's default batch size, a task holds a million edges at a time.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge ``(a, b)`` to another with one node of its component.
@@ -23,15 +38,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = materialize(_simple_edges(edges))
     merges: list[DataFrame] = []
     while not graph.isEmpty():
-        merges.append(materialize(_choose_leaders(graph, seed=len(merges))))
-        half_moved = materialize(_follow(graph, "a", merges[-1]))
-        graph = materialize(_simple_edges(_follow(half_moved, "b", merges[-1])))
-    if not merges:
-        return graph.toDF("node", "component")
-    labels = merges.pop()
+        members = materialize(_with_leaders(graph, seed=len(merges)))
+        merges.append(members.where("is_first").select("node", "leader"))
+        local_group = Window.partitionBy("task", "root")
+        links = members.select("leader", F.min("leader").over(local_group)).toDF("a", "b")
+        graph = materialize(_simple_edges(links))
+    labels = merges.pop() if merges else graph
     while merges:
-        labels = _follow(merges.pop(), "leader", labels)
-    return materialize(labels.select("node", F.col("leader").alias("component")))
+        moves = labels.toDF("leader", "moved")
+        followed = salted_join(merges.pop(), moves, ["leader"], "left")
+        labels = materialize(followed.select("node", F.coalesce("moved", "leader").alias("leader")))
+    return labels.toDF("node", "component")
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -39,18 +56,37 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours."""
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    return (
-        graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
+def _with_leaders(graph: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``root`` in every task that has it, and the lowest of these as its ``leader``.
+
+    A node with a third of all edges has left the tasks as one row per million of them.
+    """
+    node_type = graph.schema["a"].dataType.simpleString()
+    ranked = graph.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+    rooted = ranked.mapInArrow(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
+    choices = Window.partitionBy("node").orderBy("rank", "root", "task")
+    return rooted.withColumn("task", F.spark_partition_id()).withColumns(
+        {"leader": F.first("root").over(choices), "is_first": F.row_number().over(choices) == 1}
     )
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_moved"))
-    moved = salted_join(rows, moves, [column], "left")
-    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From edges with the ranks of both ends: each node and the lowest-ranked one it reaches."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        a, b, a_rank, b_rank = pa.Table.from_batches(held).columns
+        ends = [pa.table({"rank": a_rank, "node": a}), pa.table({"rank": b_rank, "node": b})]
+        distinct = pa.concat_tables(ends).group_by(["rank", "node"]).aggregate([])
+        nodes = distinct.sort_by([("rank", "ascending"), ("node", "ascending")])
+        numbered = (pc.index_in(end, nodes["node"]).to_numpy() for end in (a, b))
+        roots = nodes.take(_lowest_reachable(*numbered, len(nodes)))
+        found = pa.table({"node": nodes["node"], "root": roots["node"], "rank": roots["rank"]})
+        yield from found.to_batches()
+
+
+def _lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    root = np.arange(node_count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

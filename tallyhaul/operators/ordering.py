@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tallyhaul.functions.periods import seconds_between, timestamp_literal
-from tallyhaul.operators.skew import HotKeys
+from tallyhaul.operators.skew import MAX_LOOKUP_ROWS, HotKeys
 from tallyhaul.session import shuffle_partitions
 
 _BLOCK = "_block"
 _POSITION = "_position"
+_SAMPLED_PER_BLOCK = 50
 
 
 @dataclass(frozen=True)
@@ -85,14 +86,18 @@ def scan_groups(
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return _scan(rows, keys, order, measures)
-    blocked = _cut_into_blocks(rows, order[0], hot.is_hot, hot.slices)
-    return _scan_blocks(blocked, blocked.where(hot.is_hot), keys, order, measures)
+    blocks = sum(hot.slices.values())
+    fraction = min(1.0, _SAMPLED_PER_BLOCK * blocks / hot.estimated_rows)
+    blocked = _cut_into_blocks(rows, order[0], hot.is_hot, blocks, fraction)
+    carried = _carried(blocked.where(hot.is_hot), keys, order, measures)
+    return _scan_blocks(blocked, carried, len(hot.slices) * blocks, keys, order, measures)
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """``scan_groups`` with the whole table as one group. It reads ``rows`` three times."""
-    blocked = _cut_into_blocks(rows, order[0], F.lit(True), shuffle_partitions(rows.sparkSession))
-    return _scan_blocks(blocked, blocked, [], order, measures)
+    blocks = shuffle_partitions(rows.sparkSession)
+    blocked = _cut_into_blocks(rows, order[0], F.lit(True), blocks)
+    return _scan_blocks(blocked, _carried(blocked, [], order, measures), blocks, [], order, measures)
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -106,39 +111,54 @@ def _scan(
     return rows.withColumns({name: m.scan(m.value, window) for name, m in measures.items()})
 
 
-def _cut_into_blocks(rows: DataFrame, along: str, is_cut: Column, blocks: int) -> DataFrame:
-    """Number about equally full ranges of ``along``. Rows that are not cut stay in block 0."""
+def _cut_into_blocks(
+    rows: DataFrame, along: str, is_cut: Column, blocks: int, fraction: float = 1.0
+) -> DataFrame:
+    """Number about equally full ranges of ``along``. Rows that are not cut stay in block 0.
+
+    The limits of the ranges are estimated from a ``fraction`` of the rows.
+    """
     position = F.col(along)
     if isinstance(rows.schema[along].dataType, TimestampNTZType):
         position = seconds_between(timestamp_literal(datetime(1970, 1, 1)), position)
     placed = rows.withColumn(_POSITION, position.cast("double"))
-    shares = [step / blocks for step in range(1, blocks + 1)]
-    cuts = placed.where(is_cut).approxQuantile(_POSITION, shares, 0.1 / blocks) or [0.0]
+    shares = [step / blocks for step in range(blocks)]
+    sample = placed.where(is_cut).select(_POSITION).sample(fraction=fraction, seed=0)
+    cuts = sample.approxQuantile(_POSITION, shares, 0.25 / blocks) or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_BLOCK).transform(placed)
     block = F.when(is_cut, F.col(_BLOCK).cast("int")).otherwise(0)
     return ranged.withColumn(_BLOCK, block).drop(_POSITION)
 
 
+def _carried(
+    cut_rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """What the other blocks of its group contribute to each block."""
+    across_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
+    carried = (
+        cut_rows.groupBy(*keys, _BLOCK)
+        .agg(*(m.summarise(F.struct(*order)).alias(name) for name, m in measures.items()))
+        .withColumns({name: m.scan(F.col(name), across_blocks) for name, m in measures.items()})
+    )
+    return carried.toDF(*(f"_carried_{name}" for name in carried.columns))
+
+
 def _scan_blocks(
     blocked: DataFrame,
-    cut_rows: DataFrame,
+    carried: DataFrame,
+    most_blocks: int,
     keys: Sequence[str],
     order: Sequence[str],
     measures: dict[str, Measure],
 ) -> DataFrame:
     block_keys = [*keys, _BLOCK]
-    across_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
-    carried = (
-        cut_rows.groupBy(*block_keys)
-        .agg(*(m.summarise(F.struct(*order)).alias(name) for name, m in measures.items()))
-        .withColumns({name: m.scan(F.col(name), across_blocks) for name, m in measures.items()})
-    )
-    carried = carried.toDF(*(f"_carried_{name}" for name in carried.columns))
     same_block = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in block_keys]
     corrected = {
         name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()
     }
+    if most_blocks <= MAX_LOOKUP_ROWS:
+        carried = F.broadcast(carried)
     return (
         _scan(blocked, block_keys, order, measures)
         .join(carried, same_block, "left")

@@ -6,8 +6,9 @@ whichever keys are taken to be hot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,51 +16,56 @@ from pyspark.sql import functions as F
 from tallyhaul.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.tallyhaul.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
+DEFAULT_HOT_ROWS = 25_000
 SLICE = "_slice"
 MAX_LOOKUP_ROWS = 100_000
 
 # A key that just reaches the threshold is expected this many times in the sample.
 _SAMPLE_HITS = 50
+# Slices are hashed to tasks, so they must be much smaller than a task for the load to even out.
+_SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heaviest values of ``keys``, and how many slices each is cut into."""
+    """The heaviest values of ``keys``: the number of ``slices`` for each, by the value's hash."""
 
     keys: tuple[str, ...]
-    digests: tuple[int, ...] = ()
-    slices: int = 1
+    slices: Mapping[int, int] = field(default_factory=dict)
+    estimated_rows: float = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate from a sample which keys have more rows than ``spark.tallyhaul.hotKeyRows``.
+        """Estimate from a sample which keys are hot.
 
-        One hash per shuffle partition is collected at most. That suffices: a key outside the
-        heaviest n holds less than an n-th of the rows, which is one task's fair share.
+        A hot key has at least ``spark.tallyhaul.hotKeyRows`` rows and fills half of a task's fair
+        share or more. So there are at most two per shuffle partition, whatever the table's size.
         """
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, _SAMPLE_HITS / hot_rows)
-        slices = shuffle_partitions(spark)
+        tasks = shuffle_partitions(spark)
         heaviest = (
             rows.select(*keys)
             .sample(fraction=fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("digest"))
+            .rollup(F.xxhash64(*keys).alias("digest"))
             .count()
             .where(F.col("count") >= hot_rows * fraction)
             .orderBy(F.desc("count"), "digest")
-            .limit(slices)
         )
-        return cls(tuple(keys), tuple(row.digest for row in heaviest.collect()), 4 * slices)
+        hits = dict(heaviest.take(2 * tasks + 1))
+        fair_share = hits.pop(None, 0) / tasks
+        hot = {digest: count for digest, count in hits.items() if count >= fair_share / 2}
+        slices = {digest: math.ceil(_SLICES_PER_TASK * n / fair_share) for digest, n in hot.items()}
+        return cls(tuple(keys), slices, sum(hot.values()) / fraction)
 
     def __bool__(self) -> bool:
-        return bool(self.digests)
+        return bool(self.slices)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key."""
-        return F.xxhash64(*self.keys).isin(*self.digests) if self else F.lit(False)
+        return F.xxhash64(*self.keys).isin(*self.slices) if self else F.lit(False)
 
     @property
     def sliced_keys(self) -> list[str]:
@@ -67,21 +73,22 @@ class HotKeys:
         return [*self.keys, SLICE] if self else list(self.keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key into one slice.
+        """Put each row of a hot key into one of its slices.
 
         The slice follows from the row's content, so a task that is run again after a lost
-        executor sends every row to the same place.
+        executor sends every row to the same place. Equal rows thus stay together: keep an id in
+        them, or count them first.
         """
         if not self:
             return rows
-        chosen = F.pmod(F.hash(*rows.columns), F.lit(self.slices))
+        chosen = F.pmod(F.hash(*rows.columns), self._slice_count())
         return rows.withColumn(SLICE, F.when(self.is_hot, chosen).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row of a hot key into all slices."""
+        """Copy each row of a hot key into all of its slices."""
         if not self:
             return rows
-        last = F.when(self.is_hot, self.slices - 1).otherwise(0)
+        last = F.when(self.is_hot, self._slice_count() - 1).otherwise(0)
         return rows.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
@@ -90,6 +97,10 @@ class HotKeys:
             raise ValueError(f"A {how} join would return the replicated rows more than once")
         return self.spread(many).join(self.replicate(few), self.sliced_keys, how).drop(SLICE)
 
+    def _slice_count(self) -> Column:
+        counts = F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
+        return counts[F.xxhash64(*self.keys)]
+
 
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,6 +1,7 @@
 """Merging changes into the stored snapshots instead of replacing them.
 
-Each job publishes one new version, so readers see the table before or after the merge.
+Each job publishes one new version, so readers see the table before or after the merge. Only valid
+records are merged, one per key, which leaves the width of their texts as the one thing to check.
 """
 
 from __future__ import annotations
@@ -8,17 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul.audit.names import EXTRACT_SHIPMENTS, EXTRACT_TIERS
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.operators.changes import upsert
+from tallyhaul.operators.checks import max_lengths
 from tallyhaul.operators.rules import REASON, rejected_rows
+from tallyhaul.plans.shipment_stage import quarantine
 from tallyhaul.plans.tier_stage import with_end_dates
 from tallyhaul.plans.warehouse import Run
 from tallyhaul.schemas import SHIPMENT_FIELDS, SHIPMENT_VALUES, TIER_KEY
-from tallyhaul.shipping.shipments import clean_shipments, mend_formats, rejected_shipments
-from tallyhaul.shipping.tiers import classify_tiers, tier_history
+from tallyhaul.shipping.constraints import SHIPMENT_WIDTHS
+from tallyhaul.shipping.shipments import clean_shipments, mend_formats
+from tallyhaul.shipping.tiers import TIER_WIDTHS, classify_tiers, tier_history
 from tallyhaul.storage.scratch import materialize
 
-_LINEAGE = ("load_order", "loaded_at")
+_LINEAGE = ("run_id", "load_order", "loaded_at")
 
 
 def upsert_shipments(run: Run, records: DataFrame) -> None:
@@ -26,49 +31,54 @@ def upsert_shipments(run: Run, records: DataFrame) -> None:
 
     Nothing is deleted: a cancelled or invalid record leaves its shipment as it was.
     """
-    table, quarantine = run.warehouse.shipments, run.warehouse.shipment_rejections
-    changes = clean_shipments(records)
-    merged = upsert(table.read(), changes, ["shipment_id"], SHIPMENT_VALUES, carry=_LINEAGE)
-    draft, _ = side_by_side(
-        run.spark,
-        lambda: table.draft(merged),
-        lambda: quarantine.record(run.id, rejected_shipments(records)),
-    )
-    table.commit(draft, run_id=run.id)
+    table = run.warehouse.shipments
+    with run.stage(EXTRACT_SHIPMENTS) as counts:
+        changes = clean_shipments(records).withColumn("run_id", F.lit(run.id)).to(table.schema)
+        merged = upsert(table.read(), changes, ["shipment_id"], SHIPMENT_VALUES, carry=_LINEAGE)
+        draft, counts.rows_read, counts.rows_rejected = side_by_side(
+            run.spark, lambda: table.draft(merged), records.count, lambda: quarantine(run, records)
+        )
+        run.publish(table, draft, [max_lengths(SHIPMENT_WIDTHS)])
+        counts.rows_written = draft.row_count
 
 
 def merge_tier_history(run: Run, records: DataFrame) -> None:
     """Merge new, corrected and back-dated tier records into the history and mend its intervals."""
-    table, quarantine = run.warehouse.tiers, run.warehouse.tier_rejections
-    merged = upsert(table.read(), tier_history(records), TIER_KEY, ["customer_name", "tier"])
-    draft, _ = side_by_side(
-        run.spark,
-        lambda: table.draft(with_end_dates(merged)),
-        lambda: quarantine.record(run.id, rejected_rows(classify_tiers(records))),
-    )
-    table.commit(draft, run_id=run.id)
+    table, rejections = run.warehouse.tiers, run.warehouse.tier_rejections
+    with run.stage(EXTRACT_TIERS) as counts:
+        merged = upsert(table.read(), tier_history(records), TIER_KEY, ["customer_name", "tier"])
+        draft, counts.rows_read, counts.rows_rejected = side_by_side(
+            run.spark,
+            lambda: table.draft(with_end_dates(merged)),
+            records.count,
+            lambda: rejections.record(run.id, rejected_rows(classify_tiers(records))).row_count,
+        )
+        run.publish(table, draft, [max_lengths(TIER_WIDTHS)])
+        counts.rows_written = draft.row_count
 
 
 def reprocess_rejections(run: Run) -> DataFrame:
     """Mend the run's quarantined records, merge those that are now valid, and return them.
 
-    A recovered record only wins if it came later than the one that the snapshot kept. Positions
-    count within one load, so the snapshot must be this run's. The ledger keeps its original text.
+    A recovered record wins over a shipment from an earlier run, and over one from this run only if
+    it came later in the load. A later run may hold newer data, so the snapshot must still be this
+    run's. The ledger keeps its original text.
     """
     table = run.warehouse.shipments
     if table.version().notes.get("run_id") != run.id:
         raise ValueError(f"The current shipments were not published by run {run.id}")
     current = table.read()
-    quarantined = run.warehouse.shipment_rejections.read_run(run.id).drop("run_id", REASON)
-    kept = current.select("shipment_id", F.coalesce("load_order", F.lit(-(2**63))).alias("kept"))
+    quarantined = run.warehouse.shipment_rejections.read_run(run.id).drop(REASON)
+    kept = current.select("shipment_id", F.struct("run_id", "load_order").alias("kept"))
+    same_load = F.col("kept.run_id").eqNullSafe(run.id)
     recovered = materialize(
         clean_shipments(mend_formats(quarantined))
         .join(kept, "shipment_id", "left")
-        .where(F.isnull("kept") | (F.col("load_order") > F.col("kept")))
+        .where(~same_load | (F.col("load_order") > F.col("kept.load_order")))
         .withColumn("action", F.when(F.isnull("kept"), "inserted").otherwise("replaced"))
         .drop("kept")
     )
     untouched = current.join(recovered, "shipment_id", "left_anti")
     merged = untouched.withColumn("action", F.lit("unchanged")).unionByName(recovered)
-    table.replace(merged, run_id=run.id)
+    run.publish(table, table.draft(merged), [max_lengths(SHIPMENT_WIDTHS)])
     return recovered.select(*SHIPMENT_FIELDS, "load_order", "action")

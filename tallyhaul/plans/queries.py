@@ -16,10 +16,10 @@ from tallyhaul.functions.totals import money_sum
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import merges, refresh, report_stages
 from tallyhaul.plans.incremental import MonthlySpend
-from tallyhaul.plans.report_versions import report_changes, republish_report
+from tallyhaul.plans.report_versions import report_changes
 from tallyhaul.plans.shipment_stage import ingest_shipment_pages
 from tallyhaul.plans.tier_stage import ingest_tier_files, with_end_dates
-from tallyhaul.plans.warehouse import Run, Warehouse
+from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.schemas import ROW_COUNTS, SHIPMENT_FIELDS, TIER_FIELDS
 from tallyhaul.shipping.shipments import clean_shipments
 from tallyhaul.shipping.spend import enrich, in_report_order
@@ -29,6 +29,9 @@ from tallyhaul.storage.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
+# The merges take the staged tables and the length of every text as they are.
+_MERGE_SETTINGS = Settings("spend_merge", waived_checks=["width", "spend_not_negative"])
+
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: JSON pages and tier CSV files in, monthly spend per tier out."""
@@ -79,14 +82,14 @@ def publish_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the staged shipments; ``action`` tells what happened to each."""
-    run = _run_on_staged(spark, data_dir)
+    run = _run_on_staged(spark, data_dir, _MERGE_SETTINGS)
     merges.upsert_shipments(run, read_table(spark, data_dir, "shipment_feed"))
     return run.warehouse.shipments.read().select(*SHIPMENT_FIELDS, "action")
 
 
 def merge_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tier feed into the staged history and return its repaired intervals."""
-    run = _scratch_run(spark)
+    run = _scratch_run(spark, _MERGE_SETTINGS)
     staged, records = read_tables(spark, data_dir, "staged_tiers", "tier_feed")
     run.warehouse.tiers.replace(with_end_dates(staged))
     merges.merge_tier_history(run, records)
@@ -97,20 +100,20 @@ def merge_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprocess_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then mend its quarantined records and return those that got in."""
-    run = _scratch_run(spark)
+    run = _scratch_run(spark, _MERGE_SETTINGS)
     merges.upsert_shipments(run, read_table(spark, data_dir, "shipment_feed"))
     return merges.reprocess_rejections(run)
 
 
 def report_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report, reload it, publish it with the feed merged in, and compare versions."""
-    run = _run_on_staged(spark, data_dir)
-    republish_report(run)
-    reloaded = republish_report(run)
+    run = _run_on_staged(spark, data_dir, _MERGE_SETTINGS)
+    report_stages.republish_spend(run)
+    report_stages.republish_spend(run)
     merges.upsert_shipments(run, read_table(spark, data_dir, "shipment_feed"))
-    updated = republish_report(run)
+    report_stages.republish_spend(run)
     report = run.warehouse.report
-    return report_changes(report, reloaded).unionByName(report_changes(report, updated))
+    return report_changes(report, version=2).unionByName(report_changes(report, version=3))
 
 
 def incremental_spend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +145,13 @@ def month_partitioned_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scratch_run(spark: SparkSession) -> Run:
-    return Run(Warehouse(spark, scratch_folder(spark)))
+def _scratch_run(spark: SparkSession, settings: Settings = Settings()) -> Run:
+    return Run(Warehouse(spark, scratch_folder(spark)), settings=settings)
 
 
-def _run_on_staged(spark: SparkSession, data_dir: str) -> Run:
+def _run_on_staged(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Run:
     """A run whose first snapshots are the staged tables, published where they are stored."""
-    run = _scratch_run(spark)
+    run = _scratch_run(spark, settings)
     run.warehouse.shipments.publish([table_path(data_dir, "staged_shipments")])
     run.warehouse.tiers.publish([table_path(data_dir, "staged_tiers")])
     return run

@@ -1,18 +1,21 @@
-"""The two stages that turn the current snapshots into the published report."""
+"""The stages that turn the current snapshots into the published report."""
 
 from __future__ import annotations
 
 import logging
+from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.audit.names import LOAD_ANALYTICS, TRANSFORM
+from tallyhaul.audit.trail import StageCounts
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import timestamp_literal, utc_now
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans.warehouse import Run
 from tallyhaul.shipping.constraints import enriched_checks, report_checks
-from tallyhaul.shipping.spend import enrich, report_of_enriched
+from tallyhaul.shipping.spend import enrich, report_of_enriched, spend_report
 from tallyhaul.shipping.tiers import UNKNOWN
 
 logger = logging.getLogger(__name__)
@@ -32,9 +35,8 @@ def enrich_shipments(run: Run) -> None:
             raise CheckFailed("There are no shipments to enrich")
         if no_history:
             raise CheckFailed("There is no tier history to enrich shipments with")
-        draft = warehouse.enriched.draft(enriched)
-        unknown = draft.rows.where(F.col("tier") == UNKNOWN).count()
-        if unknown:
+        draft = warehouse.enriched.draft(enriched, unknown=F.count_if(F.col("tier") == UNKNOWN))
+        if unknown := draft.metrics["unknown"]:
             logger.warning("%d shipments have no tier in force and count as %s", unknown, UNKNOWN)
         run.publish(warehouse.enriched, draft, enriched_checks(counts.rows_read), inputs=inputs)
         counts.rows_written = draft.row_count
@@ -42,15 +44,30 @@ def enrich_shipments(run: Run) -> None:
 
 def publish_spend(run: Run) -> None:
     """Aggregate the enriched shipments and publish the report. Its success closes the run."""
-    warehouse = run.warehouse
     with run.stage(LOAD_ANALYTICS) as counts:
-        inputs = [warehouse.enriched.version().number]
-        enriched = warehouse.enriched.read(inputs[0])
-        counts.rows_read, counts.rows_rejected = enriched.count(), 0
-        calculated_at = timestamp_literal(utc_now())
-        report = report_of_enriched(enriched).withColumn("calculated_at", calculated_at)
-        draft = warehouse.report.draft(report)
-        if not (counts.rows_read and draft.row_count):
-            raise CheckFailed("There are no enriched shipments to report on", draft.rows)
-        run.publish(warehouse.report, draft, report_checks(), inputs=inputs)
-        counts.rows_written = draft.row_count
+        version = run.warehouse.enriched.version().number
+        enriched = run.warehouse.enriched.read(version)
+        _publish_report(run, enriched, report_of_enriched(enriched), counts, inputs=[version])
+
+
+def republish_spend(run: Run) -> None:
+    """Publish the report straight from the current shipments and tiers, and close the run.
+
+    This is the short way after a merge: no enriched table is written.
+    """
+    with run.stage(LOAD_ANALYTICS) as counts:
+        shipments = run.warehouse.shipments.read()
+        _publish_report(run, shipments, spend_report(shipments, run.warehouse.tiers.read()), counts)
+
+
+def _publish_report(
+    run: Run, shipments: DataFrame, report: DataFrame, counts: StageCounts, **notes: Any
+) -> None:
+    table = run.warehouse.report
+    stamped = report.withColumn("calculated_at", timestamp_literal(utc_now()))
+    counts.rows_rejected = 0
+    counts.rows_read, draft = side_by_side(run.spark, shipments.count, lambda: table.draft(stamped))
+    if not (counts.rows_read and draft.row_count):
+        raise CheckFailed("There are no shipments to report on", draft.rows)
+    run.publish(table, draft, report_checks(counts.rows_read), **notes)
+    counts.rows_written = draft.row_count

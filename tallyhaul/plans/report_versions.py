@@ -1,28 +1,15 @@
-"""Republishing the report and seeing which figures moved between its versions."""
+"""Seeing which figures moved between the published versions of the report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.periods import timestamp_literal, utc_now
 from tallyhaul.operators.changes import old_and_new, snapshot_diff
-from tallyhaul.plans.warehouse import Run
-from tallyhaul.shipping.spend import REPORT_FIGURES, REPORT_KEY, spend_report
+from tallyhaul.shipping.spend import REPORT_FIGURES, REPORT_KEY
 from tallyhaul.storage.snapshot import Snapshot
 
 
-def republish_report(run: Run) -> int:
-    """Publish the report straight from the current snapshots and return its version number.
-
-    This is the short way after a merge: no enriched table is written on the way.
-    """
-    warehouse = run.warehouse
-    report = spend_report(warehouse.shipments.read(), warehouse.tiers.read())
-    draft = warehouse.report.draft(report.withColumn("calculated_at", timestamp_literal(utc_now())))
-    return warehouse.report.commit(draft, run_id=run.id).number
-
-
 def report_changes(report: Snapshot, version: int) -> DataFrame:
     """The groups in which a stored version differs from the one before, ignoring its audit time."""
     compared = report.read(version - 1), report.read(version)

@@ -5,6 +5,8 @@ The three entry points differ only in how far the source has already been read.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tallyhaul.audit.names import EXTRACT_SHIPMENTS
@@ -13,11 +15,10 @@ from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import utc_now
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans.warehouse import Run
-from tallyhaul.shipping.constraints import shipment_checks
+from tallyhaul.shipping.constraints import shipment_checks, steady_volume
 from tallyhaul.shipping.shipments import clean_shipments, rejected_shipments
 from tallyhaul.sources.pages import FetchSummary, page_outcomes, page_records
 from tallyhaul.sources.service import Transport, fetch_pages, http_get
-from tallyhaul.storage.snapshot import Draft
 
 
 def ingest_shipment_service(run: Run, urls: DataFrame, transport: Transport = http_get) -> None:
@@ -39,31 +40,40 @@ def ingest_shipment_records(run: Run, records: DataFrame) -> None:
         _load_records(run, records, counts)
 
 
-def record_shipments(run: Run, records: DataFrame) -> tuple[Draft, Draft]:
+def record_shipments(run: Run, records: DataFrame) -> None:
     """Keep all records in the raw ledger, and the rejected ones in the rejection ledger too."""
-    warehouse, loaded_at = run.warehouse, utc_now()
-    raw = warehouse.raw_shipments.record(run.id, records, loaded_at)
-    rejected = rejected_shipments(raw.rows)
-    return raw, warehouse.shipment_rejections.record(run.id, rejected, loaded_at)
+    loaded_at = utc_now()
+    quarantine(run, run.warehouse.raw_shipments.record(run.id, records, loaded_at).rows, loaded_at)
+
+
+def quarantine(run: Run, records: DataFrame, loaded_at: datetime | None = None) -> int:
+    """Keep those of the records that are rejected in the rejection ledger, and count them."""
+    ledger = run.warehouse.shipment_rejections
+    return ledger.record(run.id, rejected_shipments(records), loaded_at).row_count
 
 
 def _load_pages(run: Run, responses: DataFrame, counts: StageCounts) -> None:
     judged = page_outcomes(responses, run.settings.retry)
-    outcomes = run.warehouse.page_outcomes.record(run.id, judged).rows
-    summary, records = side_by_side(
-        run.spark, lambda: FetchSummary.of(outcomes), lambda: page_records(responses, outcomes)
-    )
+    outcomes = run.warehouse.page_outcomes.record(run.id, judged, **FetchSummary.metrics())
+    summary = FetchSummary(**outcomes.metrics)
     counts.retry_count = summary.retry_count
-    summary.report(run.settings.strict)
-    _load_records(run, records, counts)
+    summary.report(run.settings.strict, outcomes.folders[0])
+    _load_records(run, page_records(responses, outcomes.rows), counts)
 
 
 def _load_records(run: Run, records: DataFrame, counts: StageCounts) -> None:
-    raw, rejections = record_shipments(run, records)
-    counts.rows_read, counts.rows_rejected = raw.row_count, rejections.row_count
-    table = run.warehouse.shipments
-    draft = table.draft(clean_shipments(raw.rows))
+    table, loaded_at = run.warehouse.shipments, utc_now()
+    raw = run.warehouse.raw_shipments.record(run.id, records, loaded_at)
+    counts.rows_read = raw.row_count
+    counts.rows_rejected, draft = side_by_side(
+        run.spark,
+        lambda: quarantine(run, raw.rows, loaded_at),
+        lambda: table.draft(clean_shipments(raw.rows)),
+    )
     if not draft.row_count:
         raise CheckFailed("No valid shipments remain after validation", draft.rows)
-    run.publish(table, draft, shipment_checks())
+    checks = shipment_checks()
+    if run.settings.halt_on_volume_drop:
+        checks.append(steady_volume(table.read().count()))
+    run.publish(table, draft, checks)
     counts.rows_written = draft.row_count

@@ -34,9 +34,7 @@ def ingest_tier_files(run: Run, files: DataFrame) -> None:
     with run.stage(EXTRACT_TIERS) as counts:
         raw, rejections = _record(run, parse_csv_documents(files, TIER_FIELDS), counts)
         judged = tiers.file_verdicts(files, raw.rows, rejections.rows)
-        verdicts = run.warehouse.file_verdicts.record(run.id, judged).rows
-        _report_refusals(verdicts, run.settings.strict)
-        _publish(run, tiers.history_of_files(raw.rows, verdicts), counts)
+        _publish(run, tiers.history_of_files(raw.rows, _record_verdicts(run, judged)), counts)
 
 
 def ingest_tier_export(run: Run, records: DataFrame) -> None:
@@ -65,21 +63,27 @@ def _record(run: Run, records: DataFrame, counts: StageCounts) -> tuple[Draft, D
     return raw, rejections
 
 
-def _report_refusals(verdicts: DataFrame, strict: bool) -> None:
+def _record_verdicts(run: Run, judged: DataFrame) -> DataFrame:
+    """Store the verdict on each file, and warn about refusals or, in a strict run, fail on any."""
     reason = (
         F.when(F.col("outcome") == "empty", EMPTY_BATCH)
         .when(F.col("outcome") == "too_long", "A value is too long for its column")
         .otherwise(F.col("first_error"))
     )
-    refused, first_reason = (
-        verdicts.where(~tiers.is_accepted())
-        .agg(F.count("*"), F.min_by(F.concat_ws(" in ", reason, "file_name"), "file_id"))
-        .first()
+    refused_file = F.when(~tiers.is_accepted(), F.col("file_id"))
+    verdicts = run.warehouse.file_verdicts.record(
+        run.id,
+        judged,
+        refused=F.count(refused_file),
+        first_reason=F.min_by(F.concat_ws(" in ", reason, "file_name"), refused_file),
     )
+    refused, first_reason = verdicts.metrics["refused"], verdicts.metrics["first_reason"]
     if refused:
-        logger.warning("%d tier files are refused; first: %s", refused, first_reason)
-        if strict:
+        warning = "%d tier files are refused, each listed with its reason in %s; first: %s"
+        logger.warning(warning, refused, verdicts.folders[0], first_reason)
+        if run.settings.strict:
             raise CheckFailed(first_reason)
+    return verdicts.rows
 
 
 def _publish(run: Run, history: DataFrame, counts: StageCounts) -> None:

@@ -19,8 +19,9 @@ from tallyhaul.sources.service import RetryPolicy
 from tallyhaul.storage.ledger import Ledger
 from tallyhaul.storage.snapshot import Draft, Snapshot
 
-# ``action`` tells what the latest merge did to a row; a full load leaves it null.
-_SHIPMENTS = f"{schemas.ORDERED_SHIPMENTS}, loaded_at timestamp_ntz, action string"
+# A shipment names the run and position that it came from. ``action`` tells what the latest merge
+# did to a row; a full load leaves it null.
+_SHIPMENTS = f"{schemas.ORDERED_SHIPMENTS}, run_id string, loaded_at timestamp_ntz, action string"
 _TIERS = f"{schemas.STAGED_TIERS}, effective_to date, action string"
 _REPORT = f"{schemas.SPEND_REPORT}, calculated_at timestamp_ntz"
 
@@ -52,17 +53,39 @@ class Warehouse:
 
         self.audit = AuditTrail(spark, f"{root}/ops/stage_events")
 
+    def create_views(self) -> None:
+        """Make every table available to SQL as a temporary view of its present state."""
+        views = {
+            "feed_responses": self.responses.read(),
+            "page_outcomes": self.page_outcomes.read(),
+            "raw_shipments": self.raw_shipments.read(),
+            "shipment_rejections": self.shipment_rejections.read(),
+            "file_verdicts": self.file_verdicts.read(),
+            "raw_tiers": self.raw_tiers.read(),
+            "tier_rejections": self.tier_rejections.read(),
+            "shipments": self.shipments.read(),
+            "tiers": self.tiers.read(),
+            "enriched_shipments": self.enriched.read(),
+            "spend_report": self.report.read(),
+            "job_runs": self.audit.job_runs(),
+            "stage_runs": self.audit.stage_runs(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
 
 @dataclass(frozen=True)
 class Settings:
     """How a run behaves.
 
     ``strict`` fails an extract on any unusable page or refused file, instead of reporting it and
-    going on. ``waived_checks`` names table checks to leave out, such as 'width'.
+    going on. ``halt_on_volume_drop`` refuses shipments that are at most half as many as the
+    published ones. ``waived_checks`` names table checks to leave out, such as 'width'.
     """
 
     job_name: str = "spend_refresh"
     strict: bool = False
+    halt_on_volume_drop: bool = False
     retry: RetryPolicy = RetryPolicy()
     waived_checks: Sequence[str] = ()
 

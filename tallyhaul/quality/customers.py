@@ -65,7 +65,7 @@ def linked_accounts(records: DataFrame) -> DataFrame:
     Each customer of a shipment is linked to its lowest one only. That connects the same groups as
     linking all pairs, with one edge per customer even for a placeholder id that thousands share.
     """
-    claims = materialize(valid_shipments(records).select("shipment_id", "customer_id"))
+    claims = materialize(valid_shipments(records).select("shipment_id", "customer_id").distinct())
     disputed = (
         claims.groupBy("shipment_id")
         .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.periods import month_label, month_number, seconds_between
 from tallyhaul.functions.text import blank_to_null, is_word
 from tallyhaul.functions.totals import count_sum, money_sum
+from tallyhaul.operators.checks import duplicate_keys
 from tallyhaul.operators.dedup import top_per_group
 from tallyhaul.operators.ordering import GroupSum, LastBefore, scan_groups
 from tallyhaul.operators.rules import REASON, is_rejected, rejected_rows, valid_rows
@@ -20,6 +21,7 @@ from tallyhaul.shipping.shipments import (
     rejected_shipments,
     valid_shipments,
 )
+from tallyhaul.storage.scratch import materialize
 
 
 def outcomes_by_day(records: DataFrame) -> DataFrame:
@@ -49,9 +51,14 @@ def outcomes_by_day(records: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(records: DataFrame) -> DataFrame:
-    """The ids with several valid records, and the fields in which those records disagree."""
+    """The ids with several valid records, and the fields in which those records disagree.
+
+    Most ids come once. A count of the ids alone sets them aside before any record is compared.
+    """
+    records = records.withColumn("shipment_id", blank_to_null("shipment_id"))
+    repeated = duplicate_keys(records, ["shipment_id"]).select("shipment_id")
     versions = (
-        valid_shipments(records)
+        valid_shipments(salted_join(records, repeated, ["shipment_id"], "left_semi"))
         .groupBy(*SHIPMENT_FIELDS)
         .agg(
             F.count("*").alias("copies"),
@@ -163,7 +170,7 @@ def review_sample(records: DataFrame, size: int = 100, seed: int = 0) -> DataFra
 
     Records are drawn by a hash of their position, so the same feed always gives the same sample.
     """
-    rejected = rejected_shipments(records)
+    rejected = materialize(rejected_shipments(records))
     draw = [F.xxhash64("load_order", F.lit(seed)), "load_order"]
     populations = rejected.groupBy(REASON).agg(F.count("*").alias("population"))
     return (

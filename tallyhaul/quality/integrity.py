@@ -15,7 +15,7 @@ from tallyhaul.schemas import SHIPMENT_FIELDS
 from tallyhaul.shipping.constraints import shipment_checks, tier_checks
 from tallyhaul.shipping.shipments import classify_shipments, clean_shipments
 from tallyhaul.shipping.spend import enrich, report_of_enriched
-from tallyhaul.shipping.tiers import classify_tiers, tier_history
+from tallyhaul.shipping.tiers import tier_history, trim_tiers
 from tallyhaul.storage.scratch import materialize
 
 # Child table: the column by which it refers, and the table that it refers to.
@@ -32,7 +32,7 @@ def constraint_violations(shipment_records: DataFrame, tier_records: DataFrame)
     """How the cleaned but unfiltered feeds fare against the checks that guard publishing."""
     measured = {
         "shipments": measure(classify_shipments(shipment_records), shipment_checks()),
-        "tiers": measure(classify_tiers(tier_records), tier_checks()),
+        "tiers": measure(trim_tiers(tier_records), tier_checks()),
     }
     return _stacked(measured, "table_name")
 

@@ -14,6 +14,7 @@ from tallyhaul.functions.totals import count_sum, fitted, money_sum
 from tallyhaul.operators.dedup import top_per_group
 from tallyhaul.shipping.spend import customer_months, tiered_days
 from tallyhaul.shipping.tiers import UNKNOWN, latest_tiers
+from tallyhaul.storage.scratch import materialize
 
 ALL_TIME = "all"
 ALL_TIERS = "(all)"
@@ -33,8 +34,8 @@ def by_current_tier(shipments: DataFrame, history: DataFrame) -> DataFrame:
 
 def top_customers(shipments: DataFrame, history: DataFrame, count: int = 10) -> DataFrame:
     """The highest-spending customers of each tier and month, with their share of its spend."""
-    cells, group = customer_months(shipments, history), ["tier", "month"]
-    totals = cells.groupBy(*group).agg(F.sum("spend").alias("whole"), F.sum("shipments").alias("n"))
+    cells, group = materialize(customer_months(shipments, history)), ["tier", "month"]
+    totals = cells.groupBy(*group).agg(F.sum("spend").alias("whole"))
     share = F.try_divide(F.col("spend").cast("double"), F.col("whole").cast("double"))
     return (
         top_per_group(cells, group, [F.desc("spend"), "customer_id"], count, "spend_rank")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tallyhaul.functions.totals import count_sum
 from tallyhaul.operators.checks import Check, holds, max_lengths, not_null, unique
 from tallyhaul.schemas import TIER_KEY
 from tallyhaul.shipping.shipments import is_cancelled
@@ -27,6 +28,12 @@ def shipment_checks() -> list[Check]:
     ]
 
 
+def steady_volume(previous_rows: int) -> Check:
+    """The table must not shrink to half or less, which points to a source that was cut short."""
+    lost = previous_rows - F.count("*")
+    return Check("volume_drop", F.when(lost * 2 >= previous_rows, lost).otherwise(0))
+
+
 def tier_checks() -> list[Check]:
     """Constraints of the tier history."""
     return [
@@ -45,8 +52,8 @@ def enriched_checks(shipment_count: int) -> list[Check]:
     ]
 
 
-def report_checks() -> list[Check]:
-    """Constraints of the spend report."""
+def report_checks(shipment_count: int) -> list[Check]:
+    """Constraints of the spend report, which must count every shipment that went in."""
     return [
         not_null(*REPORT_KEY, *REPORT_FIGURES, "calculated_at"),
         unique(*REPORT_KEY),
@@ -54,4 +61,5 @@ def report_checks() -> list[Check]:
         holds("spend_not_negative", F.col("total_shipping_spend") >= 0),
         holds("count_positive", F.col("shipment_count") > 0),
         max_lengths({"tier": TIER_WIDTHS["tier"]}),
+        Check("rows_preserved", F.abs(count_sum("shipment_count") - shipment_count)),
     ]

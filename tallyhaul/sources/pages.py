@@ -98,6 +98,18 @@ def page_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
     )
 
 
+def suspect_pages(outcomes: DataFrame) -> DataFrame:
+    """The pages to ask for again: never usable, or holding another count than they declare."""
+    fetched, counts = F.col("fetched"), ("declared_count", "record_count")
+    miscounted = F.format_string("declares %d records but holds %d", *counts)
+    return outcomes.where(~fetched | (F.col("declared_count") != F.col("record_count"))).select(
+        "page_no",
+        F.when(fetched, "miscounted").otherwise("exhausted").alias("problem"),
+        "retry_count",
+        F.when(fetched, miscounted).otherwise(F.col("last_error")).alias("detail"),
+    )
+
+
 @dataclass(frozen=True)
 class FetchSummary:
     """The failed attempts of all pages, the pages that never came and the error of the first."""
@@ -106,21 +118,23 @@ class FetchSummary:
     exhausted_pages: int
     first_error: str | None
 
-    @classmethod
-    def of(cls, outcomes: DataFrame) -> FetchSummary:
-        """Summarise the result of ``page_outcomes``, which lists each page with its last error."""
+    @staticmethod
+    def metrics() -> dict[str, Column]:
+        """The aggregates over ``page_outcomes`` that give the fields."""
         message = F.format_string("API failed after %d attempts: %s", "retry_count", "last_error")
         exhausted_page = F.when(~F.col("fetched"), F.col("page_no"))
-        totals = outcomes.agg(
-            count_sum("retry_count"), F.count(exhausted_page), F.min_by(message, exhausted_page)
-        )
-        return cls(*totals.first())
-
-    def report(self, strict: bool) -> None:
-        """Warn about pages that never came or, if ``strict``, fail on any."""
+        return {
+            "retry_count": count_sum("retry_count"),
+            "exhausted_pages": F.count(exhausted_page),
+            "first_error": F.min_by(message, exhausted_page),
+        }
+
+    def report(self, strict: bool, stored_at: str) -> None:
+        """Warn about pages that never came and tell where each is listed; if ``strict``, fail."""
         if not self.exhausted_pages:
             return
-        logger.warning("%d pages are unusable; first: %s", self.exhausted_pages, self.first_error)
+        warning = "%d pages are unusable, each listed with its last error in %s; first: %s"
+        logger.warning(warning, self.exhausted_pages, stored_at, self.first_error)
         if strict:
             raise CheckFailed(self.first_error)
 
@@ -139,9 +153,14 @@ def data_elements(element_type: str) -> Column:
 
 def explode_records(usable: DataFrame, *carry: str) -> DataFrame:
     """One row per element: the ``carry`` columns, ``position`` from 1 and the five text fields."""
-    fields = (scalar_text(F.col("col")[name]).alias(name) for name in SHIPMENT_FIELDS)
-    elements = usable.select(*carry, F.posexplode(data_elements(_RECORD)))
-    return elements.select(*carry, (F.col("pos") + 1).alias("position"), *fields)
+    # One conversion serves all members. Five copies of it would be too long for the JIT compiler.
+    texts = F.transform(F.array(*(F.col("col")[name] for name in SHIPMENT_FIELDS)), scalar_text)
+    fields = (F.col("texts")[place].alias(name) for place, name in enumerate(SHIPMENT_FIELDS))
+    return (
+        usable.select(*carry, F.posexplode(data_elements(_RECORD)))
+        .withColumn("texts", texts)
+        .select(*carry, (F.col("pos") + 1).alias("position"), *fields)
+    )
 
 
 def page_records(responses: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -6,27 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.schemas import TIER_FIELDS
 from tallyhaul.shipping.tiers import trim_tiers
+from tallyhaul.sources import pages
 from tallyhaul.sources.csv_files import parse_csv_documents
 from tallyhaul.sources.lookups import first_records, in_date_range
-from tallyhaul.sources.pages import FetchSummary, page_outcomes, page_records
 from tallyhaul.sources.service import RetryPolicy
 from tallyhaul.sources.tables import read_table, read_tables
-from tallyhaul.storage.scratch import materialize
+from tallyhaul.storage.scratch import materialize, scratch_folder
+from tallyhaul.storage.snapshot import Snapshot
 
 
 def fetch_with_retries(
     spark: SparkSession, data_dir: str, policy: RetryPolicy = RetryPolicy(), strict: bool = False
 ) -> DataFrame:
     """What each page gave within the allowed attempts, from the service's recorded responses."""
-    outcomes = materialize(page_outcomes(read_table(spark, data_dir, "feed_responses"), policy))
-    FetchSummary.of(outcomes).report(strict)
-    return outcomes.drop("last_error")
+    table = Snapshot(spark, scratch_folder(spark), pages.PAGE_OUTCOMES)
+    judged = pages.page_outcomes(read_table(spark, data_dir, "feed_responses"), policy)
+    outcomes = table.draft(judged, **pages.FetchSummary.metrics())
+    pages.FetchSummary(**outcomes.metrics).report(strict, outcomes.folders[0])
+    return outcomes.rows.drop("last_error")
+
+
+def suspect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages to ask for again, because they never came or hold another count than declared."""
+    return pages.suspect_pages(pages.page_outcomes(read_table(spark, data_dir, "feed_responses")))
 
 
 def parse_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw shipment records of the JSON pages, numbered in source order."""
     responses = read_table(spark, data_dir, "feed_responses")
-    return page_records(responses, materialize(page_outcomes(responses)))
+    return pages.page_records(responses, materialize(pages.page_outcomes(responses)))
 
 
 def parse_tier_files(spark: SparkSession, data_dir: str) -> DataFrame:

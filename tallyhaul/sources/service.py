@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul import schemas
 
-# This is the only module that runs on executors. Shipping it with the task spares installing it.
+# The task code travels with the task, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR_STATUSES = (400, 599)

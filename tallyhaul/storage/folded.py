@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhaul.storage.snapshot import Draft, Snapshot
+from tallyhaul.storage.snapshot import Draft, Snapshot, Version
 
 MAX_FOLDERS = 16
 
@@ -31,17 +31,20 @@ class FoldedTable(Snapshot):
         rows = self.read_folders(folders)
         return self.fold(rows) if len(folders) > 1 else rows
 
-    def read_unfolded(self, number: int | None = None) -> DataFrame:
-        """The stored rows as they are, for readers to whom repeated keys make no difference."""
-        return super().read(number)
+    def read_unfolded(
+        self, wanted: DataFrame | None = None, number: int | None = None
+    ) -> DataFrame:
+        """The rows as they are stored, replaced ones too; all, or those with ``wanted`` keys."""
+        rows = super().read(number)
+        return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
     def read_matching(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
         """The rows for the key values in ``wanted``. Only those rows are folded."""
-        return self.fold(self.read_unfolded(number).join(wanted, wanted.columns, "left_semi"))
+        return self.fold(self.read_unfolded(wanted, number))
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Fold changes and store them without showing them to readers."""
-        return super().draft(self.fold(rows))
+        return super().draft(self.fold(rows), **metrics)
 
     def commit(self, draft: Draft, **notes: Any) -> Version:
         """Publish drafted changes on top of the current rows."""

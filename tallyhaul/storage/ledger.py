@@ -23,10 +23,15 @@ class Ledger:
         self.path = path
         self.schema = f"run_id string, {schema}, loaded_at timestamp_ntz"
 
-    def record(self, run_id: str, rows: DataFrame, loaded_at: datetime | None = None) -> Draft:
+    def record(
+        self, run_id: str, rows: DataFrame, loaded_at: datetime | None = None, **metrics: Column
+    ) -> Draft:
         """Store the records of a run. No rows at all still replace what the run stored before."""
         stamp = {"run_id": F.lit(run_id), "loaded_at": timestamp_literal(loaded_at or utc_now())}
-        return self._run(folder_name("run", run_id)).replace(rows.withColumns(stamp))
+        run = self._run(folder_name("run", run_id))
+        draft = run.draft(rows.withColumns(stamp), **metrics)
+        run.commit(draft)
+        return draft
 
     def read_run(self, run_id: str) -> DataFrame:
         """The records of one run, read without touching the others."""

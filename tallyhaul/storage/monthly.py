@@ -9,28 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.storage.files import Folder
-from tallyhaul.storage.scratch import write_counted
 from tallyhaul.storage.snapshot import Draft, Snapshot
 
-_PARTITION = "month"
-
 
 class MonthlySnapshot(Snapshot):
     """A table divided by its ``year_month`` column."""
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Store rows by month. Rebalancing cuts a large month into many files and tasks."""
-        folder = self._new_folder()
-        arranged = (
-            rows.to(self.schema)
-            .withColumn(_PARTITION, F.col("year_month"))
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *self.sort_by)
-        )
-        row_count = write_counted(arranged, folder, partition_by=_PARTITION)
-        names = Folder(self.spark, folder).names()
-        months = [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
-        return Draft(months, row_count, self.read_folders(months))
+    _partition_by = "month"
 
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The current rows of these months; other folders are not even listed."""
@@ -54,6 +39,18 @@ class MonthlySnapshot(Snapshot):
         differing = set(self.version(number).folders) ^ set(self.version().folders)
         return {month_of(folder) for folder in differing}
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers each month, but cuts a large one into many files and tasks."""
+        return (
+            rows.withColumn(self._partition_by, F.col("year_month"))
+            .hint("rebalance", self._partition_by)
+            .sortWithinPartitions(self._partition_by, *self.sort_by)
+        )
+
+    def _leaf_folders(self, written: str) -> list[str]:
+        names = Folder(self.spark, written).names()
+        return [f"{written}/{name}" for name in names if name.startswith(f"{self._partition_by}=")]
+
 
 def month_of(folder: str) -> str:
     """The month that a folder of a monthly snapshot holds."""

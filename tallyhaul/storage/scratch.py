@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.storage.files import Folder
@@ -28,11 +30,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write Parquet to a new folder and return the number of rows, without a second pass."""
+def write_measured(
+    rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: str | None = None
+) -> dict[str, Any]:
+    """Write Parquet to a new folder and return aggregates of the rows, without a second pass."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=partition_by)
-    return written.get["rows"]
+    observed = rows.observe(written, *(metric.alias(name) for name, metric in metrics.items()))
+    observed.write.parquet(path, partitionBy=partition_by)
+    return written.get
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

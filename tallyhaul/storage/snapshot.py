@@ -15,11 +15,15 @@ from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhaul.storage.files import Folder
-from tallyhaul.storage.scratch import write_counted
+from tallyhaul.storage.scratch import write_measured
+
+# Stands for the table's own path in version files, so that a table can be moved or copied.
+_HERE = "<table>"
 
 
 @dataclass(frozen=True)
@@ -33,16 +37,19 @@ class Version:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are stored but not yet visible to readers."""
+    """Rows that are stored but not yet visible to readers, and what was measured on the way."""
 
     folders: Sequence[str]
-    row_count: int
     rows: DataFrame
+    row_count: int
+    metrics: Mapping[str, Any]
 
 
 class Snapshot:
     """A table that is replaced as a whole. ``sort_by`` orders the rows within each file."""
 
+    _partition_by: str | None = None
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()
     ) -> None:
@@ -61,7 +68,9 @@ class Snapshot:
         number = self._latest_number() if number is None else number
         if number == 0:
             return Version()
-        return Version(number, **json.loads(self._versions.read_text(_version_file(number))))
+        content = json.loads(self._versions.read_text(_version_file(number)))
+        folders = [_rebased(folder, _HERE, self.path) for folder in content["folders"]]
+        return Version(number, folders, content["notes"])
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the given version, by default the current one."""
@@ -70,23 +79,23 @@ class Snapshot:
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders."""
         if not folders:
-            nulls = (f"cast(null as {c.dataType.simpleString()}) {c.name}" for c in self.schema)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Store rows without showing them to readers."""
-        folder = self._new_folder()
-        stored = rows.to(self.schema)
-        if self.sort_by:
-            stored = stored.sortWithinPartitions(*self.sort_by)
-        row_count = write_counted(stored, folder)
-        return Draft([folder], row_count, self.read_folders([folder]))
+    def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
+        """Store rows without showing them to readers, and evaluate aggregates while writing."""
+        written = f"{self.path}/data/{uuid4().hex}"
+        stored = self._arranged(rows.to(self.schema))
+        wanted = {**metrics, "row_count": F.count("*")}
+        measured = write_measured(stored, written, wanted, self._partition_by)
+        folders = self._leaf_folders(written)
+        return Draft(folders, self.read_folders(folders), measured.pop("row_count"), measured)
 
     def publish(self, folders: Sequence[str], **notes: Any) -> Version:
         """Make these Parquet folders the table. The notes are committed in the same step."""
         version = Version(self._latest_number() + 1, list(folders), notes)
-        content = json.dumps({"folders": version.folders, "notes": notes})
+        relative = [_rebased(folder, self.path, _HERE) for folder in folders]
+        content = json.dumps({"folders": relative, "notes": notes})
         self._versions.add_text(_version_file(version.number), content)
         return version
 
@@ -100,12 +109,27 @@ class Snapshot:
         self.publish(draft.folders, **notes)
         return draft
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The folders that the latest versions do not need, for a retention job to remove.
+
+        A draft in progress is among them, so ask only while no job is writing the table.
+        """
+        latest = self._latest_number()
+        kept = map(self.version, range(max(latest - kept_versions, 0) + 1, latest + 1))
+        needed = {folder for version in kept for folder in version.folders}
+        data = Folder(self.spark, f"{self.path}/data")
+        written = (self._leaf_folders(f"{data.path}/{name}") for name in data.names())
+        return [folder for folders in written for folder in folders if folder not in needed]
+
     @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
 
-    def _new_folder(self) -> str:
-        return f"{self.path}/data/{uuid4().hex}"
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+
+    def _leaf_folders(self, written: str) -> list[str]:
+        return [written]
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so the last is found without listing them all."""
@@ -119,5 +143,16 @@ class Snapshot:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins to it cost nothing."""
+    nulls = (f"cast(null as {column.dataType.simpleString()}) {column.name}" for column in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _rebased(folder: str, old_base: str, new_base: str) -> str:
+    inside = folder.startswith(f"{old_base}/")
+    return new_base + folder.removeprefix(old_base) if inside else folder

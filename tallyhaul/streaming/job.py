@@ -1,8 +1,8 @@
 """What all streaming jobs share: a checkpoint, and tables that advance once per batch.
 
 Corrections arrive months late and none may be dropped, so there is no watermark after which state
-could be forgotten. State that grows with the data is therefore kept in Parquet tables, where each
-batch adds only its own changes, and not in the executors' state stores.
+could be forgotten. Aggregates of a fixed size per key stay in Spark's state store. Records, of
+which one key may have any number, are kept in Parquet tables to which each batch adds its changes.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhaul.storage.snapshot import Draft, Snapshot, Version
+from tallyhaul.storage.snapshot import Snapshot
 
 
 def read_landing(
@@ -81,10 +80,3 @@ def advance(table: Snapshot, rows: DataFrame, batch_id: int, **notes: Any) -> Da
     if number == batch_id:
         table.commit(draft, **notes)
     return draft.rows
-
-
-def clock_after(version: Version, batch: DataFrame, column: str) -> str | None:
-    """The latest time seen once a batch follows this version, as ISO text for its ``clock`` note."""
-    newest = batch.agg(F.max(column)).first()[0]
-    times = version.notes.get("clock"), newest and newest.isoformat(timespec="microseconds")
-    return max(filter(None, times), default=None)

@@ -16,19 +16,21 @@ from tallyhaul.audit.names import FAILED
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.text import is_word
 from tallyhaul.operators.dedup import keep_last
-from tallyhaul.operators.skew import salted_join
+from tallyhaul.operators.ordering import LastBefore, scan_groups
+from tallyhaul.operators.skew import HotKeys
 from tallyhaul.shipping.shipments import valid_shipments
 from tallyhaul.storage.folded import FoldedTable
-from tallyhaul.storage.snapshot import Snapshot
-from tallyhaul.streaming.job import StreamJob, advance, clock_after
+from tallyhaul.storage.snapshot import Snapshot, Version
+from tallyhaul.streaming.job import StreamJob, advance
 
-_DELIVERIES = "shipment_id string, delivered_at timestamp_ntz"
+_SHIPMENT = ["shipment_id"]
+_SIGHTINGS = "shipment_id string, is_delivery boolean, seen_at timestamp_ntz"
 _JOURNEYS = (
     "shipment_id string, in_transit_at timestamp_ntz, delivered_at timestamp_ntz, batch_id bigint"
 )
-_ATTEMPTS = (
-    "stage_run_id bigint, start_id bigint, started_at timestamp_ntz, "
-    "end_id bigint, finished_at timestamp_ntz, failed boolean"
+_WATCHED = (
+    "stage_run_id bigint, alert string, started_at timestamp_ntz, finished_at timestamp_ntz, "
+    "failed boolean"
 )
 
 
@@ -44,120 +46,130 @@ class DeliveryTimes(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.allowed = allowed
-        self.deliveries = FoldedTable(spark, f"{root}/deliveries", _DELIVERIES, DataFrame.distinct)
+        self.sightings = FoldedTable(spark, f"{root}/sightings", _SIGHTINGS, _telling_sightings)
         self.journeys = FoldedTable(spark, f"{root}/journeys", _JOURNEYS, _latest_journeys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_shipments(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        departed = _times_of(batch, "in_transit", "in_transit_at")
-        delivered, clock = side_by_side(
+        """Pair anew the shipments that this batch saw in transit or delivered."""
+        sightings = batch.withColumns(
+            {"is_delivery": is_word("status", "delivered"), "seen_at": F.col("loaded_at")}
+        ).where(F.col("is_delivery") | is_word("status", "in_transit"))
+        news, clock = side_by_side(
             self.spark,
-            lambda: advance(self.deliveries, _times_of(batch, "delivered", "delivered_at"), batch_id),
-            lambda: clock_after(self.journeys.version(batch_id), batch, "loaded_at"),
-        )
-        touched = departed.select("shipment_id").union(delivered.select("shipment_id"))
-        departures = (
-            self.journeys.read_matching(touched, batch_id)
-            .select(*departed.columns)
-            .union(departed)
-            .groupBy("shipment_id")
-            .agg(F.min("in_transit_at").alias("in_transit_at"))
-        )
-        in_time = F.col("delivered_at").between(F.col("in_transit_at"), self._deadline())
-        arrivals = salted_join(self.deliveries.read_unfolded(), departures, ["shipment_id"])
-        journeys = (
-            departures.unionByName(arrivals.where(in_time), allowMissingColumns=True)
-            .groupBy("shipment_id", "in_transit_at")
-            .agg(F.min("delivered_at").alias("delivered_at"), F.lit(batch_id).alias("batch_id"))
+            lambda: advance(self.sightings, sightings, batch_id),
+            lambda: _clock_after(self.journeys.version(batch_id), batch, "loaded_at"),
         )
+        journeys = self._paired(news.select("shipment_id")).withColumn("batch_id", F.lit(batch_id))
         advance(self.journeys, journeys, batch_id, clock=clock)
 
     def result(self) -> DataFrame:
         version = self.journeys.version()
         outcome = (
             F.when(F.col("delivered_at").isNotNull(), "delivered")
-            .when(_clock(version.notes.get("clock")) > self._deadline(), "overdue")
+            .when(_time(version.notes.get("clock")) > self._deadline(), "overdue")
             .otherwise("open")
         )
         return self.journeys.read(version.number).drop("batch_id").withColumn("outcome", outcome)
 
+    def _paired(self, wanted: DataFrame) -> DataFrame:
+        """The journeys of the wanted shipments. A delivery counts only after a departure."""
+        sightings = self.sightings.read_unfolded(wanted)
+        hot = HotKeys.find(self.sightings.read_unfolded(), _SHIPMENT)
+        is_delivery, seen_at = F.col("is_delivery"), F.col("seen_at")
+        departure = F.when(~is_delivery, seen_at)
+        arrival = F.when(is_delivery & F.isnotnull("departed_at"), seen_at)
+        departed = {"departed_at": LastBefore(departure)}
+        in_time = F.col("delivered_at") <= self._deadline()
+        return (
+            scan_groups(sightings, _SHIPMENT, ["seen_at", "is_delivery"], departed, hot)
+            .groupBy("shipment_id")
+            .agg(F.min(departure).alias("in_transit_at"), F.min(arrival).alias("delivered_at"))
+            .dropna(subset="in_transit_at")
+            .withColumn("delivered_at", F.when(in_time, F.col("delivered_at")))
+        )
+
     def _deadline(self) -> Column:
         return F.col("in_transit_at") + F.lit(self.allowed)
 
 
 class StageMonitor(StreamJob):
-    """Alerts for stage attempts that never started, failed, ran long or never ended."""
+    """Alerts for stage attempts that never started, failed, ran long or never ended.
+
+    Spark's state store keeps each attempt's first start and last end. The stored table holds only
+    the attempts that have an alert or are still open.
+    """
+
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, root: str, allowed: timedelta = timedelta(minutes=30)
     ) -> None:
         super().__init__(spark, root)
         self.allowed = allowed
-        self.attempts = FoldedTable(spark, f"{root}/attempts", _ATTEMPTS, _first_start_last_end)
-        self.watched = Snapshot(spark, f"{root}/alerts", f"{_ATTEMPTS}, alert string")
+        self.watched = Snapshot(spark, f"{root}/alerts", _WATCHED)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        start, end = (F.when(kind, F.col("event_id")) for kind in (is_start(), is_end()))
+        return stream.groupBy("stage_run_id").agg(
+            F.min_by("event_at", start).alias("started_at"),
+            F.max_by("event_at", end).alias("finished_at"),
+            F.max_by(F.col("status") == FAILED, end).alias("failed"),
+            F.max("event_at").alias("last_heard_at"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew the attempts with new events, and those that were open or had an alert."""
-        news, clock = side_by_side(
-            self.spark,
-            lambda: advance(self.attempts, _as_attempts(batch), batch_id),
-            lambda: clock_after(self.watched.version(batch_id), batch, "event_at"),
-        )
-        touched = news.select("stage_run_id")
+        batch.persist()
+        try:
+            clock = _clock_after(self.watched.version(batch_id), batch, "last_heard_at")
+            watched = (
+                self.watched.read(batch_id)
+                .join(batch, "stage_run_id", "left_anti")
+                .unionByName(batch, allowMissingColumns=True)
+                .dropna("all", subset=["started_at", "finished_at"])
+                .withColumn("alert", self._alert(_time(clock)))
+                .where(F.isnull("finished_at") | F.isnotnull("alert"))
+            )
+            advance(self.watched, watched, batch_id, clock=clock)
+        finally:
+            batch.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.watched.read().dropna(subset="alert").drop("failed")
+
+    def _alert(self, now: Column) -> Column:
         deadline = F.col("started_at") + F.lit(self.allowed)
-        is_open = F.isnull("finished_at")
-        alert = (
+        return (
             F.when(F.isnull("started_at"), "no_start")
             .when(F.col("failed"), "failed")
             .when(F.col("finished_at") > deadline, "slow")
-            .when(is_open & (_clock(clock) > deadline), "no_end")
-        )
-        watched = (
-            self.watched.read(batch_id)
-            .drop("alert")
-            .join(touched, "stage_run_id", "left_anti")
-            .unionByName(self.attempts.read_matching(touched, batch_id + 1))
-            .withColumn("alert", alert)
-            .where(is_open | F.col("alert").isNotNull())
+            .when(F.isnull("finished_at") & (now > deadline), "no_end")
         )
-        advance(self.watched, watched, batch_id, clock=clock)
 
-    def result(self) -> DataFrame:
-        alerts = self.watched.read().dropna(subset="alert")
-        return alerts.select("stage_run_id", "alert", "started_at", "finished_at")
 
+def _clock_after(version: Version, batch: DataFrame, column: str) -> str | None:
+    """The latest time seen once a batch follows this version, as text for the ``clock`` note."""
+    newest = batch.agg(F.max(column)).first()[0]
+    times = version.notes.get("clock"), newest and newest.isoformat(timespec="microseconds")
+    return max(filter(None, times), default=None)
 
-def _clock(noted: str | None) -> Column:
-    return F.lit(noted).cast("timestamp_ntz")
 
+def _time(clock: str | None) -> Column:
+    return F.lit(clock).cast("timestamp_ntz")
 
-def _times_of(records: DataFrame, status: str, name: str) -> DataFrame:
-    matching = records.where(is_word("status", status))
-    return matching.select("shipment_id", F.col("loaded_at").alias(name))
 
-
-def _latest_journeys(journeys: DataFrame) -> DataFrame:
-    return keep_last(journeys, ["shipment_id"], "batch_id")
-
-
-def _as_attempts(events: DataFrame) -> DataFrame:
-    return events.where(is_start() | is_end()).select(
-        "stage_run_id",
-        F.when(is_start(), F.col("event_id")).alias("start_id"),
-        F.col("event_at").alias("started_at"),
-        F.when(is_end(), F.col("event_id")).alias("end_id"),
-        F.col("event_at").alias("finished_at"),
-        (F.col("status") == FAILED).alias("failed"),
+def _telling_sightings(sightings: DataFrame) -> DataFrame:
+    """Each shipment's earliest sighting in transit, and all of its distinct deliveries."""
+    delivery_time = F.when(F.col("is_delivery"), F.col("seen_at")).alias("delivery_time")
+    return (
+        sightings.groupBy("shipment_id", "is_delivery", delivery_time)
+        .agg(F.min("seen_at").alias("seen_at"))
+        .drop("delivery_time")
     )
 
 
-def _first_start_last_end(attempts: DataFrame) -> DataFrame:
-    return attempts.groupBy("stage_run_id").agg(
-        F.min("start_id").alias("start_id"),
-        F.min_by("started_at", "start_id").alias("started_at"),
-        F.max("end_id").alias("end_id"),
-        F.max_by("finished_at", "end_id").alias("finished_at"),
-        F.max_by("failed", "end_id").alias("failed"),
-    )
+def _latest_journeys(journeys: DataFrame) -> DataFrame:
+    return keep_last(journeys, _SHIPMENT, "batch_id")

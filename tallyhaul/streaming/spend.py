@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhaul import schemas
 from tallyhaul.concurrency import side_by_side
+from tallyhaul.functions.periods import year_month
 from tallyhaul.functions.totals import REPORT_MONEY, count_sum, money_sum
 from tallyhaul.shipping.shipments import valid_shipments
-from tallyhaul.shipping.spend import DAY_MONEY, REPORT_KEY, sum_by_tier_month, with_tier
+from tallyhaul.shipping.spend import DAY_MONEY, REPORT_KEY, with_tier
 from tallyhaul.shipping.tiers import first_per_day, sound_tiers
 from tallyhaul.storage.folded import FoldedTable
 from tallyhaul.storage.snapshot import Snapshot
@@ -34,13 +35,15 @@ class _ReportJob(StreamJob):
     def _book_shipments(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Upsert raw records and return by how much each customer's days have changed."""
         arrived = advance(self.shipments, valid_shipments(records), batch_id)
-        known = self.shipments.read_matching(arrived.select("shipment_id"), batch_id)
+        known = self.shipments.read_unfolded(arrived.select("shipment_id"), batch_id)
         return advance(self.days, _corrections(known, arrived), batch_id)
 
     def _book_amounts(self, tiered_changes: DataFrame, batch_id: int) -> None:
+        """Add changes of customers' days, each under its tier, to the report."""
+        bookings = tiered_changes.select("tier", year_month("shipment_date"), "spend", "shipments")
         report = (
             self.report.read(batch_id)
-            .unionByName(sum_by_tier_month(tiered_changes))
+            .union(bookings)
             .groupBy(*REPORT_KEY)
             .agg(
                 money_sum("total_shipping_spend", REPORT_MONEY).alias("total_shipping_spend"),
@@ -94,20 +97,20 @@ class SpendWithTierChanges(_ReportJob):
 
 
 def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each arrived shipment that is newer than the known one, and minus the one it replaces."""
+    """Each arrived record that is its shipment's newest, and minus the record that it replaces."""
+    newest_first = Window.partitionBy("shipment_id").orderBy(F.desc("load_order"), "is_new")
 
-    def entries(shipments: DataFrame, side: str, sign: int) -> DataFrame:
+    def entry(sign: int) -> Column:
         amounts = (F.col("shipping_cost") * sign).alias("spend"), F.lit(sign).alias("shipments")
-        entry = F.struct("customer_id", "shipment_date", *amounts)
-        return shipments.select("shipment_id", "load_order", entry).toDF(
-            "shipment_id", f"{side}_order", side
-        )
+        return F.struct("customer_id", "shipment_date", *amounts)
 
     return (
-        entries(arrived, "new", 1)
-        .join(entries(known, "old", -1), "shipment_id", "left")
-        .where(F.isnull("old") | (F.col("new_order") > F.col("old_order")))
-        .select(F.inline(F.array("new", "old")))
+        known.withColumn("is_new", F.lit(False))
+        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .withColumn("place", F.row_number().over(newest_first))
+        .withColumn("taken_back", F.lead(entry(-1)).over(newest_first))
+        .where(F.col("is_new") & (F.col("place") == 1))
+        .select(F.inline(F.array(entry(1), "taken_back")))
         .dropna(subset="shipments")
     )
 

@@ -3,14 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul.concurrency import side_by_side
 from tallyhaul.sources.tables import TABLE_SCHEMAS, table_path
 
 
+class Case(NamedTuple):
+    """A session and a data folder to run a query with."""
+
+    label: str
+    spark: SparkSession
+    data_dir: str
+
+
+def in_every_case(cases: Sequence[Case], check: Callable[[SparkSession, str], None]) -> None:
+    """Run a check for all cases at once. A failure names the case in which it happened."""
+
+    def run(case: Case) -> None:
+        try:
+            check(case.spark, case.data_dir)
+        except Exception as error:
+            error.add_note(f"Case: {case.label}")
+            raise
+
+    side_by_side(cases[0].spark, *(partial(run, case) for case in cases))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -70,7 +70,8 @@ STAGE_RELIABILITY = """
 """
 
 VOLUME_DROP_GATE = """
-    SELECT *, ifnull(previous_rows > 0 AND 2 * rows_written::HUGEINT <= previous_rows, false) AS halt
+    SELECT *,
+           ifnull(previous_rows > 0 AND 2 * rows_written::HUGEINT <= previous_rows, false) AS halt
     FROM (SELECT run_id, job_name, rows_written, lag(run_id) OVER job AS previous_run_id,
                  lag(rows_written) OVER job AS previous_rows
           FROM job_runs JOIN (

@@ -1,7 +1,7 @@
 """Strict conversions from text.
 
-Spark's casts round ``1.005`` and accept ``1e2`` or ``2024-1-5``. A feed that sends such values has
-a fault worth reporting, so the written shape is checked before the cast.
+Spark's casts accept ``1.005``, ``1e2`` or ``2024-1-5``. A feed that sends such values has a fault
+worth reporting, so the written shape is checked before the cast.
 """
 
 from __future__ import annotations

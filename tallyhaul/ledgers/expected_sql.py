@@ -75,10 +75,12 @@ TIER_LEDGER_DIFF = f"""
       AND (old.tier, old.customer_name) IS DISTINCT FROM (new.tier, new.customer_name)
 """
 
+_SAME_RUN_AND_CUSTOMER = "s.run_id = h.run_id AND s.customer_id = h.customer_id"
+
 REPLAY_RUN_REPORTS = f"""
     SELECT run_id, tier, year_month, sum(shipping_cost) AS total_shipping_spend,
            count(*) AS shipment_count, tier_gate_passed
-    FROM ({enriched(_SNAPSHOTS, _HISTORIES, "s.run_id = h.run_id AND s.customer_id = h.customer_id")})
+    FROM ({enriched(_SNAPSHOTS, _HISTORIES, _SAME_RUN_AND_CUSTOMER)})
     JOIN (SELECT run_id, count(rejection_reason_code) = 0 AS tier_gate_passed
           FROM ({classified_tiers(_records("tier_ledger"), "run_id, customer_id")})
           GROUP BY run_id) USING (run_id)
@@ -95,3 +97,9 @@ COMPACT_LEDGER_VERSIONS = f"""
           FROM ({_SNAPSHOTS}) JOIN ({_runs("shipment_ledger")}) USING (run_id))
     GROUP BY {SHIPMENT_COLUMNS}, island
 """
+
+LEDGER_RUNS_BY_STATUS = """
+    SELECT ifnull(job_runs.status, 'unaudited') AS run_status, count(DISTINCT run_id) AS run_count,
+           count(DISTINCT (run_id, loaded_at)) AS load_count, count(*) AS row_count
+    FROM shipment_ledger LEFT JOIN job_runs USING (run_id) GROUP BY ALL
+"""

@@ -16,6 +16,11 @@ def latest_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.latest_run_rows(read_table(spark, data_dir, "shipment_ledger"))
 
 
+def ledger_runs_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs the ledger holds, and how much of it came from runs that never succeeded."""
+    return runs.content_by_run_status(*read_tables(spark, data_dir, "shipment_ledger", "job_runs"))
+
+
 def approx_ledger_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much distinct content the ledger holds as runs pile up: what compaction would save."""
     return runs.estimated_growth(read_table(spark, data_dir, "shipment_ledger"))

@@ -48,6 +48,20 @@ def latest_run_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("run_id") == latest.scalar())
 
 
+def content_by_run_status(ledger: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """The ledger's distinct runs, loads and rows by the audited ``run_status``, or 'unaudited'."""
+    loads = ledger.groupBy("run_id", "loaded_at").count()
+    return (
+        loads.join(job_runs, "run_id", "left")
+        .groupBy(F.coalesce("status", F.lit("unaudited")).alias("run_status"))
+        .agg(
+            F.count_distinct("run_id").alias("run_count"),
+            F.count("*").alias("load_count"),
+            count_sum("count").alias("row_count"),
+        )
+    )
+
+
 def estimated_growth(ledger: DataFrame) -> DataFrame:
     """Rows and estimated distinct shipment records, per run and up to each run."""
     # The hash skips nulls, so their places are hashed as well.

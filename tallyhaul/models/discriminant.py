@@ -26,7 +26,7 @@ Label = str | bool
 
 @dataclass(frozen=True)
 class Moments:
-    """The sum of ``z z^T`` over the rows of one class and fold, where ``z`` is 1 and the features."""
+    """The sum of ``z z^T`` over one class and fold, where ``z`` is 1 and the features."""
 
     label: Label
     fold: int

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.periods import month_number
@@ -16,7 +18,7 @@ from tallyhaul.reports.tiers import month_end_stays
 from tallyhaul.shipping.spend import tiered_days
 from tallyhaul.storage.scratch import materialize
 
-_MAX_TIER_PAIRS = 2_500
+_MAX_TIER_PAIRS = 100_000
 _LEVEL_DAYS = 28
 # Whole weeks, so that a day falls on the same weekday one year earlier.
 _YEAR_DAYS = 364
@@ -38,17 +40,7 @@ def tier_mix(history: DataFrame, months: int = 24) -> DataFrame:
     )
     pairs = collect_at_most(summary, _MAX_TIER_PAIRS, "pairs of tiers")
     tiers = sorted({pair.tier for pair in pairs})
-    moves, customers = np.zeros((len(tiers), len(tiers))), np.zeros(len(tiers))
-    for pair in pairs:
-        start = tiers.index(pair.tier)
-        moves[start, start] += pair.kept
-        if pair.next_tier is None:
-            customers[start] += pair.stays
-        else:
-            moves[start, tiers.index(pair.next_tier)] += pair.stays
-    moves += np.diag(moves.sum(axis=1) == 0)
-    rates = moves / moves.sum(axis=1, keepdims=True)
-    expected = [customers @ np.linalg.matrix_power(rates, ahead) for ahead in range(months + 1)]
+    expected = list(islice(_headcounts(pairs, tiers), months + 1))
     projection = {
         "months_ahead": pa.array(np.repeat(range(months + 1), len(tiers)), pa.int32()),
         "tier": pa.array(tiers * (months + 1), pa.string()),
@@ -112,6 +104,27 @@ def spend_forecast(
     )
 
 
+def _headcounts(pairs: Sequence[Row], tiers: Sequence[str]) -> Iterator[np.ndarray]:
+    """The customers in each of the tiers now, a month later, and so on."""
+    place = {tier: number for number, tier in enumerate(tiers)}
+    start = np.array([place[pair.tier] for pair in pairs], int)
+    end = np.array([place.get(pair.next_tier, -1) for pair in pairs], int)
+    stays, kept = (np.array([pair[name] for pair in pairs], float) for name in ("stays", "kept"))
+    ended = end >= 0
+
+    def per_tier(tier: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(tier, amounts, len(tiers)).astype(float)
+
+    customers = per_tier(start[~ended], stays[~ended])
+    months_seen = per_tier(start, kept + stays * ended)
+    leaves, enters = start[ended], end[ended]
+    rates = stays[ended] / months_seen[leaves]
+    while True:
+        yield customers
+        moving = customers[leaves] * rates
+        customers = customers - per_tier(leaves, moving) + per_tier(enters, moving)
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     """A factor, neutral where there is nothing to compare with."""
     return F.when(whole > 0, F.try_divide(part, whole)).otherwise(1.0)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.models.tier_models import cost_level
-from tallyhaul.session import shuffle_partitions
 from tallyhaul.shipping.tiers import UNKNOWN, latest_tiers
 from tallyhaul.storage.scratch import materialize
 
 _FEATURES = ("volume", "cost_level", "idle_days")
+_MIN_TASKS = 4
+_CUSTOMERS_PER_TASK = 250_000
 
 
 def customer_segments(shipments: DataFrame, history: DataFrame, segments: int = 5) -> DataFrame:
@@ -40,10 +41,11 @@ def customer_segments(shipments: DataFrame, history: DataFrame, segments: int =
     ).first()
     if not count:
         return customers.withColumn("segment", F.lit(0))
-    scaled = [(F.col(n) - mean) / (spread or 1) for n, mean, spread in zip(_FEATURES, means, spreads)]
+    scales = zip(_FEATURES, means, spreads)
+    scaled = [(F.col(name) - mean) / (spread or 1) for name, mean, spread in scales]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    # The seeded start depends on how rows are laid out, so the layout is made to follow the ids.
-    partitions = shuffle_partitions(points.sparkSession)
+    # The seeded start depends on how rows are laid out, so the layout follows from the data alone.
+    partitions = max(_MIN_TASKS, count // _CUSTOMERS_PER_TASK)
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01).fit(laid_out)
     centres = [tuple(centre) for centre in model.clusterCenters()]

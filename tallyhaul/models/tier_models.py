@@ -76,7 +76,8 @@ def _period_examples(shipments: DataFrame, history: DataFrame, cutoff: date) ->
     """Features and outcome per customer and ``period``: 0 at the cut-off, negative before it."""
 
     def with_periods(rows: DataFrame, last: int) -> DataFrame:
-        numbered = rows.withColumn("period", F.explode(F.lit([*range(-_TRAINING_PERIODS, last + 1)])))
+        periods = F.sequence(F.lit(-_TRAINING_PERIODS), F.lit(last))
+        numbered = rows.withColumn("period", F.explode(periods))
         day_after = F.add_months(F.date_add(F.lit(cutoff), 1), F.col("period") * _HORIZON_MONTHS)
         return numbered.withColumn("day", F.date_sub(day_after, 1))
 

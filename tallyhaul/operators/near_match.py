@@ -23,7 +23,7 @@ def nearest_within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
     text, gap = F.col("text"), F.col("gap")
     known_gaps = (
         _with_gaps(known, F.length(text))
-        .groupBy("gap", _without_gap().alias("rest"))
+        .groupBy("gap", _short(_without_gap()).alias("rest"))
         .agg(
             F.count("*").alias("texts"),
             F.count_if(_starts_a_run()).alias("run_starts"),
@@ -32,7 +32,7 @@ def nearest_within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
     )
 
     def lookup(edit: str, applies: Column, position: Column, rest: Column) -> Column:
-        fields = F.lit(edit).alias("edit"), position.alias("gap"), rest.alias("rest")
+        fields = F.lit(edit).alias("edit"), position.alias("gap"), _short(rest).alias("rest")
         return F.when(applies, F.struct(*fields))
 
     inside = gap.between(1, F.length(text))
@@ -73,6 +73,11 @@ def _without_gap() -> Column:
     return F.concat(F.left("text", gap - 1), F.substr("text", gap + 1))
 
 
+def _short(text: Column) -> Column:
+    """A long text has as many gaps as characters, so a digest is shuffled in its place."""
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
 def _starts_a_run() -> Column:
     """Removing any of several equal neighbours leaves the same text; only the first counts."""
     gap = F.col("gap")

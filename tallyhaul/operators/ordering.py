@@ -97,7 +97,8 @@ def scan_table(rows: DataFrame, order: Sequence[str], measures: dict[str, Measur
     """``scan_groups`` with the whole table as one group. It reads ``rows`` three times."""
     blocks = shuffle_partitions(rows.sparkSession)
     blocked = _cut_into_blocks(rows, order[0], F.lit(True), blocks)
-    return _scan_blocks(blocked, _carried(blocked, [], order, measures), blocks, [], order, measures)
+    carried = _carried(blocked, [], order, measures)
+    return _scan_blocks(blocked, carried, blocks, [], order, measures)
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -14,7 +14,7 @@ from tallyhaul.audit.trail import StageCounts
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import utc_now
 from tallyhaul.operators.checks import CheckFailed
-from tallyhaul.plans.warehouse import Run
+from tallyhaul.plans.warehouse import Run, Source, opened
 from tallyhaul.shipping.constraints import shipment_checks, steady_volume
 from tallyhaul.shipping.shipments import clean_shipments, rejected_shipments
 from tallyhaul.sources.pages import FetchSummary, page_outcomes, page_records
@@ -28,16 +28,16 @@ def ingest_shipment_service(run: Run, urls: DataFrame, transport: Transport = ht
         _load_pages(run, run.warehouse.responses.record(run.id, answers).rows, counts)
 
 
-def ingest_shipment_pages(run: Run, responses: DataFrame) -> None:
+def ingest_shipment_pages(run: Run, responses: Source) -> None:
     """Load shipments from recorded responses or JSON files."""
     with run.stage(EXTRACT_SHIPMENTS) as counts:
-        _load_pages(run, responses, counts)
+        _load_pages(run, opened(responses), counts)
 
 
-def ingest_shipment_records(run: Run, records: DataFrame) -> None:
+def ingest_shipment_records(run: Run, records: Source) -> None:
     """Load shipments from raw text records that already have their ``load_order``."""
     with run.stage(EXTRACT_SHIPMENTS) as counts:
-        _load_records(run, records, counts)
+        _load_records(run, opened(records), counts)
 
 
 def record_shipments(run: Run, records: DataFrame) -> None:

@@ -17,7 +17,7 @@ from tallyhaul.functions.periods import utc_now
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.operators.rules import first_error, rejected_rows
 from tallyhaul.operators.temporal import validity_intervals
-from tallyhaul.plans.warehouse import Run
+from tallyhaul.plans.warehouse import Run, Source, opened
 from tallyhaul.schemas import TIER_FIELDS
 from tallyhaul.shipping import tiers
 from tallyhaul.shipping.constraints import tier_checks
@@ -29,18 +29,19 @@ logger = logging.getLogger(__name__)
 EMPTY_BATCH = "Customer tier CSV is empty"
 
 
-def ingest_tier_files(run: Run, files: DataFrame) -> None:
-    """Replace the history by the accepted ones among CSV ``files``; each file is one batch."""
+def ingest_tier_files(run: Run, files: Source) -> None:
+    """Replace the history by the accepted ones among CSV files; each file is one batch."""
     with run.stage(EXTRACT_TIERS) as counts:
+        files = opened(files)
         raw, rejections = _record(run, parse_csv_documents(files, TIER_FIELDS), counts)
         judged = tiers.file_verdicts(files, raw.rows, rejections.rows)
         _publish(run, tiers.history_of_files(raw.rows, _record_verdicts(run, judged)), counts)
 
 
-def ingest_tier_export(run: Run, records: DataFrame) -> None:
+def ingest_tier_export(run: Run, records: Source) -> None:
     """Replace the history by one batch of numbered text records, if every one of them is valid."""
     with run.stage(EXTRACT_TIERS) as counts:
-        raw, rejections = _record(run, records.withColumn("file_id", F.lit(1)), counts)
+        raw, rejections = _record(run, opened(records).withColumn("file_id", F.lit(1)), counts)
         if not raw.row_count:
             raise CheckFailed(EMPTY_BATCH)
         if rejections.row_count:

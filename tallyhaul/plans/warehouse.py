@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul import schemas
 from tallyhaul.audit.trail import AuditTrail, StageCounts
@@ -25,6 +25,14 @@ _SHIPMENTS = f"{schemas.ORDERED_SHIPMENTS}, run_id string, loaded_at timestamp_n
 _TIERS = f"{schemas.STAGED_TIERS}, effective_to date, action string"
 _REPORT = f"{schemas.SPEND_REPORT}, calculated_at timestamp_ntz"
 
+# Rows to load, or a function that opens them. A stage calls it, so that a failure is audited.
+Source = DataFrame | Callable[[], DataFrame]
+
+
+def opened(source: Source) -> DataFrame:
+    """The rows of a source."""
+    return source() if callable(source) else source
+
 
 class Warehouse:
     """Ledgers, snapshots and the audit trail under one root folder."""

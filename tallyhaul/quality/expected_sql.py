@@ -4,10 +4,14 @@ from tallyhaul.shipping.expected_sql import (
     CLASSIFY_TIERS,
     SHIPMENT_COLUMNS,
     SPEND_BY_TIER_MONTH,
+    TIER_FILE_GATE,
+    VALID_TIER_HISTORY,
     amount,
     classified_shipments,
     day,
+    enriched,
     kept_shipments,
+    report,
     valid_shipments,
 )
 from tallyhaul.sources.expected_sql import ACCEPTED_ELEMENTS
@@ -225,3 +229,25 @@ COST_OUTLIERS = """
     FROM centred
     QUALIFY median_deviation > 0 AND abs(shipping_cost - median_cost) > 10 * median_deviation
 """
+
+OVERSTATED_SPEND = report(enriched(CANCELLED_STILL_COUNTED, VALID_TIER_HISTORY))
+
+DUPLICATE_TIER_KEYS = f"""
+    WITH records AS ({CLASSIFY_TIERS})
+    SELECT customer_id, tier_updated_date::DATE AS tier_updated_date, count(*) + 1 AS copies,
+           kept.source_row_number AS first_row, max(again.source_row_number) AS last_row,
+           kept.tier AS kept_tier, bool_or(again.tier <> kept.tier) AS tiers_conflict
+    FROM records kept JOIN records again USING (customer_id, tier_updated_date)
+    WHERE kept.rejection_reason_code IS NULL
+      AND again.rejection_reason_code = 'DUPLICATE_HISTORY_KEY'
+    GROUP BY ALL
+"""
+
+REFUSED_FILE_FOLLOWUPS = f"""
+    WITH files AS (SELECT * FROM tier_files JOIN ({TIER_FILE_GATE}) USING (file_id))
+    SELECT bad.file_id, bad.file_name, bad.outcome, bad.first_error, good.file_id AS mended_file_id,
+           (epoch_us(good.delivered_at) - epoch_us(bad.delivered_at)) / 3.6e9 AS hours_to_mend
+    FROM (FROM files WHERE outcome <> 'accepted') bad
+    ASOF LEFT JOIN (FROM files WHERE outcome = 'accepted') good
+      ON bad.file_name = good.file_name AND bad.file_id < good.file_id
+"""

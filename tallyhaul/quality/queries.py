@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.quality import customers, intake, integrity, profiling
+from tallyhaul.quality import customers, intake, integrity, profiling, tier_sources
+from tallyhaul.shipping.spend import spend_report
+from tallyhaul.shipping.tiers import judge_files, tier_history
 from tallyhaul.sources.tables import read_staged, read_table, read_tables
 
 
@@ -23,6 +25,12 @@ def cancelled_still_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.cancelled_still_counted(read_table(spark, data_dir, "shipment_feed"))
 
 
+def overstated_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the spend report that comes from shipments which were cancelled later."""
+    records, tier_records = read_tables(spark, data_dir, "shipment_feed", "tier_feed")
+    return spend_report(intake.cancelled_still_counted(records), tier_history(tier_records))
+
+
 def rejection_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast the source sends a valid replacement, per rejection reason."""
     return intake.rejection_recovery(read_table(spark, data_dir, "shipment_feed"))
@@ -58,6 +66,17 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.heavy_customers(read_table(spark, data_dir, "shipment_feed"))
 
 
+def duplicate_tier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and days that the tier export gives more than once, and if the tiers conflict."""
+    return tier_sources.repeated_keys(read_table(spark, data_dir, "tier_feed"))
+
+
+def refused_file_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refused tier file, and whether and how soon a mended delivery followed."""
+    files = read_table(spark, data_dir, "tier_files")
+    return tier_sources.refusal_followups(files, judge_files(files))
+
+
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the unfiltered feeds violate the required columns, keys, value rules and widths."""
     feeds = read_tables(spark, data_dir, "shipment_feed", "tier_feed")

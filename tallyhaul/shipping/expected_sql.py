@@ -121,6 +121,8 @@ DEDUP_SHIPMENTS = f"SELECT {SHIPMENT_COLUMNS} FROM ({kept_shipments()})"
 
 CLASSIFY_TIERS = classified_tiers()
 
+TIER_REJECTION_REPORT = f"SELECT * FROM ({CLASSIFY_TIERS}) WHERE rejection_reason_code IS NOT NULL"
+
 VALID_TIER_HISTORY = valid_tiers()
 
 SPEND_BY_TIER_MONTH = report(enriched(DEDUP_SHIPMENTS, VALID_TIER_HISTORY))

@@ -7,13 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.operators.rules import rejected_rows
-from tallyhaul.schemas import SHIPMENT_FIELDS, SHIPMENT_REJECTIONS
+from tallyhaul.schemas import SHIPMENT_FIELDS, SHIPMENT_REJECTIONS, TIER_REJECTIONS
 from tallyhaul.shipping import shipments, tiers
 from tallyhaul.shipping.spend import spend_report
-from tallyhaul.sources.queries import parse_tier_files
 from tallyhaul.sources.tables import read_table
 from tallyhaul.storage.ledger import Ledger
-from tallyhaul.storage.scratch import materialize, scratch_folder
+from tallyhaul.storage.scratch import scratch_folder
 
 
 def spend_by_tier_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +45,14 @@ def classify_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.classify_tiers(read_table(spark, data_dir, "tier_feed"))
 
 
+def tier_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rejected tier records under a run id and list them in source order."""
+    ledger, run_id = Ledger(spark, scratch_folder(spark), TIER_REJECTIONS), str(uuid4())
+    rejected = rejected_rows(classify_tiers(spark, data_dir))
+    ledger.record(run_id, rejected)
+    return ledger.read_run(run_id).select(*rejected.columns).orderBy("source_row_number")
+
+
 def valid_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tier history, from the tier records that are not rejected."""
     return tiers.tier_history(read_table(spark, data_dir, "tier_feed"))
@@ -53,7 +60,4 @@ def valid_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered tier file may be loaded, and its first error."""
-    records = materialize(parse_tier_files(spark, data_dir))
-    rejections = rejected_rows(tiers.classify_tiers(records, within=["file_id"]))
-    files = read_table(spark, data_dir, "tier_files")
-    return tiers.file_verdicts(files, records, rejections).drop("file_name")
+    return tiers.judge_files(read_table(spark, data_dir, "tier_files")).drop("file_name")

@@ -11,9 +11,18 @@ from tallyhaul.functions.parsing import evaluated_once, strict_date
 from tallyhaul.functions.text import WHITESPACE, blank_to_null
 from tallyhaul.operators.checks import max_lengths
 from tallyhaul.operators.dedup import flag_repeats, keep_first, keep_last
-from tallyhaul.operators.rules import Rule, classify, first_error, is_rejected, valid_rows
+from tallyhaul.operators.rules import (
+    Rule,
+    classify,
+    first_error,
+    is_rejected,
+    rejected_rows,
+    valid_rows,
+)
 from tallyhaul.operators.skew import salted_join
 from tallyhaul.schemas import TIER_FIELDS, TIER_KEY
+from tallyhaul.sources.csv_files import parse_csv_documents
+from tallyhaul.storage.scratch import materialize
 
 # The tiers from lowest to highest, and what stands in where a customer has none.
 TIERS = ("Bronze", "Silver", "Gold", "Platinum")
@@ -46,7 +55,9 @@ def trim_tiers(records: DataFrame) -> DataFrame:
     """Strip all outer white space from the four fields. Other columns pass through."""
     others = [name for name in records.columns if name not in TIER_FIELDS]
     trimmed = {name: blank_to_null(name, WHITESPACE) for name in TIER_FIELDS}
-    return records.select(*others, evaluated_once(**trimmed))
+    # No rule looks at the name. Kept apart, it is not even read by jobs that do not need it.
+    name = trimmed.pop("customer_name").alias("customer_name")
+    return records.select(*others, name, evaluated_once(**trimmed)).select(*others, *TIER_FIELDS)
 
 
 def field_rules() -> list[Rule]:
@@ -129,6 +140,13 @@ def file_verdicts(files: DataFrame, records: DataFrame, rejections: DataFrame) -
     )
 
 
+def judge_files(files: DataFrame) -> DataFrame:
+    """The ``file_verdicts`` that CSV files would get, without loading them."""
+    records = materialize(trim_tiers(parse_csv_documents(files, TIER_FIELDS)))
+    rejections = rejected_rows(classify_tiers(records, within=["file_id"]))
+    return file_verdicts(files, records, rejections)
+
+
 def is_accepted() -> Column:
     """Whether a row of ``file_verdicts`` lets its file in."""
     return F.col("outcome") == "accepted"

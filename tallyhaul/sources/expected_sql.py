@@ -63,6 +63,19 @@ FETCH_WITH_RETRIES = f"""
     FROM ({_ATTEMPTS_MADE}) GROUP BY page_no
 """
 
+SUSPECT_PAGES = f"""
+    SELECT page_no, 'miscounted' AS problem, retry_count,
+           concat('declares ', declared_count, ' records but holds ', record_count) AS detail
+    FROM ({FETCH_WITH_RETRIES}) WHERE declared_count <> record_count
+    UNION ALL
+    SELECT page_no, 'exhausted', count(*), arg_max(
+               CASE failure WHEN 'transport' THEN ifnull(error_text, 'no answer')
+                            WHEN 'http' THEN 'HTTP status ' || http_status
+                            WHEN 'bad_json' THEN 'the body is not valid JSON'
+                            ELSE 'the body has no data array' END, attempt)
+    FROM ({_ATTEMPTS_MADE}) GROUP BY page_no HAVING count(failure) = count(*)
+"""
+
 PARSE_FEED_PAGES = f"""
     SELECT row_number() OVER (ORDER BY page_no, position) AS load_order, page_no,
            shipment_id, customer_id, shipping_cost, shipment_date, status

@@ -21,7 +21,8 @@ from tallyhaul.storage.snapshot import Snapshot
 from tallyhaul.streaming.job import StreamJob, advance
 
 _PAGE_RECORDS = (
-    f"page_no bigint, attempt int, position int, requested_at timestamp_ntz, {schemas.SHIPMENT_TEXT}"
+    "page_no bigint, attempt int, position int, requested_at timestamp_ntz, "
+    + schemas.SHIPMENT_TEXT
 )
 _DAILY_COUNTS = "request_date date, outcome string, item_count bigint"
 _WINDOW_COUNTS = (

@@ -40,20 +40,21 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start consuming the stream, by default one batch after another without a pause."""
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start taking a batch ``every`` interval or, without one, all that has landed so far."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.apply)
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
+            .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Consume everything that has landed so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """``start`` the job and wait until it ends."""
+        self.start(stream, every).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before ``apply``."""

@@ -10,12 +10,13 @@ import csv
 import io
 import json
 import random
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.audit.names import STAGES
 from tallyhaul.schemas import SHIPMENT_FIELDS, TIER_FIELDS
@@ -53,6 +54,7 @@ MOMENTS = [
         timedelta(days=14, microseconds=1),
     )
 ]
+NAMES = [None, "Ann", 'A "B", C', "two\nlines", "\\", '\\"', "#é"]
 BLANKS = [None, "", "  "]
 BAD_COSTS = ["1.005", "1e2", "+5", ".5", "5.", "NaN", "100000000", "5\n", "7,5", "٣", "-3", "-0.01"]
 BAD_DATES = ["2023-02-29", "2024-1-5", "20240115", "0000-01-01", "2024/03/01", "2024-04-30T08:30"]
@@ -72,6 +74,11 @@ def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     )
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame with the given DDL schema."""
+    return spark.createDataFrame(arrow_table(list(rows), schema), schema)
+
+
 def write_tables(data_dir: str, **tables: list[tuple]) -> str:
     """Write a complete data folder. Tables that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -112,7 +119,7 @@ class Awkward(random.Random):
     def tier_text(self, dirt: float = 0.1) -> tuple:
         return (
             self.mostly([*CUSTOMERS, " C1\x1f", "\tC11　"], BLANKS, dirt),
-            self.mostly([None, "Ann", 'A "B", C', "two\nlines", "\\", '\\"', "#é"], ["n" * 201], dirt),
+            self.mostly(NAMES, ["n" * 201], dirt),
             self.mostly(TIERS, [*BLANKS, "gold", "Iron", "%s"], dirt),
             self.mostly([str(day) for day in DAYS], BLANKS + BAD_DATES, dirt),
         )
@@ -208,7 +215,8 @@ class Awkward(random.Random):
 
     def job_runs(self) -> Iterator[tuple]:
         for number in range(70):
-            yield f"r{number}", self.choice("jjJk"), *self.span(), self.status(), self.choice(ERRORS)
+            run = f"r{number}", self.choice("jjJk"), *self.span()
+            yield *run, self.status(), self.choice(ERRORS)
 
     def stage_runs(self) -> Iterator[tuple]:
         for number in range(250):

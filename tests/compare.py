@@ -62,7 +62,8 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 4) if isinstance(value, float) else value) for value in row]
+    coarse = (round(value, 4) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in coarse]
 
 
 def _same(value: object, wanted: object) -> bool:

@@ -79,8 +79,7 @@ def volume_drops(job_runs: DataFrame, stage_runs: DataFrame) -> DataFrame:
         "previous_run_id": LastBefore(F.col("run_id")),
         "previous_rows": LastBefore(F.col("rows_written")),
     }
-    before = F.col("previous_rows")
-    halt = F.coalesce((before > 0) & (F.col("rows_written") * 2 <= before), F.lit(False))
+    halt = F.expr("(previous_rows > 0 AND rows_written <= previous_rows DIV 2) IS TRUE")
     compared = scan_groups(runs, _JOB, _RUN_ORDER, previous, HotKeys.find(job_runs, _JOB))
     return compared.select("run_id", "job_name", "rows_written", *previous, halt.alias("halt"))
 

@@ -1,4 +1,4 @@
-"""The command line. Under spark-submit, the master and settings given there apply."""
+"""The command line. It runs locally, or on the cluster that spark-submit names."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from tallyhaul import schemas
 from tallyhaul.catalog import QUERIES
 from tallyhaul.operators.checks import CheckFailed
-from tallyhaul.plans import refresh, report_stages, shipment_stage, tier_stage
+from tallyhaul.plans import merges, refresh, report_stages, shipment_stage, tier_stage
+from tallyhaul.plans.status import stage_status
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.session import build_session
 from tallyhaul.sources.csv_files import read_csv_export
@@ -76,6 +77,25 @@ def _publish(args: Namespace) -> None:
     report_stages.publish_spend(_run(args))
 
 
+def _merge(args: Namespace) -> None:
+    """Merge partial feeds into the current tables and publish the report anew."""
+    run = _run(args)
+    if args.shipment_records:
+        records = run.spark.read.schema(schemas.SHIPMENT_FEED).parquet(args.shipment_records)
+        merges.upsert_shipments(run, records)
+    if args.tier_export:
+        records = read_csv_export(run.spark, args.tier_export, schemas.TIER_FIELDS)
+        merges.merge_tier_history(run, records)
+    if args.mend:
+        merges.reprocess_rejections(run)
+    report_stages.republish_spend(run)
+
+
+def _status(args: Namespace) -> None:
+    """Show a run's attempts at each stage beside what is published."""
+    _emit(args, stage_status(Warehouse(build_session(), args.warehouse), args.run_id))
+
+
 def _sql(args: Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse."""
     spark = build_session()
@@ -170,8 +190,14 @@ def _parser() -> ArgumentParser:
     command("enrich", _enrich, _run_options)
     command("publish", _publish, _run_options)
 
-    sql = command("sql", _sql, _output_options)
-    sql.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    merge = command("merge", _merge, _run_options)
+    merge.add_argument("--shipment-records", help="raw shipment records as Parquet")
+    merge.add_argument("--tier-export", help="new and corrected tier records as CSV")
+    merge.add_argument("--mend", action="store_true", help="recover the run's mendable rejections")
+
+    status = command("status", _status, _warehouse_option, _output_options)
+    status.add_argument("--run-id", required=True)
+    sql = command("sql", _sql, _warehouse_option, _output_options)
     sql.add_argument("statement", help="for example SHOW VIEWS")
 
     command("queries", _list_queries)
@@ -188,9 +214,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+
+
 def _run_options(parser: ArgumentParser) -> None:
+    _warehouse_option(parser)
     add, retry = parser.add_argument, RetryPolicy()
-    add("--warehouse", required=True, help="root folder of the stored tables")
     add("--run-id", help="shared by the stages of a run; repeat it to resume the run")
     add("--job-name", default=Settings().job_name, help="shown in the audit tables")
     add("--strict", action="store_true", help="fail on any unusable page or refused file")

@@ -33,9 +33,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def timestamp_literal(moment: datetime | None) -> Column:
-    """A Python time as a timestamp_ntz constant."""
-    return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
+def timestamp_literal(moment: datetime | str | None) -> Column:
+    """A Python time or its ISO text as a timestamp_ntz constant."""
+    return F.lit(moment and str(moment)).cast("timestamp_ntz")
 
 
 def utc_now() -> datetime:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tallyhaul import schemas
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import timestamp_literal, year_month
+from tallyhaul.functions.text import blank_to_null
+from tallyhaul.functions.totals import money_sum
 from tallyhaul.operators.changes import snapshot_diff
+from tallyhaul.operators.stacking import stacked
 from tallyhaul.shipping.shipments import (
     clean_shipments,
     last_per_shipment,
@@ -27,16 +30,18 @@ from tallyhaul.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Increment:
-    """What one incremental run read. ``run_no`` is also the snapshot version that it published."""
+    """What one incremental run read, and the watermark after it as ISO text."""
 
-    run_no: int
-    rows_read: int
-    rows_rejected: int
-    watermark: datetime | None
+    rows_read: int = 0
+    rows_rejected: int = 0
+    watermark: str | None = None
 
 
 class IncrementalExtract:
-    """A shipment snapshot that is fed only the records that arrived since the last run."""
+    """A shipment snapshot that is fed only the records that arrived since the last run.
+
+    Runs are numbered from 1, and each publishes the snapshot version of its number.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -52,22 +57,37 @@ class IncrementalExtract:
         stops earlier is repeated under the same number and replaces its own rejections.
         """
         version = self.shipments.version()
-        run_no, noted = version.number + 1, version.notes.get("watermark")
-        watermark = noted and datetime.fromisoformat(noted)
+        run_no, watermark = version.number + 1, Increment(**version.notes).watermark
         if watermark:
             source = source.where(F.col("loaded_at") > timestamp_literal(watermark))
         rows_read, newest = source.agg(F.count("*"), F.max("loaded_at")).first()
         if not rows_read:
-            self.shipments.publish(version.folders, watermark=noted)
-            return Increment(run_no, 0, 0, watermark)
+            self.shipments.publish(version.folders, watermark=watermark)
+            return Increment(watermark=watermark)
         arrived = source.where(F.col("loaded_at") <= timestamp_literal(newest))
         changes, rejections = side_by_side(
             self.spark,
             lambda: self.shipments.draft(valid_shipments(arrived)),
             lambda: self.rejections.record(str(run_no), rejected_shipments(arrived)),
         )
-        self.shipments.commit(changes, watermark=newest.isoformat())
-        return Increment(run_no, rows_read, rejections.row_count, newest)
+        increment = Increment(rows_read, rejections.row_count, newest.isoformat())
+        self.shipments.commit(changes, **asdict(increment))
+        return increment
+
+    def history(self, run_numbers: Iterable[int]) -> DataFrame:
+        """What each of these runs read, and the rows and spend of the snapshot that it left."""
+
+        def outcome(run_no: int) -> DataFrame:
+            increment = Increment(**self.shipments.version(run_no).notes)
+            return self.shipments.read(run_no).agg(
+                F.lit(increment.rows_read).cast("bigint").alias("rows_read"),
+                F.lit(increment.rows_rejected).cast("bigint").alias("rows_rejected"),
+                timestamp_literal(increment.watermark).alias("watermark"),
+                F.count("*").alias("snapshot_rows"),
+                money_sum("shipping_cost").alias("snapshot_spend"),
+            )
+
+        return stacked({run_no: outcome(run_no) for run_no in run_numbers}, "run_no")
 
 
 class MonthlySpend:
@@ -85,9 +105,11 @@ class MonthlySpend:
 
     def merge(self, records: DataFrame) -> None:
         """Upsert raw records, rewriting the months that a changed shipment enters or leaves."""
-        compared = self.shipments.read(), clean_shipments(records)
+        # Unlike the outer join after it, the semi-join needs no shuffle when the feed is small.
+        ids = records.select(blank_to_null("shipment_id").alias("shipment_id")).distinct()
+        stored = self.shipments.read().join(ids, "shipment_id", "left_semi")
         changed = materialize(
-            snapshot_diff(*compared, ["shipment_id"], schemas.SHIPMENT_VALUES)
+            snapshot_diff(stored, clean_shipments(records), ids.columns, schemas.SHIPMENT_VALUES)
             .where(F.col("new").isNotNull())
             .select("shipment_id", "new.*", F.col("old.shipment_date").alias("old_date"))
         )

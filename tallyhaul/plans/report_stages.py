@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from tallyhaul.plans.warehouse import Run
 from tallyhaul.shipping.constraints import enriched_checks, report_checks
 from tallyhaul.shipping.spend import enrich, report_of_enriched, spend_report
 from tallyhaul.shipping.tiers import UNKNOWN
+from tallyhaul.storage.snapshot import Draft
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,11 @@ def publish_spend(run: Run) -> None:
     with run.stage(LOAD_ANALYTICS) as counts:
         version = run.warehouse.enriched.version().number
         enriched = run.warehouse.enriched.read(version)
-        _publish_report(run, enriched, report_of_enriched(enriched), counts, inputs=[version])
+        draft = _draft_report(run, enriched, report_of_enriched(enriched), counts)
+        if not (counts.rows_read and draft.row_count):
+            raise CheckFailed("There are no enriched shipments to report on", draft.rows)
+        run.publish(run.warehouse.report, draft, report_checks(counts.rows_read), inputs=[version])
+        counts.rows_written = draft.row_count
 
 
 def republish_spend(run: Run) -> None:
@@ -56,18 +60,16 @@ def republish_spend(run: Run) -> None:
     This is the short way after a merge: no enriched table is written.
     """
     with run.stage(LOAD_ANALYTICS) as counts:
-        shipments = run.warehouse.shipments.read()
-        _publish_report(run, shipments, spend_report(shipments, run.warehouse.tiers.read()), counts)
+        shipments, history = run.warehouse.shipments.read(), run.warehouse.tiers.read()
+        draft = _draft_report(run, shipments, spend_report(shipments, history), counts)
+        run.publish(run.warehouse.report, draft, report_checks(counts.rows_read))
+        counts.rows_written = draft.row_count
 
 
-def _publish_report(
-    run: Run, shipments: DataFrame, report: DataFrame, counts: StageCounts, **notes: Any
-) -> None:
-    table = run.warehouse.report
+def _draft_report(run: Run, shipments: DataFrame, report: DataFrame, counts: StageCounts) -> Draft:
     stamped = report.withColumn("calculated_at", timestamp_literal(utc_now()))
     counts.rows_rejected = 0
-    counts.rows_read, draft = side_by_side(run.spark, shipments.count, lambda: table.draft(stamped))
-    if not (counts.rows_read and draft.row_count):
-        raise CheckFailed("There are no shipments to report on", draft.rows)
-    run.publish(table, draft, report_checks(counts.rows_read), **notes)
-    counts.rows_written = draft.row_count
+    counts.rows_read, draft = side_by_side(
+        run.spark, shipments.count, lambda: run.warehouse.report.draft(stamped)
+    )
+    return draft

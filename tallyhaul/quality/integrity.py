@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.totals import count_sum, money_sum
 from tallyhaul.operators.checks import count_orphans, measure
 from tallyhaul.operators.rules import is_rejected
+from tallyhaul.operators.stacking import stacked
 from tallyhaul.schemas import SHIPMENT_FIELDS
 from tallyhaul.shipping.constraints import shipment_checks, tier_checks
 from tallyhaul.shipping.shipments import classify_shipments, clean_shipments
@@ -34,7 +35,7 @@ def constraint_violations(shipment_records: DataFrame, tier_records: DataFrame)
         "shipments": measure(classify_shipments(shipment_records), shipment_checks()),
         "tiers": measure(trim_tiers(tier_records), tier_checks()),
     }
-    return _stacked(measured, "table_name")
+    return stacked(measured, "table_name")
 
 
 def orphan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,7 +44,7 @@ def orphan_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         child: count_orphans(tables[child], tables[parent], key)
         for child, (key, parent) in FOREIGN_KEYS.items()
     }
-    return _stacked(counted, "child_table")
+    return stacked(counted, "child_table")
 
 
 def reconcile_feeds(shipment_records: DataFrame, tier_records: DataFrame) -> DataFrame:
@@ -92,8 +93,3 @@ def reconcile(
         .agg(*(F.max(name).alias(name) for name in figures))
         .withColumn("ok", F.expr(agreement))
     )
-
-
-def _stacked(results: Mapping[str, DataFrame], label: str) -> DataFrame:
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in results.items())
-    return reduce(DataFrame.unionByName, labelled)

@@ -48,7 +48,11 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Add ``failure``, and the ``record_count`` and ``declared_count`` of the body.
 
     The failure is 'transport', 'http', 'bad_json' or 'no_data'; it is null for a usable response.
+
+    Spark takes an object that repeats a member for malformed, which would lose its whole page. It
+    offers only a session setting to keep the last value instead, so this function turns that on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     status, boxed, record_count = F.col("http_status"), F.col("_boxed"), F.col("record_count")
     failure = (
         F.when(status.isNull(), "transport")

@@ -31,16 +31,13 @@ class FoldedTable(Snapshot):
         rows = self.read_folders(folders)
         return self.fold(rows) if len(folders) > 1 else rows
 
-    def read_unfolded(
-        self, wanted: DataFrame | None = None, number: int | None = None
-    ) -> DataFrame:
-        """The rows as they are stored, replaced ones too; all, or those with ``wanted`` keys."""
-        rows = super().read(number)
-        return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+    def read_unfolded(self, number: int | None = None) -> DataFrame:
+        """The rows as they are stored, with a key in up to ``MAX_FOLDERS`` of them."""
+        return super().read(number)
 
     def read_matching(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
         """The rows for the key values in ``wanted``. Only those rows are folded."""
-        return self.fold(self.read_unfolded(wanted, number))
+        return self.fold(self.read_unfolded(number).join(wanted, wanted.columns, "left_semi"))
 
     def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Fold changes and store them without showing them to readers."""

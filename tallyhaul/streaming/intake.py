@@ -99,6 +99,7 @@ class RejectionRates(StreamJob):
     """
 
     output_mode = "complete"
+    state_stores = 4
 
     def __init__(self, spark: SparkSession, root: str, alert_percent: int = 10) -> None:
         super().__init__(spark, root)

@@ -7,14 +7,18 @@ which one key may have any number, are kept in Parquet tables to which each batc
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhaul.session import using_shuffle_partitions
 from tallyhaul.storage.snapshot import Snapshot
 
+_STARTING = threading.Lock()
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
@@ -35,6 +39,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    state_stores: int | None = None
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -43,14 +48,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start taking a batch ``every`` interval or, without one, all that has landed so far."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts and keeps a state store per task.
+        with _STARTING, using_shuffle_partitions(stream.sparkSession, self.state_stores):
+            return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """``start`` the job and wait until it ends."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhaul.audit.events import is_end, is_start
 from tallyhaul.audit.names import FAILED
 from tallyhaul.concurrency import side_by_side
+from tallyhaul.functions.periods import timestamp_literal
 from tallyhaul.functions.text import is_word
 from tallyhaul.operators.dedup import keep_last
 from tallyhaul.operators.ordering import LastBefore, scan_groups
@@ -69,15 +70,16 @@ class DeliveryTimes(StreamJob):
         version = self.journeys.version()
         outcome = (
             F.when(F.col("delivered_at").isNotNull(), "delivered")
-            .when(_time(version.notes.get("clock")) > self._deadline(), "overdue")
+            .when(timestamp_literal(version.notes.get("clock")) > self._deadline(), "overdue")
             .otherwise("open")
         )
         return self.journeys.read(version.number).drop("batch_id").withColumn("outcome", outcome)
 
     def _paired(self, wanted: DataFrame) -> DataFrame:
         """The journeys of the wanted shipments. A delivery counts only after a departure."""
-        sightings = self.sightings.read_unfolded(wanted)
-        hot = HotKeys.find(self.sightings.read_unfolded(), _SHIPMENT)
+        stored = self.sightings.read_unfolded()
+        hot = HotKeys.find(stored, _SHIPMENT)
+        sightings = hot.join(stored, wanted.distinct(), "left_semi")
         is_delivery, seen_at = F.col("is_delivery"), F.col("seen_at")
         departure = F.when(~is_delivery, seen_at)
         arrival = F.when(is_delivery & F.isnotnull("departed_at"), seen_at)
@@ -99,16 +101,22 @@ class StageMonitor(StreamJob):
     """Alerts for stage attempts that never started, failed, ran long or never ended.
 
     Spark's state store keeps each attempt's first start and last end. The stored table holds only
-    the attempts that have an alert or are still open.
+    the attempts that have an alert or are still open. The state is divided into ``state_stores``
+    parts, by default the session's shuffle partitions; the first start fixes that number for good.
     """
 
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, root: str, allowed: timedelta = timedelta(minutes=30)
+        self,
+        spark: SparkSession,
+        root: str,
+        allowed: timedelta = timedelta(minutes=30),
+        state_stores: int | None = None,
     ) -> None:
         super().__init__(spark, root)
         self.allowed = allowed
+        self.state_stores = state_stores
         self.watched = Snapshot(spark, f"{root}/alerts", _WATCHED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -130,7 +138,7 @@ class StageMonitor(StreamJob):
                 .join(batch, "stage_run_id", "left_anti")
                 .unionByName(batch, allowMissingColumns=True)
                 .dropna("all", subset=["started_at", "finished_at"])
-                .withColumn("alert", self._alert(_time(clock)))
+                .withColumn("alert", self._alert(timestamp_literal(clock)))
                 .where(F.isnull("finished_at") | F.isnotnull("alert"))
             )
             advance(self.watched, watched, batch_id, clock=clock)
@@ -157,10 +165,6 @@ def _clock_after(version: Version, batch: DataFrame, column: str) -> str | None:
     return max(filter(None, times), default=None)
 
 
-def _time(clock: str | None) -> Column:
-    return F.lit(clock).cast("timestamp_ntz")
-
-
 def _telling_sightings(sightings: DataFrame) -> DataFrame:
     """Each shipment's earliest sighting in transit, and all of its distinct deliveries."""
     delivery_time = F.when(F.col("is_delivery"), F.col("seen_at")).alias("delivery_time")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul import schemas
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import year_month
-from tallyhaul.functions.totals import REPORT_MONEY, count_sum, money_sum
+from tallyhaul.functions.totals import REPORT_MONEY, WIDE_MONEY, count_sum, fitted, money_sum
 from tallyhaul.shipping.shipments import valid_shipments
 from tallyhaul.shipping.spend import DAY_MONEY, REPORT_KEY, with_tier
 from tallyhaul.shipping.tiers import first_per_day, sound_tiers
@@ -18,6 +18,8 @@ from tallyhaul.streaming.intake import shipment_table
 from tallyhaul.streaming.job import StreamJob, advance
 
 _CUSTOMER_DAYS = f"customer_id string, shipment_date date, spend {DAY_MONEY}, shipments bigint"
+# Wider than the published report: a total may be too large until its correction arrives.
+_RUNNING_REPORT = schemas.SPEND_REPORT.replace(REPORT_MONEY, WIDE_MONEY)
 
 
 class _ReportJob(StreamJob):
@@ -27,15 +29,16 @@ class _ReportJob(StreamJob):
         super().__init__(spark, root)
         self.shipments = shipment_table(spark, root)
         self.days = FoldedTable(spark, f"{root}/customer_days", _CUSTOMER_DAYS, _net_per_day)
-        self.report = Snapshot(spark, f"{root}/report", schemas.SPEND_REPORT)
+        self.report = Snapshot(spark, f"{root}/report", _RUNNING_REPORT)
 
     def result(self) -> DataFrame:
-        return self.report.read()
+        total = fitted(F.col("total_shipping_spend"), REPORT_MONEY)
+        return self.report.read().withColumn("total_shipping_spend", total)
 
     def _book_shipments(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Upsert raw records and return by how much each customer's days have changed."""
         arrived = advance(self.shipments, valid_shipments(records), batch_id)
-        known = self.shipments.read_unfolded(arrived.select("shipment_id"), batch_id)
+        known = self.shipments.read_unfolded(batch_id).join(arrived, "shipment_id", "left_semi")
         return advance(self.days, _corrections(known, arrived), batch_id)
 
     def _book_amounts(self, tiered_changes: DataFrame, batch_id: int) -> None:
@@ -46,7 +49,7 @@ class _ReportJob(StreamJob):
             .union(bookings)
             .groupBy(*REPORT_KEY)
             .agg(
-                money_sum("total_shipping_spend", REPORT_MONEY).alias("total_shipping_spend"),
+                money_sum("total_shipping_spend").alias("total_shipping_spend"),
                 count_sum("shipment_count").alias("shipment_count"),
             )
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,24 @@ def test_stages_run_one_by_one_under_one_run_id(spark, folder):
     assert_rows(warehouse.tier_rejections.read(), [])
 
 
+def test_a_merge_mends_records_and_shows_in_the_status(spark, folder):
+    options = "--warehouse", folder / "warehouse", "--run-id", "patch"
+    mendable = "P8", "ada", "1,5", "2024/05/02", None
+    example.feed(spark, [*example.SHIPMENTS, mendable]).write.parquet(str(folder / "records"))
+    feeds = "--shipment-records", folder / "records", "--tier-export", folder / "tiers.csv"
+    assert run("merge", *options, *feeds, "--mend") == 0
+    run("status", *options, "--output", folder / "status")
+    assert_rows(
+        spark.read.parquet(str(folder / "status")),
+        [
+            ("extract_shipments", 1, 0, 7, Decimal("53.65")),
+            ("extract_customer_tiers", 1, 0, 3, None),
+            ("transform_data", 0, 0, 0, 0),
+            ("load_analytics", 1, 0, 5, Decimal("53.65")),
+        ],
+    )
+
+
 def test_a_missing_source_is_audited(spark, folder):
     with pytest.raises(AnalysisException):
         run("ingest-tiers", "--warehouse", folder, "--tier-files", folder / "absent.csv")

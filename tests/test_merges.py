@@ -80,8 +80,10 @@ def test_an_incremental_run_that_stopped_is_repeated_without_harm(spark, tmp_pat
     extract.run(frame(spark, known, schemas.SHIPMENT_FEED))
     with patch.object(extract.shipments, "publish", side_effect=OSError), pytest.raises(OSError):
         extract.run(source)
-    assert extract.run(source) == Increment(2, 3, 1, next_day)
-    assert extract.run(source) == Increment(3, 0, 0, next_day)
+    assert extract.run(source) == Increment(3, 1, next_day.isoformat())
+    assert extract.run(source) == Increment(0, 0, next_day.isoformat())
+    runs = [(1, 1, 0, example.NOON, 1, 5), (2, 3, 1, next_day, 2, 12), (3, 0, 0, next_day, 2, 12)]
+    assert_rows(extract.history([1, 2, 3]), runs)
     costs = extract.shipments.read().select("shipment_id", "shipping_cost")
     assert_rows(costs, [("P1", 5), ("P3", 7)])
     assert_rows(extract.rejections.read().select("run_id", "load_order"), [("2", 6)])

@@ -7,6 +7,9 @@ TRANSFORM = "transform_data"
 LOAD_ANALYTICS = "load_analytics"
 STAGES = (EXTRACT_SHIPMENTS, EXTRACT_TIERS, TRANSFORM, LOAD_ANALYTICS)
 
+# A stage that runs only on request.
+REPROCESS = "reprocess_rejections"
+
 # Statuses of runs and stage attempts.
 RUNNING = "running"
 SUCCESS = "success"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,8 @@ def blank_to_null(text: Column | str, padding: str = " ") -> Column:
 def is_word(text: Column | str, word: str) -> Column:
     """Whether the text is exactly ``word``, ignoring ASCII letter case. Null stays null."""
     return F.regexp_like(text, F.lit(rf"(?i)\A{re.escape(word)}\z"))
+
+
+def comparable_id(text: Column | str) -> Column:
+    """An id as a person would read it: a to z in upper case, and without spaces and tabs."""
+    return F.translate(text, ascii_lowercase + " \t", ascii_uppercase)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.audit.names import EXTRACT_SHIPMENTS, EXTRACT_TIERS
+from tallyhaul.audit.names import EXTRACT_SHIPMENTS, EXTRACT_TIERS, REPROCESS
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.operators.changes import upsert
 from tallyhaul.operators.checks import max_lengths
@@ -67,18 +67,27 @@ def reprocess_rejections(run: Run) -> DataFrame:
     table = run.warehouse.shipments
     if table.version().notes.get("run_id") != run.id:
         raise ValueError(f"The current shipments were not published by run {run.id}")
-    current = table.read()
-    quarantined = run.warehouse.shipment_rejections.read_run(run.id).drop(REASON)
+    with run.stage(REPROCESS) as counts:
+        current = table.read()
+        quarantined = run.warehouse.shipment_rejections.read_run(run.id).drop(REASON)
+        counts.rows_read, recovered = side_by_side(
+            run.spark, quarantined.count, lambda: materialize(_recovered(quarantined, current))
+        )
+        untouched = current.join(recovered, "shipment_id", "left_anti")
+        merged = untouched.withColumn("action", F.lit("unchanged")).unionByName(recovered)
+        draft = table.draft(merged)
+        run.publish(table, draft, [max_lengths(SHIPMENT_WIDTHS)])
+        counts.rows_written = draft.row_count
+    return recovered.select(*SHIPMENT_FIELDS, "load_order", "action")
+
+
+def _recovered(quarantined: DataFrame, current: DataFrame) -> DataFrame:
     kept = current.select("shipment_id", F.struct("run_id", "load_order").alias("kept"))
-    same_load = F.col("kept.run_id").eqNullSafe(run.id)
-    recovered = materialize(
+    same_load = F.col("kept.run_id").eqNullSafe(F.col("run_id"))
+    return (
         clean_shipments(mend_formats(quarantined))
         .join(kept, "shipment_id", "left")
         .where(~same_load | (F.col("load_order") > F.col("kept.load_order")))
         .withColumn("action", F.when(F.isnull("kept"), "inserted").otherwise("replaced"))
         .drop("kept")
     )
-    untouched = current.join(recovered, "shipment_id", "left_anti")
-    merged = untouched.withColumn("action", F.lit("unchanged")).unionByName(recovered)
-    run.publish(table, table.draft(merged), [max_lengths(SHIPMENT_WIDTHS)])
-    return recovered.select(*SHIPMENT_FIELDS, "load_order", "action")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul.functions.text import comparable_id
 from tallyhaul.functions.totals import count_sum, money_sum
 from tallyhaul.operators.components import connected_components
 from tallyhaul.operators.near_match import nearest_within_one_edit
@@ -47,9 +46,9 @@ def suggest_customer_ids(shipments: DataFrame, history: DataFrame) -> DataFrame:
         shipments.groupBy("customer_id")
         .agg(F.count("*").alias("shipment_count"))
         .join(listed, "customer_id", "left_anti")
-        .withColumn("text", _comparable_id())
+        .withColumn("text", comparable_id("customer_id"))
     )
-    known = listed.select(_comparable_id().alias("text"), F.col("customer_id").alias("label"))
+    known = listed.select(comparable_id("customer_id"), "customer_id").toDF("text", "label")
     return orphans.join(nearest_within_one_edit(orphans, known), "text").select(
         "customer_id",
         F.col("matches").alias("candidate_count"),
@@ -114,8 +113,3 @@ def cost_outliers(shipments: DataFrame, min_shipments: int = 10, factor: int = 1
         .where(deviation > F.col("median_deviation") * factor)
         .select("shipment_id", "customer_id", "shipping_cost", "median_cost", "median_deviation")
     )
-
-
-def _comparable_id() -> Column:
-    """The id with a to z in upper case and without spaces and tabs."""
-    return F.translate("customer_id", ascii_lowercase + " \t", ascii_uppercase)

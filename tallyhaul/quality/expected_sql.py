@@ -182,8 +182,13 @@ UNKNOWN_TIER_CUSTOMERS = """
     GROUP BY ALL
 """
 
-_COMPARABLE_ID = r"""translate(regexp_replace(customer_id, '[ \t]', '', 'g'),
-                               'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+
+def _comparable(column: str) -> str:
+    return rf"""translate(regexp_replace({column}, '[ \t]', '', 'g'),
+                          'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+
+
+_COMPARABLE_ID = _comparable("customer_id")
 
 ORPHAN_ID_SUGGESTIONS = f"""
     WITH listed AS (SELECT DISTINCT customer_id AS id, {_COMPARABLE_ID} AS b FROM staged_tiers),
@@ -251,3 +256,40 @@ REFUSED_FILE_FOLLOWUPS = f"""
     ASOF LEFT JOIN (FROM files WHERE outcome = 'accepted') good
       ON bad.file_name = good.file_name AND bad.file_id < good.file_id
 """
+
+LOOKALIKE_SHIPMENT_IDS = f"""
+    SELECT comparable_id, count(*) AS copies,
+           max(shipment_id) FILTER (place = 1) AS latest_shipment_id,
+           sum(shipping_cost) AS counted_spend,
+           sum(shipping_cost) FILTER (place > 1) AS excess_spend
+    FROM (SELECT *, {_comparable("shipment_id")} AS comparable_id,
+                 row_number() OVER (PARTITION BY comparable_id ORDER BY load_order DESC) AS place
+          FROM ({kept_shipments()}))
+    GROUP BY comparable_id HAVING copies > 1
+"""
+
+IMPLAUSIBLE_SHIPMENT_DATES = f"""
+    SELECT shipment_id, customer_id, shipping_cost, shipment_date, loaded_at,
+           if(shipment_date > loaded_at, 'far_future', 'far_past') AS problem
+    FROM ({kept_shipments()})
+    WHERE shipment_date NOT BETWEEN loaded_at::DATE - INTERVAL 5 YEARS AND loaded_at::DATE + 31
+"""
+
+SPEND_AS_KNOWN = f"""
+    WITH valid AS (
+        SELECT *, left(shipment_date::VARCHAR, 7) AS year_month,
+               left(loaded_at::VARCHAR, 7) AS arrived
+        FROM ({valid_shipments()})
+    ), contenders AS (
+        SELECT *, load_order = max(load_order) OVER (PARTITION BY known_by, shipment_id) AS leads
+        FROM valid JOIN (SELECT DISTINCT arrived AS known_by FROM valid) ON arrived <= known_by
+    ), reports AS (
+        SELECT year_month, known_by, sum(if(leads, shipping_cost, 0)) AS total_spend,
+               count(*) FILTER (leads) AS shipment_count
+        FROM contenders GROUP BY ALL
+    )
+    SELECT year_month, known_by, total_spend - lag(total_spend, 1, 0) OVER series AS spend_change,
+           total_spend, shipment_count
+    FROM reports WINDOW series AS (PARTITION BY year_month ORDER BY known_by)
+    QUALIFY spend_change <> 0 OR shipment_count <> lag(shipment_count, 1, 0) OVER series
+"""

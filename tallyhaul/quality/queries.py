@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.quality import customers, intake, integrity, profiling, tier_sources
+from tallyhaul.quality import customers, distortions, intake, integrity, profiling, tier_sources
 from tallyhaul.shipping.spend import spend_report
 from tallyhaul.shipping.tiers import judge_files, tier_history
 from tallyhaul.sources.tables import read_staged, read_table, read_tables
@@ -41,6 +41,21 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.late_arrivals(read_table(spark, data_dir, "shipment_feed"))
 
 
+def spend_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's spend stood at by the end of every month in which it changed."""
+    return distortions.spend_as_known(read_table(spark, data_dir, "shipment_feed"))
+
+
+def lookalike_shipment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments counted twice because their ids differ only in case, spaces or tabs."""
+    return distortions.lookalike_ids(read_table(spark, data_dir, "shipment_feed"))
+
+
+def implausible_shipment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid dates so far from the day of arrival that they add phantom months to the report."""
+    return distortions.implausible_dates(read_table(spark, data_dir, "shipment_feed"))
+
+
 def rejection_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of each rejection reason, to be checked by hand."""
     return intake.review_sample(read_table(spark, data_dir, "shipment_feed"))

@@ -44,19 +44,21 @@ class HotKeys:
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, _SAMPLE_HITS / hot_rows)
-        tasks = shuffle_partitions(spark)
+        tasks, least_hits = shuffle_partitions(spark), min(hot_rows, _SAMPLE_HITS)
         heaviest = (
             rows.select(*keys)
             .sample(fraction=fraction, seed=0)
             .rollup(F.xxhash64(*keys).alias("digest"))
             .count()
-            .where(F.col("count") >= hot_rows * fraction)
+            .where(F.col("count") >= least_hits)
             .orderBy(F.desc("count"), "digest")
         )
         hits = dict(heaviest.take(2 * tasks + 1))
         fair_share = hits.pop(None, 0) / tasks
         hot = {digest: count for digest, count in hits.items() if count >= fair_share / 2}
-        slices = {digest: math.ceil(_SLICES_PER_TASK * n / fair_share) for digest, n in hot.items()}
+        # Every slice costs a copy of the other side, so none is made smaller than is of any use.
+        slice_size = max(fair_share / _SLICES_PER_TASK, least_hits / 2)
+        slices = {digest: math.ceil(count / slice_size) for digest, count in hot.items()}
         return cls(tuple(keys), slices, sum(hot.values()) / fraction)
 
     def __bool__(self) -> bool:

@@ -44,6 +44,6 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")

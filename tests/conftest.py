@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tables are too small for the optimizing JIT compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
@@ -36,6 +38,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(HOT_ROWS_SETTING, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

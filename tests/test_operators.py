@@ -57,6 +57,13 @@ def test_a_sample_finds_the_hot_key_of_a_large_table(spark):
     assert_rows(rows.where(hot.is_hot).distinct(), [(100_000,)])
 
 
+def test_many_tasks_do_not_cut_a_hot_key_into_slivers(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    hot = skew.HotKeys.find(wide.range(100_000).select(F.lit("a").alias("key")), ["key"])
+    assert 4 <= sum(hot.slices.values()) <= 16
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(strained, skewed, how):
     many = frame(strained, skewed, SKEWED)

@@ -14,6 +14,8 @@ from tallyhaul.storage.scratch import materialize
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which the reader then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -43,8 +45,9 @@ def read_csv_export(spark: SparkSession, path: str, fields: Sequence[str]) -> Da
     """``source_row_number`` and the fields of an export of any size, numbered through all files.
 
     The files share one header and their names give their order. They are read in parallel splits,
-    which is why values must not contain line breaks. A record's number is its place in its split
-    plus the records of earlier splits; only that one count per split goes through a single task.
+    which is why values must not contain line breaks. Blank lines are skipped. A record's number is
+    its place in its split plus the records of earlier splits; only that one count per split goes
+    through a single task.
     """
     export = spark.read.csv(path, enforceSchema=False, **CSV_DIALECT)
     values = [F.col(name) if name in export.columns else F.lit(None) for name in fields]

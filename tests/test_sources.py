@@ -95,9 +95,15 @@ def test_an_export_is_numbered_through_all_files_and_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     parts = {"a.csv": range(2, 40), "b.csv": [], "c.csv": range(40, 500), "d.csv": range(500, 503)}
     for name, numbers in parts.items():
-        (tmp_path / name).write_text("note,n\n" + "".join(f'"x, ""y""",{n}\n' for n in numbers))
+        (tmp_path / name).write_text("note,n\n" + "".join(f'"\0, ""y""",{n}\n' for n in numbers))
     records = read_csv_export(session, str(tmp_path), ["n", "note", "absent"])
-    assert_rows(records, [(n, str(n), 'x, "y"', None) for n in range(2, 503)])
+    assert_rows(records, [(n, str(n), '\0, "y"', None) for n in range(2, 503)])
+
+
+@pytest.mark.parametrize("content", ["", "a,b\n"])
+def test_an_export_without_records_gives_no_rows(spark, tmp_path, content):
+    (tmp_path / "export.csv").write_text(content)
+    assert_rows(read_csv_export(spark, str(tmp_path), ["a"]), [])
 
 
 @pytest.mark.parametrize(

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhaul import schemas
+from tallyhaul.session import shuffle_partitions
 from tallyhaul.streaming.intake import PageIntake, RejectionRates, ShipmentIngest
 from tallyhaul.streaming.job import advance, read_landing
 from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
@@ -111,6 +112,8 @@ def test_an_alert_needs_more_than_a_tenth_rejected(spark, tmp_path):
     calm = [(later(hours=-hours), 10, 1, 0.1, False) for hours in (0, 6, 12, 18)]
     alarming = [(later(days=90, hours=-hours), 1, 1, 1.0, True) for hours in (0, 6, 12, 18)]
     assert_rows(job.result(), calm + alarming)
+    state = spark.read.format("state-metadata").load(str(tmp_path / "checkpoint"))
+    assert state.first().numPartitions == job.state_stores != shuffle_partitions(spark)
 
 
 def test_a_late_departure_moves_the_period_in_which_deliveries_count(spark, tmp_path):

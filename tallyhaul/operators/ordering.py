@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tallyhaul.functions.periods import seconds_between, timestamp_literal
-from tallyhaul.operators.skew import MAX_LOOKUP_ROWS, HotKeys
+from tallyhaul.operators.skew import HotKeys, narrow_side
 from tallyhaul.session import shuffle_partitions
 
 _BLOCK = "_block"
@@ -90,7 +90,8 @@ def scan_groups(
     fraction = min(1.0, _SAMPLED_PER_BLOCK * blocks / hot.estimated_rows)
     blocked = _cut_into_blocks(rows, order[0], hot.is_hot, blocks, fraction)
     carried = _carried(blocked.where(hot.is_hot), keys, order, measures)
-    return _scan_blocks(blocked, carried, len(hot.slices) * blocks, keys, order, measures)
+    most_blocks = len(hot.slices) * (blocks + 1)
+    return _scan_blocks(blocked, narrow_side(carried, most_blocks), keys, order, measures)
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
@@ -98,7 +99,7 @@ def scan_table(rows: DataFrame, order: Sequence[str], measures: dict[str, Measur
     blocks = shuffle_partitions(rows.sparkSession)
     blocked = _cut_into_blocks(rows, order[0], F.lit(True), blocks)
     carried = _carried(blocked, [], order, measures)
-    return _scan_blocks(blocked, carried, blocks, [], order, measures)
+    return _scan_blocks(blocked, narrow_side(carried, blocks + 1), [], order, measures)
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -148,7 +149,6 @@ def _carried(
 def _scan_blocks(
     blocked: DataFrame,
     carried: DataFrame,
-    most_blocks: int,
     keys: Sequence[str],
     order: Sequence[str],
     measures: dict[str, Measure],
@@ -158,8 +158,6 @@ def _scan_blocks(
     corrected = {
         name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()
     }
-    if most_blocks <= MAX_LOOKUP_ROWS:
-        carried = F.broadcast(carried)
     return (
         _scan(blocked, block_keys, order, measures)
         .join(carried, same_block, "left")

@@ -111,6 +111,11 @@ def salted_join(
     return HotKeys.find(many, keys).join(many, few, how)
 
 
+def narrow_side(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a join's narrow side: broadcast if its bound is low enough, otherwise shuffled."""
+    return F.broadcast(rows) if most_rows <= MAX_LOOKUP_ROWS else rows.hint("shuffle_hash")
+
+
 def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join to a narrow lookup table with so few keys that all of them are hot.
 

@@ -6,27 +6,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul.operators.skew import narrow_side
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``file_id, file_name, content`` of the files under a path, numbered from 1 in name order.
 
-    Numbers come from the listing that Spark already holds, so a file of zero bytes keeps its
-    place, with null content.
+    Numbers come from the listing that Spark already holds. Scans pass over files of zero bytes, so
+    those are added from the listing too, with null content.
     """
     texts = spark.read.text(path, wholetext=True)
     names = sorted(texts.inputFiles())
-    listing = spark.createDataFrame(
-        pa.table(
-            {
-                "file_id": pa.array(range(1, len(names) + 1), pa.int64()),
-                "file_name": pa.array(names, pa.string()),
-            }
-        )
-    )
-    contents = texts.select(_canonical("_metadata.file_path"), F.col("value").alias("content"))
+    numbered = {
+        "file_id": pa.array(range(1, len(names) + 1), pa.int64()),
+        "file_name": pa.array(names, pa.string()),
+    }
+    listing = spark.createDataFrame(pa.table(numbered)).select("file_id", _canonical("file_name"))
+    scanned_name = _canonical("_metadata.file_path")
+    # Unlike the text reader, this one gives a file's name without reading the file.
+    not_empty = spark.read.format("binaryFile").load(path).select(scanned_name)
     return (
-        listing.select("file_id", _canonical("file_name"))
-        .join(contents, "file_name", "left")
+        texts.select(scanned_name, F.col("value").alias("content"))
+        .join(narrow_side(listing, len(names)), "file_name")
+        .unionByName(listing.join(not_empty, "file_name", "left_anti"), allowMissingColumns=True)
         .select("file_id", "file_name", "content")
     )
 

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhaul.storage.snapshot import Draft, Snapshot, Version
 
-MAX_FOLDERS = 16
+MERGE_EVERY = 16
 
 
 class FoldedTable(Snapshot):
     """Changes are added as new folders, and ``fold`` reduces them to one row per key on reading.
 
     ``fold`` must give the same result however its input was grouped before, as keeping the latest
-    row or adding up counts do. Beyond ``MAX_FOLDERS`` the table is rewritten as one folder.
+    row or adding up counts do.
+
+    Every 16th version merges the folders of the last 16, every 256th those of the last 256, and so
+    on. Folders stay few, and a row is rewritten only a handful of times.
     """
 
     def __init__(
@@ -32,7 +35,7 @@ class FoldedTable(Snapshot):
         return self.fold(rows) if len(folders) > 1 else rows
 
     def read_unfolded(self, number: int | None = None) -> DataFrame:
-        """The rows as they are stored, with a key in up to ``MAX_FOLDERS`` of them."""
+        """The rows as they are stored, with each key at most once per folder."""
         return super().read(number)
 
     def read_matching(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
@@ -45,7 +48,13 @@ class FoldedTable(Snapshot):
 
     def commit(self, draft: Draft, **notes: Any) -> Version:
         """Publish drafted changes on top of the current rows."""
-        folders = [*self.version().folders, *(draft.folders if draft.row_count else ())]
-        if len(folders) > MAX_FOLDERS:
-            folders = self.draft(self.read_folders(folders)).folders
+        current = self.version()
+        folders = [*current.folders, *(draft.folders if draft.row_count else ())]
+        settled = _digit_sum(current.number + 1, MERGE_EVERY) - 1
+        if len(folders[settled:]) > 1:
+            folders[settled:] = self.draft(self.read_folders(folders[settled:])).folders
         return self.publish(folders, **notes)
+
+
+def _digit_sum(number: int, base: int) -> int:
+    return number % base + _digit_sum(number // base, base) if number else 0

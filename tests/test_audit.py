@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhaul.audit import causes, queries
+from tallyhaul.audit import causes, events, queries
 from tallyhaul.audit.names import EXTRACT_SHIPMENTS, EXTRACT_TIERS, LOAD_ANALYTICS
 from tallyhaul.audit.trail import AuditTrail
+from tallyhaul.sources.tables import read_tables
 from tests.awkward import frame
 from tests.compare import assert_rows, in_every_case, run_sql
 from tests.example import NOON
@@ -40,6 +41,16 @@ def test_a_run_stays_failed_until_the_failed_stage_succeeds(trail):
     assert succeed(LOAD_ANALYTICS) == ("success", None)
 
 
+@pytest.mark.parametrize(
+    ("table", "apply"),
+    [("stage_runs", events.apply_to_attempts), ("job_runs", events.apply_to_runs)],
+)
+def test_applying_the_same_events_again_changes_nothing(spark, awkward_dir, table, apply):
+    stored, news = read_tables(spark, awkward_dir, table, "stage_events")
+    once = apply(stored, news)
+    assert_rows(apply(once, news), once.collect())
+
+
 def test_planted_causes_are_recovered(spark):
     words = "ash birch cedar elm fir oak".split()
     planted = {

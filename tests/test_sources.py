@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+from tallyhaul.operators import skew
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.sources import queries
 from tallyhaul.sources.csv_files import parse_csv_documents, read_csv_export
@@ -77,6 +78,19 @@ def test_json_files_are_pages_in_name_order(spark, tmp_path):
     assert_rows(page_records(responses, outcomes).drop("page_no"), numbered)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
+def test_only_a_short_listing_is_broadcast(
+    strained, tmp_path, monkeypatch, capsys, limit, is_broadcast
+):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", limit)
+    (tmp_path / "a").write_text("")
+    (tmp_path / "b é+#").write_text("text")
+    documents = read_documents(strained, str(tmp_path))
+    documents.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert_rows(documents.drop("file_name"), [(1, None), (2, "text")])
+
+
 def test_a_repeated_member_does_not_spoil_its_page(spark):
     responses = example.responses(spark, '{"data": [{"status": "a", "status": "b"}]}')
     assert_rows(page_records(responses, page_outcomes(responses)).select("status"), [("b",)])

@@ -104,12 +104,14 @@ def test_a_folded_table_keeps_its_rows_when_it_is_compacted(spark, tmp_path, mon
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    monkeypatch.setattr(folded, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(folded, "MERGE_EVERY", 2)
     table = folded.FoldedTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
-    for size in (1, 2, 3, 1):
-        table.commit(table.draft(spark.range(size).withColumn("n", F.lit(1))))
-    assert [len(table.version(number).folders) for number in (1, 2, 3, 4)] == [1, 2, 1, 2]
-    assert_rows(table.read(), [(0, 4), (1, 2), (2, 1)])
+    drafts = (table.draft(spark.range(n).withColumn("n", F.lit(1))) for n in (1, 2, 3, 1, 1, 2))
+    versions = [table.commit(draft) for draft in drafts]
+    assert [len(version.folders) for version in versions] == [1, 1, 2, 1, 2, 2]
+    assert versions[5].folders[0] == versions[3].folders[0]
+    assert_rows(table.read(4), [(0, 4), (1, 2), (2, 1)])
+    assert_rows(table.read(), [(0, 6), (1, 3), (2, 1)])
     assert_rows(table.read_matching(spark.range(1), 2), [(0, 2)])
 
 

@@ -11,16 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhaul import schemas
-from tallyhaul.catalog import QUERIES
+from tallyhaul.named_queries import QUERIES
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import merges, refresh, report_stages, shipment_stage, tier_stage
+from tallyhaul.plans.incremental import IncrementalExtract, MonthlySpend
 from tallyhaul.plans.status import stage_status
+from tallyhaul.plans.views import create_views
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.session import build_session
+from tallyhaul.shipping.spend import in_report_order
 from tallyhaul.sources.csv_files import read_csv_export
 from tallyhaul.sources.documents import read_documents
 from tallyhaul.sources.pages import read_page_files
 from tallyhaul.sources.service import RetryPolicy, page_urls
+from tallyhaul.sources.tables import CATALOG
 from tallyhaul.streaming.intake import PageIntake, RejectionRates, ShipmentIngest
 from tallyhaul.streaming.job import read_landing
 from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
@@ -81,8 +85,7 @@ def _merge(args: Namespace) -> None:
     """Merge partial feeds into the current tables and publish the report anew."""
     run = _run(args)
     if args.shipment_records:
-        records = run.spark.read.schema(schemas.SHIPMENT_FEED).parquet(args.shipment_records)
-        merges.upsert_shipments(run, records)
+        merges.upsert_shipments(run, _read_parquet(args.shipment_records, schemas.SHIPMENT_FEED))
     if args.tier_export:
         records = read_csv_export(run.spark, args.tier_export, schemas.TIER_FIELDS)
         merges.merge_tier_history(run, records)
@@ -91,6 +94,25 @@ def _merge(args: Namespace) -> None:
     report_stages.republish_spend(run)
 
 
+def _extract_new(args: Namespace) -> None:
+    """Add to a shipment snapshot the records that arrived after its watermark."""
+    extract = IncrementalExtract(build_session(), args.state)
+    logger.info("%s", extract.run(_read_parquet(args.shipment_records, schemas.SHIPMENT_FEED)))
+    _emit(args, extract.shipments.read())
+
+
+def _merge_months(args: Namespace) -> None:
+    """Merge records into shipments and a report stored by month, rewriting touched months only."""
+    store = MonthlySpend(build_session(), args.state)
+    history = _read_parquet(args.tier_history, schemas.STAGED_TIERS)
+    store.merge(_read_parquet(args.shipment_records, schemas.SHIPMENT_FEED))
+    if args.tiers_changed:
+        store.rebuild_report(history)
+    else:
+        logger.info("Recomputed months: %s", sorted(store.refresh_report(history)))
+    _emit(args, in_report_order(store.report.read()))
+
+
 def _status(args: Namespace) -> None:
     """Show a run's attempts at each stage beside what is published."""
     _emit(args, stage_status(Warehouse(build_session(), args.warehouse), args.run_id))
@@ -99,13 +121,16 @@ def _status(args: Namespace) -> None:
 def _sql(args: Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse."""
     spark = build_session()
-    Warehouse(spark, args.warehouse).create_views()
+    create_views(Warehouse(spark, args.warehouse))
     _emit(args, spark.sql(args.statement))
 
 
 def _query(args: Namespace) -> None:
-    """Run a named query on a folder of Parquet tables."""
-    _emit(args, QUERIES[args.name](build_session(), args.data))
+    """Run a named query on a warehouse or on a folder of Parquet tables."""
+    spark = build_session()
+    if args.warehouse:
+        create_views(Warehouse(spark, args.warehouse))
+    _emit(args, QUERIES[args.name](spark, args.data or CATALOG))
 
 
 def _list_queries(args: Namespace) -> None:
@@ -131,8 +156,7 @@ def _stream_spend(args: Namespace) -> None:
         job = SpendWithTierChanges(spark, args.state)
         stream = job.combine(stream, read_landing(spark, args.tier_landing, schemas.TIER_FEED))
     else:
-        history = spark.read.schema(schemas.STAGED_TIERS).parquet(args.tier_history)
-        job = SpendByTier(spark, args.state, history)
+        job = SpendByTier(spark, args.state, _read_parquet(args.tier_history, schemas.STAGED_TIERS))
     job.run(stream, args.every)
     _emit(args, job.result())
 
@@ -166,10 +190,14 @@ def _extract_tiers(args: Namespace, run: Run) -> None:
         tier_stage.ingest_tier_files(run, partial(read_documents, run.spark, args.tier_files))
 
 
+def _read_parquet(path: str, schema: str) -> DataFrame:
+    return build_session().read.schema(schema).parquet(path)
+
+
 def _emit(args: Namespace, result: DataFrame) -> None:
     if args.output:
         result.write.parquet(args.output)
-    else:
+    elif args.show:
         result.show(args.show, truncate=False)
 
 
@@ -195,6 +223,11 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--tier-export", help="new and corrected tier records as CSV")
     merge.add_argument("--mend", action="store_true", help="recover the run's mendable rejections")
 
+    command("extract-new", _extract_new, _increment_options, _output_options)
+    months = command("merge-months", _merge_months, _increment_options, _output_options)
+    months.add_argument("--tier-history", required=True, help="the typed tier history as Parquet")
+    months.add_argument("--tiers-changed", action="store_true", help="recompute every month")
+
     status = command("status", _status, _warehouse_option, _output_options)
     status.add_argument("--run-id", required=True)
     sql = command("sql", _sql, _warehouse_option, _output_options)
@@ -203,7 +236,9 @@ def _parser() -> ArgumentParser:
     command("queries", _list_queries)
     query = command("query", _query, _output_options)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    tables = query.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--warehouse", help="root folder of the stored tables; it is only read")
+    tables.add_argument("--data", help="folder that holds <table>.parquet, or table:<database>.")
 
     stream = command("stream", _stream, _stream_options, _output_options)
     stream.add_argument("job", choices=_STREAMS)
@@ -245,6 +280,11 @@ def _tier_options(parser: ArgumentParser) -> None:
     source.add_argument("--tier-export", help="one CSV export of any size, one record per line")
 
 
+def _increment_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--shipment-records", required=True, help="raw shipment records as Parquet")
+    parser.add_argument("--state", required=True, help="folder for the job's tables")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--landing", required=True, help="folder in which the files land")
@@ -254,4 +294,4 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
-    parser.add_argument("--show", type=int, default=100, help="rows to print without --output")
+    parser.add_argument("--show", type=int, default=100, help="rows to print otherwise; may be 0")

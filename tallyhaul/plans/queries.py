@@ -23,7 +23,7 @@ from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.schemas import ROW_COUNTS, SHIPMENT_FIELDS, TIER_FIELDS
 from tallyhaul.shipping.shipments import clean_shipments
 from tallyhaul.shipping.spend import enrich, in_report_order
-from tallyhaul.sources.tables import read_staged, read_table, read_tables, table_path
+from tallyhaul.sources.tables import is_catalog, read_staged, read_table, read_tables, table_path
 from tallyhaul.storage.scratch import scratch_folder
 from tallyhaul.storage.snapshot import Snapshot
 
@@ -150,10 +150,14 @@ def _scratch_run(spark: SparkSession, settings: Settings = Settings()) -> Run:
 
 
 def _run_on_staged(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Run:
-    """A run whose first snapshots are the staged tables, published where they are stored."""
+    """A run whose first snapshots are the staged tables. Those in a folder are not copied."""
     run = _scratch_run(spark, settings)
-    run.warehouse.shipments.publish([table_path(data_dir, "staged_shipments")])
-    run.warehouse.tiers.publish([table_path(data_dir, "staged_tiers")])
+    staged = {"staged_shipments": run.warehouse.shipments, "staged_tiers": run.warehouse.tiers}
+    for name, table in staged.items():
+        if is_catalog(data_dir):
+            table.replace(read_table(spark, data_dir, name))
+        else:
+            table.publish([table_path(data_dir, name)])
     return run
 
 

@@ -61,26 +61,6 @@ class Warehouse:
 
         self.audit = AuditTrail(spark, f"{root}/ops/stage_events")
 
-    def create_views(self) -> None:
-        """Make every table available to SQL as a temporary view of its present state."""
-        views = {
-            "feed_responses": self.responses.read(),
-            "page_outcomes": self.page_outcomes.read(),
-            "raw_shipments": self.raw_shipments.read(),
-            "shipment_rejections": self.shipment_rejections.read(),
-            "file_verdicts": self.file_verdicts.read(),
-            "raw_tiers": self.raw_tiers.read(),
-            "tier_rejections": self.tier_rejections.read(),
-            "shipments": self.shipments.read(),
-            "tiers": self.tiers.read(),
-            "enriched_shipments": self.enriched.read(),
-            "spend_report": self.report.read(),
-            "job_runs": self.audit.job_runs(),
-            "stage_runs": self.audit.stage_runs(),
-        }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-
 
 @dataclass(frozen=True)
 class Settings:

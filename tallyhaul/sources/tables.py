@@ -1,11 +1,18 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
+"""The tables that the named queries read.
+
+A ``data_dir`` is a folder that holds each table as ``<name>.parquet``. Alternatively, ``table:``
+stands for the session's views and tables of these names, and ``table:sales.`` for a database's.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhaul import schemas
 
+CATALOG = "table:"
+
 TABLE_SCHEMAS = {
     "shipment_feed": schemas.SHIPMENT_FEED,
     "tier_feed": schemas.TIER_FEED,
@@ -21,13 +28,21 @@ TABLE_SCHEMAS = {
 }
 
 
+def is_catalog(data_dir: str) -> bool:
+    """Whether the tables are found by name instead of by path."""
+    return str(data_dir).startswith(CATALOG)
+
+
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file or a folder of them."""
+    """Where a table of a data folder lies: one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    if is_catalog(data_dir):
+        rows = spark.table(data_dir.removeprefix(CATALOG) + name)
+        return rows.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhaul.catalog import QUERIES
 from tallyhaul.cli import main
+from tallyhaul.named_queries import QUERIES
 from tallyhaul.plans.warehouse import Warehouse
-from tallyhaul.shipping.expected_sql import DEDUP_SHIPMENTS, SPEND_BY_TIER_MONTH
+from tallyhaul.shipping.expected_sql import DEDUP_SHIPMENTS, SPEND_BY_TIER_MONTH, enriched, report
+from tallyhaul.sources.tables import table_path
 from tests import example
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -28,13 +29,15 @@ def run(*arguments: object) -> int:
     return main([str(argument) for argument in arguments])
 
 
-def test_refresh_prints_the_report_and_sql_reads_it(folder, capsys):
+def test_refresh_prints_the_report_and_sql_and_queries_read_its_tables(folder, capsys):
     warehouse = "--warehouse", folder / "warehouse"
     sources = "--pages", folder / "page.json", "--tier-files", folder / "*.csv"
     assert run("refresh", *warehouse, *sources) == 0
     assert "|Gold|2024-05|25.00|2|" in capsys.readouterr().out.replace(" ", "")
     assert run("sql", *warehouse, "SELECT sum(total_shipping_spend) FROM spend_report") == 0
     assert "52.15" in capsys.readouterr().out
+    assert run("query", "unknown_tier_customers", *warehouse) == 0
+    assert "|cy|not_listed|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_stages_run_one_by_one_under_one_run_id(spark, folder):
@@ -80,6 +83,17 @@ def test_queries_are_listed_and_run_by_name(spark, folder, awkward_dir, capsys):
     assert_matches_sql(spark.read.parquet(str(folder / "result")), DEDUP_SHIPMENTS, awkward_dir)
 
 
+def test_incremental_jobs_reach_the_result_of_a_full_load(spark, folder, awkward_dir):
+    records = "--shipment-records", table_path(awkward_dir, "shipment_feed")
+    run("extract-new", *records, "--state", folder / "a", "--output", folder / "clean")
+    clean = spark.read.parquet(str(folder / "clean")).drop("load_order")
+    assert_matches_sql(clean, DEDUP_SHIPMENTS, awkward_dir)
+    tiers = "--tier-history", table_path(awkward_dir, "staged_tiers")
+    run("merge-months", *records, *tiers, "--state", folder / "b", "--output", folder / "spend")
+    spend = spark.read.parquet(str(folder / "spend"))
+    assert_matches_sql(spend, report(enriched(DEDUP_SHIPMENTS)), awkward_dir)
+
+
 def test_streams_catch_up_and_show_their_result(spark, folder, awkward_dir):
     landing = "--landing", f"{awkward_dir}/shipment_feed*"
     run("stream", "shipments", *landing, "--state", folder / "a", "--output", folder / "clean")

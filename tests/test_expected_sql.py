@@ -6,7 +6,7 @@ from importlib import import_module
 
 import pytest
 
-from tallyhaul.catalog import QUERIES
+from tallyhaul.named_queries import QUERIES
 from tallyhaul.operators.checks import CheckFailed
 from tests.compare import assert_matches_sql, in_every_case
 

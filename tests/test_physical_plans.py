@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhaul.catalog import QUERIES
+from tallyhaul.named_queries import QUERIES
 
 
 @pytest.fixture

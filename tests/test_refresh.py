@@ -9,13 +9,16 @@ from unittest.mock import Mock, patch
 import pytest
 
 from tallyhaul.audit.names import EXTRACT_SHIPMENTS, EXTRACT_TIERS, LOAD_ANALYTICS, TRANSFORM
+from tallyhaul.named_queries import QUERIES
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import queries, report_stages, shipment_stage, tier_stage
 from tallyhaul.plans.expected_sql import REFRESH_COUNTS
 from tallyhaul.plans.refresh import full_refresh, refresh
+from tallyhaul.plans.views import create_views
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.schemas import ROW_COUNTS
 from tallyhaul.sources.service import RetryPolicy, page_urls
+from tallyhaul.sources.tables import CATALOG
 from tests import example
 from tests.compare import assert_matches_sql, assert_rows, in_every_case
 
@@ -56,9 +59,9 @@ def test_the_report_is_published_and_every_row_accounted_for(warehouse):
 
 
 def test_the_ledgers_explain_what_was_left_out(spark, warehouse):
-    warehouse.create_views()
+    create_views(warehouse)
     answers = {
-        "SELECT run_id, count(*) FROM raw_shipments GROUP BY 1": [("first", 9)],
+        "SELECT run_id, count(*) FROM shipment_ledger GROUP BY 1": [("first", 9)],
         "SELECT load_order FROM shipment_rejections": [(4,), (8,)],
         "SELECT page_no, last_failure FROM page_outcomes WHERE NOT fetched": [(1, "bad_json")],
         "SELECT file_name FROM file_verdicts WHERE outcome = 'rejected'": [("1.csv",)],
@@ -68,6 +71,28 @@ def test_the_ledgers_explain_what_was_left_out(spark, warehouse):
         assert_rows(spark.sql(statement), rows)
 
 
+def test_named_queries_reproduce_what_the_warehouse_published(spark, warehouse):
+    overriding = f"{example.TIER_HEADER}ben,,Gold,2024-01-01\nada,,Platinum,2024-01-01"
+    pages = example.responses(spark, example.body(example.SHIPMENTS[:3]))
+    files = example.tier_files(spark, example.TIER_CSV, overriding, example.BAD_TIER_CSV)
+    second = refresh(
+        Run(warehouse, "second"),
+        partial(shipment_stage.ingest_shipment_pages, responses=pages),
+        partial(tier_stage.ingest_tier_files, files=files),
+    ).collect()
+    create_views(warehouse)
+
+    def query(name):
+        return QUERIES[name](spark, CATALOG)
+
+    published = [("first", *row) for row in example.REPORT] + [("second", *row) for row in second]
+    assert_rows(query("replay_run_reports").drop("tier_gate_passed"), published)
+    assert_rows(query("spend_by_tier_month"), second)
+    assert_rows(query("enrich_shipments"), warehouse.enriched.read().collect())
+    assert_rows(query("volume_drop_gate").where("halt").select("run_id"), [("second",)])
+    assert_rows(query("run_consistency_check"), [])
+
+
 def test_a_stopped_run_resumes_without_repeating_finished_stages(spark, warehouse):
     run = Run(warehouse, "second")
     records = example.feed(spark, example.SHIPMENTS[:1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -135,8 +136,8 @@ def _query(args: Namespace) -> None:
 
 def _list_queries(args: Namespace) -> None:
     """List the named queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    sys.stdout.write("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _stream(args: Namespace) -> None:

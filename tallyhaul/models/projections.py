@@ -119,10 +119,10 @@ def _headcounts(pairs: Sequence[Row], tiers: Sequence[str]) -> Iterator[np.ndarr
     months_seen = per_tier(start, kept + stays * ended)
     leaves, enters = start[ended], end[ended]
     rates = stays[ended] / months_seen[leaves]
+    staying = np.where(months_seen > 0, per_tier(start, kept) / np.maximum(months_seen, 1), 1)
     while True:
         yield customers
-        moving = customers[leaves] * rates
-        customers = customers - per_tier(leaves, moving) + per_tier(enters, moving)
+        customers = customers * staying + per_tier(enters, customers[leaves] * rates)
 
 
 def _ratio(part: Column, whole: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +68,12 @@ def republish_spend(run: Run) -> None:
 
 
 def _draft_report(run: Run, shipments: DataFrame, report: DataFrame, counts: StageCounts) -> Draft:
+    counts.rows_read, counts.rows_rejected = shipments.count(), 0
     stamped = report.withColumn("calculated_at", timestamp_literal(utc_now()))
-    counts.rows_rejected = 0
-    counts.rows_read, draft = side_by_side(
-        run.spark, shipments.count, lambda: run.warehouse.report.draft(stamped)
-    )
-    return draft
+    try:
+        return run.warehouse.report.draft(stamped)
+    except SparkRuntimeException as error:
+        # A total that does not fit its column is the one check made while the rows are computed.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise CheckFailed(error.getMessageParameters()["errorMessage"]) from error

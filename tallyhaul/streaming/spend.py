@@ -9,6 +9,7 @@ from tallyhaul import schemas
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import year_month
 from tallyhaul.functions.totals import REPORT_MONEY, WIDE_MONEY, count_sum, fitted, money_sum
+from tallyhaul.operators.stacking import stacked
 from tallyhaul.shipping.shipments import valid_shipments
 from tallyhaul.shipping.spend import DAY_MONEY, REPORT_KEY, with_tier
 from tallyhaul.shipping.tiers import first_per_day, sound_tiers
@@ -28,18 +29,17 @@ class _ReportJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.shipments = shipment_table(spark, root)
-        self.days = FoldedTable(spark, f"{root}/customer_days", _CUSTOMER_DAYS, _net_per_day)
         self.report = Snapshot(spark, f"{root}/report", _RUNNING_REPORT)
 
     def result(self) -> DataFrame:
         total = fitted(F.col("total_shipping_spend"), REPORT_MONEY)
         return self.report.read().withColumn("total_shipping_spend", total)
 
-    def _book_shipments(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert raw records and return by how much each customer's days have changed."""
+    def _contenders(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Upsert raw records; return them as ``is_new`` beside the stored ones of their ids."""
         arrived = advance(self.shipments, valid_shipments(records), batch_id)
         known = self.shipments.read_unfolded(batch_id).join(arrived, "shipment_id", "left_semi")
-        return advance(self.days, _corrections(known, arrived), batch_id)
+        return stacked({False: known, True: arrived}, "is_new")
 
     def _book_amounts(self, tiered_changes: DataFrame, batch_id: int) -> None:
         """Add changes of customers' days, each under its tier, to the report."""
@@ -64,9 +64,10 @@ class SpendByTier(_ReportJob):
         self.history = history
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._book_shipments(batch, batch_id)
-        history = self.history.join(changes, "customer_id", "left_semi")
-        self._book_amounts(with_tier(changes, history), batch_id)
+        contenders = self._contenders(batch, batch_id)
+        customers = contenders.select("customer_id").distinct()
+        history = self.history.join(customers, "customer_id", "left_semi")
+        self._book_amounts(with_tier(_net_per_day(_corrections(contenders)), history), batch_id)
 
 
 class SpendWithTierChanges(_ReportJob):
@@ -76,6 +77,7 @@ class SpendWithTierChanges(_ReportJob):
         super().__init__(spark, root)
         schema = f"{schemas.STAGED_TIERS}, source_row_number bigint"
         self.tiers = FoldedTable(spark, f"{root}/tiers", schema, first_per_day)
+        self.days = FoldedTable(spark, f"{root}/customer_days", _CUSTOMER_DAYS, _net_per_day)
 
     @staticmethod
     def combine(shipment_records: DataFrame, tier_records: DataFrame) -> DataFrame:
@@ -84,13 +86,14 @@ class SpendWithTierChanges(_ReportJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_shipment = F.col("load_order").isNotNull()
-        changes, edits = side_by_side(
+        contenders, edits = side_by_side(
             self.spark,
-            lambda: self._book_shipments(batch.where(is_shipment), batch_id),
+            lambda: self._contenders(batch.where(is_shipment), batch_id),
             lambda: advance(self.tiers, sound_tiers(batch.where(~is_shipment)), batch_id),
         )
+        changes = advance(self.days, _corrections(contenders), batch_id)
         edited = edits.select("customer_id")
-        booked = self.days.read_matching(edited, batch_id)
+        booked = self.days.read_unfolded(batch_id).join(edited, "customer_id", "left_semi")
         old_history = self.tiers.read_matching(edited, batch_id)
         concerned = edited.union(changes.select("customer_id"))
         new_history = self.tiers.read_matching(concerned, batch_id + 1)
@@ -99,8 +102,8 @@ class SpendWithTierChanges(_ReportJob):
         self._book_amounts(taken_back.unionByName(booked_anew), batch_id)
 
 
-def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each arrived record that is its shipment's newest, and minus the record that it replaces."""
+def _corrections(contenders: DataFrame) -> DataFrame:
+    """Each new record that is its shipment's latest, and minus the record that it replaces."""
     newest_first = Window.partitionBy("shipment_id").orderBy(F.desc("load_order"), "is_new")
 
     def entry(sign: int) -> Column:
@@ -108,9 +111,7 @@ def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
         return F.struct("customer_id", "shipment_date", *amounts)
 
     return (
-        known.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)))
-        .withColumn("place", F.row_number().over(newest_first))
+        contenders.withColumn("place", F.row_number().over(newest_first))
         .withColumn("taken_back", F.lead(entry(-1)).over(newest_first))
         .where(F.col("is_new") & (F.col("place") == 1))
         .select(F.inline(F.array(entry(1), "taken_back")))

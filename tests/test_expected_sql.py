@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 
@@ -29,3 +30,17 @@ def test_query_matches_its_sql(name, cases, empty_dir):
             assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
 
     in_every_case(cases, check)
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("publish_spend", ["year_month", "tier"]),
+        ("shipment_rejection_report", ["load_order"]),
+        ("tier_rejection_report", ["source_row_number"]),
+        ("run_audit", ["run_id", "stage_name"]),
+    ],
+)
+def test_reports_for_people_come_in_order(spark, awkward_dir, name, order):
+    rows = QUERIES[name](spark, awkward_dir).collect()
+    assert rows and rows == sorted(rows, key=itemgetter(*order))

@@ -17,9 +17,11 @@ from tallyhaul.plans.refresh import full_refresh, refresh
 from tallyhaul.plans.views import create_views
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.schemas import ROW_COUNTS
+from tallyhaul.shipping.shipments import clean_shipments
 from tallyhaul.sources.service import RetryPolicy, page_urls
 from tallyhaul.sources.tables import CATALOG
 from tests import example
+from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_rows, in_every_case
 
 STRICT = Settings(strict=True, retry=RetryPolicy(delay_seconds=0))
@@ -191,6 +193,22 @@ def test_report_stages_refuse_empty_input(warehouse, emptied, stage):
     assert warehouse.report.version().notes["run_id"] == "first"
 
 
+def test_a_total_that_is_too_large_stops_the_report(spark, warehouse):
+    dear = [(f"P{n}", "ada", "99999999.99", "2024-01-01", None) for n in range(101)]
+    warehouse.shipments.replace(clean_shipments(example.feed(spark, dear)))
+    run = Run(warehouse)
+    with pytest.raises(CheckFailed):
+        report_stages.republish_spend(run)
+    assert run_status(run) == ("failed", "Total 10099999998.99 does not fit decimal(12,2)")
+    assert_rows(warehouse.report.read().drop("calculated_at"), example.REPORT)
+
+
+def test_refused_shipments_can_still_be_examined(spark, tmp_path):
+    page = example.body([("P" * 51, *example.SHIPMENTS[0][1:])])
+    data_dir = write_tables(str(tmp_path), feed_responses=[(1, 1, example.NOON, 200, None, page)])
+    assert_rows(queries.ingest_shipments(spark, data_dir).select("shipment_id"), [("P" * 51,)])
+
+
 def test_the_audited_counts_agree_with_sql_and_end_at_a_failed_extract(cases, empty_dir):
     def check(spark, data_dir):
         audit = queries.refresh_with_audit(spark, data_dir).drop("run_id")

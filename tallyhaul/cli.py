@@ -145,17 +145,18 @@ def _stream(args: Namespace) -> None:
     spark = build_session()
     job_class, schema = _STREAMS[args.job]
     job = job_class(spark, args.state)
-    job.run(read_landing(spark, args.landing, schema), args.every)
+    job.run(read_landing(spark, args.landing, schema, args.files_per_batch), args.every)
     _emit(args, job.result())
 
 
 def _stream_spend(args: Namespace) -> None:
     """Keep the spend report current from landing shipment records."""
     spark = build_session()
-    stream = read_landing(spark, args.landing, schemas.SHIPMENT_FEED)
+    stream = read_landing(spark, args.landing, schemas.SHIPMENT_FEED, args.files_per_batch)
     if args.tier_landing:
         job = SpendWithTierChanges(spark, args.state)
-        stream = job.combine(stream, read_landing(spark, args.tier_landing, schemas.TIER_FEED))
+        tiers = read_landing(spark, args.tier_landing, schemas.TIER_FEED, args.files_per_batch)
+        stream = job.combine(stream, tiers)
     else:
         job = SpendByTier(spark, args.state, _read_parquet(args.tier_history, schemas.STAGED_TIERS))
     job.run(stream, args.every)
@@ -290,6 +291,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--landing", required=True, help="folder in which the files land")
     add("--state", required=True, help="folder for the job's checkpoint and tables")
+    add("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     add("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
 
 

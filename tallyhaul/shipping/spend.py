@@ -42,7 +42,7 @@ def customer_days(shipments: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 
 def with_tier(days: DataFrame, history: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the ``tier`` in force to rows of one customer and day each."""
+    """Add the ``tier`` in force to rows that are already aggregated by customer and day."""
     tiers = history.select(*within, *TIER_KEY, "tier")
     return as_of_lookup(days, tiers, [*within, "customer_id"], **_DATES).fillna(UNKNOWN, ["tier"])
 

@@ -85,6 +85,7 @@ class SpendWithTierChanges(_ReportJob):
         return shipment_records.unionByName(tier_records, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take back the days of customers with new tier rows, then book them anew."""
         is_shipment = F.col("load_order").isNotNull()
         contenders, edits = side_by_side(
             self.spark,
@@ -103,7 +104,10 @@ class SpendWithTierChanges(_ReportJob):
 
 
 def _corrections(contenders: DataFrame) -> DataFrame:
-    """Each new record that is its shipment's latest, and minus the record that it replaces."""
+    """Each new record that is its shipment's latest, and minus the record that it replaces.
+
+    Batches are deduplicated as they are stored, so even a hot id has only a few contenders.
+    """
     newest_first = Window.partitionBy("shipment_id").orderBy(F.desc("load_order"), "is_new")
 
     def entry(sign: int) -> Column:

@@ -14,13 +14,16 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhaul import schemas
 from tallyhaul.session import shuffle_partitions
+from tallyhaul.shipping.expected_sql import SPEND_BY_TIER_MONTH
+from tallyhaul.sources.tables import TABLE_SCHEMAS, read_table
+from tallyhaul.storage import folded
 from tallyhaul.streaming.intake import PageIntake, RejectionRates, ShipmentIngest
 from tallyhaul.streaming.job import advance, read_landing
 from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
 from tallyhaul.streaming.spend import SpendByTier, SpendWithTierChanges
 from tests import example
 from tests.awkward import arrow_table, frame
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.example import NOON
 
 
@@ -149,3 +152,22 @@ def test_late_events_withdraw_alerts_and_time_raises_new_ones(spark, tmp_path):
     events.deliver(event(2, 1, "success", 30), event(3, 2, "running", 0), event(6, 4, "noise", 32))
     crash_and_resume(job, job.watched, events.stream)
     assert_rows(job.result().select("stage_run_id", "alert"), [(2, "slow"), (3, "no_end")])
+
+
+def test_many_batches_with_merged_folders_give_the_batch_report(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def in_pieces(name: str, pieces: int):
+        read_table(spark, awkward_dir, name).repartition(pieces).write.parquet(f"{tmp_path}/{name}")
+        return read_landing(spark, f"{tmp_path}/{name}", TABLE_SCHEMAS[name], files_per_batch=1)
+
+    monkeypatch.setattr(folded, "MERGE_EVERY", 2)
+    job = SpendWithTierChanges(spark, tmp_path)
+    both = job.combine(in_pieces("shipment_feed", 6), in_pieces("tier_feed", 4))
+    query = job.start(both, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.report.version().number == 6
+    assert_matches_sql(job.result(), SPEND_BY_TIER_MONTH, awkward_dir)

@@ -119,6 +119,12 @@ def _status(args: Namespace) -> None:
     _emit(args, stage_status(Warehouse(build_session(), args.warehouse), args.run_id))
 
 
+def _list_unused(args: Namespace) -> None:
+    """List the folders that a retention job may remove. Use it only while no job is running."""
+    for folder in Warehouse(build_session(), args.warehouse).unused_folders(args.keep):
+        print(folder)
+
+
 def _sql(args: Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse."""
     spark = build_session()
@@ -232,6 +238,8 @@ def _parser() -> ArgumentParser:
 
     status = command("status", _status, _warehouse_option, _output_options)
     status.add_argument("--run-id", required=True)
+    unused = command("unused", _list_unused, _warehouse_option)
+    unused.add_argument("--keep", type=int, default=7, help="versions of each table to keep")
     sql = command("sql", _sql, _warehouse_option, _output_options)
     sql.add_argument("statement", help="for example SHOW VIEWS")
 

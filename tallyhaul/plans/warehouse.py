@@ -61,6 +61,11 @@ class Warehouse:
 
         self.audit = AuditTrail(spark, f"{root}/ops/stage_events")
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The folders that no table needs for its latest versions. Nothing is removed here."""
+        tables = (table for table in vars(self).values() if isinstance(table, Ledger | Snapshot))
+        return [folder for table in tables for folder in table.unused_folders(kept_versions)]
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -39,9 +39,15 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The records of all runs."""
-        runs = [self._run(name) for name in Folder(self.spark, self.path).names()]
-        folders = [folder for run in runs for folder in run.version().folders]
+        folders = [folder for run in self._runs() for folder in run.version().folders]
         return Snapshot(self.spark, self.path, self.schema).read_folders(folders)
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The loads that a repeat of their run has replaced. Each run's latest load is needed."""
+        return [folder for run in self._runs() for folder in run.unused_folders(kept_versions)]
+
+    def _runs(self) -> list[Snapshot]:
+        return [self._run(name) for name in Folder(self.spark, self.path).names()]
+
     def _run(self, name: str) -> Snapshot:
         return Snapshot(self.spark, f"{self.path}/{name}", self.schema)

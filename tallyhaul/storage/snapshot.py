@@ -114,6 +114,8 @@ class Snapshot:
 
         A draft in progress is among them, so ask only while no job is writing the table.
         """
+        if kept_versions < 1:
+            raise ValueError("The current version must be kept")
         latest = self._latest_number()
         kept = map(self.version, range(max(latest - kept_versions, 0) + 1, latest + 1))
         needed = {folder for version in kept for folder in version.folders}

@@ -12,6 +12,7 @@ from tallyhaul.cli import main
 from tallyhaul.named_queries import QUERIES
 from tallyhaul.plans.warehouse import Warehouse
 from tallyhaul.shipping.expected_sql import DEDUP_SHIPMENTS, SPEND_BY_TIER_MONTH, enriched, report
+from tallyhaul.shipping.shipments import clean_shipments
 from tallyhaul.sources.tables import table_path
 from tests import example
 from tests.compare import assert_matches_sql, assert_rows
@@ -70,6 +71,14 @@ def test_a_merge_mends_records_and_shows_in_the_status(spark, folder):
     )
 
 
+def test_only_replaced_folders_are_listed_as_unused(spark, folder, capsys):
+    warehouse, records = Warehouse(spark, str(folder)), example.feed(spark, example.SHIPMENTS)
+    loads = [warehouse.raw_shipments.record(run_id, records) for run_id in ("a", "a", "b")]
+    versions = [warehouse.shipments.replace(clean_shipments(records)) for _ in range(2)]
+    run("unused", "--warehouse", folder, "--keep", 1)
+    assert capsys.readouterr().out.splitlines() == [*loads[0].folders, *versions[0].folders]
+
+
 def test_a_missing_source_is_audited(spark, folder):
     with pytest.raises(AnalysisException):
         run("ingest-tiers", "--warehouse", folder, "--tier-files", folder / "absent.csv")

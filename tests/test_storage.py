@@ -74,6 +74,8 @@ def test_unused_folders_are_listed_but_kept(spark, table):
     assert table.unused_folders(kept_versions=5) == abandoned
     assert table.unused_folders() == sorted([*first, *abandoned])
     assert_rows(table.read(1), [(0,)])
+    with pytest.raises(ValueError, match="current version"):
+        table.unused_folders(kept_versions=0)
 
 
 def test_runs_accumulate_and_a_repeated_run_replaces_only_itself(spark, tmp_path):

@@ -78,12 +78,13 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = pa.concat_tables(ends).group_by(["rank", "node"]).aggregate([])
         nodes = distinct.sort_by([("rank", "ascending"), ("node", "ascending")])
         numbered = (pc.index_in(end, nodes["node"]).to_numpy() for end in (a, b))
-        roots = nodes.take(_lowest_reachable(*numbered, len(nodes)))
+        roots = nodes.take(lowest_reachable(*numbered, len(nodes)))
         found = pa.table({"node": nodes["node"], "root": roots["node"], "rank": roots["rank"]})
         yield from found.to_batches()
 
 
-def _lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0 and the edges of one task: the lowest node that each reaches."""
     root = np.arange(node_count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

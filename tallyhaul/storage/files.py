@@ -21,6 +21,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address of the folder, for clients that do not know the default file system."""
+        return self._fs.makeQualified(self._entry("")).toUri().toString().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._entry(name))

@@ -10,9 +10,9 @@ _STEPS = 800
 _BATCH_ROWS = 512
 _LEARNING_RATE = 0.1
 _INITIAL_SPREAD = 0.02
-# Both penalties are set against the loss summed over all rows, so more labels outweigh them.
-_WEIGHT_LASSO = 0.5
-_FACTOR_RIDGE = 8.0
+# All penalties are set against the loss summed over all rows, so more labels outweigh them.
+_WEIGHT_RIDGE = 0.05
+_FACTOR_RIDGE = 12.0
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -36,14 +36,15 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, features: int, rank: int
+        cls, packed: np.ndarray, labels: np.ndarray, lasso: np.ndarray, rank: int
     ) -> FactorizationMachine:
         """Minimize the logistic loss on rows of packed feature bits, repeatably.
 
-        The lasso keeps only the weights that the labels call for, so that a long harmless text
-        cannot add up to a high score.
+        ``lasso`` is the price of each feature's weight. It keeps only the weights that the labels
+        call for, so that a long harmless text cannot add up to a high score.
         """
-        random = np.random.default_rng(0)
+        random, features = np.random.default_rng(0), len(lasso)
+        lasso = (lasso / len(labels)).astype(np.float32)
         bias = _Adam(np.log([(labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)]))
         weights = _Adam(np.zeros(features))
         factors = _Adam(random.normal(0, _INITIAL_SPREAD, (features, rank)))
@@ -57,7 +58,7 @@ class FactorizationMachine:
             by_factor += (_FACTOR_RIDGE / len(labels) - by_weight[:, None]) * factors.value
             rate = _LEARNING_RATE * (1 - step / _STEPS)
             bias.descend(errors.sum(), rate)
-            weights.descend(by_weight, rate, lasso=_WEIGHT_LASSO / len(labels))
+            weights.descend(by_weight + _WEIGHT_RIDGE / len(labels) * weights.value, rate, lasso)
             factors.descend(by_factor, rate / 10)
         return cls(float(bias.value[0]), weights.value.astype(float), factors.value.astype(float))
 
@@ -71,7 +72,7 @@ class _Adam:
         self._square = np.zeros_like(self.value)
         self._steps = 0
 
-    def descend(self, gradient: np.ndarray, rate: float, lasso: float = 0.0) -> None:
+    def descend(self, gradient: np.ndarray, rate: float, lasso: np.ndarray | float = 0) -> None:
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient**2 - self._square)

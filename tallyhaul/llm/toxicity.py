@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Terms are words and their beginnings, so the inflections of an insult share their evidence. Each
-term has a weight and a vector of factors. Two terms in one text add the product of their vectors,
-by which an insult beside the mention of a group can count for more than both do alone.
+Terms are words, their stems (a word's first three to seven letters), and stems that a text has in
+several forms. Each term has a weight and a vector of factors. Two terms in one text add the product
+of their vectors, by which an insult beside the mention of a group can count for more than both do
+alone.
 
 Spark counts the terms of a bounded labelled sample and picks those that get parameters. The driver
 sees one bit per picked term and sampled row. Scoring is one pass over whole texts with no shuffle.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.llm.factorization import FactorizationMachine, sigmoid
 from tallyhaul.llm.labelled import labelled_sample
-from tallyhaul.llm.ragged import as_bytes, distinct_in_lists, from_bytes, offsets_of, owners_of
+from tallyhaul.llm.ragged import as_bytes, from_bytes, offsets_of, owners_of
 from tallyhaul.llm.words import Words, hash_strings, ids_and_texts, text_chunks
 from tallyhaul.storage.scratch import materialize
 
@@ -32,6 +33,9 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The chi-squared value of one degree of freedom that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# Among all the terms of a corpus, chance alone gives a few this association. Weights are dear below
+# it and nearly free far above, so that a clear insult counts even where others explain the label.
+_CONVINCING, _DEAREST_WEIGHT = 14.0, 10.0
 _UNLABELLED_LOGIT = -3.0
 
 
@@ -66,11 +70,12 @@ def fit_toxicity(
     if not rows:
         machine = FactorizationMachine(_UNLABELLED_LOGIT, np.zeros(0), np.zeros((0, rank)))
         return ToxicityModel(np.zeros(0, np.int64), machine)
-    terms = _pick_terms(sample, rows, toxic_rows, max_terms)
+    terms, association = _pick_terms(sample, rows, toxic_rows, max_terms)
     encoded = sample.mapInArrow(partial(_encode, terms), "doc_id long, label int, bits binary")
     table = encoded.toArrow().sort_by("doc_id")
     packed = from_bytes(table["bits"], np.uint8)[0].reshape(rows, -1)
-    machine = FactorizationMachine.fit(packed, table["label"].to_numpy(), len(terms), rank)
+    lasso = np.minimum((_CONVINCING / (1 + association)) ** 4, _DEAREST_WEIGHT)
+    machine = FactorizationMachine.fit(packed, table["label"].to_numpy(), lasso, rank)
     return ToxicityModel(terms, machine)
 
 
@@ -92,7 +97,10 @@ def score_toxicity(
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _pick_terms(sample: DataFrame, rows: int, toxic_rows: int, max_terms: int) -> np.ndarray:
+def _pick_terms(
+    sample: DataFrame, rows: int, toxic_rows: int, max_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Term hashes, and the association of each with the label as a likelihood-ratio statistic."""
     counts = materialize(
         sample.mapInArrow(_count_terms, "term long, docs long, toxic long")
         .groupBy("term")
@@ -102,45 +110,56 @@ def _pick_terms(sample: DataFrame, rows: int, toxic_rows: int, max_terms: int) -
     docs, toxic = F.col("docs"), F.col("toxic")
     apart = _log_likelihood(toxic, docs) + _log_likelihood(toxic_rows - toxic, rows - docs)
     association = 2 * (apart - _log_likelihood(F.lit(toxic_rows), F.lit(rows)))
-    telling = counts.where(association >= _SIGNIFICANT).orderBy(association.desc(), "term")
-    common = counts.orderBy(docs.desc(), "term")
-    picked = telling.limit(max_terms - max_terms // 4).union(common.limit(max_terms // 4))
-    return np.unique(picked.select("term").toArrow()["term"].to_numpy())
+    rated = counts.withColumn("association", association)
+    telling = rated.where(association >= _SIGNIFICANT).orderBy(F.desc("association"), "term")
+    common = rated.orderBy(docs.desc(), "term")
+    picked = telling.limit(max_terms - max_terms // 4).union(common.limit(max_terms // 4)).toArrow()
+    terms, firsts = np.unique(picked["term"].to_numpy(), return_index=True)
+    return terms, picked["association"].to_numpy()[firsts]
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
 
 
-def _terms_by_word(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct term hashes of some words, and for each word a row of positions among them."""
-    ended = pc.binary_join_element_wise(vocabulary.cast(pa.string()), " ", "")
+def _find_terms(
+    texts: pa.Array, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Term hashes, and the numbers of text and term for each term that a text holds.
+
+    A stem in several forms has the complement of its hash. Unwanted terms may be left out.
+    """
+    words = Words.normalized(texts).distinct()
+    ended = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), " ", "")
     stems = [pc.utf8_slice_codeunits(ended, 0, length) for length in _STEM_LENGTHS]
-    terms = pa.concat_arrays([ended, *stems]).dictionary_encode()
-    positions = terms.indices.to_numpy().reshape(len(stems) + 1, len(vocabulary)).T
-    return hash_strings(terms.dictionary).view(np.int64), positions
+    encoded = pa.concat_arrays([ended, *stems]).dictionary_encode()
+    hashes = hash_strings(encoded.dictionary).view(np.int64)
+    by_word = encoded.indices.to_numpy().reshape(len(stems) + 1, len(ended)).T
+    # The longer stems of a short word are the word itself, which counts once.
+    counts = by_word != by_word[:, :1]
+    counts[:, 0] = True
+    if wanted is not None:
+        counts &= pd.Index(hashes).isin(np.append(wanted, ~wanted))[by_word]
+    found, offsets = words.expand(by_word[counts], offsets_of(counts.sum(axis=1)))
+    pairs, forms = np.unique(owners_of(offsets) << 32 | found, return_counts=True)
+    pairs = np.append(pairs, pairs[forms > 1] + len(hashes))
+    return np.append(hashes, ~hashes), pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = Words.normalized(chunk["text"]).distinct()
-        hashes, positions = _terms_by_word(words.vocabulary)
-        per_word = np.arange(len(positions) + 1) * positions.shape[1]
-        found, offsets = distinct_in_lists(*words.expand(positions.ravel(), per_word))
-        is_toxic = np.repeat(chunk["label"].to_numpy() == 1, np.diff(offsets))
-        docs, toxic = (np.bincount(of, minlength=len(hashes)) for of in (found, found[is_toxic]))
-        yield pa.record_batch({"term": hashes, "docs": docs, "toxic": toxic})
+        hashes, text, term = _find_terms(chunk["text"])
+        is_toxic = chunk["label"].to_numpy()[text] == 1
+        docs, toxic = (np.bincount(of, minlength=len(hashes)) for of in (term, term[is_toxic]))
+        yield pa.record_batch({"term": hashes, "docs": docs, "toxic": toxic}).filter(docs > 0)
 
 
 def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     """Which text holds which of the terms."""
-    words = Words.normalized(texts)
-    hashes, positions = _terms_by_word(words.vocabulary)
-    features = pd.Index(terms).get_indexer(hashes)[positions]
-    is_known = features >= 0
-    found, offsets = words.expand(features[is_known], offsets_of(is_known.sum(axis=1)))
+    hashes, text, term = _find_terms(texts, terms)
+    feature = pd.Index(terms).get_indexer(hashes)[term]
     present = np.zeros((len(texts), len(terms)), bool)
-    present[owners_of(offsets), found] = True
+    present[text[feature >= 0], feature[feature >= 0]] = True
     return present
 
 

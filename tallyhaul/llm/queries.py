@@ -118,7 +118,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_digest": F.sha1("payload"),
     }
     records = warc.read_records(index, folder).withColumns(digests)
-    resolved = warc.resolve_revisits(records.drop("payload", "headers", "url"), list(digests))
+    resolved = warc.resolve_revisits(records.drop("payload", "header_lines", "url"), list(digests))
     return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 

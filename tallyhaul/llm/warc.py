@@ -93,7 +93,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records of some rows of an archive's index. Only their frames are read, each once.
 
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record``, all
-    ``headers`` and the ``payload``, which is empty for a revisit.
+    ``header_lines`` and the ``payload``, which is empty for a revisit.
     """
     spark = index.sparkSession
     run_of_frames = F.floor(F.col("frame") / _FRAMES_PER_READ)
@@ -103,15 +103,15 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         index.select("bundle", "frame", "offset", "length")
         .repartition(shuffle_partitions(spark), "bundle", run_of_frames)
         .sortWithinPartitions("bundle", "frame")
-        .mapInArrow(read, "fields string, payload binary")
-        .withColumn("headers", F.str_to_map("fields", F.lit("\r\n"), F.lit(": ")))
+        .mapInArrow(read, "header_lines string, payload binary")
+        .withColumn("headers", F.str_to_map("header_lines", F.lit("\r\n"), F.lit(": ")))
         .select(
             headers["WARC-Record-ID"].alias("record_id"),
             headers["WARC-Type"].alias("record_type"),
             headers["Page-ID"].cast("long").alias("page_id"),
             headers["WARC-Target-URI"].alias("url"),
             headers["WARC-Refers-To"].alias("refers_to_record"),
-            headers,
+            "header_lines",
             "payload",
         )
     )
@@ -222,8 +222,8 @@ def _read_frames(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             for frame, in_frame in groupby(in_bundle, itemgetter(1)):
                 content = reader.frame(frame)
                 records = (content[offset : offset + length] for *_, offset, length in in_frame)
-                fields, payloads = zip(*map(_split_record, records))
-                yield pa.record_batch({"fields": pa.array(fields), "payload": pa.array(payloads)})
+                lines, payloads = map(pa.array, zip(*map(_split_record, records)))
+                yield pa.record_batch({"header_lines": lines, "payload": payloads})
 
 
 def _split_record(record: bytes) -> tuple[str, bytes]:

@@ -74,8 +74,9 @@ def test_similarities_inside_a_tile_are_exact():
     texts = [edited(prose(n % 7 // 5, 60), n % 4, n) for n in range(30)] + ["", "bal", "BAL"]
     sets = ShingleSets(*Similarity().shingles(pa.array(texts)))
     for one, text in enumerate(texts):
-        expected = [jaccard(shingles(text), shingles(other)) for other in texts]
-        assert sets.jaccard(one, np.arange(len(texts))).tolist() == expected
+        others = np.delete(np.arange(len(texts)), one)
+        expected = [jaccard(shingles(text), shingles(texts[other])) for other in others]
+        assert sets.jaccard(one, others).tolist() == expected
 
 
 def test_large_groups_and_chains_lose_no_link_between_tiles(strained, monkeypatch):

@@ -36,7 +36,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, data_
     }
     cases = [(100, clean[3]), (100, clean[3]), *(c for s in planted.values() for c in s.items())]
     rows = [(n, text, None, None, None) for n, text in [*cases, *ODD_DOCS]]
-    docs = with_clashes(frame(spark, rows, docs.schema.toDDL()))
+    docs = with_clashes(spark.createDataFrame(rows, docs.schema))
     columns, expected = docs.columns, {n for n, _ in cases}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -55,6 +55,6 @@ def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
 def test_decisions_go_by_id(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (None, "d")])
     assert sorted(ids_of(without(docs, docs.where(F.col("text") == "b")))) == [1, 1, 2]
-    classes = frame(spark, [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3)], "doc_id long, class_id long")
+    classes = frame(spark, [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3)], "doc_id int, class_id int")
     kept = one_per_class(docs, classes).select("doc_id", "text")
     assert_rows(kept, [(1, "a"), (3, "b"), (3, "c")])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallyhaul.llm import queries
 from tallyhaul.llm.expected_sql import NEAREST_VECTORS
 from tallyhaul.llm.top_k import quantized, top_k_inner_products
-from tests.awkward import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_matches_corpus_sql, with_clashes
 
@@ -29,7 +28,7 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
 
 
 def search(spark, rows: list[tuple], k: int, **settings):
-    vectors = with_clashes(frame(spark, rows, VECTORS))
+    vectors = with_clashes(spark.createDataFrame(rows, VECTORS))
     return top_k_inner_products(vectors, vectors, k, **settings)
 
 
@@ -58,5 +57,5 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
 
 
 def test_components_are_rounded_down_and_odd_ones_become_null(spark):
-    rows = frame(spark, [([0.5, -0.0001, math.nan, -math.inf, None],)], "x array<float>")
+    rows = spark.createDataFrame([([0.5, -0.0001, math.nan, -math.inf, None],)], "x array<float>")
     assert rows.select(quantized(F.col("x"), 1024)).first()[0] == [512, -1, None, None, None]

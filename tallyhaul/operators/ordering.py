@@ -68,7 +68,24 @@ class LastBefore:
         return F.coalesce(own, carried)
 
 
-Measure = SumBefore | LastBefore
+@dataclass(frozen=True)
+class UnionBefore:
+    """The union of the HyperLogLog sketches ``value`` of the earlier rows; null for the first."""
+
+    value: Column
+
+    def scan(self, value: Column, window: WindowSpec) -> Column:
+        earlier = _earlier_rows(window)
+        return F.when(F.count(value).over(earlier) > 0, F.hll_union_agg(value).over(earlier))
+
+    def summarise(self, order: Column) -> Column:
+        return F.hll_union_agg(self.value)
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.coalesce(F.hll_union(own, carried), own, carried)
+
+
+Measure = SumBefore | LastBefore | UnionBefore
 
 
 def scan_groups(
@@ -94,9 +111,16 @@ def scan_groups(
     return _scan_blocks(blocked, narrow_side(carried, most_blocks), keys, order, measures)
 
 
-def scan_table(rows: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """``scan_groups`` with the whole table as one group. It reads ``rows`` three times."""
-    blocks = shuffle_partitions(rows.sparkSession)
+def scan_table(
+    rows: DataFrame, order: Sequence[str], measures: dict[str, Measure], blocks: int | None = None
+) -> DataFrame:
+    """``scan_groups`` with the whole table as one group. It reads ``rows`` three times.
+
+    A caller that has counted the rows can say how many ``blocks`` they need.
+    """
+    blocks = shuffle_partitions(rows.sparkSession) if blocks is None else blocks
+    if blocks <= 1:
+        return _scan(rows, [], order, measures)
     blocked = _cut_into_blocks(rows, order[0], F.lit(True), blocks)
     carried = _carried(blocked, [], order, measures)
     return _scan_blocks(blocked, narrow_side(carried, blocks + 1), [], order, measures)

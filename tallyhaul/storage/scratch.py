@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +30,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` rows and return aggregates of them too, without a second pass."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    measured = write_measured(rows, path, metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once within a block. Unlike scratch tables, they do not pile up in a stream."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_measured(
     rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: str | None = None
 ) -> dict[str, Any]:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,21 @@ def in_every_case(cases: Sequence[Case], check: Callable[[SparkSession, str], No
     side_by_side(cases[0].spark, *(partial(run, case) for case in cases))
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all jobs of an action read from files, by Spark's own task metrics."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -7,6 +7,7 @@ exactly repeatable. They also add up across folds, so cross-validation costs no
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -15,11 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.operators.bounded import collect_at_most
+from tallyhaul.operators.dedup import top_per_group
 
 _SCALE = 1_000
 _RIDGE = 1e-4
-_MAX_GROUPS = 10_000
 
 Label = str | bool
 
@@ -33,14 +33,18 @@ class Moments:
     sums: np.ndarray
 
 
-def class_moments(rows: DataFrame, features: Sequence[str]) -> list[Moments]:
-    """Summarise rows that have a ``label``, a ``fold`` and non-null features."""
+def class_moments(rows: DataFrame, features: Sequence[str], classes: int = 50) -> list[Moments]:
+    """Summarise rows that have a ``label``, one of a few values of ``fold`` and non-null features.
+
+    Each fold gives its commonest ``classes``, which bounds the model however many labels occur.
+    """
     terms = [str(_SCALE), *(f"bigint(rint({name} * {_SCALE}))" for name in features)]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     sums = ", ".join(f"sum(cast({terms[i]} * {terms[j]} as decimal(28,0)))" for i, j in pairs)
-    groups = rows.groupBy("label", "fold").agg(F.expr(f"array({sums})"))
+    groups = rows.groupBy("label", "fold").agg(F.expr(f"array({sums})"), F.count("*").alias("size"))
+    commonest = top_per_group(groups, ["fold"], [F.desc("size"), "label"], classes, "rank")
     moments = []
-    for label, fold, products in sorted(collect_at_most(groups, _MAX_GROUPS, "classes and folds")):
+    for label, fold, products in sorted(commonest.drop("size", "rank").collect()):
         matrix = np.zeros((len(terms), len(terms)))
         for (i, j), product in zip(pairs, products):
             matrix[i, j] = matrix[j, i] = float(product) / _SCALE**2
@@ -73,11 +77,16 @@ def linear_score(coefficients: np.ndarray, features: Sequence[str]) -> Column:
 
 
 def likeliest_class(model: dict[Label, np.ndarray], features: Sequence[str]) -> Column:
-    """The label with the highest score; null for a model that saw no rows."""
-    if not model:
-        return F.lit(None)
-    scored = [
-        F.struct(linear_score(coefficients, features).alias("score"), F.lit(label).alias("label"))
-        for label, coefficients in model.items()
-    ]
-    return F.array_max(F.array(*scored))["label"]
+    """The label with the highest score, as text; null for a model that saw no rows.
+
+    The model is one constant, so the generated code does not grow with the number of classes.
+    """
+    classes = [{"label": label, "weights": weights.tolist()} for label, weights in model.items()]
+    schema = "array<struct<label: string, weights: array<double>>>"
+
+    def scored(one: Column) -> Column:
+        terms = [F.lit(1), *map(F.col, features)]
+        score = sum(one["weights"][place] * term for place, term in enumerate(terms))
+        return F.struct(score.alias("score"), one["label"].alias("label"))
+
+    return F.array_max(F.transform(F.from_json(F.lit(json.dumps(classes)), schema), scored)).label

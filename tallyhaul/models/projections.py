@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.periods import month_number
 from tallyhaul.functions.totals import WIDE_MONEY, money_sum
-from tallyhaul.operators.bounded import collect_at_most
+from tallyhaul.operators.skew import HotKeys
+from tallyhaul.operators.stacking import stacked
 from tallyhaul.reports.tiers import month_end_stays
 from tallyhaul.shipping.spend import tiered_days
 from tallyhaul.storage.scratch import materialize
 
-_MAX_TIER_PAIRS = 100_000
+_MOST_LOCAL_PAIRS = 100_000
 _LEVEL_DAYS = 28
 # Whole weeks, so that a day falls on the same weekday one year earlier.
 _YEAR_DAYS = 364
@@ -28,7 +29,8 @@ _SEASON_LIMITS = (0.5, 2.0)
 def tier_mix(history: DataFrame, months: int = 24) -> DataFrame:
     """The expected customers per tier if they keep moving at the observed monthly rates.
 
-    Spark reduces the history to one row per pair of tiers. Only that matrix is multiplied locally.
+    Spark reduces the history to one row per pair of tiers. That matrix is multiplied locally if it
+    is small, as it is unless the tier texts are badly soiled, and otherwise by joins.
     """
     last_month = history.agg(month_number(F.max("tier_updated_date"))).scalar()
     months_kept = F.coalesce(F.col("next_month") - 1, last_month) - F.col("month")
@@ -38,7 +40,10 @@ def tier_mix(history: DataFrame, months: int = 24) -> DataFrame:
         .groupBy("tier", "next_tier")
         .agg(F.count("*").alias("stays"), F.sum("kept").alias("kept"))
     )
-    pairs = collect_at_most(summary, _MAX_TIER_PAIRS, "pairs of tiers")
+    pairs = summary.take(_MOST_LOCAL_PAIRS + 1)
+    if len(pairs) > _MOST_LOCAL_PAIRS:
+        steps = islice(_joined_headcounts(materialize(summary)), months + 1)
+        return stacked(dict(enumerate(steps)), "months_ahead")
     tiers = sorted({pair.tier for pair in pairs})
     expected = list(islice(_headcounts(pairs, tiers), months + 1))
     projection = {
@@ -125,6 +130,23 @@ def _headcounts(pairs: Sequence[Row], tiers: Sequence[str]) -> Iterator[np.ndarr
         customers = customers * staying + per_tier(enters, customers[leaves] * rates)
 
 
+def _joined_headcounts(pairs: DataFrame) -> Iterator[DataFrame]:
+    """``_headcounts`` as tables of ``tier, expected_customers``, for any number of tiers."""
+    moves = pairs.dropna(subset="next_tier").selectExpr("tier", "next_tier", "stays AS months")
+    months = moves.union(pairs.groupBy("tier", F.col("tier").alias("next_tier")).sum("kept"))
+    seen = months.groupBy("tier").agg(F.sum("months").alias("seen"))
+    hot, rate = HotKeys.find(pairs, ["tier"]), _ratio(F.col("months"), F.col("seen"))
+    rates = materialize(hot.join(months, seen).select("tier", "next_tier", rate.alias("rate")))
+    present = F.when(F.isnull("next_tier"), F.col("stays")).otherwise(0).cast("double")
+    flows = pairs.select("tier", present.alias("customers"))
+    while True:
+        total = F.sum("customers").alias("expected_customers")
+        customers = materialize(flows.groupBy("tier").agg(total))
+        yield customers
+        moved = hot.join(rates, customers)
+        flows = moved.selectExpr("next_tier AS tier", "expected_customers * rate AS customers")
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     """A factor, neutral where there is nothing to compare with."""
     return F.when(whole > 0, F.try_divide(part, whole)).otherwise(1.0)

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhaul.models import projections, queries, tier_models
+from tallyhaul.models.expected_sql import TIER_MIX_PROJECTION
 from tallyhaul.shipping.expected_sql import enriched
 from tallyhaul.shipping.tiers import TIERS
 from tallyhaul.sources.tables import read_staged
-from tests.compare import assert_rows, in_every_case, run_sql
+from tallyhaul.storage.scratch import materialize
+from tests.compare import assert_matches_sql, assert_rows, in_every_case, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +142,23 @@ def test_every_shipping_customer_gets_features_and_a_segment(cases):
         assert_rows(segments.drop("segment"), run_sql(sql, data_dir)[1])
 
     in_every_case(cases, check)
+
+
+def test_a_large_transition_matrix_is_multiplied_by_joins(strained, awkward_dir, monkeypatch):
+    monkeypatch.setattr(projections, "_MOST_LOCAL_PAIRS", 1)
+    projection = projections.tier_mix(read_staged(strained, awkward_dir)[1], months=3)
+    sql = f"FROM ({TIER_MIX_PROJECTION}) WHERE months_ahead <= 3"
+    assert_matches_sql(projection, sql, awkward_dir)
+
+
+def test_thousands_of_tier_texts_leave_no_customer_without_a_suggestion(spark):
+    rows = spark.range(22_000).selectExpr(
+        "string(id) AS customer_id",
+        "id % 2 * 100 + id % 7 AS shipping_cost",
+        "DATE '2024-01-01' AS shipment_date",
+        "if(id % 2 = 1, 'Gold', string(id)) AS tier",
+        "DATE '2024-01-01' AS tier_updated_date",
+    )
+    suggested = tier_models.infer_tiers(rows.drop("tier"), rows)
+    counts = "count(predicted_tier)", "count_if(predicted_tier = actual_tier)"
+    assert_rows(materialize(suggested).selectExpr(*counts), [(22_000, 11_000)])

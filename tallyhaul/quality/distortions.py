@@ -42,7 +42,10 @@ def implausible_dates(records: DataFrame, days_ahead: int = 31, years_back: int
 
 
 def spend_as_known(records: DataFrame) -> DataFrame:
-    """Each month's spend as it was ``known_by`` the end of every month in which it changed.
+    """Each month's spend as it was ``known_by`` the end of every month.
+
+    A month's rows run from the first month in which it had a shipment to the last in which any
+    record arrived, so the rows of one ``known_by`` are the whole report of that time.
 
     Instead of rebuilding the report for every month, each record that takes the lead of its id is
     booked once, against the record that led before. An id has one contender per month at most.
@@ -61,13 +64,22 @@ def spend_as_known(records: DataFrame) -> DataFrame:
         .agg(money_sum("spend").alias("spend_change"), F.sum("shipments").alias("shipments"))
         .where("spend_change != 0 OR shipments != 0")
     )
-    so_far = Window.partitionBy("month").orderBy("known_by")
-    return changes.select(
-        month_label(F.col("month")).alias("year_month"),
-        month_label(F.col("known_by")).alias("known_by"),
-        "spend_change",
-        fitted(F.sum("spend_change").over(so_far)).alias("total_spend"),
-        F.sum("shipments").over(so_far).alias("shipment_count"),
+    so_far, known_by = Window.partitionBy("month").orderBy("known_by"), F.col("known_by")
+    holds_until = F.coalesce(F.lead(known_by).over(so_far) - 1, F.col("last_arrival"))
+    change = F.when(F.col("as_of") == known_by, F.col("spend_change")).otherwise(0)
+    return (
+        changes.withColumn("last_arrival", dated.agg(F.max(known_by)).scalar())
+        .withColumn("holds_until", holds_until)
+        .withColumn("total_spend", fitted(F.sum("spend_change").over(so_far)))
+        .withColumn("shipment_count", F.sum("shipments").over(so_far))
+        .withColumn("as_of", F.explode(F.sequence(known_by, "holds_until")))
+        .select(
+            month_label(F.col("month")).alias("year_month"),
+            month_label(F.col("as_of")).alias("known_by"),
+            change.alias("spend_change"),
+            "total_spend",
+            "shipment_count",
+        )
     )
 
 

@@ -280,9 +280,13 @@ SPEND_AS_KNOWN = f"""
         SELECT *, left(shipment_date::VARCHAR, 7) AS year_month,
                left(loaded_at::VARCHAR, 7) AS arrived
         FROM ({valid_shipments()})
+    ), months AS (
+        SELECT left(unnest(generate_series(date_trunc('month', min(loaded_at)), max(loaded_at),
+                                           INTERVAL 1 MONTH))::VARCHAR, 7) AS known_by
+        FROM shipment_feed
     ), contenders AS (
         SELECT *, load_order = max(load_order) OVER (PARTITION BY known_by, shipment_id) AS leads
-        FROM valid JOIN (SELECT DISTINCT arrived AS known_by FROM valid) ON arrived <= known_by
+        FROM valid JOIN months ON arrived <= known_by
     ), reports AS (
         SELECT year_month, known_by, sum(if(leads, shipping_cost, 0)) AS total_spend,
                count(*) FILTER (leads) AS shipment_count
@@ -291,5 +295,5 @@ SPEND_AS_KNOWN = f"""
     SELECT year_month, known_by, total_spend - lag(total_spend, 1, 0) OVER series AS spend_change,
            total_spend, shipment_count
     FROM reports WINDOW series AS (PARTITION BY year_month ORDER BY known_by)
-    QUALIFY spend_change <> 0 OR shipment_count <> lag(shipment_count, 1, 0) OVER series
+    QUALIFY max(shipment_count) OVER series > 0
 """

@@ -87,6 +87,33 @@ REPLAY_RUN_REPORTS = f"""
     GROUP BY ALL
 """
 
+REPORT_CHANGE_CAUSES = f"""
+    WITH steps AS (
+        SELECT run_id, lag(run_id) OVER (ORDER BY run_no) AS previous_id
+        FROM ({_runs("shipment_ledger")}) SEMI JOIN tier_ledger USING (run_id)
+    ), new AS ({enriched(_SNAPSHOTS, _HISTORIES, _SAME_RUN_AND_CUSTOMER)}), old AS (
+        SELECT new.* REPLACE (steps.run_id AS run_id)
+        FROM new JOIN steps ON new.run_id = previous_id
+    ), pairs AS (
+        SELECT run_id, old.tier AS old_tier, old.year_month AS old_month,
+               old.shipping_cost AS old_cost, new.tier, new.year_month, new.shipping_cost,
+               CASE WHEN old.tier IS NULL THEN 'added' WHEN new.tier IS NULL THEN 'removed'
+                    WHEN old.tier = new.tier AND old.year_month = new.year_month
+                        THEN if(old.shipping_cost <> new.shipping_cost, 'repriced', NULL)
+                    WHEN old.customer_id = new.customer_id AND old.shipment_date = new.shipment_date
+                        THEN 'retiered'
+                    ELSE 'moved' END AS cause
+        FROM old FULL JOIN new USING (run_id, shipment_id)
+    ), bookings (run_id, tier, year_month, cause, spend, shipments) AS (
+        SELECT run_id, old_tier, old_month, cause, -old_cost, -1 FROM pairs
+        UNION ALL SELECT run_id, tier, year_month, cause, shipping_cost, 1 FROM pairs
+    )
+    SELECT run_id, tier, year_month, cause, sum(spend) AS spend_change,
+           sum(shipments)::BIGINT AS count_change
+    FROM bookings JOIN steps USING (run_id)
+    WHERE tier IS NOT NULL AND cause IS NOT NULL AND previous_id IS NOT NULL GROUP BY ALL
+"""
+
 COMPACT_LEDGER_VERSIONS = f"""
     SELECT {SHIPMENT_COLUMNS},
            row_number() OVER (PARTITION BY shipment_id ORDER BY min(run_no)) AS version_no,

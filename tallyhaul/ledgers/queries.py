@@ -46,6 +46,11 @@ def replay_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run_reports(*read_tables(spark, data_dir, "shipment_ledger", "tier_ledger"))
 
 
+def report_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each report figure moved from one run to the next."""
+    return replay.change_causes(*read_tables(spark, data_dir, "shipment_ledger", "tier_ledger"))
+
+
 def compact_ledger_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the daily full copies into a table of shipment versions with their validity."""
     table = Snapshot(spark, scratch_folder(spark), SHIPMENT_VERSIONS)

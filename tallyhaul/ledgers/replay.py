@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.concurrency import side_by_side
+from tallyhaul.functions.periods import year_month
 from tallyhaul.functions.totals import count_sum, money_sum
-from tallyhaul.ledgers.runs import latest_loads, list_runs
+from tallyhaul.ledgers.runs import latest_loads, list_runs, shared_runs
 from tallyhaul.operators.changes import old_and_new, successive_diffs
 from tallyhaul.operators.rules import is_rejected
 from tallyhaul.operators.skew import lookup_join
+from tallyhaul.operators.temporal import as_of_join
 from tallyhaul.schemas import SHIPMENT_FIELDS, SHIPMENT_VALUES, TIER_KEY
 from tallyhaul.shipping.shipments import classify_shipments, clean_shipments
-from tallyhaul.shipping.spend import spend_report
-from tallyhaul.shipping.tiers import tier_history
+from tallyhaul.shipping.spend import REPORT_KEY, spend_report
+from tallyhaul.shipping.tiers import UNKNOWN, tier_history
+from tallyhaul.storage.scratch import materialize
 
 
 def run_accounting(ledger: DataFrame) -> DataFrame:
@@ -72,18 +74,61 @@ def tier_edits(ledger: DataFrame) -> DataFrame:
 
 def run_reports(shipment_ledger: DataFrame, tier_ledger: DataFrame) -> DataFrame:
     """The spend report of every run that is in both ledgers, from what that run alone knew."""
-    shipment_runs, tier_runs = side_by_side(
-        tier_ledger.sparkSession, lambda: list_runs(shipment_ledger), lambda: list_runs(tier_ledger)
-    )
-    shared_runs = shipment_runs.drop("run_no").join(tier_runs.select("run_id", "run_no"), "run_id")
-    shipments = clean_shipments(latest_loads(shipment_ledger, shared_runs), within=["run_no"])
-    histories = tier_history(latest_loads(tier_ledger, tier_runs), within=["run_no"])
+    shipment_runs, tier_runs = shared_runs(shipment_ledger, tier_ledger)
+    shipments = clean_shipments(latest_loads(shipment_ledger, shipment_runs), within=["run_no"])
+    histories = materialize(_histories(tier_ledger, tier_runs))
     nothing_rejected = F.col("count").eqNullSafe(F.col("rows_read")).alias("tier_gate_passed")
     gates = tier_runs.join(histories.groupBy("run_no").count(), "run_no", "left")
     reports = spend_report(shipments, histories, within=["run_no"])
     return reports.join(gates, "run_no").select("run_id", *reports.columns[1:], nothing_rejected)
 
 
+def change_causes(shipment_ledger: DataFrame, tier_ledger: DataFrame) -> DataFrame:
+    """Why each figure of ``run_reports`` differs from that of the run before.
+
+    A shipment was 'added' or 'removed', 'repriced' within its tier and month, 'moved' out of them
+    by a new customer or date, or 'retiered' by an edit of the history. It takes its old cost from
+    its old figure and gives its new cost to its new one, so the causes add up to the difference.
+    """
+    shipment_runs, tier_runs = shared_runs(shipment_ledger, tier_ledger)
+    facts = ["customer_id", "shipment_date", "shipping_cost"]
+    shipments = clean_shipments(latest_loads(shipment_ledger, shipment_runs), within=["run_no"])
+    tiered = as_of_join(
+        materialize(shipments.select("run_no", "shipment_id", *facts)),
+        _histories(tier_ledger, tier_runs),
+        ["run_no", "customer_id"],
+        "shipment_date",
+        "tier_updated_date",
+    ).fillna(UNKNOWN, ["tier"])
+    old, new = F.col("old"), F.col("new")
+
+    def figure(side: Column) -> Column:
+        month = year_month(side["shipment_date"])
+        return F.struct(side["tier"].alias("tier"), month.alias("year_month"))
+
+    def booking(side: Column, sign: int) -> Column:
+        spend = (side["shipping_cost"] * sign).alias("spend")
+        return F.struct(figure(side).alias("figure"), spend, F.lit(sign).alias("shipments"))
+
+    other_customer, other_date, other_cost = (old[name] != new[name] for name in facts)
+    cause = (
+        F.when(F.col("change_type") != "changed", F.col("change_type"))
+        .when(figure(old) == figure(new), F.when(other_cost, "repriced"))
+        .when(other_customer | other_date, "moved")
+        .otherwise("retiered")
+    )
+    changes = (
+        successive_diffs(tiered, ["shipment_id"], [*facts, "tier"], "run_no")
+        .withColumn("cause", cause)
+        .select("run_no", "cause", F.inline(F.array(booking(old, -1), booking(new, 1))))
+        .dropna(subset=["cause", "spend"])
+        .select("*", "figure.*")
+        .groupBy("run_no", *REPORT_KEY, "cause")
+        .agg(money_sum("spend").alias("spend_change"), count_sum("shipments").alias("count_change"))
+    )
+    return _of_later_runs(changes, shipment_runs).select("run_id", *changes.columns[1:])
+
+
 def shipment_versions(ledger: DataFrame) -> DataFrame:
     """One row for each series of successive runs in which a shipment stayed the same."""
     runs = list_runs(ledger)
@@ -108,6 +153,10 @@ def shipment_versions(ledger: DataFrame) -> DataFrame:
     return dated.select(*SHIPMENT_FIELDS, "version_no", "valid_from", "valid_to", "run_count")
 
 
+def _histories(tier_ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    return tier_history(latest_loads(tier_ledger, runs), within=["run_no"]).drop("customer_name")
+
+
 def _of_later_runs(changes: DataFrame, runs: DataFrame) -> DataFrame:
     later = runs.where(F.col("run_no") > 1).select("run_no", "run_id", "previous_loaded_at")
     return lookup_join(changes, later, ["run_no"])

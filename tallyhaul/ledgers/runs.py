@@ -5,16 +5,22 @@ A table of runs has one row per run, so it grows with time and not with the size
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.totals import count_sum
+from tallyhaul.operators.ordering import SumBefore, UnionBefore, scan_table
 from tallyhaul.operators.skew import lookup_join
 from tallyhaul.schemas import SHIPMENT_FIELDS
-from tallyhaul.storage.scratch import materialize
+from tallyhaul.storage.scratch import materialize, materialize_measured
 
 # 2**16 registers take 32 KiB and give a standard error of 0.4%.
 _SKETCH_BITS = 16
+_SKETCHES_PER_TASK = 2_000
 
 
 def list_runs(ledger: DataFrame) -> DataFrame:
@@ -66,24 +72,35 @@ def estimated_growth(ledger: DataFrame) -> DataFrame:
     """Rows and estimated distinct shipment records, per run and up to each run."""
     # The hash skips nulls, so their places are hashed as well.
     content = F.xxhash64(*SHIPMENT_FIELDS, *map(F.isnull, SHIPMENT_FIELDS))
-    so_far = _run_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ledger.groupBy("run_id")
-        .agg(
+    runs, counts = materialize_measured(
+        ledger.groupBy("run_id").agg(
             F.max("loaded_at").alias("loaded_at"),
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(content, _SKETCH_BITS).alias("sketch"),
-        )
-        .withColumn("all_sketches", F.hll_union_agg("sketch").over(so_far))
-        .select(
-            "run_id",
-            "row_count",
-            F.sum("row_count").over(so_far).alias("cumulative_rows"),
-            F.hll_sketch_estimate("sketch").alias("distinct_estimate"),
-            F.hll_sketch_estimate("all_sketches").alias("cumulative_distinct_estimate"),
-        )
+        ),
+        runs=F.count("*"),
+    )
+    rows, sketches = SumBefore(F.col("row_count")), UnionBefore(F.col("sketch"))
+    before = {"rows_before": rows, "sketch_before": sketches}
+    blocks = math.ceil(counts["runs"] / _SKETCHES_PER_TASK)
+    so_far = sketches.combine(F.col("sketch"), F.col("sketch_before"))
+    return scan_table(runs, ["loaded_at", "run_id"], before, blocks).select(
+        "run_id",
+        "row_count",
+        (F.col("rows_before") + F.col("row_count")).alias("cumulative_rows"),
+        F.hll_sketch_estimate("sketch").alias("distinct_estimate"),
+        F.hll_sketch_estimate(so_far).alias("cumulative_distinct_estimate"),
     )
 
 
+def shared_runs(shipment_ledger: DataFrame, tier_ledger: DataFrame) -> list[DataFrame]:
+    """``list_runs`` of each ledger, but only the runs of both, in the order of their shipments."""
+    listings = (partial(list_runs, ledger) for ledger in (shipment_ledger, tier_ledger))
+    shipment_runs, tier_runs = side_by_side(tier_ledger.sparkSession, *listings)
+    in_both = shipment_runs.join(tier_runs, "run_id", "left_semi")
+    numbered = materialize(in_both.withColumn("run_no", F.row_number().over(_run_order())))
+    return [numbered, tier_runs.drop("run_no").join(numbered.select("run_id", "run_no"), "run_id")]
+
+
 def _run_order() -> WindowSpec:
     return Window.orderBy("loaded_at", "run_id")

@@ -68,7 +68,10 @@ def test_heavy_customers(cases):
     in_every_case(cases, check)
 
 
-def test_ledger_growth(cases):
+@pytest.mark.parametrize("runs_per_task", [3, 1_000])
+def test_ledger_growth(cases, monkeypatch, runs_per_task):
+    monkeypatch.setattr("tallyhaul.ledgers.runs._SKETCHES_PER_TASK", runs_per_task)
+
     def check(spark, data_dir):
         sql = f"""SELECT run_id, list([{SHIPMENT_COLUMNS}]) FROM shipment_ledger
                   GROUP BY run_id ORDER BY max(loaded_at), run_id"""

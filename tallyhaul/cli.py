@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -17,15 +18,15 @@ from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import merges, refresh, report_stages, shipment_stage, tier_stage
 from tallyhaul.plans.incremental import IncrementalExtract, MonthlySpend
 from tallyhaul.plans.status import stage_status
-from tallyhaul.plans.views import create_views
+from tallyhaul.plans.views import VIEWS, create_views
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.session import build_session
 from tallyhaul.shipping.spend import in_report_order
-from tallyhaul.sources.csv_files import read_csv_export
+from tallyhaul.sources.csv_export import read_csv_export
 from tallyhaul.sources.documents import read_documents
 from tallyhaul.sources.pages import read_page_files
-from tallyhaul.sources.service import RetryPolicy, page_urls
-from tallyhaul.sources.tables import CATALOG
+from tallyhaul.sources.service import LiveService, RetryPolicy
+from tallyhaul.sources.tables import WAREHOUSE
 from tallyhaul.streaming.intake import PageIntake, RejectionRates, ShipmentIngest
 from tallyhaul.streaming.job import read_landing
 from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
@@ -83,22 +84,19 @@ def _publish(args: Namespace) -> None:
 
 
 def _merge(args: Namespace) -> None:
-    """Merge partial feeds into the current tables and publish the report anew."""
+    """Merge partial feeds into the current tables, then enrich and publish anew."""
     run = _run(args)
-    if args.shipment_records:
-        merges.upsert_shipments(run, _read_parquet(args.shipment_records, schemas.SHIPMENT_FEED))
-    if args.tier_export:
-        records = read_csv_export(run.spark, args.tier_export, schemas.TIER_FIELDS)
-        merges.merge_tier_history(run, records)
-    if args.mend:
-        merges.reprocess_rejections(run)
-    report_stages.republish_spend(run)
+    shipments = partial(_read_parquet, args.shipment_records, schemas.SHIPMENT_FEED)
+    tiers = partial(read_csv_export, run.spark, args.tier_export, schemas.TIER_FIELDS)
+    feeds = shipments if args.shipment_records else None, tiers if args.tier_export else None
+    merges.merge_refresh(run, *feeds, args.mend)
 
 
 def _extract_new(args: Namespace) -> None:
     """Add to a shipment snapshot the records that arrived after its watermark."""
     extract = IncrementalExtract(build_session(), args.state)
-    logger.info("%s", extract.run(_read_parquet(args.shipment_records, schemas.SHIPMENT_FEED)))
+    source = _read_parquet(args.shipment_records, schemas.SHIPMENT_FEED)
+    logger.info("%s", extract.run(source, args.arrival_date))
     _emit(args, extract.shipments.read())
 
 
@@ -128,16 +126,14 @@ def _list_unused(args: Namespace) -> None:
 def _sql(args: Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse."""
     spark = build_session()
-    create_views(Warehouse(spark, args.warehouse))
+    mentioned = VIEWS.keys() & re.findall(r"\w+", args.statement.lower())
+    create_views(Warehouse(spark, args.warehouse), mentioned or VIEWS)
     _emit(args, spark.sql(args.statement))
 
 
 def _query(args: Namespace) -> None:
     """Run a named query on a warehouse or on a folder of Parquet tables."""
-    spark = build_session()
-    if args.warehouse:
-        create_views(Warehouse(spark, args.warehouse))
-    _emit(args, QUERIES[args.name](spark, args.data or CATALOG))
+    _emit(args, QUERIES[args.name](build_session(), args.data or WAREHOUSE + args.warehouse))
 
 
 def _list_queries(args: Namespace) -> None:
@@ -184,16 +180,15 @@ def _run(args: Namespace) -> Run:
 
 def _extract_shipments(args: Namespace, run: Run) -> None:
     if args.service:
-        urls = page_urls(run.spark, args.service, args.page_count, args.connections)
-        shipment_stage.ingest_shipment_service(run, urls)
+        service = LiveService(args.service, args.connections, args.ends_with_empty_page)
+        shipment_stage.ingest_shipment_service(run, service)
     else:
         shipment_stage.ingest_shipment_pages(run, partial(read_page_files, run.spark, args.pages))
 
 
 def _extract_tiers(args: Namespace, run: Run) -> None:
     if args.tier_export:
-        export = partial(read_csv_export, run.spark, args.tier_export, schemas.TIER_FIELDS)
-        tier_stage.ingest_tier_export(run, export)
+        tier_stage.ingest_tier_csv(run, args.tier_export)
     else:
         tier_stage.ingest_tier_files(run, partial(read_documents, run.spark, args.tier_files))
 
@@ -231,7 +226,8 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--tier-export", help="new and corrected tier records as CSV")
     merge.add_argument("--mend", action="store_true", help="recover the run's mendable rejections")
 
-    command("extract-new", _extract_new, _increment_options, _output_options)
+    new = command("extract-new", _extract_new, _increment_options, _output_options)
+    new.add_argument("--arrival-date", metavar="COLUMN", help="partitions by the date of loaded_at")
     months = command("merge-months", _merge_months, _increment_options, _output_options)
     months.add_argument("--tier-history", required=True, help="the typed tier history as Parquet")
     months.add_argument("--tiers-changed", action="store_true", help="recompute every month")
@@ -280,14 +276,14 @@ def _shipment_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages", help="JSON files, one page each, taken in name order")
     source.add_argument("--service", metavar="URL", help="the live service; may contain {page}")
-    parser.add_argument("--page-count", type=int, default=1, help="pages to ask the service for")
+    parser.add_argument("--ends-with-empty-page", action="store_true", help="and not with a 404")
     parser.add_argument("--connections", type=int, default=8, help="requests made at a time")
 
 
 def _tier_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tier-files", help="CSV files, each accepted or refused on its own")
-    source.add_argument("--tier-export", help="one CSV export of any size, one record per line")
+    source.add_argument("--tier-export", help="one CSV export of any size, taken whole or not")
 
 
 def _increment_options(parser: ArgumentParser) -> None:

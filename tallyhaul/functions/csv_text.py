@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # takes linear time and constant stack on text of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"(?:\A|(?=[^\n])){_FIELD}(?:,{_FIELD})*+"
+_OPEN_VALUE = r'"(?:[^"]++|"")*+'
+_OPEN_RECORD = rf'\A(?:(?:{_OPEN_VALUE}"|(?!"))[^,]*+,)*+{_OPEN_VALUE}\z'
 
 
 def csv_records(content: Column) -> Column:
@@ -21,6 +23,11 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(unix_lines, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted value open."""
+    return line.rlike(_OPEN_RECORD)
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one record, still quoted."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

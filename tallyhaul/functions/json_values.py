@@ -21,6 +21,18 @@ def is_single_value(text: Column, boxed: Column) -> Column:
     return F.try_variant_get(boxed, "$[1]", "string").eqNullSafe(_seal(text))
 
 
+def may_be_json(text: Column) -> Column:
+    """A test without size limits that all JSON passes, but no HTML and no cut-off JSON."""
+    bare = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "0")
+    opened, closed = (F.length(F.translate(bare, brackets, "")) for brackets in ("[{", "]}"))
+    return bare.rlike(r"\A\s*+[\[\]{},:\s0-9+\-.Ea-z]++\z") & (opened == closed)
+
+
+def may_exceed_doubles(text: Column) -> Column:
+    """Whether JSON text seems to hold an exponent of three digits, which Spark may not keep."""
+    return text.rlike(r"[0-9][eE][+-]?[0-9]{3,}+\s*+[,}\]]")
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'; null for an absent value."""
     spark_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)

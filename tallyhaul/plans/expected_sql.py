@@ -11,19 +11,42 @@ from tallyhaul.shipping.expected_sql import (
     report,
     valid_shipments,
 )
-from tallyhaul.sources.expected_sql import FETCH_WITH_RETRIES, PARSE_FEED_PAGES, PARSE_TIER_FILES
+from tallyhaul.sources.expected_sql import (
+    ACCEPTED_ELEMENTS,
+    FETCH_WITH_RETRIES,
+    PARSE_FEED_PAGES,
+    PARSE_TIER_FILES,
+)
 
 INGEST_SHIPMENTS = f"SELECT {SHIPMENT_COLUMNS} FROM ({kept_shipments(PARSE_FEED_PAGES)})"
 
-INGEST_TIERS = f"""
-    SELECT customer_id, customer_name, tier, tier_updated_date::DATE AS tier_updated_date
+_KEPT_TIER_RECORDS = f"""
+    SELECT records.* REPLACE (tier_updated_date::DATE AS tier_updated_date)
     FROM ({PARSE_TIER_FILES}) records JOIN ({TIER_FILE_GATE}) USING (file_id)
     WHERE outcome = 'accepted'
     QUALIFY file_id = max(file_id) OVER (PARTITION BY customer_id, records.tier_updated_date)
 """
 
+INGEST_TIERS = f"SELECT * EXCLUDE (file_id, source_row_number) FROM ({_KEPT_TIER_RECORDS})"
+
 FULL_REFRESH = report(enriched(INGEST_SHIPMENTS, INGEST_TIERS))
 
+_PLACED_RECORDS = f"""
+    SELECT *, row_number() OVER (ORDER BY page_no, position) AS load_order
+    FROM ({ACCEPTED_ELEMENTS}) JOIN ({FETCH_WITH_RETRIES}) USING (page_no)
+"""
+
+SPEND_LINEAGE = f"""
+    SELECT shipment_id, shipping_cost, ifnull(tier, 'Unknown') AS tier,
+           left(shipment_date::VARCHAR, 7) AS year_month, page_no, accepted_attempt AS attempt,
+           position AS element_no, superseded_copies, tier_updated_date, file_id, source_row_number
+    FROM (SELECT *, count(*) OVER copies - 1 AS superseded_copies
+          FROM ({valid_shipments(_PLACED_RECORDS)}) WINDOW copies AS (PARTITION BY shipment_id)
+          QUALIFY load_order = max(load_order) OVER copies) s
+    ASOF LEFT JOIN ({_KEPT_TIER_RECORDS}) h
+      ON s.customer_id = h.customer_id AND shipment_date >= tier_updated_date
+"""
+
 REFRESH_COUNTS = f"""
     WITH clean AS (SELECT count(*) AS shipments FROM ({INGEST_SHIPMENTS}))
     SELECT 'extract_shipments' AS stage_name, 'success' AS status, count(*) AS rows_read,
@@ -71,6 +94,10 @@ MERGE_TIER_HISTORY = f"""
     FROM merged
 """
 
+_MERGED_HISTORY = f"SELECT *, effective_from AS tier_updated_date FROM ({MERGE_TIER_HISTORY})"
+
+MERGE_REFRESH = report(enriched(UPSERT_SHIPMENTS, _MERGED_HISTORY))
+
 _MENDED_FEED = """
     SELECT * REPLACE (replace(shipment_date, '/', '-') AS shipment_date,
                       replace(shipping_cost, ',', '.') AS shipping_cost)

@@ -25,7 +25,7 @@ from tallyhaul.shipping.spend import spend_report
 from tallyhaul.storage.folded import FoldedTable
 from tallyhaul.storage.ledger import Ledger
 from tallyhaul.storage.monthly import MonthlySnapshot
-from tallyhaul.storage.scratch import materialize
+from tallyhaul.storage.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,11 @@ class IncrementalExtract:
             spark, f"{root}/shipments", schemas.ORDERED_SHIPMENTS, last_per_shipment
         )
 
-    def run(self, source: DataFrame) -> Increment:
-        """Load the records whose ``loaded_at`` is above the watermark.
+    def run(self, source: DataFrame, arrival_date: str | None = None) -> Increment:
+        """Load the records whose ``loaded_at`` is above the watermark, in one scan of the source.
+
+        If the source is partitioned by the date of ``loaded_at``, name that column as
+        ``arrival_date``. The days before the watermark are then not read at all.
 
         The watermark is a note of the snapshot's version, so the two move in one step. A run that
         stops earlier is repeated under the same number and replaces its own rejections.
@@ -60,17 +63,18 @@ class IncrementalExtract:
         run_no, watermark = version.number + 1, Increment(**version.notes).watermark
         if watermark:
             source = source.where(F.col("loaded_at") > timestamp_literal(watermark))
-        rows_read, newest = source.agg(F.count("*"), F.max("loaded_at")).first()
-        if not rows_read:
+        if watermark and arrival_date:
+            source = source.where(F.col(arrival_date) >= F.to_date(timestamp_literal(watermark)))
+        arrived, found = materialize_measured(source, read=F.count("*"), newest=F.max("loaded_at"))
+        if not found["read"]:
             self.shipments.publish(version.folders, watermark=watermark)
             return Increment(watermark=watermark)
-        arrived = source.where(F.col("loaded_at") <= timestamp_literal(newest))
         changes, rejections = side_by_side(
             self.spark,
             lambda: self.shipments.draft(valid_shipments(arrived)),
             lambda: self.rejections.record(str(run_no), rejected_shipments(arrived)),
         )
-        increment = Increment(rows_read, rejections.row_count, newest.isoformat())
+        increment = Increment(found["read"], rejections.row_count, found["newest"].isoformat())
         self.shipments.commit(changes, **asdict(increment))
         return increment
 

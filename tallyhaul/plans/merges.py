@@ -2,10 +2,14 @@
 
 Each job publishes one new version, so readers see the table before or after the merge. Only valid
 records are merged, one per key, which leaves the width of their texts as the one thing to check.
+Every record of a merge is kept, in ledgers apart from those of the full loads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,47 +18,70 @@ from tallyhaul.concurrency import side_by_side
 from tallyhaul.operators.changes import upsert
 from tallyhaul.operators.checks import max_lengths
 from tallyhaul.operators.rules import REASON, rejected_rows
+from tallyhaul.plans.report_stages import enrich_shipments, publish_spend
 from tallyhaul.plans.shipment_stage import quarantine
 from tallyhaul.plans.tier_stage import with_end_dates
-from tallyhaul.plans.warehouse import Run
+from tallyhaul.plans.warehouse import Run, Source, last_full_load, opened
 from tallyhaul.schemas import SHIPMENT_FIELDS, SHIPMENT_VALUES, TIER_KEY
 from tallyhaul.shipping.constraints import SHIPMENT_WIDTHS
 from tallyhaul.shipping.shipments import clean_shipments, mend_formats
 from tallyhaul.shipping.tiers import TIER_WIDTHS, classify_tiers, tier_history
 from tallyhaul.storage.scratch import materialize
+from tallyhaul.storage.snapshot import Draft, Snapshot
 
 _LINEAGE = ("run_id", "load_order", "loaded_at")
 
 
-def upsert_shipments(run: Run, records: DataFrame) -> None:
+def merge_refresh(
+    run: Run, shipment_records: Source | None, tier_records: Source | None, mend: bool = False
+) -> None:
+    """Merge the feeds that are given, then bring the enriched table and the report into step.
+
+    ``mend`` also takes in what ``reprocess_rejections`` recovers. No report is published if the
+    merged shipments or the merged history are empty.
+    """
+    feeds = (upsert_shipments, shipment_records), (merge_tier_history, tier_records)
+    steps = [partial(merge, run, records) for merge, records in feeds if records is not None]
+    if steps:
+        side_by_side(run.spark, *steps)
+    if mend:
+        reprocess_rejections(run)
+    enrich_shipments(run)
+    publish_spend(run)
+
+
+def upsert_shipments(run: Run, records: Source) -> None:
     """Merge the last valid record of each id into the shipments and quarantine the rejected.
 
     Nothing is deleted: a cancelled or invalid record leaves its shipment as it was.
     """
     table = run.warehouse.shipments
     with run.stage(EXTRACT_SHIPMENTS) as counts:
-        changes = clean_shipments(records).withColumn("run_id", F.lit(run.id)).to(table.schema)
+        arrivals = opened(records).withColumnRenamed("loaded_at", "arrived_at")
+        raw = run.warehouse.shipment_merges.record(run.id, arrivals)
+        counts.rows_read = raw.row_count
+        as_arrived = raw.rows.withColumn("loaded_at", F.col("arrived_at"))
+        changes = clean_shipments(as_arrived).to(table.schema)
         merged = upsert(table.read(), changes, ["shipment_id"], SHIPMENT_VALUES, carry=_LINEAGE)
-        draft, counts.rows_read, counts.rows_rejected = side_by_side(
-            run.spark, lambda: table.draft(merged), records.count, lambda: quarantine(run, records)
+        draft, counts.rows_rejected = side_by_side(
+            run.spark, lambda: table.draft(merged), lambda: quarantine(run, raw.rows)
         )
-        run.publish(table, draft, [max_lengths(SHIPMENT_WIDTHS)])
-        counts.rows_written = draft.row_count
+        counts.rows_written = _publish(run, table, draft, SHIPMENT_WIDTHS)
 
 
-def merge_tier_history(run: Run, records: DataFrame) -> None:
+def merge_tier_history(run: Run, records: Source) -> None:
     """Merge new, corrected and back-dated tier records into the history and mend its intervals."""
     table, rejections = run.warehouse.tiers, run.warehouse.tier_rejections
     with run.stage(EXTRACT_TIERS) as counts:
-        merged = upsert(table.read(), tier_history(records), TIER_KEY, ["customer_name", "tier"])
-        draft, counts.rows_read, counts.rows_rejected = side_by_side(
+        raw = run.warehouse.tier_merges.record(run.id, opened(records))
+        counts.rows_read = raw.row_count
+        merged = upsert(table.read(), tier_history(raw.rows), TIER_KEY, ["customer_name", "tier"])
+        draft, counts.rows_rejected = side_by_side(
             run.spark,
             lambda: table.draft(with_end_dates(merged)),
-            records.count,
-            lambda: rejections.record(run.id, rejected_rows(classify_tiers(records))).row_count,
+            lambda: rejections.record(run.id, rejected_rows(classify_tiers(raw.rows))).row_count,
         )
-        run.publish(table, draft, [max_lengths(TIER_WIDTHS)])
-        counts.rows_written = draft.row_count
+        counts.rows_written = _publish(run, table, draft, TIER_WIDTHS)
 
 
 def reprocess_rejections(run: Run) -> DataFrame:
@@ -75,12 +102,15 @@ def reprocess_rejections(run: Run) -> DataFrame:
         )
         untouched = current.join(recovered, "shipment_id", "left_anti")
         merged = untouched.withColumn("action", F.lit("unchanged")).unionByName(recovered)
-        draft = table.draft(merged)
-        run.publish(table, draft, [max_lengths(SHIPMENT_WIDTHS)])
-        counts.rows_written = draft.row_count
+        counts.rows_written = _publish(run, table, table.draft(merged), SHIPMENT_WIDTHS)
     return recovered.select(*SHIPMENT_FIELDS, "load_order", "action")
 
 
+def _publish(run: Run, table: Snapshot, draft: Draft, widths: Mapping[str, int]) -> int:
+    run.publish(table, draft, [max_lengths(widths)], full_load=last_full_load(table))
+    return draft.row_count
+
+
 def _recovered(quarantined: DataFrame, current: DataFrame) -> DataFrame:
     kept = current.select("shipment_id", F.struct("run_id", "load_order").alias("kept"))
     same_load = F.col("kept.run_id").eqNullSafe(F.col("run_id"))

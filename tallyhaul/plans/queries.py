@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from tallyhaul.functions.totals import money_sum
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import merges, refresh, report_stages
 from tallyhaul.plans.incremental import MonthlySpend
-from tallyhaul.plans.report_versions import report_changes
+from tallyhaul.plans.lineage import trace_spend
+from tallyhaul.plans.report_versions import publish_version, report_changes
 from tallyhaul.plans.shipment_stage import ingest_shipment_pages
 from tallyhaul.plans.tier_stage import ingest_tier_files, with_end_dates
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
@@ -51,6 +53,11 @@ def refresh_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.select("stage_name", "status", *ROW_COUNTS, retries, "run_id")
 
 
+def spend_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every reported shipment to the page element and the CSV record that it came from."""
+    return trace_spend(*read_tables(spark, data_dir, "feed_responses", "tier_files"))
+
+
 def ingest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON pages into the ledgers and return the clean shipment snapshot."""
     run, responses = _scratch_run(spark), read_table(spark, data_dir, "feed_responses")
@@ -98,6 +105,21 @@ def merge_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("customer_id", start, "effective_to", "customer_name", "tier", "action")
 
 
+def merge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both feeds into the published tables; return the report after publishing it again."""
+    earlier = _run_on_staged(spark, data_dir)
+    with suppress(CheckFailed):
+        report_stages.enrich_shipments(earlier)
+        report_stages.publish_spend(earlier)
+    run = Run(earlier.warehouse, settings=Settings("spend_merge", waived_checks=["width"]))
+
+    def merge_and_publish_again() -> None:
+        merges.merge_refresh(run, *read_tables(spark, data_dir, "shipment_feed", "tier_feed"))
+        report_stages.publish_spend(run)
+
+    return in_report_order(_output_of(merge_and_publish_again, run.warehouse.report))
+
+
 def reprocess_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then mend its quarantined records and return those that got in."""
     run = _scratch_run(spark, _MERGE_SETTINGS)
@@ -108,11 +130,15 @@ def reprocess_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report, reload it, publish it with the feed merged in, and compare versions."""
     run = _run_on_staged(spark, data_dir, _MERGE_SETTINGS)
-    report_stages.republish_spend(run)
-    report_stages.republish_spend(run)
-    merges.upsert_shipments(run, read_table(spark, data_dir, "shipment_feed"))
-    report_stages.republish_spend(run)
     report = run.warehouse.report
+
+    def publish() -> None:
+        publish_version(report, run.warehouse.shipments.read(), run.warehouse.tiers.read())
+
+    publish()
+    publish()
+    merges.upsert_shipments(run, read_table(spark, data_dir, "shipment_feed"))
+    publish()
     return report_changes(report, version=2).unionByName(report_changes(report, version=3))
 
 

@@ -15,7 +15,7 @@ from tallyhaul.functions.periods import timestamp_literal, utc_now
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans.warehouse import Run
 from tallyhaul.shipping.constraints import enriched_checks, report_checks
-from tallyhaul.shipping.spend import enrich, report_of_enriched, spend_report
+from tallyhaul.shipping.spend import enrich, report_of_enriched
 from tallyhaul.shipping.tiers import UNKNOWN
 from tallyhaul.storage.snapshot import Draft
 
@@ -26,7 +26,7 @@ def enrich_shipments(run: Run) -> None:
     """Attach to every current shipment the tier and name of its day, and publish the result."""
     warehouse = run.warehouse
     with run.stage(TRANSFORM) as counts:
-        inputs = [warehouse.shipments.version().number, warehouse.tiers.version().number]
+        inputs = _staged_versions(run)
         shipments, history = warehouse.shipments.read(inputs[0]), warehouse.tiers.read(inputs[1])
         counts.rows_read, no_history, enriched = side_by_side(
             run.spark, shipments.count, history.isEmpty, lambda: enrich(shipments, history)
@@ -44,32 +44,31 @@ def enrich_shipments(run: Run) -> None:
 
 
 def publish_spend(run: Run) -> None:
-    """Aggregate the enriched shipments and publish the report. Its success closes the run."""
+    """Aggregate the enriched shipments and publish the report. Its success closes the run.
+
+    Shipments that were enriched before the latest load or merge are refused, since their report
+    would take that change back.
+    """
+    warehouse = run.warehouse
     with run.stage(LOAD_ANALYTICS) as counts:
-        version = run.warehouse.enriched.version().number
-        enriched = run.warehouse.enriched.read(version)
-        draft = _draft_report(run, enriched, report_of_enriched(enriched), counts)
+        version, staged = warehouse.enriched.version(), _staged_versions(run)
+        if version.notes.get("inputs", staged) != staged:
+            raise CheckFailed("Shipments or tiers have changed since they were enriched")
+        draft = _draft_report(run, warehouse.enriched.read(version.number), counts)
         if not (counts.rows_read and draft.row_count):
             raise CheckFailed("There are no enriched shipments to report on", draft.rows)
-        run.publish(run.warehouse.report, draft, report_checks(counts.rows_read), inputs=[version])
+        checks = report_checks(counts.rows_read)
+        run.publish(warehouse.report, draft, checks, inputs=[version.number])
         counts.rows_written = draft.row_count
 
 
-def republish_spend(run: Run) -> None:
-    """Publish the report straight from the current shipments and tiers, and close the run.
-
-    This is the short way after a merge: no enriched table is written.
-    """
-    with run.stage(LOAD_ANALYTICS) as counts:
-        shipments, history = run.warehouse.shipments.read(), run.warehouse.tiers.read()
-        draft = _draft_report(run, shipments, spend_report(shipments, history), counts)
-        run.publish(run.warehouse.report, draft, report_checks(counts.rows_read))
-        counts.rows_written = draft.row_count
+def _staged_versions(run: Run) -> list[int]:
+    return [table.version().number for table in (run.warehouse.shipments, run.warehouse.tiers)]
 
 
-def _draft_report(run: Run, shipments: DataFrame, report: DataFrame, counts: StageCounts) -> Draft:
-    counts.rows_read, counts.rows_rejected = shipments.count(), 0
-    stamped = report.withColumn("calculated_at", timestamp_literal(utc_now()))
+def _draft_report(run: Run, enriched: DataFrame, counts: StageCounts) -> Draft:
+    counts.rows_read, counts.rows_rejected = enriched.count(), 0
+    stamped = report_of_enriched(enriched).withColumn("calculated_at", timestamp_literal(utc_now()))
     try:
         return run.warehouse.report.draft(stamped)
     except SparkRuntimeException as error:

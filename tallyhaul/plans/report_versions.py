@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul.functions.periods import timestamp_literal, utc_now
 from tallyhaul.operators.changes import old_and_new, snapshot_diff
-from tallyhaul.shipping.spend import REPORT_FIGURES, REPORT_KEY
+from tallyhaul.shipping.spend import REPORT_FIGURES, REPORT_KEY, spend_report
 from tallyhaul.storage.snapshot import Snapshot
 
 
+def publish_version(report: Snapshot, shipments: DataFrame, history: DataFrame) -> None:
+    """Add a version to a report table that is kept only for comparing, so nothing is checked."""
+    figures = spend_report(shipments, history)
+    report.replace(figures.withColumn("calculated_at", timestamp_literal(utc_now())))
+
+
 def report_changes(report: Snapshot, version: int) -> DataFrame:
     """The groups in which a stored version differs from the one before, ignoring its audit time."""
     compared = report.read(version - 1), report.read(version)

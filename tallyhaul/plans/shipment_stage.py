@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhaul.audit.names import EXTRACT_SHIPMENTS
 from tallyhaul.audit.trail import StageCounts
@@ -17,21 +18,29 @@ from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans.warehouse import Run, Source, opened
 from tallyhaul.shipping.constraints import shipment_checks, steady_volume
 from tallyhaul.shipping.shipments import clean_shipments, rejected_shipments
+from tallyhaul.sources.envelopes import parse_responses
 from tallyhaul.sources.pages import FetchSummary, page_outcomes, page_records
-from tallyhaul.sources.service import Transport, fetch_pages, http_get
+from tallyhaul.sources.service import LOOK_AHEAD, Service
 
+# Pages are asked for in growing lots, each a Spark job, so a lost executor repeats little.
+FIRST_LOT, _LARGEST_LOT = 4_096, 1_000_000
 
-def ingest_shipment_service(run: Run, urls: DataFrame, transport: Transport = http_get) -> None:
-    """Load shipments from the live service. Every answer is stored before it is read."""
+
+def ingest_shipment_service(run: Run, service: Service) -> None:
+    """Load a service to its end, or fail if any page is lost. Every answer is stored first."""
     with run.stage(EXTRACT_SHIPMENTS) as counts:
-        answers = fetch_pages(urls, run.settings.retry, transport)
-        _load_pages(run, run.warehouse.responses.record(run.id, answers).rows, counts)
+        absent = _fetch_to_the_end(run, service)
+        records = _read_pages(run, run.warehouse.responses.read_run(run.id), counts, strict=True)
+        if absent:
+            raise CheckFailed(f"{absent} pages do not exist although later ones do")
+        _load_records(run, records, counts)
 
 
 def ingest_shipment_pages(run: Run, responses: Source) -> None:
     """Load shipments from recorded responses or JSON files."""
     with run.stage(EXTRACT_SHIPMENTS) as counts:
-        _load_pages(run, opened(responses), counts)
+        records = _read_pages(run, opened(responses), counts, run.settings.strict)
+        _load_records(run, records, counts)
 
 
 def ingest_shipment_records(run: Run, records: Source) -> None:
@@ -52,13 +61,29 @@ def quarantine(run: Run, records: DataFrame, loaded_at: datetime | None = None)
     return ledger.record(run.id, rejected_shipments(records), loaded_at).row_count
 
 
-def _load_pages(run: Run, responses: DataFrame, counts: StageCounts) -> None:
-    judged = page_outcomes(responses, run.settings.retry)
+def _fetch_to_the_end(run: Run, service: Service) -> int:
+    """Store the service's answers in the ledger, and count the gaps before its last page."""
+    ledger, loaded_at, lots = run.warehouse.responses, utc_now(), []
+    metrics = {"pages": F.count_if(F.col("attempt") == 1), "last": F.max("page_no")}
+    asked = answered = last = 0
+    while answered == last and asked - last < LOOK_AHEAD:
+        pages = range(asked + 1, asked + 1 + min(8 * asked or FIRST_LOT, _LARGEST_LOT))
+        answers = service.ask(run.spark, pages, run.settings.retry)
+        lots.append(ledger.draft(run.id, answers, loaded_at, **metrics))
+        found = lots[-1].metrics
+        asked, answered, last = pages[-1], answered + found["pages"], found["last"] or last
+    ledger.commit(run.id, lots)
+    return last - answered
+
+
+def _read_pages(run: Run, responses: DataFrame, counts: StageCounts, strict: bool) -> DataFrame:
+    parsed = parse_responses(responses)
+    judged = page_outcomes(parsed, run.settings.retry)
     outcomes = run.warehouse.page_outcomes.record(run.id, judged, **FetchSummary.metrics())
     summary = FetchSummary(**outcomes.metrics)
     counts.retry_count = summary.retry_count
-    summary.report(run.settings.strict, outcomes.folders[0])
-    _load_records(run, page_records(responses, outcomes.rows), counts)
+    summary.report(strict, outcomes.folders[0])
+    return page_records(parsed, outcomes.rows, outcomes.row_count)
 
 
 def _load_records(run: Run, records: DataFrame, counts: StageCounts) -> None:

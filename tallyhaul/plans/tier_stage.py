@@ -7,6 +7,7 @@ batch. The ledgers are written first, so that a refused batch can be examined.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,76 +16,78 @@ from tallyhaul.audit.names import EXTRACT_TIERS
 from tallyhaul.audit.trail import StageCounts
 from tallyhaul.functions.periods import utc_now
 from tallyhaul.operators.checks import CheckFailed
-from tallyhaul.operators.rules import first_error, rejected_rows
+from tallyhaul.operators.rules import rejected_rows
 from tallyhaul.operators.temporal import validity_intervals
 from tallyhaul.plans.warehouse import Run, Source, opened
 from tallyhaul.schemas import TIER_FIELDS
 from tallyhaul.shipping import tiers
 from tallyhaul.shipping.constraints import tier_checks
+from tallyhaul.sources.csv_export import read_csv_export
 from tallyhaul.sources.csv_files import parse_csv_documents
 from tallyhaul.storage.snapshot import Draft
 
 logger = logging.getLogger(__name__)
 
 EMPTY_BATCH = "Customer tier CSV is empty"
+TOO_LONG = "A value is too long for its column"
 
 
 def ingest_tier_files(run: Run, files: Source) -> None:
     """Replace the history by the accepted ones among CSV files; each file is one batch."""
     with run.stage(EXTRACT_TIERS) as counts:
         files = opened(files)
-        raw, rejections = _record(run, parse_csv_documents(files, TIER_FIELDS), counts)
-        judged = tiers.file_verdicts(files, raw.rows, rejections.rows)
-        _publish(run, tiers.history_of_files(raw.rows, _record_verdicts(run, judged)), counts)
+        raw, verdicts = _record(run, files, parse_csv_documents(files, TIER_FIELDS), counts)
+        if refused := verdicts.metrics["refused"]:
+            first = "{first_reason} in {first_file}".format_map(verdicts.metrics)
+            warning = "%d tier files are refused, each listed with its reason in %s; first: %s"
+            logger.warning(warning, refused, verdicts.folders[0], first)
+            if run.settings.strict:
+                raise CheckFailed(first)
+        _publish(run, tiers.history_of_files(raw.rows, verdicts.rows, refused), counts)
 
 
 def ingest_tier_export(run: Run, records: Source) -> None:
     """Replace the history by one batch of numbered text records, if every one of them is valid."""
     with run.stage(EXTRACT_TIERS) as counts:
-        raw, rejections = _record(run, opened(records).withColumn("file_id", F.lit(1)), counts)
-        if not raw.row_count:
-            raise CheckFailed(EMPTY_BATCH)
-        if rejections.row_count:
-            raise CheckFailed(rejections.rows.agg(first_error("source_row_number")).first()[0])
+        file = run.spark.range(1, 2, 1, 1).selectExpr("id AS file_id", "'export' AS file_name")
+        raw, verdicts = _record(run, file, opened(records).withColumn("file_id", F.lit(1)), counts)
+        if verdicts.metrics["refused"]:
+            raise CheckFailed(verdicts.metrics["first_reason"])
         _publish(run, tiers.typed_tiers(raw.rows), counts)
 
 
+def ingest_tier_csv(run: Run, path: str) -> None:
+    """``ingest_tier_export`` for the CSV export at ``path``: one file of any size, or several."""
+    ingest_tier_export(run, partial(read_csv_export, run.spark, path, TIER_FIELDS))
+
+
 def with_end_dates(history: DataFrame) -> DataFrame:
     """The history as it is stored: each row with the exclusive end of its validity."""
     intervals = validity_intervals(history, ["customer_id"], "tier_updated_date")
     return intervals.withColumnRenamed("effective_from", "tier_updated_date")
 
 
-def _record(run: Run, records: DataFrame, counts: StageCounts) -> tuple[Draft, Draft]:
+def _record(
+    run: Run, files: DataFrame, records: DataFrame, counts: StageCounts
+) -> tuple[Draft, Draft]:
+    """Store the records, the rejections and each file's verdict; return the first and the last."""
     warehouse, loaded_at = run.warehouse, utc_now()
     raw = warehouse.raw_tiers.record(run.id, tiers.trim_tiers(records), loaded_at)
-    rejected = rejected_rows(tiers.classify_tiers(raw.rows, within=["file_id"]))
+    rejected = rejected_rows(tiers.classify_trimmed(raw.rows, within=["file_id"]))
     rejections = warehouse.tier_rejections.record(run.id, rejected, loaded_at)
     counts.rows_read, counts.rows_rejected = raw.row_count, rejections.row_count
-    return raw, rejections
 
-
-def _record_verdicts(run: Run, judged: DataFrame) -> DataFrame:
-    """Store the verdict on each file, and warn about refusals or, in a strict run, fail on any."""
-    reason = (
-        F.when(F.col("outcome") == "empty", EMPTY_BATCH)
-        .when(F.col("outcome") == "too_long", "A value is too long for its column")
-        .otherwise(F.col("first_error"))
-    )
+    any_width = "width" in run.settings.waived_checks
+    other_reason = F.when(F.col("outcome") == "empty", EMPTY_BATCH).otherwise(TOO_LONG)
     refused_file = F.when(~tiers.is_accepted(), F.col("file_id"))
-    verdicts = run.warehouse.file_verdicts.record(
+    return raw, warehouse.file_verdicts.record(
         run.id,
-        judged,
+        tiers.file_verdicts(files, raw.rows, rejections.rows, any_width),
+        loaded_at,
         refused=F.count(refused_file),
-        first_reason=F.min_by(F.concat_ws(" in ", reason, "file_name"), refused_file),
+        first_file=F.min_by("file_name", refused_file),
+        first_reason=F.min_by(F.coalesce("first_error", other_reason), refused_file),
     )
-    refused, first_reason = verdicts.metrics["refused"], verdicts.metrics["first_reason"]
-    if refused:
-        warning = "%d tier files are refused, each listed with its reason in %s; first: %s"
-        logger.warning(warning, refused, verdicts.folders[0], first_reason)
-        if run.settings.strict:
-            raise CheckFailed(first_reason)
-    return verdicts.rows
 
 
 def _publish(run: Run, history: DataFrame, counts: StageCounts) -> None:

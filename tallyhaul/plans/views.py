@@ -1,52 +1,62 @@
-"""A warehouse as temporary views, for SQL and for the named queries."""
+"""The tables of a warehouse by name, for SQL and for the named queries."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.ledgers.runs import latest_run_rows
-from tallyhaul.plans.warehouse import Warehouse
+from tallyhaul.plans.warehouse import Warehouse, last_full_load
 from tallyhaul.shipping.tiers import is_accepted
 
 _MOST_ROWS_PER_FILE = 2**31
 
 
-def create_views(warehouse: Warehouse) -> None:
-    """Register the present state of every table. The feeds are the latest full loads."""
-    shipment_ledger, tier_records = warehouse.raw_shipments.read(), warehouse.raw_tiers.read()
-    response_ledger, file_verdicts = warehouse.responses.read(), warehouse.file_verdicts.read()
-    tier_ledger = _as_one_export_per_run(tier_records, file_verdicts)
-    views = {
-        "spend_report": warehouse.report.read(),
-        "enriched_shipments": warehouse.enriched.read(),
-        "staged_shipments": warehouse.shipments.read(),
-        "staged_tiers": warehouse.tiers.read(),
-        "shipment_ledger": shipment_ledger,
-        "tier_ledger": tier_ledger,
-        "response_ledger": response_ledger,
-        "shipment_feed": latest_run_rows(shipment_ledger),
-        "tier_feed": latest_run_rows(tier_ledger),
-        "feed_responses": latest_run_rows(response_ledger),
-        "shipment_rejections": warehouse.shipment_rejections.read(),
-        "tier_rejections": warehouse.tier_rejections.read(),
-        "page_outcomes": warehouse.page_outcomes.read(),
-        "file_verdicts": file_verdicts,
-        "tier_records": tier_records,
-        "job_runs": warehouse.audit.job_runs(),
-        "stage_runs": warehouse.audit.stage_runs(),
-        "stage_events": warehouse.audit.events(),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+def _tier_feed(warehouse: Warehouse) -> DataFrame:
+    run_id = last_full_load(warehouse.tiers)
+    ledgers = warehouse.raw_tiers, warehouse.file_verdicts
+    return _as_one_export_per_run(*(ledger.read_run(run_id) for ledger in ledgers))
+
+
+# The shipment and tier feeds are the latest full loads that were published.
+VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "spend_report": lambda w: w.report.read(),
+    "enriched_shipments": lambda w: w.enriched.read(),
+    "staged_shipments": lambda w: w.shipments.read(),
+    "staged_tiers": lambda w: w.tiers.read(),
+    "shipment_ledger": lambda w: w.raw_shipments.read(),
+    "tier_ledger": lambda w: _as_one_export_per_run(w.raw_tiers.read(), w.file_verdicts.read()),
+    "response_ledger": lambda w: w.responses.read(),
+    "shipment_feed": lambda w: w.raw_shipments.read_run(last_full_load(w.shipments)),
+    "tier_feed": _tier_feed,
+    "feed_responses": lambda w: latest_run_rows(w.responses.read()),
+    "shipment_merges": lambda w: w.shipment_merges.read(),
+    "tier_merges": lambda w: w.tier_merges.read(),
+    "shipment_rejections": lambda w: w.shipment_rejections.read(),
+    "tier_rejections": lambda w: w.tier_rejections.read(),
+    "page_outcomes": lambda w: w.page_outcomes.read(),
+    "file_verdicts": lambda w: w.file_verdicts.read(),
+    "tier_records": lambda w: w.raw_tiers.read(),
+    "job_runs": lambda w: w.audit.job_runs(),
+    "stage_runs": lambda w: w.audit.stage_runs(),
+    "stage_events": lambda w: w.audit.events(),
+}
+
+
+def create_views(warehouse: Warehouse, names: Iterable[str] = VIEWS) -> None:
+    """Register the present state of the named tables, by default of all."""
+    for name in names:
+        VIEWS[name](warehouse).createOrReplaceTempView(name)
 
 
 def _as_one_export_per_run(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Leave out refused files and number the rest so that the winner of each key comes first.
+    """Keep the accepted files and number them so that the winner of each key comes first.
 
     The first record wins within an export, but the last file wins among files. Each file is
     therefore numbered below the one before it.
     """
     number = F.col("source_row_number") - (F.col("file_id") - 1) * _MOST_ROWS_PER_FILE
-    admitted = records.join(verdicts.where(~is_accepted()), ["run_id", "file_id"], "left_anti")
+    admitted = records.join(verdicts.where(is_accepted()), ["run_id", "file_id"], "left_semi")
     return admitted.withColumn("source_row_number", number).drop("file_id")

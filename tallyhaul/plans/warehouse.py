@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
@@ -24,6 +24,7 @@ from tallyhaul.storage.snapshot import Draft, Snapshot
 _SHIPMENTS = f"{schemas.ORDERED_SHIPMENTS}, run_id string, loaded_at timestamp_ntz, action string"
 _TIERS = f"{schemas.STAGED_TIERS}, effective_to date, action string"
 _REPORT = f"{schemas.SPEND_REPORT}, calculated_at timestamp_ntz"
+_MERGED_RECORDS = f"{schemas.SHIPMENT_RECORDS}, arrived_at timestamp_ntz"
 
 # Rows to load, or a function that opens them. A stage calls it, so that a failure is audited.
 Source = DataFrame | Callable[[], DataFrame]
@@ -34,8 +35,17 @@ def opened(source: Source) -> DataFrame:
     return source() if callable(source) else source
 
 
+def last_full_load(table: Snapshot) -> str | None:
+    """The run whose full load a staging table holds, with or without merges since."""
+    notes = table.version().notes
+    return notes.get("full_load", notes.get("run_id"))
+
+
 class Warehouse:
-    """Ledgers, snapshots and the audit trail under one root folder."""
+    """Ledgers, snapshots and the audit trail under one root folder.
+
+    The raw ledgers hold full copies of their sources. The partial feeds of merges have their own.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -53,6 +63,8 @@ class Warehouse:
         self.file_verdicts = ledger("file_verdicts", FILE_VERDICTS)
         self.raw_tiers = ledger("tiers", schemas.TIER_RECORDS)
         self.tier_rejections = ledger("tier_rejections", schemas.TIER_REJECTIONS)
+        self.shipment_merges = ledger("shipment_merges", _MERGED_RECORDS)
+        self.tier_merges = ledger("tier_merges", schemas.TIER_FEED)
 
         self.shipments = snapshot("staging/shipments", _SHIPMENTS, "shipment_id")
         self.tiers = snapshot("staging/tiers", _TIERS, *schemas.TIER_KEY)
@@ -61,10 +73,10 @@ class Warehouse:
 
         self.audit = AuditTrail(spark, f"{root}/ops/stage_events")
 
-    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+    def unused_folders(self, kept_versions: int = 1) -> Iterator[str]:
         """The folders that no table needs for its latest versions. Nothing is removed here."""
         tables = (table for table in vars(self).values() if isinstance(table, Ledger | Snapshot))
-        return [folder for table in tables for folder in table.unused_folders(kept_versions)]
+        return (folder for table in tables for folder in table.unused_folders(kept_versions))
 
 
 @dataclass(frozen=True)
@@ -72,8 +84,9 @@ class Settings:
     """How a run behaves.
 
     ``strict`` fails an extract on any unusable page or refused file, instead of reporting it and
-    going on. ``halt_on_volume_drop`` refuses shipments that are at most half as many as the
-    published ones. ``waived_checks`` names table checks to leave out, such as 'width'.
+    going on; a load from the service always fails on a lost page. ``halt_on_volume_drop`` refuses
+    shipments that are at most half as many as the published ones. ``waived_checks`` names table
+    checks to leave out, such as 'width'.
     """
 
     job_name: str = "spend_refresh"

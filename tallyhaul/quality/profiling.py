@@ -7,13 +7,13 @@ from string import ascii_letters, digits
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.json_values import json_type
 from tallyhaul.functions.parsing import strict_date, strict_decimal
 from tallyhaul.functions.periods import month_label, month_number, year_month
 from tallyhaul.functions.text import blank_to_null
 from tallyhaul.functions.totals import count_sum
 from tallyhaul.schemas import SHIPMENT_FIELDS
-from tallyhaul.sources.pages import accepted_responses, data_elements, page_outcomes
+from tallyhaul.sources.envelopes import MEMBER_TYPES, parse_responses
+from tallyhaul.sources.pages import accepted_responses, counted_outcomes
 
 # A frequent-items sketch of this size is off by less than 0.03% of the rows that it has seen.
 _TRACKED_CUSTOMERS = 10_000
@@ -73,12 +73,13 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         name.isin(*SHIPMENT_FIELDS), "string"
     )
     month = year_month(F.to_date("requested_at")).alias("year_month")
+    parsed = parse_responses(responses, MEMBER_TYPES)
     return (
-        accepted_responses(responses, page_outcomes(responses))
-        .select("page_no", month, "body")
-        .select("page_no", "year_month", F.explode(data_elements("map<string, variant>")))
-        .select("page_no", "year_month", F.explode("col").alias("field_name", "member"))
-        .groupBy("year_month", name, json_type(F.col("member")).alias("json_type"))
+        accepted_responses(parsed, *counted_outcomes(parsed))
+        .select("page_no", month, "elements")
+        .select("page_no", "year_month", F.explode("elements"))
+        .select("page_no", "year_month", F.explode("col").alias("field_name", "json_type"))
+        .groupBy("year_month", name, "json_type")
         .agg(F.count("*").alias("record_count"), F.min("page_no").alias("first_page_no"))
         .withColumn("expected", F.col("json_type").eqNullSafe(expected_type))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.quality import customers, distortions, intake, integrity, profiling, tier_sources
 from tallyhaul.shipping.spend import spend_report
-from tallyhaul.shipping.tiers import judge_files, tier_history
+from tallyhaul.shipping.tiers import file_records, judge_files, tier_history
 from tallyhaul.sources.tables import read_staged, read_table, read_tables
 
 
@@ -89,7 +89,7 @@ def duplicate_tier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def refused_file_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refused tier file, and whether and how soon a mended delivery followed."""
     files = read_table(spark, data_dir, "tier_files")
-    return tier_sources.refusal_followups(files, judge_files(files))
+    return tier_sources.refusal_followups(files, judge_files(files, file_records(files)))
 
 
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:

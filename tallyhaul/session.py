@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids and dates compress so well that a megabyte of shuffle is already worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A ledger has thousands of small folders, which are not worth a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Stream state is never evicted, so it is kept on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

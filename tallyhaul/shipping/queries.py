@@ -60,4 +60,5 @@ def valid_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered tier file may be loaded, and its first error."""
-    return tiers.judge_files(read_table(spark, data_dir, "tier_files")).drop("file_name")
+    files = read_table(spark, data_dir, "tier_files")
+    return tiers.judge_files(files, tiers.file_records(files)).drop("file_name")

@@ -19,7 +19,7 @@ from tallyhaul.operators.rules import (
     rejected_rows,
     valid_rows,
 )
-from tallyhaul.operators.skew import salted_join
+from tallyhaul.operators.skew import MAX_LOOKUP_ROWS, salted_join
 from tallyhaul.schemas import TIER_FIELDS, TIER_KEY
 from tallyhaul.sources.csv_files import parse_csv_documents
 from tallyhaul.storage.scratch import materialize
@@ -78,8 +78,13 @@ def classify_tiers(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     The first sound record of a customer and day wins, and later ones are rejected even if they
     are exact copies. A record that breaks another rule does not claim its key.
     """
+    return classify_trimmed(trim_tiers(records), within)
+
+
+def classify_trimmed(trimmed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``classify_tiers`` for records that are trimmed already."""
     rules = field_rules()
-    judged = classify(trim_tiers(records), rules)
+    judged = classify(trimmed, rules)
     keys = [*within, *TIER_KEY]
     flagged = flag_repeats(judged, keys, "source_row_number", ~is_rejected(), "_repeat")
     repeat = _rule("DUPLICATE_HISTORY_KEY", F.col("_repeat"), *TIER_KEY)
@@ -111,7 +116,9 @@ def latest_tiers(history: DataFrame) -> DataFrame:
     return keep_last(history, ["customer_id"], "tier_updated_date").select("customer_id", "tier")
 
 
-def file_verdicts(files: DataFrame, records: DataFrame, rejections: DataFrame) -> DataFrame:
+def file_verdicts(
+    files: DataFrame, records: DataFrame, rejections: DataFrame, any_width: bool = False
+) -> DataFrame:
     """Whether each file is 'empty', 'too_long', 'rejected' or 'accepted', with its counts.
 
     ``records`` are the files' trimmed records and ``rejections`` those of them that were rejected.
@@ -124,7 +131,7 @@ def file_verdicts(files: DataFrame, records: DataFrame, rejections: DataFrame) -
     )
     outcome = (
         F.when(F.col("rows_read") == 0, "empty")
-        .when(F.col("too_long") > 0, "too_long")
+        .when((F.col("too_long") > 0) & F.lit(not any_width), "too_long")
         .when(F.col("rows_rejected") > 0, "rejected")
         .otherwise("accepted")
     )
@@ -140,10 +147,14 @@ def file_verdicts(files: DataFrame, records: DataFrame, rejections: DataFrame) -
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
-    """The ``file_verdicts`` that CSV files would get, without loading them."""
-    records = materialize(trim_tiers(parse_csv_documents(files, TIER_FIELDS)))
-    rejections = rejected_rows(classify_tiers(records, within=["file_id"]))
+def file_records(files: DataFrame) -> DataFrame:
+    """The trimmed records of CSV files, stored so that each file is parsed once."""
+    return materialize(trim_tiers(parse_csv_documents(files, TIER_FIELDS)))
+
+
+def judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``file_verdicts`` that files with these ``file_records`` would get, without a load."""
+    rejections = rejected_rows(classify_trimmed(records, within=["file_id"]))
     return file_verdicts(files, records, rejections)
 
 
@@ -152,11 +163,19 @@ def is_accepted() -> Column:
     return F.col("outcome") == "accepted"
 
 
-def history_of_files(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The history that the accepted files hold. Where they share a key, the latest file wins."""
-    accepted = verdicts.where(is_accepted()).select("file_id")
-    admitted = typed_tiers(salted_join(records, accepted, ["file_id"], "left_semi"))
-    return keep_last(admitted, TIER_KEY, "file_id").select(*TIER_FIELDS)
+def history_of_files(
+    records: DataFrame, verdicts: DataFrame, refused_files: int | None = None
+) -> DataFrame:
+    """The typed records of the accepted files. Where they share a key, the latest file wins.
+
+    Pass the number of ``refused_files`` if it is already known.
+    """
+    refused = verdicts.where(~is_accepted()).select("file_id")
+    if (refused.count() if refused_files is None else refused_files) <= MAX_LOOKUP_ROWS:
+        admitted = records.join(F.broadcast(refused), "file_id", "left_anti")
+    else:
+        admitted = salted_join(records, refused, ["file_id"], "left_anti")
+    return keep_last(typed_tiers(admitted), TIER_KEY, "file_id")
 
 
 def _rule(code: str, broken: Column, *arguments: Column | str) -> Rule:

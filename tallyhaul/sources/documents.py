@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.operators.skew import narrow_side
+from tallyhaul.operators.ordering import SumBefore, scan_table
+from tallyhaul.operators.skew import MAX_LOOKUP_ROWS, narrow_side
+from tallyhaul.storage.scratch import materialize
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -16,23 +19,31 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     those are added from the listing too, with null content.
     """
     texts = spark.read.text(path, wholetext=True)
-    names = sorted(texts.inputFiles())
-    numbered = {
-        "file_id": pa.array(range(1, len(names) + 1), pa.int64()),
-        "file_name": pa.array(names, pa.string()),
-    }
-    listing = spark.createDataFrame(pa.table(numbered)).select("file_id", _canonical("file_name"))
+    listing = _numbered_files(texts)
     scanned_name = _canonical("_metadata.file_path")
     # Unlike the text reader, this one gives a file's name without reading the file.
     not_empty = spark.read.format("binaryFile").load(path).select(scanned_name)
     return (
         texts.select(scanned_name, F.col("value").alias("content"))
-        .join(narrow_side(listing, len(names)), "file_name")
+        .join(narrow_side(listing, listing.count()), "file_name")
         .unionByName(listing.join(not_empty, "file_name", "left_anti"), allowMissingColumns=True)
         .select("file_id", "file_name", "content")
     )
 
 
+def _numbered_files(scan: DataFrame) -> DataFrame:
+    """The listing goes from the scan's file index to the executors without entering Python."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    names = DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark)
+    in_order = names.select(_canonical("value")).orderBy("file_name")
+    serial = materialize(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = math.ceil(listed.size() / MAX_LOOKUP_ROWS)
+    counted = scan_table(serial, ["serial"], {"earlier": SumBefore(F.lit(1))}, blocks)
+    return materialize(counted.selectExpr("earlier + 1 AS file_id", "file_name"))
+
+
 def _canonical(uri: str) -> Column:
     """Spark spells a URI without a host both as ``file:///a`` and as ``file:/a``."""
     return F.regexp_replace(uri, "^([^:/]+):///", "$1:/").alias("file_name")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.dedup import keep_first
+from tallyhaul.operators.skew import MAX_LOOKUP_ROWS
 
 
 def in_date_range(records: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -18,6 +19,13 @@ def in_date_range(records: DataFrame, start: str | None, end: str | None) -> Dat
 
 
 def first_records(records: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The earliest raw record, valid or not, of each exact ``shipment_id`` in ``wanted``."""
-    firsts = keep_first(records, ["shipment_id"], "load_order")
-    return firsts.join(wanted.select("shipment_id"), "shipment_id", "left_semi")
+    """The earliest raw record, valid or not, of each exact ``shipment_id`` in ``wanted``.
+
+    Few ids filter the records before the shuffle. Many are joined after it, when a hot id is down
+    to one record.
+    """
+    key = ["shipment_id"]
+    ids = wanted.select(*key)
+    if ids.count() <= MAX_LOOKUP_ROWS:
+        return keep_first(records.join(F.broadcast(ids), key, "left_semi"), key, "load_order")
+    return keep_first(records, key, "load_order").join(ids, key, "left_semi")

@@ -1,27 +1,25 @@
-"""From responses of the shipment service to raw records in source order.
-
-A response body is an envelope, ``{"data": [record, ...], "count": n}``. Live, recorded and
-file-based responses all have the columns of ``schemas.FEED_RESPONSES`` and take the same path.
-"""
+"""From parsed responses of the shipment service to raw records in source order."""
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.json_values import boxed_json, is_single_value, json_integer, scalar_text
-from tallyhaul.functions.parsing import evaluated_once
 from tallyhaul.functions.periods import timestamp_literal, utc_now
 from tallyhaul.functions.totals import count_sum
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.operators.dedup import top_per_group
 from tallyhaul.operators.ordering import SumBefore, scan_table
+from tallyhaul.operators.skew import MAX_LOOKUP_ROWS, narrow_side
 from tallyhaul.schemas import SHIPMENT_FIELDS
 from tallyhaul.sources.documents import read_documents
-from tallyhaul.sources.service import ERROR_STATUSES, RetryPolicy
+from tallyhaul.sources.envelopes import parse_responses
+from tallyhaul.sources.service import RetryPolicy
+from tallyhaul.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +27,6 @@ PAGE_OUTCOMES = (
     "page_no bigint, fetched boolean, accepted_attempt int, retry_count int, last_failure string, "
     "record_count bigint, declared_count bigint, last_error string"
 )
-_RECORD = f"struct<{', '.join(f'{name}: variant' for name in SHIPMENT_FIELDS)}>"
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -44,34 +41,7 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add ``failure``, and the ``record_count`` and ``declared_count`` of the body.
-
-    The failure is 'transport', 'http', 'bad_json' or 'no_data'; it is null for a usable response.
-
-    Spark takes an object that repeats a member for malformed, which would lose its whole page. It
-    offers only a session setting to keep the last value instead, so this function turns that on.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    status, boxed, record_count = F.col("http_status"), F.col("_boxed"), F.col("record_count")
-    failure = (
-        F.when(status.isNull(), "transport")
-        .when(status.between(*ERROR_STATUSES), "http")
-        .when(~is_single_value(F.col("body"), boxed), "bad_json")
-        .when(record_count.isNull(), "no_data")
-    )
-    # Only the length matters here, and booleans are the cheapest elements to produce.
-    length = F.array_size(F.try_variant_get(boxed, "$[0].data", "array<boolean>")).cast("bigint")
-    declared = json_integer(F.try_variant_get(boxed, "$[0].count", "variant"))
-    return (
-        responses.withColumn("_boxed", boxed_json(F.col("body")))
-        .select("*", evaluated_once(record_count=length, declared_count=declared))
-        .withColumn("failure", failure)
-        .drop("_boxed")
-    )
-
-
-def page_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+def page_outcomes(parsed: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """What each page gave: its first usable response within the allowed attempts, if any."""
     failed = F.col("failure").isNotNull()
     error = (
@@ -80,7 +50,7 @@ def page_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
         .when(F.col("failure") == "bad_json", "the body is not valid JSON")
         .when(F.col("failure") == "no_data", "the body has no data array")
     )
-    verdicts = judge_responses(responses).select(
+    verdicts = parsed.select(
         "page_no", "attempt", "failure", "record_count", "declared_count", error.alias("error")
     )
     accepted = F.min(F.when(~failed, F.col("attempt"))).over(Window.partitionBy("page_no"))
@@ -143,37 +113,43 @@ class FetchSummary:
             raise CheckFailed(self.first_error)
 
 
-def accepted_responses(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The one response of each fetched page that counts, beside its outcome."""
-    accepted = outcomes.where("fetched").withColumnRenamed("accepted_attempt", "attempt")
-    # Bodies compress so well that Spark would take them for the small side and broadcast them.
-    return responses.join(accepted.hint("shuffle_hash"), ["page_no", "attempt"])
+def accepted_responses(parsed: DataFrame, outcomes: DataFrame, pages: int) -> DataFrame:
+    """The one response of each fetched page that counts, beside its outcome.
 
-
-def data_elements(element_type: str) -> Column:
-    """The ``data`` array of a usable body. Elements that do not have this type become null."""
-    return F.try_variant_get(F.try_parse_json("body"), "$.data", f"array<{element_type}>")
+    ``outcomes`` has ``pages`` rows. Elements are shuffled only if these are too many to broadcast.
+    """
+    accepted = outcomes.where("fetched").withColumnRenamed("accepted_attempt", "attempt")
+    return parsed.join(narrow_side(accepted, pages), ["page_no", "attempt"])
 
 
 def explode_records(usable: DataFrame, *carry: str) -> DataFrame:
     """One row per element: the ``carry`` columns, ``position`` from 1 and the five text fields."""
-    # One conversion serves all members. Five copies of it would be too long for the JIT compiler.
-    texts = F.transform(F.array(*(F.col("col")[name] for name in SHIPMENT_FIELDS)), scalar_text)
-    fields = (F.col("texts")[place].alias(name) for place, name in enumerate(SHIPMENT_FIELDS))
-    return (
-        usable.select(*carry, F.posexplode(data_elements(_RECORD)))
-        .withColumn("texts", texts)
-        .select(*carry, (F.col("pos") + 1).alias("position"), *fields)
-    )
+    fields = (F.col("col")[place].alias(name) for place, name in enumerate(SHIPMENT_FIELDS))
+    elements = usable.select(*carry, F.posexplode("elements"))
+    return elements.select(*carry, (F.col("pos") + 1).alias("position"), *fields)
 
 
-def page_records(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The records of all fetched pages, numbered from 1 without gaps as ``load_order``.
+def page_records(parsed: DataFrame, outcomes: DataFrame, pages: int) -> DataFrame:
+    """The records of all fetched pages with their place, numbered from 1 as ``load_order``.
 
-    Each page's first number comes from a running total over ``outcomes``, so the records
-    themselves are never sorted. ``outcomes`` is read several times and should be stored.
+    Each page's first number comes from a running total over the ``pages`` stored ``outcomes``, so
+    the records themselves are never sorted.
     """
-    offsets = scan_table(outcomes, ["page_no"], {"offset": SumBefore(F.col("record_count"))})
-    records = explode_records(accepted_responses(responses, offsets), "page_no", "offset")
+    before, blocks = SumBefore(F.col("record_count")), math.ceil(pages / MAX_LOOKUP_ROWS)
+    offsets = scan_table(outcomes, ["page_no"], {"offset": before}, blocks)
+    accepted = accepted_responses(parsed, offsets, pages)
+    records = explode_records(accepted, "page_no", "attempt", "offset")
     load_order = (F.col("offset") + F.col("position")).alias("load_order")
-    return records.select(load_order, "page_no", *SHIPMENT_FIELDS)
+    return records.select(load_order, "page_no", "attempt", "position", *SHIPMENT_FIELDS)
+
+
+def counted_outcomes(parsed: DataFrame) -> tuple[DataFrame, int]:
+    """The stored ``page_outcomes`` and their number."""
+    outcomes, counts = materialize_measured(page_outcomes(parsed), pages=F.count("*"))
+    return outcomes, counts["pages"]
+
+
+def read_records(responses: DataFrame) -> DataFrame:
+    """The ``page_records`` of responses, for jobs that keep no ledger of outcomes."""
+    parsed = parse_responses(responses)
+    return page_records(parsed, *counted_outcomes(parsed))

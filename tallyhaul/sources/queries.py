@@ -8,10 +8,11 @@ from tallyhaul.schemas import TIER_FIELDS
 from tallyhaul.shipping.tiers import trim_tiers
 from tallyhaul.sources import pages
 from tallyhaul.sources.csv_files import parse_csv_documents
+from tallyhaul.sources.envelopes import COUNT_ONLY, parse_responses
 from tallyhaul.sources.lookups import first_records, in_date_range
 from tallyhaul.sources.service import RetryPolicy
 from tallyhaul.sources.tables import read_table, read_tables
-from tallyhaul.storage.scratch import materialize, scratch_folder
+from tallyhaul.storage.scratch import scratch_folder
 from tallyhaul.storage.snapshot import Snapshot
 
 
@@ -20,7 +21,7 @@ def fetch_with_retries(
 ) -> DataFrame:
     """What each page gave within the allowed attempts, from the service's recorded responses."""
     table = Snapshot(spark, scratch_folder(spark), pages.PAGE_OUTCOMES)
-    judged = pages.page_outcomes(read_table(spark, data_dir, "feed_responses"), policy)
+    judged = pages.page_outcomes(_judged_responses(spark, data_dir), policy)
     outcomes = table.draft(judged, **pages.FetchSummary.metrics())
     pages.FetchSummary(**outcomes.metrics).report(strict, outcomes.folders[0])
     return outcomes.rows.drop("last_error")
@@ -28,13 +29,13 @@ def fetch_with_retries(
 
 def suspect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages to ask for again, because they never came or hold another count than declared."""
-    return pages.suspect_pages(pages.page_outcomes(read_table(spark, data_dir, "feed_responses")))
+    return pages.suspect_pages(pages.page_outcomes(_judged_responses(spark, data_dir)))
 
 
 def parse_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw shipment records of the JSON pages, numbered in source order."""
     responses = read_table(spark, data_dir, "feed_responses")
-    return pages.page_records(responses, materialize(pages.page_outcomes(responses)))
+    return pages.read_records(responses).drop("attempt", "position")
 
 
 def parse_tier_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,7 @@ def feed_first_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first raw record that the source has for each staged shipment."""
     records, staged = read_tables(spark, data_dir, "shipment_feed", "staged_shipments")
     return first_records(records.drop("loaded_at"), staged)
+
+
+def _judged_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_responses(read_table(spark, data_dir, "feed_responses"), COUNT_ONLY)

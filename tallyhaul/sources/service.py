@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-import json
 import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
-from urllib.error import HTTPError
+from typing import Protocol
+from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhaul import schemas
+from tallyhaul.sources.unlimited_json import read_envelope
 
 # The task code travels with the task, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR_STATUSES = (400, 599)
+# The feed has ended once so many pages in a row do not exist.
+LOOK_AHEAD = 3
+
+_ABSENT_STATUSES = (404, 410)
+_ENDLESS_EMPTY_PAGES = 1_000
 
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -51,63 +56,97 @@ class RetryPolicy:
             raise ValueError("A page needs at least one attempt")
 
 
+class NoSuchPage(OSError):
+    """What a transport raises when the service says that a page does not exist."""
+
+
+class Service(Protocol):
+    """A feed whose pages are numbered from 1, and whose end shows only by asking beyond it."""
+
+    def ask(self, spark: SparkSession, pages: range, policy: RetryPolicy) -> DataFrame:
+        """A response for each attempt, numbered from 1, at those of the pages that exist."""
+
+
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The status and body that a URL answers with. Raises if no answer comes."""
+    """The status and body that a URL answers with. Raises if no answer comes or it is absent."""
     try:
         answer = urlopen(url, timeout=timeout_seconds)
     except HTTPError as refusal:
         answer = refusal
+    except URLError as error:
+        if isinstance(error.reason, FileNotFoundError):
+            raise NoSuchPage(str(error.reason)) from error
+        raise
     with answer:
+        if answer.status in _ABSENT_STATUSES:
+            raise NoSuchPage(f"HTTP status {answer.status}")
         return answer.status or 200, answer.read().decode(errors="replace")
 
 
-def page_urls(spark: SparkSession, template: str, pages: int, connections: int = 8) -> DataFrame:
-    """Pages 1 to ``pages``, with the number put in for ``{page}``, in ``connections`` tasks."""
-    url = F.replace(F.lit(template), F.lit("{page}"), F.col("id").cast("string"))
-    numbers = spark.range(1, pages + 1, numPartitions=connections)
-    return numbers.select(F.col("id").alias("page_no"), url.alias("url"))
-
-
-def fetch_pages(
-    urls: DataFrame, policy: RetryPolicy = RetryPolicy(), transport: Transport = http_get
-) -> DataFrame:
-    """Request each ``page_no, url`` until it is usable or the attempts run out: a row per attempt.
+@dataclass(frozen=True)
+class LiveService:
+    """The service at ``url``. A page's number is put in for ``{page}``; without that, it has one.
 
-    Every action on the result repeats the requests, so store it before using it.
+    Beyond its end it must answer that there is no such page, or with an empty ``data`` array if it
+    ``ends_with_empty_page``.
     """
 
-    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.to_pylist():
-                attempts = _attempts(page["url"], policy, transport)
-                rows = [{"page_no": page["page_no"], **attempt} for attempt in attempts]
-                yield pa.RecordBatch.from_pylist(rows, _RESPONSES)
-
-    return urls.select("page_no", "url").mapInArrow(fetch_partition, schemas.FEED_RESPONSES)
-
-
-def _attempts(url: str, policy: RetryPolicy, transport: Transport) -> Iterator[dict]:
-    for attempt in range(1, policy.attempts + 1):
-        if attempt > 1:
-            time.sleep(policy.delay_seconds)
-        request = {"attempt": attempt, "requested_at": datetime.now(timezone.utc)}
-        try:
-            status, body = transport(url, policy.timeout_seconds)
-        except (OSError, HTTPException) as error:
-            yield {**request, "error_text": str(error)}
-            continue
-        yield {**request, "http_status": status, "body": body}
-        if _is_usable(status, body):
-            return
-
-
-def _is_usable(status: int, body: str) -> bool:
-    """The verdict of ``pages.judge_responses``, needed here to know when to stop asking."""
-    if ERROR_STATUSES[0] <= status <= ERROR_STATUSES[1]:
-        return False
-    try:
-        # NaN and Infinity are not JSON, and int() refuses them.
-        envelope = json.loads(body, parse_constant=int)
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(envelope, dict) and isinstance(envelope.get("data"), list)
+    url: str
+    connections: int = 8
+    ends_with_empty_page: bool = False
+    transport: Transport = http_get
+
+    def ask(self, spark: SparkSession, pages: range, policy: RetryPolicy) -> DataFrame:
+        """Request each page until it is usable, in one task for each connection.
+
+        A task stops at the end of the feed, and at a page that it loses, which fails the load.
+        Every action on the result repeats the requests, so store it before using it.
+        """
+        if not self._is_paged:
+            pages = range(pages.start, min(pages.stop, 2))
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in batch["id"].to_pylist():
+                    yield from self._walk(pages[first :: self.connections], policy)
+
+        tasks = spark.range(0, self.connections, numPartitions=self.connections)
+        return tasks.mapInArrow(fetch, schemas.FEED_RESPONSES)
+
+    @property
+    def _is_paged(self) -> bool:
+        return "{page}" in self.url
+
+    def _walk(self, pages: range, policy: RetryPolicy) -> Iterator[pa.RecordBatch]:
+        absent = empty = 0
+        for page_no in pages:
+            attempts, records = self._try(page_no, policy)
+            exists = attempts and not (records == 0 and self.ends_with_empty_page)
+            absent, empty = 0 if exists else absent + 1, empty + 1 if records == 0 else 0
+            if empty == _ENDLESS_EMPTY_PAGES:
+                raise RuntimeError("The service sends only empty pages; does it end with one?")
+            if exists:
+                yield pa.RecordBatch.from_pylist(attempts, _RESPONSES)
+            if absent == LOOK_AHEAD or (exists and records is None):
+                return
+
+    def _try(self, page_no: int, policy: RetryPolicy) -> tuple[list[dict], int | None]:
+        """The attempts at a page, none if it does not exist, and its records if it came."""
+        url, attempts = self.url.replace("{page}", str(page_no)), []
+        for attempt in range(1, policy.attempts + 1):
+            if attempts:
+                time.sleep(policy.delay_seconds)
+            now = datetime.now(timezone.utc)
+            request = {"page_no": page_no, "attempt": attempt, "requested_at": now}
+            try:
+                status, body = self.transport(url, policy.timeout_seconds)
+            except (OSError, HTTPException) as error:
+                if isinstance(error, NoSuchPage) and self._is_paged and not attempts:
+                    break
+                attempts.append({**request, "error_text": str(error)})
+                continue
+            attempts.append({**request, "http_status": status, "body": body})
+            if not ERROR_STATUSES[0] <= status <= ERROR_STATUSES[1]:
+                if (records := read_envelope(body, bool)["record_count"]) is not None:
+                    return attempts, records
+        return attempts, None

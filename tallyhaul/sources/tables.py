@@ -2,6 +2,7 @@
 
 A ``data_dir`` is a folder that holds each table as ``<name>.parquet``. Alternatively, ``table:``
 stands for the session's views and tables of these names, and ``table:sales.`` for a database's.
+``warehouse:ROOT`` stands for the tables of a warehouse, of which only those asked for are opened.
 """
 
 from __future__ import annotations
@@ -10,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhaul import schemas
+from tallyhaul.plans.views import VIEWS
+from tallyhaul.plans.warehouse import Warehouse
 
 CATALOG = "table:"
+WAREHOUSE = "warehouse:"
 
 TABLE_SCHEMAS = {
     "shipment_feed": schemas.SHIPMENT_FEED,
@@ -30,7 +34,7 @@ TABLE_SCHEMAS = {
 
 def is_catalog(data_dir: str) -> bool:
     """Whether the tables are found by name instead of by path."""
-    return str(data_dir).startswith(CATALOG)
+    return str(data_dir).startswith((CATALOG, WAREHOUSE))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,10 +44,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    if is_catalog(data_dir):
+    if not is_catalog(data_dir):
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if data_dir.startswith(CATALOG):
         rows = spark.table(data_dir.removeprefix(CATALOG) + name)
-        return rows.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    elif name in VIEWS:
+        rows = VIEWS[name](Warehouse(spark, data_dir.removeprefix(WAREHOUSE)))
+    else:
+        raise ValueError(f"A warehouse does not keep {name}")
+    return rows.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

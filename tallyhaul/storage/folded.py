@@ -34,14 +34,6 @@ class FoldedTable(Snapshot):
         rows = self.read_folders(folders)
         return self.fold(rows) if len(folders) > 1 else rows
 
-    def read_unfolded(self, number: int | None = None) -> DataFrame:
-        """The rows as they are stored, with each key at most once per folder."""
-        return super().read(number)
-
-    def read_matching(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
-        """The rows for the key values in ``wanted``. Only those rows are folded."""
-        return self.fold(self.read_unfolded(number).join(wanted, wanted.columns, "left_semi"))
-
     def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Fold changes and store them without showing them to readers."""
         return super().draft(self.fold(rows), **metrics)

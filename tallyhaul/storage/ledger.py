@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhaul.functions.periods import timestamp_literal, utc_now
+from tallyhaul.operators.dedup import top_per_group
+from tallyhaul.operators.skew import lookup_join
 from tallyhaul.storage.files import Folder, folder_name
-from tallyhaul.storage.snapshot import Draft, Snapshot
+from tallyhaul.storage.scratch import materialize
+from tallyhaul.storage.snapshot import Draft, Snapshot, no_rows
 
 
 class Ledger:
@@ -27,27 +32,64 @@ class Ledger:
         self, run_id: str, rows: DataFrame, loaded_at: datetime | None = None, **metrics: Column
     ) -> Draft:
         """Store the records of a run. No rows at all still replace what the run stored before."""
-        stamp = {"run_id": F.lit(run_id), "loaded_at": timestamp_literal(loaded_at or utc_now())}
-        run = self._run(folder_name("run", run_id))
-        draft = run.draft(rows.withColumns(stamp), **metrics)
-        run.commit(draft)
+        draft = self.draft(run_id, rows, loaded_at or utc_now(), **metrics)
+        self.commit(run_id, [draft])
         return draft
 
-    def read_run(self, run_id: str) -> DataFrame:
-        """The records of one run, read without touching the others."""
-        return self._run(folder_name("run", run_id)).read()
+    def draft(self, run_id: str, rows: DataFrame, loaded_at: datetime, **metrics: Column) -> Draft:
+        """Store a part of a run's records without showing it to readers."""
+        stamp = {"run_id": F.lit(run_id), "loaded_at": timestamp_literal(loaded_at)}
+        return self._run(run_id).draft(rows.withColumns(stamp), **metrics)
+
+    def commit(self, run_id: str, drafts: Sequence[Draft]) -> None:
+        """Make these parts the records of the run."""
+        self._run(run_id).publish([folder for draft in drafts for folder in draft.folders])
+
+    def read_run(self, run_id: str | None) -> DataFrame:
+        """The records of one run, read without touching the others; none without a run."""
+        return self._no_rows() if run_id is None else self._run(run_id).read()
 
     def read(self) -> DataFrame:
-        """The records of all runs."""
-        folders = [folder for run in self._runs() for folder in run.version().folders]
-        return Snapshot(self.spark, self.path, self.schema).read_folders(folders)
+        """The records of all runs. A stream has a run per batch, so Spark reads their versions."""
+        if not Folder(self.spark, self.path).exists():
+            return self._no_rows()
+        current = materialize(self._needed_loads(1))
+        stored = self._files("*.parquet").schema(self.schema).parquet(self.path)
+        return lookup_join(stored.withColumn("_load", _step(-2)), current, ["_load"]).drop("_load")
 
-    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+    def unused_folders(self, kept_versions: int = 1) -> Iterator[str]:
         """The loads that a repeat of their run has replaced. Each run's latest load is needed."""
-        return [folder for run in self._runs() for folder in run.unused_folders(kept_versions)]
+        if kept_versions < 1:
+            raise ValueError("The current version must be kept")
+        if not Folder(self.spark, self.path).exists():
+            return iter(())
+        files = self._files("*.parquet").load(self.path, "binaryFile")
+        unused = (
+            files.select(_step(-4).alias("run"), _step(-2).alias("_load"))
+            .distinct()
+            .join(self._needed_loads(kept_versions), "_load", "left_anti")
+            .select(F.concat_ws("/", F.lit(self.path), "run", F.lit("data"), "_load").alias("path"))
+        )
+        return (row.path for row in unused.orderBy("path").toLocalIterator())
+
+    def _needed_loads(self, kept_versions: int) -> DataFrame:
+        """The unique names of the folders that each run's latest versions consist of."""
+        versions = self._files("*.json").json(self.path, "folders array<string>", mode="FAILFAST")
+        named = versions.select("folders", _step(-3).alias("run"), _step(-1).alias("file"))
+        kept = top_per_group(named, ["run"], [F.desc("file")], kept_versions, "age")
+        folders = kept.select(F.explode("folders").alias("folder"))
+        return folders.select(F.substring_index("folder", "/", -1).alias("_load"))
+
+    def _files(self, pattern: str) -> DataFrameReader:
+        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self.spark, StructType.fromDDL(self.schema))
+
+    def _run(self, run_id: str) -> Snapshot:
+        return Snapshot(self.spark, f"{self.path}/{folder_name('run', run_id)}", self.schema)
 
-    def _runs(self) -> list[Snapshot]:
-        return [self._run(name) for name in Folder(self.spark, self.path).names()]
 
-    def _run(self, name: str) -> Snapshot:
-        return Snapshot(self.spark, f"{self.path}/{name}", self.schema)
+def _step(from_end: int) -> Column:
+    """One step of the path of a row's file: -1 is the file's name, -2 that of its folder."""
+    return F.split_part("_metadata.file_path", F.lit("/"), F.lit(from_end))

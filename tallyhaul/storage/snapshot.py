@@ -80,7 +80,7 @@ class Snapshot:
         """The rows of some of the table's folders."""
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Store rows without showing them to readers, and evaluate aggregates while writing."""

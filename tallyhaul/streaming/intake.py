@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhaul import schemas
 from tallyhaul.concurrency import side_by_side
-from tallyhaul.operators.rules import REASON, is_rejected
-from tallyhaul.shipping.shipments import (
-    classify_shipments,
-    last_per_shipment,
-    rejected_shipments,
-    valid_shipments,
-)
-from tallyhaul.sources.pages import explode_records, judge_responses
+from tallyhaul.operators.rules import REASON, is_rejected, rejected_rows, valid_rows
+from tallyhaul.shipping.shipments import classify_shipments, last_per_shipment
+from tallyhaul.sources.envelopes import parsed_batch
+from tallyhaul.sources.pages import explode_records
 from tallyhaul.storage.folded import FoldedTable
 from tallyhaul.storage.ledger import Ledger
+from tallyhaul.storage.scratch import cached
 from tallyhaul.storage.snapshot import Snapshot
 from tallyhaul.streaming.job import StreamJob, advance
 
@@ -31,11 +28,6 @@ _WINDOW_COUNTS = (
 )
 
 
-def shipment_table(spark: SparkSession, root: str) -> FoldedTable:
-    """Each shipment's valid record with the highest ``load_order``, whenever it arrived."""
-    return FoldedTable(spark, f"{root}/shipments", schemas.ORDERED_SHIPMENTS, last_per_shipment)
-
-
 class ShipmentIngest(StreamJob):
     """Validate records and keep the clean shipments. Each batch is one run of both ledgers."""
 
@@ -43,15 +35,22 @@ class ShipmentIngest(StreamJob):
         super().__init__(spark, root)
         self.raw = Ledger(spark, f"{root}/raw", schemas.SHIPMENT_RECORDS)
         self.rejections = Ledger(spark, f"{root}/rejections", schemas.SHIPMENT_REJECTIONS)
-        self.shipments = shipment_table(spark, root)
+        self.shipments = FoldedTable(
+            spark, f"{root}/shipments", schemas.ORDERED_SHIPMENTS, last_per_shipment
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return classify_shipments(stream.withColumn("text", F.struct(*schemas.SHIPMENT_FIELDS)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self.raw.record(str(batch_id), batch),
-            lambda: self.rejections.record(str(batch_id), rejected_shipments(batch)),
-            lambda: advance(self.shipments, valid_shipments(batch), batch_id),
-        )
+        with cached(batch):
+            originals = batch.select("load_order", "text.*", REASON)
+            side_by_side(
+                self.spark,
+                lambda: self.raw.record(str(batch_id), originals),
+                lambda: self.rejections.record(str(batch_id), rejected_rows(originals)),
+                lambda: advance(self.shipments, valid_rows(batch), batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.shipments.read()
@@ -67,17 +66,15 @@ class PageIntake(StreamJob):
         self.raw = Ledger(spark, f"{root}/raw", _PAGE_RECORDS)
         self.counts = Snapshot(spark, f"{root}/daily_counts", _DAILY_COUNTS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_responses(stream)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         failed = F.col("failure").isNotNull()
-        records = explode_records(batch.where(~failed), "page_no", "attempt", "requested_at")
-        unusable, raw = side_by_side(
-            self.spark,
-            lambda: self.quarantine.record(str(batch_id), batch.where(failed)),
-            lambda: self.raw.record(str(batch_id), records),
-        )
+        with parsed_batch(batch) as parsed:
+            records = explode_records(parsed.where(~failed), "page_no", "attempt", "requested_at")
+            unusable, raw = side_by_side(
+                self.spark,
+                lambda: self.quarantine.record(str(batch_id), parsed.where(failed)),
+                lambda: self.raw.record(str(batch_id), records),
+            )
         day, verdict = F.to_date("requested_at"), F.coalesce(REASON, F.lit("valid"))
         counts = (
             self.counts.read(batch_id)

@@ -20,7 +20,9 @@ from tallyhaul.operators.dedup import keep_last
 from tallyhaul.operators.ordering import LastBefore, scan_groups
 from tallyhaul.operators.skew import HotKeys
 from tallyhaul.shipping.shipments import valid_shipments
+from tallyhaul.storage.bucketed import BucketedTable
 from tallyhaul.storage.folded import FoldedTable
+from tallyhaul.storage.scratch import cached
 from tallyhaul.storage.snapshot import Snapshot, Version
 from tallyhaul.streaming.job import StreamJob, advance
 
@@ -47,7 +49,9 @@ class DeliveryTimes(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.allowed = allowed
-        self.sightings = FoldedTable(spark, f"{root}/sightings", _SIGHTINGS, _telling_sightings)
+        self.sightings = BucketedTable(
+            spark, f"{root}/sightings", _SIGHTINGS, _telling_sightings, "shipment_id"
+        )
         self.journeys = FoldedTable(spark, f"{root}/journeys", _JOURNEYS, _latest_journeys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ class DeliveryTimes(StreamJob):
 
     def _paired(self, wanted: DataFrame) -> DataFrame:
         """The journeys of the wanted shipments. A delivery counts only after a departure."""
-        stored = self.sightings.read_unfolded()
+        stored = self.sightings.read_buckets(wanted)
         hot = HotKeys.find(stored, _SHIPMENT)
         sightings = hot.join(stored, wanted.distinct(), "left_semi")
         is_delivery, seen_at = F.col("is_delivery"), F.col("seen_at")
@@ -130,8 +134,7 @@ class StageMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew the attempts with new events, and those that were open or had an alert."""
-        batch.persist()
-        try:
+        with cached(batch):
             clock = _clock_after(self.watched.version(batch_id), batch, "last_heard_at")
             watched = (
                 self.watched.read(batch_id)
@@ -142,8 +145,6 @@ class StageMonitor(StreamJob):
                 .where(F.isnull("finished_at") | F.isnotnull("alert"))
             )
             advance(self.watched, watched, batch_id, clock=clock)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.watched.read().dropna(subset="alert").drop("failed")

@@ -10,12 +10,12 @@ from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import year_month
 from tallyhaul.functions.totals import REPORT_MONEY, WIDE_MONEY, count_sum, fitted, money_sum
 from tallyhaul.operators.stacking import stacked
-from tallyhaul.shipping.shipments import valid_shipments
+from tallyhaul.shipping.shipments import last_per_shipment, valid_shipments
 from tallyhaul.shipping.spend import DAY_MONEY, REPORT_KEY, with_tier
 from tallyhaul.shipping.tiers import first_per_day, sound_tiers
-from tallyhaul.storage.folded import FoldedTable
+from tallyhaul.storage.bucketed import BucketedTable
+from tallyhaul.storage.scratch import cached
 from tallyhaul.storage.snapshot import Snapshot
-from tallyhaul.streaming.intake import shipment_table
 from tallyhaul.streaming.job import StreamJob, advance
 
 _CUSTOMER_DAYS = f"customer_id string, shipment_date date, spend {DAY_MONEY}, shipments bigint"
@@ -28,7 +28,9 @@ class _ReportJob(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.shipments = shipment_table(spark, root)
+        self.shipments = BucketedTable(
+            spark, f"{root}/shipments", schemas.ORDERED_SHIPMENTS, last_per_shipment, "shipment_id"
+        )
         self.report = Snapshot(spark, f"{root}/report", _RUNNING_REPORT)
 
     def result(self) -> DataFrame:
@@ -38,7 +40,7 @@ class _ReportJob(StreamJob):
     def _contenders(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Upsert raw records; return them as ``is_new`` beside the stored ones of their ids."""
         arrived = advance(self.shipments, valid_shipments(records), batch_id)
-        known = self.shipments.read_unfolded(batch_id).join(arrived, "shipment_id", "left_semi")
+        known = self.shipments.read_matching(arrived, batch_id)
         return stacked({False: known, True: arrived}, "is_new")
 
     def _book_amounts(self, tiered_changes: DataFrame, batch_id: int) -> None:
@@ -64,10 +66,10 @@ class SpendByTier(_ReportJob):
         self.history = history
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        contenders = self._contenders(batch, batch_id)
-        customers = contenders.select("customer_id").distinct()
-        history = self.history.join(customers, "customer_id", "left_semi")
-        self._book_amounts(with_tier(_net_per_day(_corrections(contenders)), history), batch_id)
+        with cached(_net_per_day(_corrections(self._contenders(batch, batch_id)))) as changes:
+            customers = changes.select("customer_id").distinct()
+            history = self.history.join(customers, "customer_id", "left_semi")
+            self._book_amounts(with_tier(changes, history), batch_id)
 
 
 class SpendWithTierChanges(_ReportJob):
@@ -75,9 +77,9 @@ class SpendWithTierChanges(_ReportJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = f"{schemas.STAGED_TIERS}, source_row_number bigint"
-        self.tiers = FoldedTable(spark, f"{root}/tiers", schema, first_per_day)
-        self.days = FoldedTable(spark, f"{root}/customer_days", _CUSTOMER_DAYS, _net_per_day)
+        schema, key = f"{schemas.STAGED_TIERS}, source_row_number bigint", "customer_id"
+        self.tiers = BucketedTable(spark, f"{root}/tiers", schema, first_per_day, key)
+        self.days = BucketedTable(spark, f"{root}/customer_days", _CUSTOMER_DAYS, _net_per_day, key)
 
     @staticmethod
     def combine(shipment_records: DataFrame, tier_records: DataFrame) -> DataFrame:
@@ -94,13 +96,13 @@ class SpendWithTierChanges(_ReportJob):
         )
         changes = advance(self.days, _corrections(contenders), batch_id)
         edited = edits.select("customer_id")
-        booked = self.days.read_unfolded(batch_id).join(edited, "customer_id", "left_semi")
-        old_history = self.tiers.read_matching(edited, batch_id)
         concerned = edited.union(changes.select("customer_id"))
-        new_history = self.tiers.read_matching(concerned, batch_id + 1)
-        taken_back = with_tier(_negated(booked), old_history)
-        booked_anew = with_tier(booked.unionByName(changes), new_history)
-        self._book_amounts(taken_back.unionByName(booked_anew), batch_id)
+        old_history = first_per_day(self.tiers.read_matching(edited, batch_id))
+        new_history = first_per_day(self.tiers.read_matching(concerned, batch_id + 1))
+        with cached(self.days.read_matching(edited, batch_id)) as booked:
+            taken_back = with_tier(_negated(booked), old_history)
+            booked_anew = with_tier(booked.unionByName(changes), new_history)
+            self._book_amounts(taken_back.unionByName(booked_anew), batch_id)
 
 
 def _corrections(contenders: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from tallyhaul.cli import main
 from tallyhaul.named_queries import QUERIES
+from tallyhaul.plans.views import VIEWS
 from tallyhaul.plans.warehouse import Warehouse
 from tallyhaul.shipping.expected_sql import DEDUP_SHIPMENTS, SPEND_BY_TIER_MONTH, enriched, report
 from tallyhaul.shipping.shipments import clean_shipments
@@ -65,12 +66,26 @@ def test_a_merge_mends_records_and_shows_in_the_status(spark, folder):
         [
             ("extract_shipments", 1, 0, 7, Decimal("53.65")),
             ("extract_customer_tiers", 1, 0, 3, None),
-            ("transform_data", 0, 0, 0, 0),
+            ("transform_data", 1, 0, 7, Decimal("53.65")),
             ("load_analytics", 1, 0, 5, Decimal("53.65")),
         ],
     )
 
 
+def test_publishing_after_a_merge_keeps_what_was_merged(spark, folder):
+    warehouse, stored = ("--warehouse", folder / "tables"), Warehouse(spark, f"{folder}/tables")
+    news = [("P8", "ada", "500", "2024-05-02", None), ("P9", "ada", "-1", "2024-05-02", None)]
+    example.feed(spark, news).write.parquet(str(folder / "records"))
+    merge = "merge", *warehouse, "--shipment-records", folder / "records", "--run-id", "patch"
+    assert run(*merge) == 1 and stored.report.version().number == 0
+    sources = "--pages", folder / "page.json", "--tier-export", folder / "tiers.csv"
+    assert run("refresh", *warehouse, *sources) == run(*merge) == run("publish", *warehouse) == 0
+    assert_rows(stored.report.read().groupBy().sum("total_shipping_spend"), [(Decimal("552.15"),)])
+    merged = stored.shipment_merges.read().select("run_id", "shipment_id")
+    assert_rows(merged, [("patch", "P8"), ("patch", "P9")])
+    assert VIEWS["shipment_feed"](stored).count() == stored.raw_shipments.read().count() == 9
+
+
 def test_only_replaced_folders_are_listed_as_unused(spark, folder, capsys):
     warehouse, records = Warehouse(spark, str(folder)), example.feed(spark, example.SHIPMENTS)
     loads = [warehouse.raw_shipments.record(run_id, records) for run_id in ("a", "a", "b")]

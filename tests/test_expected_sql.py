@@ -11,7 +11,7 @@ from tallyhaul.named_queries import QUERIES
 from tallyhaul.operators.checks import CheckFailed
 from tests.compare import assert_matches_sql, in_every_case
 
-STOPPED_BY_EMPTY_INPUT = {"full_refresh", "enrich_shipments"}
+STOPPED_BY_EMPTY_INPUT = {"full_refresh", "enrich_shipments", "merge_refresh"}
 
 
 def expected_sql(name: str) -> str | None:

@@ -12,11 +12,12 @@ from tallyhaul import schemas
 from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import merges
 from tallyhaul.plans.incremental import Increment, IncrementalExtract, MonthlySpend
+from tallyhaul.plans.report_stages import publish_spend
 from tallyhaul.plans.warehouse import Run, Warehouse
 from tallyhaul.shipping.shipments import clean_shipments
 from tests import example
 from tests.awkward import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_scanned
 
 
 @pytest.fixture
@@ -56,6 +57,48 @@ def test_a_backdated_tier_row_splits_an_interval(spark, warehouse):
     )
 
 
+def test_rejected_tier_records_of_a_merge_are_quarantined(spark, warehouse):
+    records = [("ada", "", tier, "2024-01-01") for tier in ("Iron", "Gold", "Silver")]
+    merges.merge_tier_history(Run(warehouse, "patch"), example.tier_feed(spark, records))
+    assert_rows(warehouse.tiers.read().select("tier"), [("Gold",)])
+    assert warehouse.tier_merges.read_run("patch").count() == 3
+    assert_rows(
+        warehouse.tier_rejections.read_run("patch").select("source_row_number", "error_message"),
+        [
+            (2, "Row 2: invalid tier value 'Iron'"),
+            (4, "Duplicate same-day history rows for customer_id 'ada' on 2024-01-01"),
+        ],
+    )
+
+
+def test_shipments_enriched_before_a_merge_are_not_published(spark, warehouse):
+    run, tiers = Run(warehouse), example.tier_feed(spark, [("ada", "", "Gold", "2024-01-01")])
+    merges.merge_refresh(run, example.feed(spark, [record("P1", "1")]), tiers)
+    merges.upsert_shipments(run, example.feed(spark, [record("P2", "2")]))
+    with pytest.raises(CheckFailed, match="changed since they were enriched"):
+        publish_spend(run)
+
+
+def test_an_incremental_run_scans_its_source_once_and_skips_old_partitions(spark, tmp_path):
+    def arrive(day: int, count: int) -> None:
+        moment = example.NOON + timedelta(days=day)
+        rows = frame(spark, [(0, *record("P1", "1"), moment)] * count, schemas.SHIPMENT_FEED)
+        rows.write.parquet(f"{tmp_path}/source/arrived={moment.date()}")
+
+    def rows_read(**options) -> int:
+        source = spark.read.parquet(f"{tmp_path}/source")
+        return rows_scanned(spark, lambda: extract.run(source, **options))
+
+    extract = IncrementalExtract(spark, str(tmp_path / "state"))
+    arrive(0, 5_000)
+    rows_read()
+    arrive(1, 10)
+    assert 10 <= rows_read() < 5_100
+    arrive(2, 10)
+    assert rows_read(arrival_date="arrived") < 100
+    assert_rows(extract.history([2, 3]).select("rows_read"), [(10,), (10,)])
+
+
 def test_recovered_records_replace_only_older_data(spark, warehouse):
     earlier, later = Run(warehouse), Run(warehouse)
     merges.upsert_shipments(earlier, example.feed(spark, [record("P0", "1"), record("P1", "1")]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhaul.named_queries import QUERIES
+from tallyhaul.storage import scratch
 
 
 @pytest.fixture
@@ -28,6 +29,19 @@ def test_the_spend_report_reads_only_the_columns_that_it_needs(plan_of):
     assert "loaded_at" not in plan and "customer_name" not in plan
 
 
+def test_bodies_are_parsed_once_and_never_shuffled(strained, awkward_dir, capsys, monkeypatch):
+    def explained(rows, *arguments):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return write_measured(rows, *arguments)
+
+    plans, write_measured = [], scratch.write_measured
+    monkeypatch.setattr(scratch, "write_measured", explained)
+    QUERIES["parse_feed_pages"](strained, awkward_dir).explain("formatted")
+    (parsing,) = [plan for plan in (*plans, capsys.readouterr().out) if "body#" in plan]
+    assert parsing.count("parseJson") == 1 and "Exchange" not in parsing
+
+
 def test_the_date_range_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(shipment_date,2024-02-01)" in plan_of("feed_date_range")
 

@@ -7,6 +7,7 @@ from functools import partial
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import PythonException
 
 from tallyhaul.audit.names import EXTRACT_SHIPMENTS, EXTRACT_TIERS, LOAD_ANALYTICS, TRANSFORM
 from tallyhaul.named_queries import QUERIES
@@ -14,17 +15,18 @@ from tallyhaul.operators.checks import CheckFailed
 from tallyhaul.plans import queries, report_stages, shipment_stage, tier_stage
 from tallyhaul.plans.expected_sql import REFRESH_COUNTS
 from tallyhaul.plans.refresh import full_refresh, refresh
-from tallyhaul.plans.views import create_views
+from tallyhaul.plans.views import VIEWS, create_views
 from tallyhaul.plans.warehouse import Run, Settings, Warehouse
 from tallyhaul.schemas import ROW_COUNTS
 from tallyhaul.shipping.shipments import clean_shipments
-from tallyhaul.sources.service import RetryPolicy, page_urls
-from tallyhaul.sources.tables import CATALOG
+from tallyhaul.sources.service import LiveService, RetryPolicy
+from tallyhaul.sources.tables import CATALOG, WAREHOUSE
 from tests import example
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_rows, in_every_case
 
-STRICT = Settings(strict=True, retry=RetryPolicy(delay_seconds=0))
+STRICT = Settings(strict=True)
+AT_ONCE = Settings(retry=RetryPolicy(delay_seconds=0))
 
 
 @pytest.fixture(scope="module")
@@ -144,17 +146,57 @@ def test_a_smaller_fall_in_volume_passes(spark, warehouse):
     assert warehouse.shipments.read().count() == 4
 
 
-def test_a_strict_run_fails_when_the_service_never_answers(spark, warehouse):
+def test_a_run_fails_when_the_service_never_answers(spark, warehouse):
     def transport(url, timeout_seconds):
         raise ConnectionRefusedError("nobody home")
 
-    run = Run(warehouse, settings=STRICT)
+    run = Run(warehouse, settings=AT_ONCE)
     with pytest.raises(CheckFailed):
-        shipment_stage.ingest_shipment_service(run, page_urls(spark, "page", 1, 1), transport)
+        shipment_stage.ingest_shipment_service(run, LiveService("{page}", 1, transport=transport))
     assert run_status(run) == ("failed", "API failed after 3 attempts: nobody home")
     assert warehouse.responses.read_run(run.id).count() == 3
 
 
+def paged_service(folder, bodies: list[str | None]) -> LiveService:
+    for page, body in enumerate(bodies, 1):
+        if body is not None:
+            (folder / f"{page}.json").write_text(body)
+    return LiveService(folder.as_uri() + "/{page}.json", connections=2)
+
+
+def test_a_service_is_read_to_its_end_past_empty_pages(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(shipment_stage, "FIRST_LOT", 4)
+    bodies = [example.body(page) for record in example.SHIPMENTS for page in ([], [record])]
+    run = Run(warehouse, settings=AT_ONCE)
+    shipment_stage.ingest_shipment_service(run, paged_service(tmp_path, bodies))
+    raw = warehouse.raw_shipments.read_run(run.id).drop("run_id", "loaded_at")
+    assert_rows(raw, [(position, *row) for position, row in enumerate(example.SHIPMENTS, 1)])
+    assert warehouse.shipments.version().notes["run_id"] == run.id
+
+
+@pytest.mark.parametrize(("lost", "message"), [(None, "not exist"), ("<html>", "not valid JSON")])
+def test_a_lost_page_leaves_the_snapshot_alone(warehouse, tmp_path, monkeypatch, lost, message):
+    monkeypatch.setattr(shipment_stage, "FIRST_LOT", 4)
+    page = example.body(example.SHIPMENTS)
+    service = paged_service(tmp_path, [page, page, page, lost, page])
+    with pytest.raises(CheckFailed, match=message):
+        shipment_stage.ingest_shipment_service(Run(warehouse, settings=AT_ONCE), service)
+    assert warehouse.shipments.version().notes["run_id"] == "first"
+
+
+def test_a_service_that_ends_with_empty_pages_must_be_declared(warehouse):
+    pages = {"1": example.body(example.SHIPMENTS[:1]), "2": example.body(example.SHIPMENTS[1:2])}
+
+    def transport(url, timeout_seconds):
+        return 200, pages.get(url, '{"data": []}')
+
+    service = partial(LiveService, "{page}", connections=2, transport=transport)
+    with pytest.raises(PythonException, match="only empty pages"):
+        shipment_stage.ingest_shipment_service(Run(warehouse), service())
+    shipment_stage.ingest_shipment_service(Run(warehouse), service(ends_with_empty_page=True))
+    assert_rows(warehouse.shipments.read().select("shipment_id"), [("P1",), ("P2",)])
+
+
 def test_a_strict_run_fails_on_one_refused_file(spark, warehouse):
     files = example.tier_files(spark, example.TIER_CSV, example.BAD_TIER_CSV)
     with pytest.raises(CheckFailed, match="invalid tier value 'Iron' in 1.csv"):
@@ -167,15 +209,39 @@ def test_a_strict_run_fails_on_one_refused_file(spark, warehouse):
     [
         ([], "Customer tier CSV is empty"),
         ([("cy", "", "Gold", "2024-01-01"), ("", "", "", "")], "Row 3: missing customer_id"),
+        ([("cy", "C" * 201, "Gold", "2024-01-01")], "A value is too long for its column"),
     ],
 )
-def test_a_tier_export_is_taken_whole_or_not_at_all(spark, warehouse, records, message):
+def test_a_tier_export_is_taken_whole_or_not_at_all(spark, warehouse, tmp_path, records, message):
     run = Run(warehouse)
     with pytest.raises(CheckFailed):
         tier_stage.ingest_tier_export(run, example.tier_feed(spark, records))
     assert run_status(run) == ("failed", message)
     assert warehouse.tiers.version().notes["run_id"] == "first"
     assert warehouse.raw_tiers.read_run(run.id).count() == len(records)
+    tables = f"{WAREHOUSE}{tmp_path}/warehouse"
+    assert_rows(QUERIES["spend_by_tier_month"](spark, tables), example.REPORT)
+    assert_rows(VIEWS["tier_ledger"](warehouse).select("run_id").distinct(), [("first",)])
+
+
+def test_shipments_without_a_tier_are_warned_about(warehouse, caplog):
+    report_stages.enrich_shipments(Run(warehouse))
+    assert "2 shipments have no tier in force and count as Unknown" in caplog.messages
+
+
+@pytest.mark.parametrize(
+    ("step", "stage"),
+    [
+        ("enrich", report_stages.enrich_shipments),
+        ("report_of_enriched", report_stages.publish_spend),
+    ],
+)
+def test_a_stage_that_loses_a_shipment_publishes_nothing(warehouse, monkeypatch, step, stage):
+    sound = getattr(report_stages, step)
+    monkeypatch.setattr(report_stages, step, lambda *rows: sound(*rows).where("tier != 'Silver'"))
+    with pytest.raises(CheckFailed, match=r"rows_preserved \(1 rows\)"):
+        stage(Run(warehouse))
+    assert warehouse.enriched.version().number == warehouse.report.version().number == 1
 
 
 @pytest.mark.parametrize(
@@ -197,8 +263,9 @@ def test_a_total_that_is_too_large_stops_the_report(spark, warehouse):
     dear = [(f"P{n}", "ada", "99999999.99", "2024-01-01", None) for n in range(101)]
     warehouse.shipments.replace(clean_shipments(example.feed(spark, dear)))
     run = Run(warehouse)
+    report_stages.enrich_shipments(run)
     with pytest.raises(CheckFailed):
-        report_stages.republish_spend(run)
+        report_stages.publish_spend(run)
     assert run_status(run) == ("failed", "Total 10099999998.99 does not fit decimal(12,2)")
     assert_rows(warehouse.report.read().drop("calculated_at"), example.REPORT)
 

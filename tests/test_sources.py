@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+import random
 import time
 
 import pytest
+from pyspark.errors import PythonException
 
 from tallyhaul.operators import skew
 from tallyhaul.operators.checks import CheckFailed
-from tallyhaul.sources import queries
-from tallyhaul.sources.csv_files import parse_csv_documents, read_csv_export
+from tallyhaul.quality.profiling import schema_drift
+from tallyhaul.schemas import SHIPMENT_FIELDS
+from tallyhaul.sources import documents, lookups, pages, queries
+from tallyhaul.sources.csv_export import read_csv_export
+from tallyhaul.sources.csv_files import parse_csv_documents
 from tallyhaul.sources.documents import read_documents
+from tallyhaul.sources.envelopes import parse_responses
+from tallyhaul.sources.expected_sql import FEED_FIRST_LOOKUP, PARSE_FEED_PAGES
 from tallyhaul.sources.lookups import in_date_range
-from tallyhaul.sources.pages import page_outcomes, page_records, read_page_files
-from tallyhaul.sources.service import RetryPolicy, fetch_pages, page_urls
+from tallyhaul.sources.pages import page_outcomes, read_page_files, read_records
+from tallyhaul.sources.service import LiveService, RetryPolicy
 from tallyhaul.storage.scratch import materialize
 from tests import example
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 AT_ONCE = RetryPolicy(delay_seconds=0)
 
 
+def outcomes_of(responses):
+    return page_outcomes(parse_responses(responses))
+
+
+def in_small_splits(spark, split_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    return session
+
+
 def test_pages_are_asked_for_until_they_are_usable(spark):
     good = 200, '{"data": [{}]}'
     answers = {
@@ -34,10 +52,11 @@ def test_pages_are_asked_for_until_they_are_usable(spark):
             return answer
         raise TimeoutError(f"silent for {timeout_seconds} s")
 
-    responses = materialize(fetch_pages(page_urls(spark, "page/{page}", 3, 1), AT_ONCE, transport))
+    service = LiveService("page/{page}", connections=1, transport=transport)
+    responses = materialize(service.ask(spark, range(1, 9), AT_ONCE))
     assert_rows(responses.groupBy("page_no").count(), [(1, 1), (2, 3), (3, 3)])
     assert_rows(
-        page_outcomes(responses).select("page_no", "accepted_attempt", "retry_count", "last_error"),
+        outcomes_of(responses).select("page_no", "accepted_attempt", "retry_count", "last_error"),
         [
             (1, 1, 0, None),
             (2, 3, 2, "the body has no data array"),
@@ -51,14 +70,16 @@ def test_retries_wait_for_the_set_delay(spark):
         return 500, str(time.monotonic())
 
     policy = RetryPolicy(attempts=2, delay_seconds=0.2)
-    first, second = fetch_pages(page_urls(spark, "page", 1, 1), policy, transport).collect()
+    service = LiveService("page", connections=2, transport=transport)
+    first, second = service.ask(spark, range(1, 9), policy).collect()
     assert float(second.body) - float(first.body) >= 0.2
 
 
 def test_the_default_transport_reads_urls(spark, tmp_path):
     (tmp_path / "1.json").write_text(example.body(example.SHIPMENTS))
-    responses = fetch_pages(page_urls(spark, tmp_path.as_uri() + "/{page}.json", 2, 1), AT_ONCE)
-    outcomes = page_outcomes(responses).select("page_no", "record_count", "last_failure")
+    (tmp_path / "2.json").mkdir()
+    responses = LiveService(tmp_path.as_uri() + "/{page}.json").ask(spark, range(1, 9), AT_ONCE)
+    outcomes = outcomes_of(responses).select("page_no", "record_count", "last_failure")
     assert_rows(outcomes, [(1, len(example.SHIPMENTS), None), (2, None, "transport")])
 
 
@@ -72,10 +93,10 @@ def test_json_files_are_pages_in_name_order(spark, tmp_path):
     (tmp_path / "ab.json").write_text("")
     (tmp_path / "a.json").write_text(example.body(example.SHIPMENTS[:4]))
     responses = read_page_files(spark, str(tmp_path))
-    outcomes = materialize(page_outcomes(responses))
+    outcomes = outcomes_of(responses)
     assert_rows(outcomes.select("page_no", "fetched"), [(1, True), (2, False), (3, True)])
     numbered = [(position, *row) for position, row in enumerate(example.SHIPMENTS, 1)]
-    assert_rows(page_records(responses, outcomes).drop("page_no"), numbered)
+    assert_rows(read_records(responses).drop("page_no", "attempt", "position"), numbered)
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
@@ -85,15 +106,60 @@ def test_only_a_short_listing_is_broadcast(
     monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", limit)
     (tmp_path / "a").write_text("")
     (tmp_path / "b é+#").write_text("text")
-    documents = read_documents(strained, str(tmp_path))
-    documents.explain()
+    files = read_documents(strained, str(tmp_path))
+    files.explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
-    assert_rows(documents.drop("file_name"), [(1, None), (2, "text")])
+    assert_rows(files.drop("file_name"), [(1, None), (2, "text")])
 
 
 def test_a_repeated_member_does_not_spoil_its_page(spark):
     responses = example.responses(spark, '{"data": [{"status": "a", "status": "b"}]}')
-    assert_rows(page_records(responses, page_outcomes(responses)).select("status"), [("b",)])
+    assert_rows(read_records(responses).select("status"), [("b",)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_valid_pages_beyond_the_limits_of_the_parser_give_the_same_records(spark):
+    data = r"""[{"shipment_id": "a\"\u00e9", "customer_id": [], "shipping_cost": 25.500,
+                 "shipment_date": true, "status": 1e7, "note": null}, 7]"""
+    ignored = ["0", "1" * 1001, "[" * 1000 + "]" * 1000, f'{{"{"n" * 50_001}": 0}}']
+    ignored.append(f'"{"s" * 20_100_000}"')
+    bodies = (f'{{"x": {value}, "data": {data}, "count": 3}}' for value in ignored)
+    responses = example.responses(spark, *bodies)
+    records = [('a"é', None, "25.5", "true", "10000000"), (None,) * 5] * 5
+    assert_rows(read_records(responses).select(*SHIPMENT_FIELDS), records)
+    assert_rows(outcomes_of(responses).select("record_count", "declared_count"), [(2, 3)] * 5)
+    kinds = "string", "array", "number", "boolean", "number", "null"
+    members = [(name, kind, 5) for name, kind in zip([*SHIPMENT_FIELDS, "note"], kinds)]
+    assert_rows(schema_drift(responses).select("field_name", "json_type", "record_count"), members)
+
+
+def test_numbers_beyond_doubles_are_written_out(spark):
+    responses = example.responses(spark, '{"data": [{"status": 1e400}, {"status": -1E-400}]}')
+    expected = [("1" + "0" * 400,), ("-0." + "0" * 399 + "1",)]
+    assert_rows(read_records(responses).select("status"), expected)
+
+
+def test_a_page_that_no_parser_can_read_fails_instead_of_passing_as_bad(spark):
+    responses = example.responses(spark, '{"data": ' + "[" * 500_000 + "]" * 500_000 + "}")
+    with pytest.raises(PythonException, match="nested too deeply"):
+        parse_responses(responses)
+
+
+def test_many_pages_and_many_wanted_ids_give_the_same_rows(strained, awkward_dir, monkeypatch):
+    for module in (skew, pages, lookups):
+        monkeypatch.setattr(module, "MAX_LOOKUP_ROWS", 9)
+    records = queries.parse_feed_pages(strained, awkward_dir)
+    assert_matches_sql(records, PARSE_FEED_PAGES, awkward_dir)
+    firsts = queries.feed_first_lookup(strained, awkward_dir)
+    assert_matches_sql(firsts, FEED_FIRST_LOOKUP, awkward_dir)
+
+
+def test_thousands_of_files_are_numbered_in_name_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_LOOKUP_ROWS", 300)
+    contents = {number: str(number) if number % 7 else None for number in range(1, 2001)}
+    for number, content in contents.items():
+        (tmp_path / f"{number:04}.json").write_text(content or "")
+    assert_rows(read_documents(spark, str(tmp_path)).drop("file_name"), contents.items())
 
 
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -104,9 +170,7 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
 
 
 def test_an_export_is_numbered_through_all_files_and_splits(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session = in_small_splits(spark, 700)
     parts = {"a.csv": range(2, 40), "b.csv": [], "c.csv": range(40, 500), "d.csv": range(500, 503)}
     for name, numbers in parts.items():
         (tmp_path / name).write_text("note,n\n" + "".join(f'"\0, ""y""",{n}\n' for n in numbers))
@@ -114,6 +178,34 @@ def test_an_export_is_numbered_through_all_files_and_splits(spark, tmp_path):
     assert_rows(records, [(n, str(n), '\0, "y"', None) for n in range(2, 503)])
 
 
+def test_an_export_has_line_breaks_lines_of_spaces_and_exact_header_names(spark, tmp_path):
+    first = b'Tier,name,tier\r\nx,"Ada\r\n\rLtd",Gold\r\n\r\n   \nx,Ben,Iron'
+    (tmp_path / "1.csv").write_bytes(first)
+    (tmp_path / "2.csv").write_text('tier,name\n5" pipe,Cy\n')
+    assert_rows(
+        read_csv_export(spark, str(tmp_path), ["name", "tier"]),
+        [(2, "Ada\n\nLtd", "Gold"), (3, None, None), (4, "Ben", "Iron"), (5, "Cy", '5" pipe')],
+    )
+
+
+def test_an_export_in_splits_reads_like_whole_files(spark, tmp_path):
+    values = ["", "x", 'a"b', '""', '"\n"', '",\n\n"",x"', '"""\n"""', '"a"b"']
+    values.append('"' + "x,\n" * 90 + '"')
+    dice = random.Random(0)
+    for name in "12":
+        lines = (",".join(dice.choices(values, k=dice.randint(0, 3))) for _ in range(60))
+        (tmp_path / name).write_text("\n".join(["a,b", *lines]))
+    whole = parse_csv_documents(read_documents(spark, str(tmp_path)), ["a", "b"]).collect()
+    expected = [(number, *row[2:]) for number, row in enumerate(sorted(whole), 2)]
+    assert_rows(read_csv_export(in_small_splits(spark, 100), str(tmp_path), ["a", "b"]), expected)
+
+
+def test_an_export_that_ends_inside_quotes_is_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"two\nlines')
+    with pytest.raises(CheckFailed, match="never closed in .*cut.csv"):
+        read_csv_export(spark, str(tmp_path), ["a"])
+
+
 @pytest.mark.parametrize("content", ["", "a,b\n"])
 def test_an_export_without_records_gives_no_rows(spark, tmp_path, content):
     (tmp_path / "export.csv").write_text(content)

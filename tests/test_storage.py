@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhaul.storage import folded
+from tallyhaul.storage import bucketed, folded
 from tallyhaul.storage.files import Folder
 from tallyhaul.storage.ledger import Ledger
 from tallyhaul.storage.monthly import MonthlySnapshot
@@ -88,6 +90,20 @@ def test_runs_accumulate_and_a_repeated_run_replaces_only_itself(spark, tmp_path
     assert_rows(ledger.read_run("never"), [])
 
 
+def test_thousands_of_runs_are_read_without_opening_each(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, str(tmp_path), IDS)
+    ledger.record("0", spark.range(1))
+    for number in range(1, 2_000):
+        run, version = tmp_path / f"run-{number}", {"folders": [f"<table>/data/{number}"]}
+        for folder in (f"data/{number}", "versions"):
+            (run / folder).mkdir(parents=True)
+        rows = pa.table({"run_id": [str(number)], "id": [number]})
+        pq.write_table(rows, run / f"data/{number}/part.parquet")
+        (run / "versions/0000000001.json").write_text(json.dumps(version))
+    monkeypatch.delattr(Folder, "read_text")
+    assert_rows(ledger.read().drop("loaded_at"), [(str(number), number) for number in range(2_000)])
+
+
 def test_months_are_replaced_on_their_own(spark, tmp_path):
     table = MonthlySnapshot(spark, str(tmp_path), BY_MONTH, ["id"])
     stored = [(3, "2024-01"), (1, "2024-01"), (2, "2024-01"), (4, "2024-02"), (5, "2024-03")]
@@ -114,7 +130,19 @@ def test_a_folded_table_keeps_its_rows_when_it_is_compacted(spark, tmp_path, mon
     assert versions[5].folders[0] == versions[3].folders[0]
     assert_rows(table.read(4), [(0, 4), (1, 2), (2, 1)])
     assert_rows(table.read(), [(0, 6), (1, 3), (2, 1)])
-    assert_rows(table.read_matching(spark.range(1), 2), [(0, 2)])
+
+
+def test_keys_are_found_in_folders_with_any_number_of_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_ROWS", 2)
+    table = bucketed.BucketedTable(spark, str(tmp_path), IDS, lambda rows: rows.distinct(), "id")
+    for size in (3, 40, 100):
+        table.commit(table.draft(spark.range(size)))
+    wanted = spark.range(2, 150, 35)
+    assert_rows(table.read_matching(wanted), [(2,), (2,), (2,), (37,), (37,), (72,)])
+    assert_rows(table.read_matching(wanted, 1), [(2,)])
+    assert table.read_buckets(wanted).count() < 40
+    assert table.read_matching(spark.range(999)).count() == 143
+    assert_rows(table.read(), spark.range(100).collect())
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -23,7 +23,7 @@ from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
 from tallyhaul.streaming.spend import SpendByTier, SpendWithTierChanges
 from tests import example
 from tests.awkward import arrow_table, frame
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_scanned
 from tests.example import NOON
 
 
@@ -71,7 +71,7 @@ def test_ingest_keeps_every_record_once_and_the_latest_of_each_id(spark, tmp_pat
 def test_pages_are_counted_once(spark, tmp_path):
     pages, job = Landing(spark, tmp_path, schemas.FEED_RESPONSES), PageIntake(spark, tmp_path)
     body = example.body(example.SHIPMENTS[2:4])
-    pages.deliver((1, 1, NOON, 200, None, body))
+    pages.deliver((1, 1, NOON, 200, None, '{"twice": 1, "twice": 2, ' + body[1:]))
     job.run(pages.stream)
     pages.deliver((2, 1, NOON, 500, None, body), (2, 2, NOON, 200, None, body))
     crash_and_resume(job, job.counts, pages.stream)
@@ -154,6 +154,32 @@ def test_late_events_withdraw_alerts_and_time_raises_new_ones(spark, tmp_path):
     assert_rows(job.result().select("stage_run_id", "alert"), [(2, "slow"), (3, "no_end")])
 
 
+@pytest.mark.parametrize("kind", [SpendByTier, SpendWithTierChanges, DeliveryTimes])
+def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path, kind):
+    def batch(step: int, first_position: int, status: str):
+        records = spark.range(0, 500_000, step).selectExpr(
+            f"id + {first_position} AS load_order",
+            "string(id) AS shipment_id",
+            "string(id) AS customer_id",
+            f"'{step}' AS shipping_cost",
+            "'2024-01-15' AS shipment_date",
+            f"'{status}' AS status",
+            "TIMESTAMP_NTZ '2024-01-15' AS loaded_at",
+        )
+        if kind is SpendWithTierChanges:
+            return job.combine(records, example.tier_feed(spark, [("0", "", "Gold", "2024-01-01")]))
+        return job.prepare(records)
+
+    history = [frame(spark, [], schemas.STAGED_TIERS)] if kind is SpendByTier else []
+    job = kind(spark, tmp_path, *history)
+    job.apply(batch(1, 0, "in_transit"), 0)
+    assert 10 < rows_scanned(spark, lambda: job.apply(batch(50_000, 1, "delivered"), 1)) < 25_000
+    if kind is DeliveryTimes:
+        assert job.result().where("outcome = 'delivered'").count() == 10
+    else:
+        assert_rows(job.result().groupBy().sum(), [(999_990, 500_000)])
+
+
 def test_many_batches_with_merged_folders_give_the_batch_report(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

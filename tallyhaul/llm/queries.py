@@ -2,61 +2,34 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.llm import warc
+from tallyhaul.llm.corpus import (
+    judge_quality,
+    packing_plan,
+    read_corpus,
+    read_labelled,
+    tokenizer_file,
+)
 from tallyhaul.llm.decontamination import find_overlaps, flag_contaminated
 from tallyhaul.llm.jaccard_join import near_duplicates
 from tallyhaul.llm.lm_scoring import score_texts
-from tallyhaul.llm.packing import cut_documents, pack_pieces
-from tallyhaul.llm.quality import fit_quality, score_quality
 from tallyhaul.llm.sharding import assign_shards, even_layout, shard_of
 from tallyhaul.llm.token_counts import count_tokens, read_piece_scores
 from tallyhaul.llm.top_k import quantized, top_k_inner_products
 from tallyhaul.llm.toxicity import fit_toxicity, score_toxicity
-from tallyhaul.sources.tables import table_path
 from tallyhaul.storage.scratch import scratch_folder
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
-    "pages": "page_id long, url string, html string",
-}
 SHARDS = 40
-END_ID = 2
 
 _RECORD_OVERHEAD_BYTES = 16
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that has at least the columns of ``CORPUS_SCHEMAS``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def tokenizer_file(name: str) -> str:
-    """The path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def judge_quality(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality of documents without URLs: the source is the host, the language its section."""
-    return score_quality(docs, fit_quality(labelled_docs, labels), F.col("source"), F.col("lang"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, holding a quarter of the labels out of training."""
-    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_labelled(spark, data_dir)
     scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~_is_held_out(4))))
     return scores.select("doc_id", _is_held_out(4).alias("held_out"), "score", "predicted")
 
@@ -100,8 +73,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its text and by the others of its source and language."""
-    docs = read_corpus(spark, data_dir, "documents")
-    return judge_quality(docs, docs, read_corpus(spark, data_dir, "labels"))
+    docs, labels = read_labelled(spark, data_dir)
+    return judge_quality(docs, docs, labels)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tallyhaul.llm import decontamination, queries
+from tallyhaul.llm.corpus import read_corpus
 from tallyhaul.llm.decontamination import OverlapRule, find_overlaps, flag_contaminated
 from tallyhaul.operators import skew
 from tests.awkward import frame
@@ -86,8 +87,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_leaks_of_the_sample_corpus_are_its_verbatim_passages(spark, sample_dir):
     docs, items = (
-        queries.read_corpus(spark, sample_dir, name).collect()
-        for name in ("documents", "benchmark")
+        read_corpus(spark, sample_dir, name).collect() for name in ("documents", "benchmark")
     )
     verbatim = [(doc.doc_id, any(item.text in doc.text for item in items)) for doc in docs]
     leaks = queries.benchmark_leaks(spark, sample_dir)

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from tallyhaul.llm import queries
 from tallyhaul.llm.bin_completion import best_fit_decreasing, lower_bound, pack
+from tallyhaul.llm.corpus import tokenizer_file
 from tallyhaul.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tallyhaul.llm.tokenizing import Encoder
 from tallyhaul.storage.scratch import materialize
@@ -25,12 +26,12 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashes
 
 BYTE_BPE = "byte_bpe_50k.json"
-SNIPPETS = ["a", "é", "7", ".", "'s", " ", " ", "\n", " ", "　", "語", "<|endoftext|>"]
+SNIPPETS = [*"aéíж×7.,  \n", "'s", " ", "　", "語", "<|endoftext|>"]
 
 
 @cache
 def both_tokenizers(name: str) -> tuple[Encoder, Tokenizer]:
-    definition = Path(queries.tokenizer_file(name)).read_text("utf-8")
+    definition = Path(tokenizer_file(name)).read_text("utf-8")
     return Encoder(definition), Tokenizer.from_str(definition)
 
 
@@ -79,7 +80,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     rows = [*ODD_DOCS, *((100 + n, prose(n, n)) for n in range(300))]
-    tokenizer = queries.tokenizer_file(BYTE_BPE)
+    tokenizer = tokenizer_file(BYTE_BPE)
     pieces = cut_documents(documents(spark, rows), tokenizer, end_id=2, capacity=256)
     placed = materialize(pack_pieces(with_clashes(pieces), capacity=256, group_pieces=300))
     sequences = {
@@ -100,7 +101,7 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
 
 
 def test_no_documents_give_no_pieces_and_overlong_pieces_are_refused(spark):
-    pieces = cut_documents(documents(spark, []), queries.tokenizer_file(BYTE_BPE), 2)
+    pieces = cut_documents(documents(spark, []), tokenizer_file(BYTE_BPE), 2)
     assert_rows(pack_pieces(pieces), [])
     with pytest.raises(PythonException, match="from 1 to 1024"):
         pack_pieces(spark.range(1).withColumn("length", F.lit(1025))).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhaul.llm.filtering import one_per_class, without
-from tallyhaul.llm.queries import read_corpus
+from tallyhaul.llm.corpus import read_corpus
 from tallyhaul.storage.scratch import materialize
 from tests.awkward import frame
 from tests.compare import assert_rows

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhaul.llm import queries
+from tallyhaul.llm.corpus import judge_quality, read_labelled
 from tallyhaul.llm.quality import add_site_priors, fit_quality, host_of, score_quality, section_of
 from tests.awkward import frame
 from tests.compare import assert_rows
@@ -17,10 +17,8 @@ JUDGED = "host bigint, path bigint, text_score double"
 
 
 def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, data_root):
-    docs, labels = (
-        queries.read_corpus(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels")
-    )
-    judged = queries.judge_quality(docs, docs, labels.where("doc_id % 3 > 0"))
+    docs, labels = read_labelled(spark, f"{data_root}/sf0.01")
+    judged = judge_quality(docs, docs, labels.where("doc_id % 3 > 0"))
     held_out = judged.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhaul.llm import queries
+from tallyhaul.llm.corpus import read_corpus
 from tallyhaul.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents
@@ -77,7 +78,7 @@ def test_the_sample_corpus_is_sharded_without_python(spark, sample_dir, capsys):
     shards = queries.document_shards(spark, sample_dir)
     shards.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    docs = queries.read_corpus(spark, sample_dir, "documents").collect()
+    docs = read_corpus(spark, sample_dir, "documents").collect()
     digests = [(d.doc_id, len(d.text.encode()) + 16, zlib.crc32(d.text.encode())) for d in docs]
     assert_rows(shards.select("doc_id", "size", "text_crc32"), digests)
     assert_gapless(shards.where("shard < 40 AND grown_shard IN (shard, 40)").collect())

@@ -7,7 +7,8 @@ import re
 import pytest
 from tokenizers.models import Unigram
 
-from tallyhaul.llm import queries
+from tallyhaul.llm.__main__ import main
+from tallyhaul.llm.corpus import read_corpus, tokenizer_file
 from tallyhaul.llm.token_counts import WORD_START, PrefixTrie, count_tokens, read_piece_scores
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents
@@ -15,7 +16,7 @@ from tests.llm.corpus import ODD_DOCS, documents
 
 @pytest.fixture(scope="module")
 def piece_scores() -> dict[str, float]:
-    return read_piece_scores(queries.tokenizer_file("piece_bpe_32k.model"))
+    return read_piece_scores(tokenizer_file("piece_bpe_32k.model"))
 
 
 def tokenized_counts(rows, piece_scores) -> list[tuple]:
@@ -40,9 +41,10 @@ def test_a_shared_prefix_is_worked_out_once():
     assert len(trie) == len("walked") + 1
 
 
-def test_the_sample_corpus_has_the_counts_of_the_tokenizer(spark, sample_dir, piece_scores):
-    rows = queries.read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert_rows(queries.token_counts(spark, sample_dir), tokenized_counts(rows, piece_scores))
+def test_the_command_counts_as_the_tokenizer_does(spark, sample_dir, tmp_path, piece_scores):
+    main(["token_counts", "--data", sample_dir, "--output", f"{tmp_path}/counts"])
+    rows = read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts"), tokenized_counts(rows, piece_scores))
 
 
 def test_odd_rows_are_counted_alike_when_the_trie_starts_anew(spark, piece_scores):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhaul.llm import queries
+from tallyhaul.llm.corpus import read_corpus
 from tallyhaul.llm.factorization import FactorizationMachine
 from tallyhaul.llm.labelled import labelled_sample
 from tallyhaul.llm.toxicity import fit_toxicity, score_toxicity
@@ -52,7 +53,7 @@ def test_a_new_form_of_an_insult_counts_at_the_end_of_a_long_text(spark):
 
 def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, data_root):
     scores = queries.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out")
-    labels = queries.read_corpus(spark, f"{data_root}/sf0.1", "labels")
+    labels = read_corpus(spark, f"{data_root}/sf0.1", "labels")
     flagged = dict(scores.join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 

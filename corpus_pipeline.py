@@ -11,24 +11,27 @@ empty, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul.llm.corpus import judge_quality, packing_plan, read_corpus, read_labelled
 from tallyhaul.llm.decontamination import find_overlaps
 from tallyhaul.llm.filtering import one_per_class, without
 from tallyhaul.llm.jaccard_join import near_duplicates
-from tallyhaul.llm.queries import judge_quality, packing_plan, read_corpus
 from tallyhaul.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhaul.session import build_session
 from tallyhaul.storage.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least as likely to be good as bad."""
-    return without(docs, judge_quality(docs, *_labelled(spark, sf_dir)).where("NOT keep"))
+    return without(docs, judge_quality(docs, *read_labelled(spark, sf_dir)).where("NOT keep"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is below 0.3."""
-    model = fit_toxicity(*_labelled(spark, sf_dir))
+    model = fit_toxicity(*read_labelled(spark, sf_dir))
     return without(docs, score_toxicity(docs, model).where("predicted = 1"))
 
 
@@ -64,5 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _labelled(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
-    return [read_corpus(spark, sf_dir, name) for name in ("documents", "labels")]
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.skew import narrow_side
-from tallyhaul.storage.scratch import materialize
+from tallyhaul.storage.scratch import materialize, materialize_measured
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
@@ -15,16 +15,19 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most_rows: int) -> Data
     ``labels`` has two columns, the id and the label. Null ids and labels other than 0 and 1 are
     ignored. A repeated id counts once, with its highest label and its last text in sort order.
     """
-    id_col, label_col = (F.col(name) for name in ("doc_id", "label"))
-    known = (
+    known, counts = materialize_measured(
         labels.toDF("doc_id", "label")
-        .select(id_col.cast("long"), label_col.cast("int"))
-        .where(label_col.isin(0, 1))
+        .selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
+        .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id")
+        .join(texts.select("doc_id").distinct(), "doc_id"),
+        labelled=F.count("*"),
     )
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    # Only hashes that could be among the lowest go on to the one task that picks them.
+    share = min((2 * most_rows + 100) / max(counts["labelled"], 1), 1.0)
+    draw = F.xxhash64("doc_id")
+    chosen = known.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw, "doc_id").limit(most_rows)
     return materialize(
         texts.join(narrow_side(chosen, most_rows), "doc_id")
         .groupBy("doc_id", "label")

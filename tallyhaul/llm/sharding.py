@@ -76,21 +76,24 @@ def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     return F.coalesce(found, F.lit(filled[0].number))
 
 
-def assign_shards(rows: DataFrame, layout: Sequence[Shard], key_col: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, layout: Sequence[Shard], id_col: str = "doc_id", key_col: str | None = None
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Slots follow a hash of the key, so a shard is shuffled in the same way on any cluster. A shard
-    is numbered by many tasks: each takes a range of hashes and adds the size of the earlier ones.
+    The id decides the shard, or ``key_col`` for rows that must stay together. Slots follow a hash
+    of the id, so a shard is shuffled in the same way on any cluster. Even that of a hot key is
+    numbered by many tasks: each takes a range of hashes and adds the size of the earlier ones.
 
-    Rows with equal or null keys share a shard and get neighbouring slots. Columns that are already
+    Rows with equal or null ids share a shard and get neighbouring slots. Columns that are already
     called ``shard`` or ``slot`` are replaced, and all others are kept as they are.
     """
     blocks = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
     block_bits = math.ceil(blocks / len(layout)).bit_length()
-    order = F.xxhash64(F.lit("slot"), key_col)
+    order = F.xxhash64(F.lit("slot"), id_col)
     placed = rows.select(
         F.struct("*").alias("row"),
-        shard_of(F.col(key_col), layout).alias("shard"),
+        shard_of(F.col(key_col or id_col), layout).alias("shard"),
         F.shiftright(order, 64 - block_bits).alias("block"),
         order.alias("order"),
     )

@@ -63,6 +63,17 @@ def test_slots_do_not_depend_on_how_the_work_is_divided(spark):
     assert_rows(assign_shards(wide.range(0, 2_000, 1, 3), even_layout(5), "id"), assigned)
 
 
+def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3_000).withColumn("site", F.expr("if(id % 3 = 0, 0, id)"))
+    assigned = assign_shards(rows, even_layout(4, 2, 1, 2), "id", key_col="site")
+    found = assigned.withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in found if row.site == 0]
+    assert_gapless(found)
+    assert len({row.shard for row in hot}) == 1 and len({row.task for row in hot}) > 4
+
+
 def test_odd_rows_keep_their_columns_and_are_written_by_shard(spark, tmp_path):
     docs = documents(spark, ODD_DOCS)
     assigned = assign_shards(docs.withColumn("slot", F.lit("old")), even_layout(3))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhaul.llm.ragged import as_bytes, flat, from_bytes
+from tallyhaul.llm.ragged import as_bytes, from_bytes
 from tallyhaul.llm.words import Words, python_strings
 
 _MOST_REMEMBERED_WORDS = 500_000
-_STRINGS_AT_ONCE = 2_000
+# A run of Latin or Cyrillic letters, which the byte-level pattern leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+")
+# Byte-level vocabularies spell the bytes that cannot be printed with the characters from U+0100 on.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_SPELLING = {byte: byte for byte in range(256)} | {b: 256 + n for n, b in enumerate(_UNPRINTABLE)}
 
 
 class Encoder:
@@ -20,51 +27,70 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text among them."""
-        if not self._never_merges_words():
-            return self._encode_each(python_strings(texts))
+        if not self._is_byte_level():
+            return _unpacked(list(map(self._encode_text, python_strings(texts))))
         if len(self._remembered) > _MOST_REMEMBERED_WORDS:
             self._remembered.clear()
-        words = Words.of(_cut_before_spaces(texts))
-        vocabulary = python_strings(words.vocabulary)
-        new = [word for word in vocabulary if word not in self._remembered]
-        self._remembered.update(zip(new, python_strings(as_bytes(*self._encode_each(new)))))
-        encoded = pa.array(list(map(self._remembered.get, vocabulary)), pa.large_binary())
-        return words.expand(*from_bytes(encoded, np.uint32))
-
-    def _never_merges_words(self) -> bool:
-        """The byte-level pattern ends a token wherever a space follows a visible character."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        words, recall = Words.of(_cut_between_tokens(texts)), self._remembered.get
+        encoded = [recall(word) or self._learn(word) for word in python_strings(words.vocabulary)]
+        return words.expand(*_unpacked(encoded))
+
+    def _is_byte_level(self) -> bool:
+        """Whether the tokenizer splits by the byte-level pattern and by nothing else in a word."""
+        splitter = self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(" " in token.content or token.rstrip for token in added.values())
+            and not any(token.lstrip or token.rstrip for token in added)
+            and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
         )
 
-    def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        id_lists, parts = pa.list_(pa.uint32()), []
-        for start in range(0, len(strings), _STRINGS_AT_ONCE):
-            some = strings[start : start + _STRINGS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
-        ids, offsets = flat(pa.chunked_array(parts, id_lists))
-        return ids.to_numpy(), offsets
+    def _learn(self, word: str) -> bytes:
+        """Splitting takes the tokenizer longer than merging, so a plain word is only merged."""
+        if _PLAIN_WORD.fullmatch(word):
+            tokens = self._merge(word.encode().decode("latin-1").translate(_SPELLING))
+            packed = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            packed = self._encode_text(word)
+        self._remembered[word] = packed
+        return packed
+
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _unpacked(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return from_bytes(pa.array(encoded, pa.large_binary()), np.uint32)
 
 
-def _cut_before_spaces(texts: pa.Array) -> pa.Array:
-    """Each text as a list of parts, cut before every space that surely follows no white space."""
+def _cut_between_tokens(texts: pa.Array) -> pa.Array:
+    """Each text as a list of parts, cut where the byte-level pattern is sure to end a token.
+
+    That is before white space that follows none, and before punctuation that follows a letter.
+    """
     content, offsets = from_bytes(texts, np.uint8)
-    spaces = np.flatnonzero(content[2:] == ord(" ")) + 2
+    is_cut = np.zeros(len(content) + 1, bool)
+    spaces = _positions(content, " \n")
     last, lead = content[spaces - 1], content[spaces - 2]
     # Neither visible ASCII nor the two-byte characters from U+00C0 on hold any white space.
-    after_word = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
+    is_cut[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    marks = _positions(content, ".,")
+    is_cut[marks] = (content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     parts = as_bytes(content, cuts).view(pa.string())
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), parts)
+
+
+def _positions(content: np.ndarray, characters: str) -> np.ndarray:
+    """Where the ASCII ``characters`` stand with at least two bytes before them."""
+    found = np.logical_or.reduce([content[2:] == ord(character) for character in characters])
+    return np.flatnonzero(found) + 2

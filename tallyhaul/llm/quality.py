@@ -6,7 +6,7 @@ the document's path, shrunk towards that of its host, which is shrunk towards th
 hard each level shrinks is estimated from how much hosts, and paths within hosts, really differ.
 
 Sites are summed up by grouped aggregation over all documents, so a host of any size leaves each
-task as one row per path. Only the labelled sample and one row of moments reach the driver.
+task as one row per path. Only the signals of the labelled sample and a few sums are collected.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ several forms. Each term has a weight and a vector of factors. Two terms in one
 of their vectors, by which an insult beside the mention of a group can count for more than both do
 alone.
 
-Spark counts the terms of a bounded labelled sample and picks those that get parameters. The driver
-sees one bit per picked term and sampled row. Scoring is one pass over whole texts with no shuffle.
+Spark counts the terms of a bounded labelled sample and picks those that get parameters. The fit
+collects one bit per picked term and sampled row. Scoring is one pass over whole texts, unshuffled.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ class Check:
 
     name: str
     violations: Column
+    needs_shuffle: bool = False
 
 
 def holds(name: str, condition: Column) -> Check:
@@ -48,7 +49,7 @@ def max_lengths(limits: Mapping[str, int]) -> Check:
 def unique(*columns: str) -> Check:
     """Every row beyond the first of a key is a violation. Keys that hold a null are exempt."""
     complete = _all_present(columns)
-    return Check("unique", F.count_if(complete) - F.count_distinct(*columns))
+    return Check("unique", F.count_if(complete) - F.count_distinct(*columns), needs_shuffle=True)
 
 
 def measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -62,11 +63,17 @@ def measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def require(rows: DataFrame, checks: Sequence[Check], table_name: str) -> None:
-    """Raise ``CheckFailed`` unless the rows pass every check."""
-    if not checks:
-        return
-    counts = _violation_counts(rows, checks).first()
+def while_writing(checks: Sequence[Check]) -> dict[str, Column]:
+    """The violations that can be counted as the rows are written, which saves reading them back."""
+    return {check.name: check.violations for check in checks if not check.needs_shuffle}
+
+
+def require(
+    rows: DataFrame, checks: Sequence[Check], table_name: str, **counted: int | None
+) -> None:
+    """Raise ``CheckFailed`` unless the rows pass every check. Some may be ``counted`` already."""
+    remaining = [check for check in checks if check.name not in counted]
+    counts = counted | (_violation_counts(rows, remaining).first().asDict() if remaining else {})
     failures = [f"{c.name} ({counts[c.name]} rows)" for c in checks if counts[c.name]]
     if failures:
         raise CheckFailed(f"{table_name} failed its checks: {', '.join(failures)}", rows)

@@ -12,7 +12,7 @@ from tallyhaul.audit.names import LOAD_ANALYTICS, TRANSFORM
 from tallyhaul.audit.trail import StageCounts
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import timestamp_literal, utc_now
-from tallyhaul.operators.checks import CheckFailed
+from tallyhaul.operators.checks import CheckFailed, while_writing
 from tallyhaul.plans.warehouse import Run
 from tallyhaul.shipping.constraints import enriched_checks, report_checks
 from tallyhaul.shipping.spend import enrich, report_of_enriched
@@ -36,10 +36,12 @@ def enrich_shipments(run: Run) -> None:
             raise CheckFailed("There are no shipments to enrich")
         if no_history:
             raise CheckFailed("There is no tier history to enrich shipments with")
-        draft = warehouse.enriched.draft(enriched, unknown=F.count_if(F.col("tier") == UNKNOWN))
+        checks, without_tier = enriched_checks(counts.rows_read), F.col("tier") == UNKNOWN
+        metrics = {**while_writing(checks), "unknown": F.count_if(without_tier)}
+        draft = warehouse.enriched.draft(enriched, **metrics)
         if unknown := draft.metrics["unknown"]:
             logger.warning("%d shipments have no tier in force and count as %s", unknown, UNKNOWN)
-        run.publish(warehouse.enriched, draft, enriched_checks(counts.rows_read), inputs=inputs)
+        run.publish(warehouse.enriched, draft, checks, inputs=inputs)
         counts.rows_written = draft.row_count
 
 
@@ -67,10 +69,12 @@ def _staged_versions(run: Run) -> list[int]:
 
 
 def _draft_report(run: Run, enriched: DataFrame, counts: StageCounts) -> Draft:
-    counts.rows_read, counts.rows_rejected = enriched.count(), 0
+    def count_input() -> None:
+        counts.rows_read, counts.rows_rejected = enriched.count(), 0
+
     stamped = report_of_enriched(enriched).withColumn("calculated_at", timestamp_literal(utc_now()))
     try:
-        return run.warehouse.report.draft(stamped)
+        return side_by_side(run.spark, lambda: run.warehouse.report.draft(stamped), count_input)[0]
     except SparkRuntimeException as error:
         # A total that does not fit its column is the one check made while the rows are computed.
         if error.getCondition() != "USER_RAISED_EXCEPTION":

@@ -14,7 +14,7 @@ from tallyhaul.audit.names import EXTRACT_SHIPMENTS
 from tallyhaul.audit.trail import StageCounts
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import utc_now
-from tallyhaul.operators.checks import CheckFailed
+from tallyhaul.operators.checks import CheckFailed, while_writing
 from tallyhaul.plans.warehouse import Run, Source, opened
 from tallyhaul.shipping.constraints import shipment_checks, steady_volume
 from tallyhaul.shipping.shipments import clean_shipments, rejected_shipments
@@ -87,17 +87,16 @@ def _read_pages(run: Run, responses: DataFrame, counts: StageCounts, strict: boo
 
 
 def _load_records(run: Run, records: DataFrame, counts: StageCounts) -> None:
-    table, loaded_at = run.warehouse.shipments, utc_now()
+    table, checks, loaded_at = run.warehouse.shipments, shipment_checks(), utc_now()
     raw = run.warehouse.raw_shipments.record(run.id, records, loaded_at)
     counts.rows_read = raw.row_count
     counts.rows_rejected, draft = side_by_side(
         run.spark,
         lambda: quarantine(run, raw.rows, loaded_at),
-        lambda: table.draft(clean_shipments(raw.rows)),
+        lambda: table.draft(clean_shipments(raw.rows), **while_writing(checks)),
     )
     if not draft.row_count:
         raise CheckFailed("No valid shipments remain after validation", draft.rows)
-    checks = shipment_checks()
     if run.settings.halt_on_volume_drop:
         checks.append(steady_volume(table.read().count()))
     run.publish(table, draft, checks)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhaul.audit.names import EXTRACT_TIERS
 from tallyhaul.audit.trail import StageCounts
 from tallyhaul.functions.periods import utc_now
-from tallyhaul.operators.checks import CheckFailed
+from tallyhaul.operators.checks import CheckFailed, while_writing
 from tallyhaul.operators.rules import rejected_rows
 from tallyhaul.operators.temporal import validity_intervals
 from tallyhaul.plans.warehouse import Run, Source, opened
@@ -91,9 +91,9 @@ def _record(
 
 
 def _publish(run: Run, history: DataFrame, counts: StageCounts) -> None:
-    table = run.warehouse.tiers
-    draft = table.draft(with_end_dates(history))
+    table, checks = run.warehouse.tiers, tier_checks()
+    draft = table.draft(with_end_dates(history), **while_writing(checks))
     if not draft.row_count:
         raise CheckFailed("No tier file was accepted", draft.rows)
-    run.publish(table, draft, tier_checks())
+    run.publish(table, draft, checks)
     counts.rows_written = draft.row_count

@@ -114,5 +114,5 @@ class Run:
     def publish(self, table: Snapshot, draft: Draft, checks: Sequence[Check], **notes: Any) -> None:
         """Show a draft to readers if it passes its checks; otherwise raise ``CheckFailed``."""
         enforced = [check for check in checks if check.name not in self.settings.waived_checks]
-        require(draft.rows, enforced, table.path)
+        require(draft.rows, enforced, table.path, **draft.metrics)
         table.commit(draft, run_id=self.id, **notes)

@@ -6,10 +6,12 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
-from uuid import uuid4
 
 import duckdb
+import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhaul.concurrency import side_by_side
 from tallyhaul.sources.tables import TABLE_SCHEMAS, table_path
@@ -36,19 +38,15 @@ def in_every_case(cases: Sequence[Case], check: Callable[[SparkSession, str], No
     side_by_side(cases[0].spark, *(partial(run, case) for case in cases))
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that all jobs of an action read from files, by Spark's own task metrics."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+def counting(rows: DataFrame, scanned: Accumulator) -> DataFrame:
+    """The same rows, which add to ``scanned`` each time that a job takes them from their files."""
+
+    @F.pandas_udf("boolean")
+    def count(values: pd.Series) -> pd.Series:
+        scanned.add(len(values))
+        return pd.Series(True, values.index)
+
+    return rows.where(count(rows.columns[0]))
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyhaul import schemas
 from tallyhaul.operators.checks import CheckFailed
@@ -17,7 +18,7 @@ from tallyhaul.plans.warehouse import Run, Warehouse
 from tallyhaul.shipping.shipments import clean_shipments
 from tests import example
 from tests.awkward import frame
-from tests.compare import assert_rows, rows_scanned
+from tests.compare import assert_rows, counting
 
 
 @pytest.fixture
@@ -80,23 +81,19 @@ def test_shipments_enriched_before_a_merge_are_not_published(spark, warehouse):
 
 
 def test_an_incremental_run_scans_its_source_once_and_skips_old_partitions(spark, tmp_path):
-    def arrive(day: int, count: int) -> None:
+    def arrive(day: int) -> DataFrame:
         moment = example.NOON + timedelta(days=day)
-        rows = frame(spark, [(0, *record("P1", "1"), moment)] * count, schemas.SHIPMENT_FEED)
+        rows = frame(spark, [(0, *record("P1", "1"), moment)] * 10, schemas.SHIPMENT_FEED)
         rows.write.parquet(f"{tmp_path}/source/arrived={moment.date()}")
-
-    def rows_read(**options) -> int:
-        source = spark.read.parquet(f"{tmp_path}/source")
-        return rows_scanned(spark, lambda: extract.run(source, **options))
-
-    extract = IncrementalExtract(spark, str(tmp_path / "state"))
-    arrive(0, 5_000)
-    rows_read()
-    arrive(1, 10)
-    assert 10 <= rows_read() < 5_100
-    arrive(2, 10)
-    assert rows_read(arrival_date="arrived") < 100
-    assert_rows(extract.history([2, 3]).select("rows_read"), [(10,), (10,)])
+        return spark.read.schema(schemas.SHIPMENT_FEED).parquet(f"{tmp_path}/source")
+
+    extract, scanned = IncrementalExtract(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    extract.run(counting(arrive(0), scanned))
+    assert scanned.value == 10
+    # An old day is corrupted on purpose, so any attempt to read it fails.
+    (tmp_path / "source/arrived=2020-01-01").mkdir()
+    (tmp_path / "source/arrived=2020-01-01/old.parquet").write_text("not Parquet")
+    assert extract.run(arrive(1), arrival_date="arrived").rows_read == 10
 
 
 def test_recovered_records_replace_only_older_data(spark, warehouse):

@@ -17,13 +17,14 @@ from tallyhaul.session import shuffle_partitions
 from tallyhaul.shipping.expected_sql import SPEND_BY_TIER_MONTH
 from tallyhaul.sources.tables import TABLE_SCHEMAS, read_table
 from tallyhaul.storage import folded
+from tallyhaul.storage.snapshot import Snapshot
 from tallyhaul.streaming.intake import PageIntake, RejectionRates, ShipmentIngest
 from tallyhaul.streaming.job import advance, read_landing
 from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
 from tallyhaul.streaming.spend import SpendByTier, SpendWithTierChanges
 from tests import example
 from tests.awkward import arrow_table, frame
-from tests.compare import assert_matches_sql, assert_rows, rows_scanned
+from tests.compare import assert_matches_sql, assert_rows, counting
 from tests.example import NOON
 
 
@@ -155,7 +156,7 @@ def test_late_events_withdraw_alerts_and_time_raises_new_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", [SpendByTier, SpendWithTierChanges, DeliveryTimes])
-def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path, kind):
+def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path, monkeypatch, kind):
     def batch(step: int, first_position: int, status: str):
         records = spark.range(0, 500_000, step).selectExpr(
             f"id + {first_position} AS load_order",
@@ -173,7 +174,11 @@ def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path, kind):
     history = [frame(spark, [], schemas.STAGED_TIERS)] if kind is SpendByTier else []
     job = kind(spark, tmp_path, *history)
     job.apply(batch(1, 0, "in_transit"), 0)
-    assert 10 < rows_scanned(spark, lambda: job.apply(batch(50_000, 1, "delivered"), 1)) < 25_000
+    scanned, read = spark.sparkContext.accumulator(0), Snapshot.read_folders
+    monkeypatch.setattr(Snapshot, "read_folders", lambda *given: counting(read(*given), scanned))
+    job.apply(batch(50_000, 1, "delivered"), 1)
+    monkeypatch.undo()
+    assert 1_000 < scanned.value < 25_000
     if kind is DeliveryTimes:
         assert job.result().where("outcome = 'delivered'").count() == 10
     else:

@@ -29,7 +29,8 @@ from tallyhaul.llm.words import ids_and_texts, text_chunks
 from tallyhaul.operators.skew import lookup_join
 from tallyhaul.storage.scratch import materialize
 
-_KNOT_QUANTILES = (0.01, 0.05, 0.15, 0.5, 0.85, 0.95, 0.99)
+_KNOTS, _KNOT_RANGE = 9, (0.01, 0.99)
+_WORDLESS_LOGIT = -50.0
 _RIDGE = 0.3
 _NEWTON_STEPS = 20
 # A parent's rate weighs as much as this many documents of its child, at least and at most.
@@ -46,7 +47,8 @@ class QualityModel:
 
     def logits(self, signals: np.ndarray) -> np.ndarray:
         """The log-odds of being good, for texts drawn like the labelled sample."""
-        return _ramps(signals, self.knots) @ self.weights
+        has_words = signals[:, SIGNALS.index("distinct_words")] > 0
+        return np.where(has_words, _ramps(signals, self.knots) @ self.weights, _WORDLESS_LOGIT)
 
 
 def host_of(url: Column) -> Column:
@@ -70,7 +72,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn the document classifier from at most ``max_training_rows`` labelled documents.
 
-    Null labels are ignored. Without any label there is no evidence, and every text scores 0.5.
+    Null labels are ignored. Without any label, every text with words scores 0.5 and is kept.
     """
     texts = ids_and_texts(docs, id_col, text_col)
     sample = labelled_sample(texts, labels.select(id_col, label_col), max_training_rows)
@@ -79,7 +81,8 @@ def fit_quality(
     if not len(table):
         return QualityModel([], np.zeros(1), 0.0)
     signals, good = np.column_stack([table[name] for name in SIGNALS]), table["label"].to_numpy()
-    knots = [np.unique(np.quantile(signal, _KNOT_QUANTILES)) for signal in signals.T]
+    ranges = np.quantile(signals, _KNOT_RANGE, axis=0).T
+    knots = [np.unique(np.linspace(low, high, _KNOTS)) for low, high in ranges]
     weights = _logistic_weights(_ramps(signals, knots), good)
     return QualityModel(knots, weights, math.log((good.sum() + 1) / ((1 - good).sum() + 1)))
 
@@ -100,8 +103,8 @@ def score_quality(
     ``path_prior``; the posterior ``score``; and ``keep``, true from ``threshold`` on. The priors
     leave the document itself out, so its evidence counts once and a lone page gets the corpus's.
 
-    Every input row gives one row, also if it is repeated or has a null id. A null text is empty and
-    is judged like any other. A null host or path is one site more. Other columns are not read.
+    Every input row gives one row, also if it is repeated or has a null id. A text that is null or has
+    no words scores 0. A null host or path is one site more. Other columns are not read.
     """
     host, path = host.cast("string"), path.cast("string")
     site = F.xxhash64(host).alias("host"), F.xxhash64(host, F.lit("/"), path).alias("path")
@@ -109,7 +112,7 @@ def score_quality(
     schema = "doc_id long, host long, path long, logit double"
     judged = texts.mapInArrow(partial(_classify, model), schema)
     with_priors = add_site_priors(materialize(judged.withColumn("text_score", _sigmoid("logit"))))
-    prior = F.col("path_prior")
+    prior = F.col("path_prior") if model.knots else F.lit(0.5)
     evidence = F.col("logit") - model.sample_logit
     return (
         with_priors.withColumn("posterior", evidence + F.log(prior / (1 - prior)))

@@ -74,5 +74,6 @@ def test_odd_rows_and_labels_give_one_probability_for_each_row(spark, labels):
     site = F.when(F.col("doc_id") > 3, "a.test"), F.lit(None)
     scores = score_quality(docs, model, *site).collect()
     assert len(scores) == len(ODD_DOCS) and all(0 <= row.score <= 1 for row in scores)
-    assert labels or all(row.score == 0.5 and row.keep for row in scores)
+    assert sorted(row.doc_id for row in scores if row.score == 0) == [1, 2, 3]
+    assert labels or all(row.keep for row in scores if row.score)
     assert_rows(score_quality(documents(spark, []), model, *site), [])

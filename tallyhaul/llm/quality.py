@@ -103,8 +103,8 @@ def score_quality(
     ``path_prior``; the posterior ``score``; and ``keep``, true from ``threshold`` on. The priors
     leave the document itself out, so its evidence counts once and a lone page gets the corpus's.
 
-    Every input row gives one row, also if it is repeated or has a null id. A text that is null or has
-    no words scores 0. A null host or path is one site more. Other columns are not read.
+    Every input row gives one row, also if it is repeated or has a null id. A text that is null or
+    has no words scores 0. A null host or path is one site more. Other columns are not read.
     """
     host, path = host.cast("string"), path.cast("string")
     site = F.xxhash64(host).alias("host"), F.xxhash64(host, F.lit("/"), path).alias("path")

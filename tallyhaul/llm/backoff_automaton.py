@@ -62,28 +62,29 @@ class BackoffAutomaton:
     def __init__(
         self, levels: Sequence[NGrams], counts: Sequence[np.ndarray], shares: int, novelty: float
     ) -> None:
-        """``shares`` is N + V + 1. The first arcs are the root's, in the order of the words."""
+        """``shares`` is N + V + 1. Arcs are sorted by state and word, so the root's come first."""
         self._order, self._words = len(levels), len(counts[0])
         start = _ROOT + 1 + END if self._order > 1 else _ROOT
         failures, failure_weights = [np.array([_ROOT])], [np.zeros(1)]
         labels, weights, targets = [], [], []
-        states = reached = np.array([_ROOT])
+        states = reached = np.array([_ROOT], np.int32)
         chance, seen, kept_back = np.ones(1), np.array([shares - 1]), np.ones(1)
         for length, (level, count) in enumerate(zip(levels, counts), 1):
             backed_off = kept_back[level.context] * chance[level.shorter]
             chance = (count + backed_off) / (seen + kept_back)[level.context]
-            arcs = np.flatnonzero(count) if length > 1 else slice(None)
-            labels.append(states[level.context[arcs]] * self._words + level.word[arcs])
+            arcs = np.flatnonzero(count) if length > 1 else np.arange(len(count))
+            arcs = arcs[np.argsort(self._label(level.context[arcs], level.word[arcs]))]
+            labels.append(self._label(states[level.context[arcs]], level.word[arcs]))
             weights.append(np.log10(chance[arcs]))
             reached = reached[level.shorter]
             if length < self._order:
                 seen, kept_back = count, novelty * np.sqrt(count + 1)
                 failures.append(states[level.shorter])
                 failure_weights.append(np.log10(kept_back / (seen + kept_back)))
-                states = sum(map(len, failures[:-1])) + np.arange(len(count))
+                states = sum(map(len, failures[:-1])) + np.arange(len(count), dtype=np.int32)
                 reached = np.where(count > 0, states, reached)
             targets.append(np.where(level.word[arcs] == END, start, reached[arcs]))
-        self._arcs = pd.Index(np.concatenate(labels))
+        self._labels = np.concatenate(labels)
         self._weights, self._targets = np.concatenate(weights), np.concatenate(targets)
         self._failures = np.concatenate(failures)
         self._failure_weights = np.concatenate(failure_weights)
@@ -99,21 +100,27 @@ class BackoffAutomaton:
         that advance in step, each of which first reads that many tokens to find its state.
         """
         lead, lanes = self._order - 1, -(-len(tokens) // _LANE_TOKENS)
-        stream = np.full(lead + lanes * _LANE_TOKENS, END)
+        stream = np.full(lead + lanes * _LANE_TOKENS, END, np.int32)
         stream[lead : lead + len(tokens)] = tokens
-        states, weights = np.full(lanes, _ROOT), np.empty((lead + _LANE_TOKENS, lanes))
-        for step in range(len(weights)):
-            states, weights[step] = self._advance(states, stream[step::_LANE_TOKENS][:lanes])
-        return weights[lead:].T.ravel()[: len(tokens)]
+        states, weights = np.full(lanes, _ROOT), np.empty((lanes, _LANE_TOKENS))
+        for step in range(lead + _LANE_TOKENS):
+            words = stream[step::_LANE_TOKENS][:lanes]
+            states, weights[:, max(step - lead, 0)] = self._advance(states, words)
+        return weights.ravel()[: len(tokens)]
+
+    def _label(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return states.astype(np.int64) * self._words + words
 
     def _advance(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Follow failure arcs until a state has an arc for the word, and then take that arc."""
         arcs, paid = words.copy(), np.zeros(len(words))
         lanes = np.flatnonzero(states != _ROOT)
         while len(lanes):
-            found = self._arcs.get_indexer(states[lanes] * self._words + words[lanes])
-            arcs[lanes[found >= 0]] = found[found >= 0]
-            lanes = lanes[found < 0]
+            wanted = self._label(states[lanes], words[lanes])
+            nearest = np.searchsorted(self._labels, wanted, "right") - 1
+            exists = self._labels[nearest] == wanted
+            arcs[lanes[exists]] = nearest[exists]
+            lanes = lanes[~exists]
             paid[lanes] += self._failure_weights[states[lanes]]
             states[lanes] = self._failures[states[lanes]]
             lanes = lanes[states[lanes] != _ROOT]

@@ -125,6 +125,8 @@ def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "train_tokens": [int((words.lengths + 1)[trains].sum())],
             }
         )
+    # The worker goes on to tasks whose NumPy arrays cannot reuse what Arrow's allocator holds.
+    pa.default_memory_pool().release_unused()
 
 
 class _Block:

@@ -152,8 +152,9 @@ def file_records(files: DataFrame) -> DataFrame:
     return materialize(trim_tiers(parse_csv_documents(files, TIER_FIELDS)))
 
 
-def judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``file_verdicts`` that files with these ``file_records`` would get, without a load."""
+def judge_files(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """The ``file_verdicts`` that CSV files would get. Pass their ``file_records`` if known."""
+    records = file_records(files) if records is None else records
     rejections = rejected_rows(classify_trimmed(records, within=["file_id"]))
     return file_verdicts(files, records, rejections)
 

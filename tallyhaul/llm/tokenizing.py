@@ -1,4 +1,4 @@
-"""Token ids of a ``tokenizers`` vocabulary, with each distinct word encoded once per task."""
+"""Token ids of a ``tokenizers`` vocabulary, with each common word encoded once per task."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tallyhaul.llm.ragged import as_bytes, from_bytes
 from tallyhaul.llm.words import Words, python_strings
 
-_MOST_REMEMBERED_WORDS = 500_000
+# Words that first appear after so many others are too rare to be worth their memory.
+_MOST_REMEMBERED_WORDS = 250_000
 # A run of Latin or Cyrillic letters, which the byte-level pattern leaves in one piece.
 _PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+")
 # Byte-level vocabularies spell the bytes that cannot be printed with the characters from U+0100 on.
@@ -34,8 +35,6 @@ class Encoder:
         """The ids of all texts, and the offset of each text among them."""
         if not self._is_byte_level():
             return _unpacked(list(map(self._encode_text, python_strings(texts))))
-        if len(self._remembered) > _MOST_REMEMBERED_WORDS:
-            self._remembered.clear()
         words, recall = Words.of(_cut_between_tokens(texts)), self._remembered.get
         encoded = [recall(word) or self._learn(word) for word in python_strings(words.vocabulary)]
         return words.expand(*_unpacked(encoded))
@@ -60,7 +59,8 @@ class Encoder:
             packed = array("I", [token.id for token in tokens]).tobytes()
         else:
             packed = self._encode_text(word)
-        self._remembered[word] = packed
+        if len(self._remembered) < _MOST_REMEMBERED_WORDS:
+            self._remembered[word] = packed
         return packed
 
     def _encode_text(self, text: str) -> bytes:

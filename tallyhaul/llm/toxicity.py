@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhaul.llm.factorization import FactorizationMachine, sigmoid
 from tallyhaul.llm.labelled import labelled_sample
 from tallyhaul.llm.ragged import as_bytes, from_bytes, offsets_of, owners_of
-from tallyhaul.llm.words import Words, hash_strings, ids_and_texts, text_chunks
+from tallyhaul.llm.words import CHUNK_BYTES, Words, hash_strings, ids_and_texts, text_chunks
 from tallyhaul.storage.scratch import materialize
 
 THRESHOLD = 0.3
@@ -147,7 +147,8 @@ def _find_terms(
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    # With all its terms, a word takes several times the usual memory.
+    for chunk in text_chunks(batches, CHUNK_BYTES // 3):
         hashes, text, term = _find_terms(chunk["text"])
         is_toxic = chunk["label"].to_numpy()[text] == 1
         docs, toxic = (np.bincount(of, minlength=len(hashes)) for of in (term, term[is_toxic]))

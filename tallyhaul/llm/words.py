@@ -35,10 +35,14 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) ->
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``limit`` bytes of ``text``, which bounds a task's memory."""
+    """Runs of whole rows with about ``limit`` bytes of ``text``, which bounds a task's memory.
+
+    What Arrow has freed is handed back after each, since NumPy and Python could not reuse it.
+    """
     for batch in batches:
         for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
@@ -91,8 +95,8 @@ class Words:
 
     def expand(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Given a list for each vocabulary entry, join the lists of each text's words."""
-        lengths = np.diff(offsets)[self.codes]
-        return values[ranges(offsets[self.codes], lengths)], offsets_of(lengths)[self.offsets]
+        by_word = pa.LargeListArray.from_arrays(offsets, values).take(self.codes)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[self.offsets]
 
 
 def python_strings(strings: pa.Array) -> list[str]:

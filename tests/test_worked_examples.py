@@ -85,6 +85,21 @@ def test_duplicate_tier_keys_count_only_sound_records(query):
     )
 
 
+def test_tier_rejections_are_listed_in_source_order_with_their_first_fault(query):
+    feed = [
+        (9, "ada", None, "Gold", " 2024-01-01"),
+        (7, " ", None, "Iron", None),
+        (3, "ada", None, "Silver", "2024-01-01"),
+        (2, "ada", None, "Gold", "2024-02-30"),
+    ]
+    report = query("tier_rejection_report", tier_feed=feed).collect()
+    assert [row.error_message for row in report] == [
+        "Row 2: invalid tier_updated_date '2024-02-30'",
+        "Row 7: missing customer_id",
+        "Duplicate same-day history rows for customer_id 'ada' on 2024-01-01",
+    ]
+
+
 def test_suspect_pages_are_lost_or_miscounted(query):
     responses = [
         (1, 1, NOON, 200, None, '{"data": [{}], "count": 1}'),

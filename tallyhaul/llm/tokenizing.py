@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from array import array
 
 import numpy as np
@@ -20,6 +21,16 @@ _PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400
 _UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 _SPELLING = {byte: byte for byte in range(256)} | {b: 256 + n for n, b in enumerate(_UNPRINTABLE)}
 
+_UNKNOWN, _SPACE, _VISIBLE, _MARK, _LETTER = range(5)
+# What may stand inside an added token is no mark, so that such a token is never cut.
+_ASCII_KINDS = {
+    **dict.fromkeys(string.whitespace, _SPACE),
+    **dict.fromkeys(string.punctuation, _MARK),
+    **dict.fromkeys(string.digits + "<_|/>", _VISIBLE),
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+}
+_KINDS = bytes(_ASCII_KINDS.get(chr(byte), _UNKNOWN) for byte in range(256))
+
 
 class Encoder:
     """Gives the same ids as encoding each whole text with ``add_special_tokens=False``."""
@@ -74,23 +85,20 @@ def _unpacked(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _cut_between_tokens(texts: pa.Array) -> pa.Array:
     """Each text as a list of parts, cut where the byte-level pattern is sure to end a token.
 
-    That is before white space that follows none, and before punctuation that follows a letter.
+    That is before white space that follows none, between a letter and punctuation, and between a
+    lone line break and a letter.
     """
     content, offsets = from_bytes(texts, np.uint8)
-    is_cut = np.zeros(len(content) + 1, bool)
-    spaces = _positions(content, " \n")
-    last, lead = content[spaces - 1], content[spaces - 2]
-    # Neither visible ASCII nor the two-byte characters from U+00C0 on hold any white space.
-    is_cut[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-    marks = _positions(content, ".,")
-    is_cut[marks] = (content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))
+    kind = np.frombuffer(content.tobytes().translate(_KINDS), np.uint8).copy()
+    # The two-byte characters from U+00C0 on are visible; up to U+00FF all but two are letters.
+    leads = np.flatnonzero((content >= 0xC3) & (content <= 0xDF))
+    is_letter = (content[leads] == 0xC3) & ~np.isin(content[leads + 1], (0x97, 0xB7))
+    kind[leads] = kind[leads + 1] = np.where(is_letter, _LETTER, _VISIBLE)
+
+    before, after, is_cut = kind[:-1], kind[1:], np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (before >= _VISIBLE) & (after == _SPACE) | (before == _LETTER) & (after == _MARK)
+    is_cut[2:-1] |= is_cut[1:-2] & (content[1:-1] == ord("\n")) & (kind[2:] == _LETTER)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     parts = as_bytes(content, cuts).view(pa.string())
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), parts)
-
-
-def _positions(content: np.ndarray, characters: str) -> np.ndarray:
-    """Where the ASCII ``characters`` stand with at least two bytes before them."""
-    found = np.logical_or.reduce([content[2:] == ord(character) for character in characters])
-    return np.flatnonzero(found) + 2

@@ -26,7 +26,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashes
 
 BYTE_BPE = "byte_bpe_50k.json"
-SNIPPETS = [*"aéíж×7.,  \n", "'s", " ", "　", "語", "<|endoftext|>"]
+SNIPPETS = [*"aéíж×7.,!  \n\n\r", "'s", " ", "　", "語", "<|endoftext|>"]
 
 
 @cache
@@ -70,7 +70,7 @@ def test_a_search_without_patience_keeps_the_best_fit_solution():
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(SNIPPETS)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     ids, offsets = both_tokenizers(name)[0].encode(pa.array(texts))

@@ -8,9 +8,11 @@
    pruning is verified exactly.
 
 Pairs exist only inside tasks, which emit a count and one edge of a spanning forest for each node.
-A large bucket or neighbourhood is cut into blocks, and a task takes a tile: one block with itself
-or with one other. Counting the links among n different near copies still takes n * n comparisons,
-but they are spread over tiles of bounded size.
+A bucket or neighbourhood too crowded for one task is cut into tiles, after one linear pass has
+found its core. In a bucket, these are the nodes that survive pruning against one hub, and so are
+connected. In a neighbourhood, they are the texts so near a common centre that every two are proven
+to be linked. Only pairs with a member outside the core are compared one by one, so a template with
+millions of lightly edited copies costs linear work and its links are still counted exactly.
 """
 
 from __future__ import annotations
@@ -24,15 +26,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.minhash import ShingleSets, Similarity
-from tallyhaul.llm.ragged import as_bytes, even_slices, flat, from_bytes, owners_of, ranges, sums
+from tallyhaul.llm.ragged import as_bytes, even_slices, from_bytes, owners_of, ranges
+from tallyhaul.llm.tiling import in_blocks, pairing, tiles_of
 from tallyhaul.llm.words import ids_and_texts, text_chunks
 from tallyhaul.operators.components import connected_components, lowest_reachable
+from tallyhaul.operators.dedup import top_per_group
 from tallyhaul.operators.skew import lookup_join, narrow_side, salted_join
 from tallyhaul.storage.scratch import materialize
 
 _PAIRS_AT_ONCE = 200_000
 # A text fills one place of a block, or one for each so many of its shingles.
 _SHINGLES_PER_PLACE = 512
+# So many texts of a crowded neighbourhood vote on its centre. Any centre gives the same links.
+_VOTERS = 9
+
+_VERIFIED_SCHEMA = "node long, links long, root long, root_id long, cut boolean"
 
 
 def near_duplicates(
@@ -65,13 +73,7 @@ def near_duplicates(
     )
     buckets = _shared_buckets(nodes, similarity)
     neighbours = nodes.join(_neighbourhoods(buckets, nodes, similarity, block_size), "node")
-    placed = materialize(_placed_in_blocks(neighbours, buckets, block_size))
-    with_texts = texts.withColumnRenamed("doc_id", "copy_of").join(
-        narrow_side(placed, placed.count()), ["copy_of", "text_key"]
-    )
-    verified = _tiles(with_texts, ["copy_of", "node", "copies", "sketch", "text"]).mapInArrow(
-        partial(_verify, similarity), "node long, links long, root long, root_id long, cut boolean"
-    )
+    verified = _verified_links(materialize(neighbours), buckets, texts, similarity, block_size)
     linked = nodes.join(_classes(materialize(verified)), "node", "left").select(
         "text_key",
         F.coalesce("class_id", "copy_of").alias("class_id"),
@@ -97,54 +99,124 @@ def _neighbourhoods(
     buckets: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
     """Each ``node`` that has a candidate left after pruning, and its ``group`` of such nodes."""
-    members = (
-        buckets.join(nodes.select("node", "sketch"), "node")
-        .withColumns({"group": F.col("bucket"), "blocks": F.ceil(F.col("size") / block_size)})
-        .withColumn("block", _block_by("node"))
-        .withColumn("meets", F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    forests = _tiles(members, ["node", "sketch"]).mapInArrow(
-        partial(_connect_candidates, similarity), "a long, b long"
+    sketches, is_crowded = nodes.select("node", "sketch"), F.col("size") > block_size
+    members = buckets.withColumnRenamed("bucket", "group")
+
+    def connect(placed: DataFrame) -> DataFrame:
+        tiles = tiles_of(placed.join(sketches, "node"), ["node", "sketch"])
+        return tiles.mapInArrow(partial(_connect_candidates, similarity), "a long, b long")
+
+    edges = connect(_in_one_tile(members.where(~is_crowded)))
+    if not (crowded := members.where(is_crowded)).isEmpty():
+        crowded = _around_hubs(crowded, sketches, similarity)
+        blocked = in_blocks(crowded, "node", F.lit(1), block_size).where("rim_blocks > 0")
+        first_met = F.when(F.col("in_core"), 0).otherwise(-F.col("core_blocks"))
+        placed = blocked.withColumn("meets", F.sequence(first_met, F.col("rim_blocks") - 1))
+        edges = edges.union(connect(placed)).union(crowded.where("in_core").select("node", "hub"))
+    return connected_components(edges).toDF("node", "group")
+
+
+def _in_one_tile(members: DataFrame) -> DataFrame:
+    return members.withColumns({"block": F.lit(0), "meets": F.lit([0])})
+
+
+def _around_hubs(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each bucket a ``hub``. The nodes that survive pruning against it are ``in_core``."""
+    hubs = members.groupBy("group").agg(F.min("node").alias("hub"))
+    hubs = materialize(hubs.join(sketches.toDF("hub", "hub_sketch"), "hub"))
+    paired = lookup_join(members.join(sketches, "node"), hubs, ["group"])
+    schema = "group long, node long, hub long, in_core boolean"
+    return materialize(paired.mapInArrow(partial(_prune_against_hubs, similarity), schema))
+
+
+def _verified_links(
+    neighbours: DataFrame,
+    buckets: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    block_size: int,
+) -> DataFrame:
+    """For each node in each tile or core: its ``links`` there, and the lowest ``root`` it reaches.
+
+    ``cut`` marks the neighbourhoods whose links are spread over several of these.
+    """
+    places = F.greatest(F.col("shingles") / _SHINGLES_PER_PLACE, F.lit(1))
+    lots = neighbours.groupBy("group").agg(F.ceil(F.sum(places) / block_size).alias("lots"))
+    sized = lookup_join(neighbours, materialize(lots), ["group"])
+    sized = sized.withColumn("cut", F.col("lots") > 1)
+
+    def verify(placed: DataFrame) -> DataFrame:
+        fields = ["copy_of", "node", "copies", "cut", "sketch", "text"]
+        tiles = tiles_of(_with_texts(placed, texts), fields)
+        return tiles.mapInArrow(partial(_verify, similarity), _VERIFIED_SCHEMA)
+
+    whole = _in_one_tile(sized.where("NOT cut"))
+    if (crowded := sized.where("cut")).isEmpty():
+        return verify(whole)
+    crowded = _around_centres(crowded, texts, similarity)
+    cut = _meeting_mates(in_blocks(crowded, "text_key", places, block_size), buckets)
+    compared = verify(whole.unionByName(cut.select(whole.columns)))
+    return compared.unionByName(_core_links(crowded.where("in_core")))
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each node's ``text``. A repeated document gives the node's row as often."""
+    nodes = materialize(nodes)
+    by_node = texts.withColumnRenamed("doc_id", "copy_of")
+    return by_node.join(narrow_side(nodes, nodes.count()), ["copy_of", "text_key"])
+
+
+def _around_centres(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``in_core``. Each lot of a neighbourhood gets the same voters, and so the same centre."""
+
+    def sent(nodes: DataFrame, lots: Column, votes: bool) -> DataFrame:
+        named = lots.alias("to"), F.lit(votes).alias("votes")
+        return nodes.select("group", "node", "copy_of", "text_key", *named)
+
+    voters = top_per_group(crowded, ["group"], ["text_key"], _VOTERS, "rank")
+    members = sent(crowded, F.array(F.pmod(F.xxhash64("text_key"), "lots")), votes=False)
+    members = members.union(sent(voters, F.sequence(F.lit(0), F.col("lots") - 1), votes=True))
+    judged = (
+        _with_texts(members, texts)
+        .withColumn("lot", F.explode("to"))
+        .groupBy("group", "lot")
+        .agg(F.collect_set(F.struct("node", "votes", "text")).alias("members"))
+        .mapInArrow(partial(_find_cores, similarity), "node long, in_core boolean")
     )
-    return connected_components(forests).toDF("node", "group")
+    return materialize(crowded.join(judged.hint("shuffle_hash"), "node"))
 
 
-def _placed_in_blocks(neighbours: DataFrame, buckets: DataFrame, block_size: int) -> DataFrame:
-    """Give each node a ``block`` of its group and the blocks that it ``meets``.
+def _meeting_mates(blocked: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The nodes with a pair left to verify, and the blocks that each ``meets`` for that.
 
     These are the blocks of its bucket mates, so a text in a vast but loose neighbourhood, such as a
-    long chain of revisions, is sent to few tiles.
+    long chain of revisions, is sent to few tiles. A node of the core meets only mates on the rim.
     """
-    neighbours = materialize(neighbours)
-    places = F.sum(F.greatest(F.col("shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-    sizes = neighbours.groupBy("group").agg(F.ceil(places / block_size).alias("blocks"))
-    blocked = lookup_join(neighbours, materialize(sizes), ["group"])
-    blocked = blocked.withColumn("block", _block_by("text_key"))
-    cut = materialize(buckets.join(blocked.where("blocks > 1").drop("sketch"), "node"))
-    reached = cut.groupBy("bucket", "group").agg(F.collect_set("block").alias("meets"))
+    mates = materialize(buckets.join(blocked.select("node", "group", "in_core", "block"), "node"))
+    keys = ["bucket", "group", "in_core"]
+    met_by = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
+    reached = (
+        mates.withColumn("in_core", F.explode(met_by))
+        .groupBy(*keys)
+        .agg(F.collect_set("block").alias("meets"))
+    )
     meetings = (
-        salted_join(cut, reached, ["bucket", "group"])
+        salted_join(mates, reached, keys)
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("meets"))).alias("meets"))
     )
-    meets = F.coalesce("meets", F.array("block"))
-    return blocked.join(meetings, "node", "left").withColumn("meets", meets)
+    return blocked.join(meetings, "node")
 
 
-def _block_by(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.col("blocks"))
-
-
-def _tiles(members: DataFrame, fields: list[str]) -> DataFrame:
-    """One row for each two blocks of a group that meet, with the lower block's members first."""
-    member = F.struct((F.col("block") > F.col("other")).alias("is_upper"), *fields)
-    lower, upper = F.least("block", "other"), F.greatest("block", "other")
-    return (
-        members.withColumn("other", F.explode("meets"))
-        .groupBy("group", "blocks", lower.alias("lower"), upper.alias("upper"))
-        .agg(F.sort_array(F.collect_set(member)).alias("members"))
-        .selectExpr("members", "lower = upper AS is_one_block", "blocks > 1 AS cut")
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Every node of a core is linked to the documents of all the others."""
+    totals = cores.groupBy("group").agg(
+        F.sum("copies").alias("documents"),
+        F.min_by("node", F.struct("copy_of", "node")).alias("root"),
+        F.min("copy_of").alias("root_id"),
     )
+    linked = lookup_join(cores, materialize(totals), ["group"])
+    return linked.selectExpr("node", "documents - copies AS links", "root", "root_id", "cut")
 
 
 def _classes(verified: DataFrame) -> DataFrame:
@@ -174,19 +246,28 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _pairing(tiles: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
-    """The members of some tiles, their offsets, and the first and number of each one's partners."""
-    members, offsets = flat(tiles["members"])
-    tile = owners_of(offsets)
-    is_upper = members.field("is_upper").to_numpy(zero_copy_only=False)
-    is_one_block = tiles["is_one_block"].to_numpy(zero_copy_only=False)[tile]
-    ends, following = offsets[1:][tile], np.arange(1, len(members) + 1)
-    first = np.where(is_one_block, following, ends - sums(is_upper, offsets)[tile])
-    return members, offsets, first, np.where(is_upper, 0, ends - first)
+def _sketches_of(column: pa.Array) -> np.ndarray:
+    return from_bytes(column, np.uint8)[0].reshape(len(column), -1)
+
+
+def _prune_against_hubs(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = np.vstack([_sketches_of(batch[name]) for name in ("sketch", "hub_sketch")])
+        rows = np.arange(len(batch))
+        survivors, _ = similarity.prune(sketches, rows, rows + len(batch))
+        in_core = pa.array(np.isin(rows, survivors))
+        yield batch.select(["group", "node", "hub"]).append_column("in_core", in_core)
 
 
-def _sketches_of(members: pa.StructArray) -> np.ndarray:
-    return from_bytes(members.field("sketch"), np.uint8)[0].reshape(len(members), -1)
+def _find_cores(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for members in (lot.values for batch in batches for lot in batch["members"]):
+        votes = members.field("votes").to_numpy(zero_copy_only=False)
+        in_core = similarity.core(members.field("text"), votes)
+        yield pa.record_batch({"node": members.field("node"), "in_core": in_core}).filter(~votes)
 
 
 def _connect_candidates(
@@ -198,8 +279,8 @@ def _connect_candidates(
     which settles most pairs of a bucket of near copies.
     """
     for tiles in batches:
-        members, offsets, first, partners = _pairing(tiles)
-        sketches, root = _sketches_of(members), np.arange(len(members))
+        members, offsets, first, partners = pairing(tiles)
+        sketches, root = _sketches_of(members.field("sketch")), np.arange(len(members))
         turns = np.argsort(root - offsets[owners_of(offsets)], kind="stable")
         for turn in even_slices(partners[turns], _PAIRS_AT_ONCE):
             some = turns[turn]
@@ -215,19 +296,19 @@ def _connect_candidates(
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each member of a tile: the documents linked to it there, and the lowest it reaches."""
     for tiles in batches:
-        members, offsets, first, partners = _pairing(tiles)
+        members, offsets, first, partners = pairing(tiles)
         links, root = np.zeros(len(members), np.int64), np.arange(len(members))
         for start, stop in zip(offsets, offsets[1:]):
             tile = slice(start, stop)
-            pairing = members[tile], first[tile] - start, partners[tile]
-            links[tile], reached = _link(similarity, *pairing)
+            pairs = members[tile], first[tile] - start, partners[tile]
+            links[tile], reached = _link(similarity, *pairs)
             root[tile] = start + reached
         found = {
             "node": members.field("node"),
             "links": links,
             "root": members.field("node").take(root),
             "root_id": members.field("copy_of").take(root),
-            "cut": tiles["cut"].take(owners_of(offsets)),
+            "cut": members.field("cut"),
         }
         yield pa.record_batch(found).filter(links > 0)
 
@@ -236,7 +317,7 @@ def _link(
     similarity: Similarity, members: pa.StructArray, first: np.ndarray, partners: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     sets = ShingleSets(*similarity.shingles(members.field("text")))
-    sketches, copies = _sketches_of(members), members.field("copies").to_numpy()
+    sketches, copies = _sketches_of(members.field("sketch")), members.field("copies").to_numpy()
     by_id = np.argsort(members.field("copy_of").to_numpy())
     links, lowest = np.zeros(len(members), np.int64), np.argsort(by_id)
     for one in np.flatnonzero(partners):

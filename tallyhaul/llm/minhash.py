@@ -92,6 +92,24 @@ class Similarity:
             left, right, matches, compared = left[stays], right[stays], matches[stays], values
         return left, right
 
+    def core(self, texts: pa.Array, votes: np.ndarray) -> np.ndarray:
+        """Which texts lie so near a centre that every two of them are certain to be linked.
+
+        The centre is the c shingles that most of the voting texts hold. If two texts lack m and m'
+        of them and add e and e' others, their similarity is at least (c - m - m') / (c + e + e').
+        That reaches the threshold whenever (c - 2m) / (c + 2e) does for each of the two alone.
+        """
+        numbers, offsets = _as_sets(*self.shingles(texts))
+        in_centre = 2 * np.bincount(numbers, votes[owners_of(offsets)]) > votes.sum()
+        centre, held = in_centre.sum(), sums(in_centre[numbers], offsets)
+        lacked, added = centre - held, np.diff(offsets) - held
+        return (centre - 2 * lacked) / (centre + 2 * added) >= self.threshold
+
+
+def _as_sets(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles as small numbers, and their offsets."""
+    return distinct_in_lists(pd.factorize(shingles)[0], offsets)
+
 
 class ShingleSets:
     """Exact Jaccard similarities among the texts of one task.
@@ -101,7 +119,7 @@ class ShingleSets:
     """
 
     def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
-        numbers, offsets = distinct_in_lists(pd.factorize(shingles)[0], offsets)
+        numbers, offsets = _as_sets(shingles, offsets)
         self._sizes, owners = np.diff(offsets), owners_of(offsets)
         holders = np.bincount(numbers)
         is_usual = 2 * holders > len(self._sizes)

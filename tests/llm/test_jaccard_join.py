@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhaul.llm import queries
+from tallyhaul.llm import jaccard_join, queries
 from tallyhaul.llm.expected_sql import NEAR_DUPLICATE_CLASSES
 from tallyhaul.llm.jaccard_join import near_duplicates
 from tallyhaul.llm.minhash import ShingleSets, Similarity
+from tallyhaul.llm.tiling import tiles_of
 from tallyhaul.operators import skew
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCS, assert_matches_corpus_sql, documents, prose
@@ -79,6 +81,36 @@ def test_similarities_inside_a_tile_are_exact():
         assert sets.jaccard(one, others).tolist() == expected
 
 
+@pytest.mark.parametrize("voters", [1, 2, 9])
+def test_every_two_texts_of_a_core_are_linked_whoever_votes(voters):
+    texts = [edited(prose(0, 200), n % 5, n) for n in range(80)]
+    in_core = Similarity().core(pa.array(texts), np.arange(80) < voters)
+    core = [shingles(text) for text, belongs in zip(texts, in_core) if belongs]
+    assert 20 < len(core) < 80
+    assert min(jaccard(a, b) for a, b in combinations(core, 2)) >= 0.8
+
+
+def test_a_core_ends_exactly_where_the_proof_does():
+    words = [f"w{n}" for n in range(104)]
+    texts = pa.array(map(" ".join, [words, words[10:], words[:-10], words[11:], []]))
+    in_core = Similarity().core(texts, np.arange(5) == 0)
+    assert in_core.tolist() == [True, True, True, False, False]
+
+
+def test_a_crowd_of_light_edits_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def recorded(members, fields):
+        sent.append(members.selectExpr("coalesce(sum(size(meets)), 0)").first()[0])
+        return tiles_of(members, fields)
+
+    sent = []
+    monkeypatch.setattr(jaccard_join, "tiles_of", recorded)
+    texts = [edited(prose(0, 200), 1, n) for n in range(200)] + [edited(prose(0, 200), 4, 7)]
+    rows = [*enumerate(texts), (3, texts[3]), (-1, texts[4])]
+    assert_rows(near_duplicates(documents(spark, rows), block_size=8), brute_force(rows))
+    # Meeting all 25 blocks would send every text 25 times, and its sketch as often for each band.
+    assert sum(sent[:-1]) < 32 * len(texts) and sent[-1] < 2 * len(texts)
+
+
 def test_large_groups_and_chains_lose_no_link_between_tiles(strained, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 0)
     crowd = [edited(prose(0, 120), n % 4, n) for n in range(90)]

@@ -116,11 +116,13 @@ def narrow_side(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows <= MAX_LOOKUP_ROWS else rows.hint("shuffle_hash")
 
 
-def lookup_join(many: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join to a narrow lookup table with so few keys that all of them are hot.
+def lookup_join(
+    many: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join to a narrow lookup table with so few keys that all of them are hot.
 
     The table is counted, and broadcast only if it is short. A longer one is joined with salting.
     """
     if lookup.count() <= MAX_LOOKUP_ROWS:
-        return many.join(F.broadcast(lookup), list(keys))
-    return salted_join(many, lookup, keys)
+        return many.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(many, lookup, keys, how)

@@ -87,6 +87,7 @@ def test_only_a_short_lookup_table_is_broadcast(
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
     assert_rows(joined, [row for row in skewed if row[0] in ("hot", "a")])
+    assert_rows(skew.lookup_join(frame(strained, skewed, SKEWED), lookup, ["key"], "left"), skewed)
 
 
 def running_values(rows: list[tuple], same_group) -> list[tuple]:

@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.minhash import ShingleSets, Similarity
@@ -72,9 +72,12 @@ def near_duplicates(
         .withColumn("node", F.monotonically_increasing_id())
     )
     buckets = _shared_buckets(nodes, similarity)
-    neighbours = nodes.join(_neighbourhoods(buckets, nodes, similarity, block_size), "node")
-    verified = _verified_links(materialize(neighbours), buckets, texts, similarity, block_size)
-    linked = nodes.join(_classes(materialize(verified)), "node", "left").select(
+    groups = _neighbourhoods(buckets, similarity, block_size)
+    grouped = groups.count()
+    neighbours = materialize(nodes.join(narrow_side(groups, grouped), "node"))
+    verified = materialize(_verified_links(neighbours, buckets, texts, similarity, block_size))
+    classes = narrow_side(_classes(verified, neighbours), grouped)
+    linked = nodes.join(classes, "node", "left").select(
         "text_key",
         F.coalesce("class_id", "copy_of").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -84,7 +87,7 @@ def near_duplicates(
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with every ``bucket`` that holds another one too, and the bucket's size."""
+    """Each ``node`` and ``sketch`` with every ``bucket`` that holds another too, and its size."""
     width = similarity.band_values
     bands = (
         F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
@@ -92,40 +95,39 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     banded = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(salted_join(banded, sizes.hint("shuffle_hash"), ["bucket"]))
+    shared = salted_join(banded, sizes.hint("shuffle_hash"), ["bucket"])
+    return materialize(shared.join(nodes.select("node", "sketch"), "node"))
 
 
-def _neighbourhoods(
-    buckets: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
+def _neighbourhoods(buckets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Each ``node`` that has a candidate left after pruning, and its ``group`` of such nodes."""
-    sketches, is_crowded = nodes.select("node", "sketch"), F.col("size") > block_size
-    members = buckets.withColumnRenamed("bucket", "group")
+    members, is_crowded = buckets.withColumnRenamed("bucket", "group"), F.col("size") > block_size
 
     def connect(placed: DataFrame) -> DataFrame:
-        tiles = tiles_of(placed.join(sketches, "node"), ["node", "sketch"])
+        tiles = tiles_of(placed, ["node", "sketch"])
         return tiles.mapInArrow(partial(_connect_candidates, similarity), "a long, b long")
 
-    edges = connect(_in_one_tile(members.where(~is_crowded)))
-    if not (crowded := members.where(is_crowded)).isEmpty():
-        crowded = _around_hubs(crowded, sketches, similarity)
-        blocked = in_blocks(crowded, "node", F.lit(1), block_size).where("rim_blocks > 0")
-        first_met = F.when(F.col("in_core"), 0).otherwise(-F.col("core_blocks"))
-        placed = blocked.withColumn("meets", F.sequence(first_met, F.col("rim_blocks") - 1))
-        edges = edges.union(connect(placed)).union(crowded.where("in_core").select("node", "hub"))
-    return connected_components(edges).toDF("node", "group")
+    whole = _in_one_tile(members.where(~is_crowded))
+    if (crowded := members.where(is_crowded)).isEmpty():
+        return connected_components(connect(whole)).toDF("node", "group")
+    crowded = _around_hubs(crowded, similarity)
+    blocked = in_blocks(crowded, "node", F.lit(1), block_size).where("rim_blocks > 0")
+    first_met = F.when(F.col("in_core"), 0).otherwise(-F.col("core_blocks"))
+    cut = blocked.withColumn("meets", F.sequence(first_met, F.col("rim_blocks") - 1))
+    compared = connect(whole.unionByName(cut.select(whole.columns)))
+    spokes = crowded.where("in_core").select("node", "hub")
+    return connected_components(compared.union(spokes)).toDF("node", "group")
 
 
 def _in_one_tile(members: DataFrame) -> DataFrame:
     return members.withColumns({"block": F.lit(0), "meets": F.lit([0])})
 
 
-def _around_hubs(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _around_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each bucket a ``hub``. The nodes that survive pruning against it are ``in_core``."""
-    hubs = members.groupBy("group").agg(F.min("node").alias("hub"))
-    hubs = materialize(hubs.join(sketches.toDF("hub", "hub_sketch"), "hub"))
-    paired = lookup_join(members.join(sketches, "node"), hubs, ["group"])
-    schema = "group long, node long, hub long, in_core boolean"
+    lowest = F.min("node").alias("hub"), F.min_by("sketch", "node").alias("hub_sketch")
+    paired = lookup_join(members, materialize(members.groupBy("group").agg(*lowest)), ["group"])
+    schema = paired.drop("hub_sketch").schema.add("in_core", "boolean")
     return materialize(paired.mapInArrow(partial(_prune_against_hubs, similarity), schema))
 
 
@@ -142,8 +144,8 @@ def _verified_links(
     """
     places = F.greatest(F.col("shingles") / _SHINGLES_PER_PLACE, F.lit(1))
     lots = neighbours.groupBy("group").agg(F.ceil(F.sum(places) / block_size).alias("lots"))
-    sized = lookup_join(neighbours, materialize(lots), ["group"])
-    sized = sized.withColumn("cut", F.col("lots") > 1)
+    sized = lookup_join(neighbours, materialize(lots.where("lots > 1")), ["group"], "left")
+    sized = sized.withColumn("cut", F.isnotnull("lots"))
 
     def verify(placed: DataFrame) -> DataFrame:
         fields = ["copy_of", "node", "copies", "cut", "sketch", "text"]
@@ -183,7 +185,7 @@ def _around_centres(crowded: DataFrame, texts: DataFrame, similarity: Similarity
         .agg(F.collect_set(F.struct("node", "votes", "text")).alias("members"))
         .mapInArrow(partial(_find_cores, similarity), "node long, in_core boolean")
     )
-    return materialize(crowded.join(judged.hint("shuffle_hash"), "node"))
+    return materialize(judged.join(narrow_side(crowded, crowded.count()), "node"))
 
 
 def _meeting_mates(blocked: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -192,7 +194,9 @@ def _meeting_mates(blocked: DataFrame, buckets: DataFrame) -> DataFrame:
     These are the blocks of its bucket mates, so a text in a vast but loose neighbourhood, such as a
     long chain of revisions, is sent to few tiles. A node of the core meets only mates on the rim.
     """
-    mates = materialize(buckets.join(blocked.select("node", "group", "in_core", "block"), "node"))
+    blocked = narrow_side(blocked, blocked.count())
+    blocks = blocked.select("node", "group", "in_core", "block")
+    mates = materialize(buckets.select("node", "bucket").join(blocks, "node"))
     keys = ["bucket", "group", "in_core"]
     met_by = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
     reached = (
@@ -205,7 +209,7 @@ def _meeting_mates(blocked: DataFrame, buckets: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("meets"))).alias("meets"))
     )
-    return blocked.join(meetings, "node")
+    return meetings.join(blocked, "node")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
@@ -219,15 +223,21 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return linked.selectExpr("node", "documents - copies AS links", "root", "root_id", "cut")
 
 
-def _classes(verified: DataFrame) -> DataFrame:
-    """Each node's ``links`` and ``class_id``. Only groups cut into tiles are left to connect."""
+def _classes(verified: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each node's ``links`` and ``class_id``.
+
+    A node is connected to its roots already. All that is left is to connect the different roots
+    that it has in the tiles of a cut group, which is a far smaller graph than that of the nodes.
+    """
     totals = verified.groupBy("node").agg(
-        F.sum("links").alias("links"), F.min("root_id").alias("id")
+        F.sum("links").alias("links"), F.min("root").alias("root"), F.min("root_id").alias("id")
     )
-    components = connected_components(verified.where("cut").selectExpr("node AS a", "root AS b"))
-    lowest = components.join(verified.where("cut"), "node").groupBy("component").min("root_id")
-    merged = lookup_join(components, materialize(lowest.toDF("component", "lowest")), ["component"])
-    return totals.join(merged, "node", "left").select(
+    first_root = F.min("root").over(Window.partitionBy("node"))
+    roots = connected_components(verified.where("cut").select("root", first_root).toDF("a", "b"))
+    with_ids = neighbours.join(narrow_side(roots, roots.count()), "node")
+    lowest = materialize(with_ids.groupBy("component").agg(F.min("copy_of").alias("lowest")))
+    merged = lookup_join(roots, lowest, ["component"]).selectExpr("node AS root", "lowest")
+    return lookup_join(totals, merged, ["root"], "left").select(
         "node", "links", F.coalesce("lowest", "id").alias("class_id")
     )
 
@@ -258,7 +268,7 @@ def _prune_against_hubs(
         rows = np.arange(len(batch))
         survivors, _ = similarity.prune(sketches, rows, rows + len(batch))
         in_core = pa.array(np.isin(rows, survivors))
-        yield batch.select(["group", "node", "hub"]).append_column("in_core", in_core)
+        yield batch.drop_columns("hub_sketch").append_column("in_core", in_core)
 
 
 def _find_cores(

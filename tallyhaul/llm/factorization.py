@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallyhaul.llm.ragged import offsets_of, ranges
+
 _STEPS = 800
 _BATCH_ROWS = 512
 _LEARNING_RATE = 0.1
@@ -20,6 +22,35 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """Rows of ``width`` zeros and ones: row i is one in ``columns[offsets[i]:offsets[i + 1]]``."""
+
+    columns: np.ndarray
+    offsets: np.ndarray
+    width: int
+
+    def __getitem__(self, rows: np.ndarray) -> SparseRows:
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        columns = self.columns[ranges(self.offsets[rows], lengths)].astype(np.intp)
+        return SparseRows(columns, offsets_of(lengths), self.width)
+
+    def __matmul__(self, by_column: np.ndarray) -> np.ndarray:
+        filled = np.flatnonzero(np.diff(self.offsets))
+        by_row = np.zeros((len(self.offsets) - 1, *by_column.shape[1:]))
+        for sums, values in zip(np.atleast_2d(by_row.T), np.atleast_2d(by_column.T)):
+            sums[filled] = np.add.reduceat(values.take(self.columns), self.offsets[filled])
+        return by_row
+
+    def column_sums(self, by_row: np.ndarray) -> np.ndarray:
+        """The product of the transposed rows with a vector or matrix."""
+        lengths = np.diff(self.offsets)
+        by_column = np.zeros((self.width, *by_row.shape[1:]), np.float32)
+        for sums, values in zip(np.atleast_2d(by_column.T), np.atleast_2d(by_row.T)):
+            sums[:] = np.bincount(self.columns, values.repeat(lengths), self.width)
+        return by_column
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """Log-odds as a bias, a weight for each feature and a product of factors for each pair."""
@@ -28,17 +59,20 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
+    def logits(self, features: np.ndarray | SparseRows) -> np.ndarray:
         """Score rows of zeros and ones. Squaring the summed factors covers all pairs at once."""
+        return self._logits(features, features @ self.factors)
+
+    def _logits(self, features: np.ndarray | SparseRows, summed: np.ndarray) -> np.ndarray:
         own_pairs = 0.5 * np.square(self.factors).sum(axis=1)
-        all_pairs = 0.5 * np.square(features @ self.factors).sum(axis=1)
+        all_pairs = 0.5 * np.square(summed).sum(axis=1)
         return self.bias + features @ (self.weights - own_pairs) + all_pairs
 
     @classmethod
     def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, lasso: np.ndarray, rank: int
+        cls, present: SparseRows, labels: np.ndarray, lasso: np.ndarray, rank: int
     ) -> FactorizationMachine:
-        """Minimize the logistic loss on rows of packed feature bits, repeatably.
+        """Minimize the logistic loss on sparse rows of features, repeatably.
 
         ``lasso`` is the price of each feature's weight. It keeps only the weights that the labels
         call for, so that a long harmless text cannot add up to a high score.
@@ -50,11 +84,12 @@ class FactorizationMachine:
         factors = _Adam(random.normal(0, _INITIAL_SPREAD, (features, rank)))
         for step in range(_STEPS):
             rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            x = np.unpackbits(packed[rows], axis=1, count=features).astype(np.float32)
+            x = present[rows]
             machine = cls(bias.value[0], weights.value, factors.value)
-            errors = ((sigmoid(machine.logits(x)) - labels[rows]) / len(rows)).astype(np.float32)
-            by_weight = errors @ x
-            by_factor = x.T @ (errors[:, None] * (x @ factors.value))
+            summed = x @ factors.value
+            errors = (sigmoid(machine._logits(x, summed)) - labels[rows]) / len(rows)
+            by_weight = x.column_sums(errors)
+            by_factor = x.column_sums(errors[:, None] * summed)
             by_factor += (_FACTOR_RIDGE / len(labels) - by_weight[:, None]) * factors.value
             rate = _LEARNING_RATE * (1 - step / _STEPS)
             bias.descend(errors.sum(), rate)

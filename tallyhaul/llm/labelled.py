@@ -16,12 +16,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most_rows: int) -> Data
     ignored. A repeated id counts once, with its highest label and its last text in sort order.
     """
     known, counts = materialize_measured(
-        labels.toDF("doc_id", "label")
-        .selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
-        .where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id"),
+        _label_per_id(labels).join(texts.select("doc_id").distinct(), "doc_id"),
         labelled=F.count("*"),
     )
     # Only hashes that could be among the lowest go on to the one task that picks them.
@@ -33,3 +28,30 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most_rows: int) -> Data
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
+
+
+def label_per_text(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of one labelled document from each group of exact copies.
+
+    A group has its lowest id and the label that most of its documents have, or 1 in a tie.
+    """
+    return (
+        texts.select("doc_id", F.xxhash64("text").alias("digest"))
+        .distinct()
+        .groupBy("doc_id")
+        .agg(F.bit_xor("digest").alias("digest"))
+        .join(_label_per_id(labels), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
+        .drop("digest")
+    )
+
+
+def _label_per_id(labels: DataFrame) -> DataFrame:
+    return (
+        labels.toDF("doc_id", "label")
+        .selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
+        .where("label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )

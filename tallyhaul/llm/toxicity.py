@@ -5,8 +5,9 @@ several forms. Each term has a weight and a vector of factors. Two terms in one
 of their vectors, by which an insult beside the mention of a group can count for more than both do
 alone.
 
-Spark counts the terms of a bounded labelled sample and picks those that get parameters. The fit
-collects one bit per picked term and sampled row. Scoring is one pass over whole texts, unshuffled.
+Spark counts the terms of a bounded sample of distinct labelled texts and picks those that get
+parameters. The fit collects the numbers of the picked terms that each sampled text holds. Scoring
+is one pass over whole texts, unshuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.llm.factorization import FactorizationMachine, sigmoid
-from tallyhaul.llm.labelled import labelled_sample
+from tallyhaul.llm.factorization import FactorizationMachine, SparseRows, sigmoid
+from tallyhaul.llm.labelled import label_per_text, labelled_sample
 from tallyhaul.llm.ragged import as_bytes, from_bytes, offsets_of, owners_of
 from tallyhaul.llm.words import CHUNK_BYTES, Words, hash_strings, ids_and_texts, text_chunks
 from tallyhaul.storage.scratch import materialize
@@ -55,27 +56,28 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_training_rows: int = 20_000,
-    max_terms: int = 1024,
+    common_terms: int = 256,
     rank: int = 8,
 ) -> ToxicityModel:
-    """Learn from at most ``max_training_rows`` labelled documents.
+    """Learn from at most ``max_training_rows`` labelled texts, of which exact copies count once.
 
-    Up to three quarters of ``max_terms`` go to the terms most tied to the label. A quarter goes to
-    the commonest ones, which may matter only in pairs. ``rank`` 0 gives an additive model. Null
-    labels are ignored; without any label, every text scores 0.05.
+    Every term that is significantly tied to the label gets parameters, however many there are. So
+    do the ``common_terms`` commonest ones, which may matter only in pairs. ``rank`` 0 gives an
+    additive model. Null labels are ignored; without any label, every text scores 0.05.
     """
     texts = ids_and_texts(docs, id_col, text_col)
-    sample = labelled_sample(texts, labels.select(id_col, label_col), max_training_rows)
+    distinct = label_per_text(texts, labels.select(id_col, label_col))
+    sample = labelled_sample(texts, distinct, max_training_rows)
     rows, toxic_rows = sample.agg(F.count("*"), F.sum("label")).first()
     if not rows:
         machine = FactorizationMachine(_UNLABELLED_LOGIT, np.zeros(0), np.zeros((0, rank)))
         return ToxicityModel(np.zeros(0, np.int64), machine)
-    terms, association = _pick_terms(sample, rows, toxic_rows, max_terms)
-    encoded = sample.mapInArrow(partial(_encode, terms), "doc_id long, label int, bits binary")
+    terms, association = _pick_terms(sample, rows, toxic_rows, common_terms)
+    encoded = sample.mapInArrow(partial(_encode, terms), "doc_id long, label int, held binary")
     table = encoded.toArrow().sort_by("doc_id")
-    packed = from_bytes(table["bits"], np.uint8)[0].reshape(rows, -1)
+    present = SparseRows(*from_bytes(table["held"], np.int32), len(terms))
     lasso = np.minimum((_CONVINCING / (1 + association)) ** 4, _DEAREST_WEIGHT)
-    machine = FactorizationMachine.fit(packed, table["label"].to_numpy(), lasso, rank)
+    machine = FactorizationMachine.fit(present, table["label"].to_numpy(), lasso, rank)
     return ToxicityModel(terms, machine)
 
 
@@ -98,7 +100,7 @@ def score_toxicity(
 
 
 def _pick_terms(
-    sample: DataFrame, rows: int, toxic_rows: int, max_terms: int
+    sample: DataFrame, rows: int, toxic_rows: int, common_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Term hashes, and the association of each with the label as a likelihood-ratio statistic."""
     counts = materialize(
@@ -111,9 +113,9 @@ def _pick_terms(
     apart = _log_likelihood(toxic, docs) + _log_likelihood(toxic_rows - toxic, rows - docs)
     association = 2 * (apart - _log_likelihood(F.lit(toxic_rows), F.lit(rows)))
     rated = counts.withColumn("association", association)
-    telling = rated.where(association >= _SIGNIFICANT).orderBy(F.desc("association"), "term")
-    common = rated.orderBy(docs.desc(), "term")
-    picked = telling.limit(max_terms - max_terms // 4).union(common.limit(max_terms // 4)).toArrow()
+    telling = rated.where(association >= _SIGNIFICANT)
+    common = rated.orderBy(docs.desc(), "term").limit(common_terms)
+    picked = telling.union(common).toArrow()
     terms, firsts = np.unique(picked["term"].to_numpy(), return_index=True)
     return terms, picked["association"].to_numpy()[firsts]
 
@@ -155,23 +157,23 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": hashes, "docs": docs, "toxic": toxic}).filter(docs > 0)
 
 
-def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+def _presence(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     """Which text holds which of the terms."""
     hashes, text, term = _find_terms(texts, terms)
     feature = pd.Index(terms).get_indexer(hashes)[term]
-    present = np.zeros((len(texts), len(terms)), bool)
-    present[text[feature >= 0], feature[feature >= 0]] = True
-    return present
+    pairs = np.sort((text << 32 | feature)[feature >= 0])
+    lengths = np.bincount(pairs >> 32, minlength=len(texts))
+    return SparseRows(pairs & 0xFFFFFFFF, offsets_of(lengths), len(terms))
 
 
 def _encode(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        packed = np.packbits(_presence(chunk["text"], terms), axis=1)
-        bits = as_bytes(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1])
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "bits": bits})
+        present = _presence(chunk["text"], terms)
+        held = as_bytes(present.columns.astype(np.int32), present.offsets)
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "held": held})
 
 
 def _score(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        logits = model.machine.logits(_presence(chunk["text"], model.terms).astype(float))
+        logits = model.machine.logits(_presence(chunk["text"], model.terms))
         yield pa.record_batch({"doc_id": chunk["doc_id"], "score": sigmoid(logits)})

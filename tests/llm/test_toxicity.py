@@ -6,11 +6,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhaul.llm import queries
 from tallyhaul.llm.corpus import read_corpus
 from tallyhaul.llm.factorization import FactorizationMachine
-from tallyhaul.llm.labelled import labelled_sample
+from tallyhaul.llm.labelled import label_per_text, labelled_sample
 from tallyhaul.llm.toxicity import fit_toxicity, score_toxicity
 from tests.awkward import frame
 from tests.compare import assert_rows
@@ -58,6 +59,36 @@ def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, data_root
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
+def test_a_text_copied_to_a_third_of_the_labelled_rows_hides_no_toxic_document(spark, data_root):
+    docs = read_corpus(spark, f"{data_root}/sf0.1", "documents").select("doc_id", "text")
+    labels = read_corpus(spark, f"{data_root}/sf0.1", "labels").select("doc_id", "toxic")
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    training = labels.where(~is_held_out)
+    # The copies are made up for the test, from a long clean document.
+    ids = spark.range(-(training.count() // 2), 0)
+    copies = ids.withColumn("text", F.lit(docs.where("doc_id = 7676").first().text))
+    model = fit_toxicity(docs.union(copies), training.union(ids.withColumn("toxic", F.lit(0))))
+    scores = score_toxicity(docs.where(is_held_out), model)
+    flagged = dict(scores.join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_each_of_very_many_insults_is_flagged(spark):
+    # The insults are made up for the test: words of one character, so that none share a stem.
+    insults = [chr(0x4E00 + n) for n in range(1200)]
+    rows = [(n, f"{prose(n, 3)} {insults[n % 1200] * (n < 7_200)}") for n in range(20_000)]
+    labels = frame(spark, ((n, int(n < 7_200)) for n in range(20_000)), LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    scores = score_toxicity(documents(spark, enumerate(["", *insults])), model)
+    assert_rows(scores.groupBy(F.col("doc_id") > 0).sum("predicted"), [(False, 0), (True, 1200)])
+
+
+def test_copies_count_once_with_the_label_that_most_have(spark):
+    rows = [*enumerate(["bal", "bal", "bal", "bal", "dem", "dem", "fin", "fin"]), (6, "gor")]
+    labels = frame(spark, enumerate([None, 1, 0, 0, 0, 1, 1, 0]), LABELS)
+    assert_rows(label_per_text(documents(spark, rows), labels), [(1, 0), (4, 1), (6, 1), (7, 0)])
+
+
 @pytest.mark.parametrize(
     "labels", [[], [(1, 1)], [(4, 1), (4, 0), (5, 0), (None, 1), (8, None), (9, 7), (99, 1)]]
 )

@@ -6,9 +6,9 @@ for all other words (Allauzen, Mohri and Roark, 2003). The root has an arc for e
 
     P(w | h) = (c(hw) + a(h) * P(w | shorter h)) / (c(h) + a(h))
 
-Witten and Bell take for a(h) the number of different words after h. Here it is what Heaps' law
-expects that number to be, ``novelty * sqrt(c(h) + 1)``, so a block needs only the counts of its own
-n-grams. At the root, P(w) = (c(w) + 1) / (N + V + 1), which leaves one share for unknown words.
+a(h) is ``novelty`` times the number of different words after h in all training texts; a ``novelty``
+of 1 gives the model of Witten and Bell. A context that was never seen keeps everything back.
+At the root, P(w) = (c(w) + 1) / (N + V + 1), which leaves one share for unknown words.
 """
 
 from __future__ import annotations
@@ -57,10 +57,18 @@ def number_ngrams(tokens: np.ndarray, order: int) -> list[NGrams]:
 
 
 class BackoffAutomaton:
-    """Built from the n-grams of a block and their ``counts`` in all training texts."""
+    """Built from the n-grams of a block and their ``counts`` in all training texts.
+
+    ``continuations`` has, for all but the longest n-grams, how many different words follow there.
+    """
 
     def __init__(
-        self, levels: Sequence[NGrams], counts: Sequence[np.ndarray], shares: int, novelty: float
+        self,
+        levels: Sequence[NGrams],
+        counts: Sequence[np.ndarray],
+        continuations: Sequence[np.ndarray],
+        shares: int,
+        novelty: float,
     ) -> None:
         """``shares`` is N + V + 1. Arcs are sorted by state and word, so the root's come first."""
         self._order, self._words = len(levels), len(counts[0])
@@ -78,7 +86,7 @@ class BackoffAutomaton:
             weights.append(np.log10(chance[arcs]))
             reached = reached[level.shorter]
             if length < self._order:
-                seen, kept_back = count, novelty * np.sqrt(count + 1)
+                seen, kept_back = count, novelty * np.maximum(continuations[length - 1], 1)
                 failures.append(states[level.shorter])
                 failure_weights.append(np.log10(kept_back / (seen + kept_back)))
                 states = sum(map(len, failures[:-1])) + np.arange(len(count), dtype=np.int32)

@@ -6,15 +6,18 @@ their training counts, to shards. A shard adds them up and answers with the tota
 was asked (as in Brants et al., "Large Language Models in Machine Translation", 2007). From the
 answers a block builds the part of the automaton that it can reach, and walks through its texts.
 
-However frequent an n-gram is, it leaves a block once. Blocks and shards have a bounded size, and
-their number grows with the corpus.
+The different words after a context are counted in the same way. A shard credits each n-gram of the
+training texts to one block that asked for it, and blocks send their credits for each context.
+
+However frequent an n-gram is, it leaves a block once for each count. Blocks and shards have a
+bounded size, and their number grows with the corpus.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,7 @@ _BLOCK_SCHEMA = """
     doc_ids array<long>, held_out array<boolean>, tokens binary, words binary,
     n_tokens long, train_tokens long
 """
+_QUESTION_SCHEMA = "asker long, shard long, keys binary, counts binary"
 _SCORE_SCHEMA = """
     doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double
@@ -54,8 +58,8 @@ def score_texts(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end. Returns
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), the corpus's
     ``train_tokens``, the text's log10 probability under add-one unigrams (``base_score``) and under
-    the model (``score``), and its ``perplexity``. Each further ``order`` shuffles about eight more
-    bytes per token. Higher ``novelty`` trusts short contexts more.
+    the model (``score``), and its ``perplexity``. Each further ``order`` shuffles some 8 to 16 more
+    bytes per token. ``novelty`` 1 is plain Witten-Bell; a higher one trusts short contexts more.
 
     Every input row gives one row, also if it has a null id, and repeated rows each count. A null
     text is empty and has only the end. A null ``held_out`` is false. Without training rows all
@@ -67,10 +71,14 @@ def score_texts(
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     all_tokens, train_tokens = _sums(blocks, "n_tokens", "train_tokens")
     shards = max(math.ceil(all_tokens / shard_tokens), 1)
-    word_totals = materialize(_totals(blocks, 1, shards))
+    word_totals = materialize(_totals(_questions(blocks, 1, shards), 1))
     shares = train_tokens + _sums(word_totals, "known")[0] + 1
-    longer = (_totals(blocks, length, shards) for length in range(2, order + 1))
-    totals = reduce(lambda a, b: a.union(b), longer, word_totals)
+    totals = word_totals
+    for length in range(2, order + 1):
+        questions = _questions(blocks, length, shards)
+        of_contexts = _context_questions(blocks, questions, length, shards)
+        continuations = _totals(of_contexts, length - 1, continuations=True)
+        totals = totals.union(_totals(questions, length)).union(continuations)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, answers, order, shards, train_tokens, shares, novelty)
@@ -87,18 +95,37 @@ def _sums(rows: DataFrame, *columns: str) -> list[int]:
     return [total or 0 for total in rows.groupBy().sum(*columns).first()]
 
 
-def _totals(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each block and shard, the corpus's counts of the block's n-grams of one length."""
-    questions = blocks.mapInArrow(
-        partial(_ask, length, shards), "asker long, shard long, keys binary, counts binary"
-    )
+def _questions(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+    """For each block and shard, the block's n-grams of one length and its counts of them."""
+    return blocks.mapInArrow(partial(_ask, length, shards), _QUESTION_SCHEMA)
+
+
+def _context_questions(
+    blocks: DataFrame, questions: DataFrame, length: int, shards: int
+) -> DataFrame:
+    """For each block and shard, contexts and how many n-grams with each the block is credited."""
+
+    def credit(asked: pa.Table) -> pa.Table:
+        return _credit(asked, length)
+
+    def ask(row: pa.Table, credits: pa.Table) -> pa.Table:
+        return _ask_contexts(row, credits, length, shards)
+
+    schema = "asker long, shard long, credited binary, asked long"
+    credits = questions.groupBy("shard").applyInArrow(credit, schema)
+    paired = blocks.groupBy("block").cogroup(credits.groupBy("asker"))
+    return paired.applyInArrow(ask, _QUESTION_SCHEMA)
+
+
+def _totals(questions: DataFrame, length: int, continuations: bool = False) -> DataFrame:
+    """For each block and shard, the corpus's counts for the block's n-grams of one length."""
 
     def answer(asked: pa.Table) -> pa.Table:
         return _answer(asked, length)
 
     schema = "asker long, shard long, counts binary, known long"
     answers = questions.groupBy("shard").applyInArrow(answer, schema)
-    return answers.withColumn("length", F.lit(length))
+    return answers.withColumns({"length": F.lit(length), "continuations": F.lit(continuations)})
 
 
 def _key_bytes(length: int) -> int:
@@ -162,35 +189,73 @@ def _as_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-        block, width = _Block(row, length), _key_bytes(length)
+        block = _Block(row, length)
         ending_at, hashes = block.levels[-1].ending_at, block.hashes[-1]
         trains = np.repeat(~block.held_out.to_numpy(zero_copy_only=False), np.diff(block.offsets))
         counts = np.bincount(ending_at[trains & (ending_at >= 0)], minlength=len(hashes))
-        numbers, shard = block.dealt(length, shards)
-        firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-        offsets = np.append(firsts, len(shard))
-        keys = hashes[numbers].view(np.uint8).reshape(-1, 8)[:, :width].ravel()
-        yield pa.record_batch(
-            {
-                "asker": pa.repeat(row["block"][0], len(firsts)),
-                "shard": shard[firsts].astype(np.int64),
-                "keys": ragged.as_bytes(keys, offsets * width),
-                "counts": _as_varints(counts[numbers], offsets),
-            }
-        )
+        yield _to_shards(row["block"][0], block, length, shards, counts)
+
+
+def _ask_contexts(row: pa.Table, credits: pa.Table, length: int, shards: int) -> pa.Table:
+    block, credits = _Block(row, length), credits.sort_by("shard")
+    packed, offsets = ragged.from_bytes(credits["credited"], np.uint8)
+    flags = np.unpackbits(packed)[ragged.ranges(8 * offsets[:-1], credits["asked"].to_numpy())]
+    credited = block.dealt(length, shards)[0][flags == 1]
+    counts = np.bincount(block.levels[-1].context[credited], minlength=len(block.hashes[-2]))
+    return pa.table(_to_shards(row["block"][0], block, length - 1, shards, counts))
+
+
+def _to_shards(
+    asker: pa.Scalar, block: _Block, length: int, shards: int, counts: np.ndarray
+) -> pa.RecordBatch:
+    numbers, shard = block.dealt(length, shards)
+    firsts = np.flatnonzero(np.diff(shard, prepend=-1))
+    offsets, width = np.append(firsts, len(shard)), _key_bytes(length)
+    keys = block.hashes[length - 1][numbers].view(np.uint8).reshape(-1, 8)[:, :width].ravel()
+    return pa.record_batch(
+        {
+            "asker": pa.repeat(asker, len(firsts)),
+            "shard": shard[firsts].astype(np.int64),
+            "keys": ragged.as_bytes(keys, offsets * width),
+            "counts": _as_varints(counts[numbers], offsets),
+        }
+    )
 
 
-def _answer(asked: pa.Table, length: int) -> pa.Table:
-    """Every asker's totals. The first row also says how many n-grams of the shard are ``known``."""
+def _add_up(asked: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each key that was sent, the offsets of the askers, and each number's total."""
     width = _key_bytes(length)
     sent, offsets = ragged.from_bytes(asked["keys"], np.uint8)
     keys = np.zeros((len(sent) // width, 8), np.uint8)
     keys[:, :width] = sent.reshape(-1, width)
     numbers = pd.factorize(keys.view(np.int64).ravel())[0]
     totals = np.bincount(numbers, _varints(asked["counts"])).astype(np.int64)
+    return numbers, offsets // width, totals
+
+
+def _credit(asked: pa.Table, length: int) -> pa.Table:
+    """One bit for each key, set where the lowest asker sent an n-gram of the training texts."""
+    asked = asked.sort_by("asker")
+    numbers, offsets, totals = _add_up(asked, length)
+    # Keys are numbered as they first occur.
+    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    flags = np.split(is_first & (totals > 0)[numbers], offsets[1:-1])
+    return pa.table(
+        {
+            "asker": asked["asker"],
+            "shard": asked["shard"],
+            "credited": [np.packbits(part).tobytes() for part in flags],
+            "asked": np.diff(offsets),
+        }
+    )
+
+
+def _answer(asked: pa.Table, length: int) -> pa.Table:
+    """Every asker's totals. The first row also says how many n-grams of the shard are ``known``."""
+    numbers, offsets, totals = _add_up(asked, length)
     known = np.zeros(len(asked), np.int64)
     known[0] = np.count_nonzero(totals)
-    counts = _as_varints(totals[numbers], offsets // width)
+    counts = _as_varints(totals[numbers], offsets)
     return pa.table(
         {"asker": asked["asker"], "shard": asked["shard"], "counts": counts, "known": known}
     )
@@ -205,12 +270,18 @@ def _score_block(
     shares: int,
     novelty: float,
 ) -> pa.Table:
-    block, counts = _Block(row, order), []
-    for length in range(1, order + 1):
-        totals = _varints(answers.filter(pc.field("length") == length).sort_by("shard")["counts"])
-        counts.append(np.empty_like(totals))
-        counts[-1][block.dealt(length, shards)[0]] = totals
-    automaton = BackoffAutomaton(block.levels, counts, shares, novelty)
+    block = _Block(row, order)
+
+    def answered(length: int, continuations: bool) -> np.ndarray:
+        wanted = (pc.field("length") == length) & (pc.field("continuations") == continuations)
+        totals = _varints(answers.filter(wanted).sort_by("shard")["counts"])
+        by_number = np.empty_like(totals)
+        by_number[block.dealt(length, shards)[0]] = totals
+        return by_number
+
+    counts = [answered(length, continuations=False) for length in range(1, order + 1)]
+    continuations = [answered(length, continuations=True) for length in range(1, order)]
+    automaton = BackoffAutomaton(block.levels, counts, continuations, shares, novelty)
     return pa.table(
         {
             "doc_id": block.doc_ids,

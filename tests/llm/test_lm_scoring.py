@@ -24,12 +24,13 @@ def brute_force(rows: list[tuple], is_held_out, order: int) -> list[tuple]:
     training = [gram for n, text in rows if not is_held_out(n) for gram in ngrams(text)]
     counts = Counter(gram[start:] for gram in training for start in range(len(gram)))
     contexts = Counter(gram[:-1] for gram in counts.elements())
+    continuations = Counter(gram[:-1] for gram in counts)
     shares = len(training) + sum(len(gram) == 1 for gram in counts) + 1
 
     def chance(gram: tuple) -> float:
         if len(gram) == 1:
             return (counts[gram] + 1) / shares
-        kept_back = 20 * math.sqrt(contexts[gram[:-1]] + 1)
+        kept_back = 20 * max(continuations[gram[:-1]], 1)
         return (counts[gram] + kept_back * chance(gram[1:])) / (contexts[gram[:-1]] + kept_back)
 
     def scored(doc_id: int | None, grams: list[tuple]) -> tuple:
@@ -58,6 +59,13 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert 0.9999 < scores.where("held_out").agg(F.sum(F.pow(10.0, "score"))).first()[0] <= 1
 
 
+def test_a_context_keeps_back_one_share_for_each_word_that_follows_it_in_any_block(spark):
+    rows = [(n, "bal dem") for n in range(100)] + [(100, "bal dem"), (101, "bal fin")]
+    scores = score_texts(documents(spark, rows), F.col("doc_id") >= 100, novelty=1.0)
+    expected = 3 * math.log10((100 + 101 / 304) / 101)
+    assert scores.where("doc_id = 100").first().score == pytest.approx(expected)
+
+
 def test_without_training_rows_or_any_rows(spark):
     scores = score_texts(documents(spark, [(1, "bal"), (2, None)]), F.lit(True), order=3)
     assert_rows(scores, [(1, True, 2, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)])

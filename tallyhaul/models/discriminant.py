@@ -7,56 +7,43 @@ exactly repeatable. They also add up across folds, so cross-validation costs no
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhaul.operators.dedup import top_per_group
+from tallyhaul.storage.scratch import materialize
 
 _SCALE = 1_000
 _RIDGE = 1e-4
+_TILE_ROWS, _TILE_CLASSES = 20_000, 2_000
 
 Label = str | bool
 
 
-@dataclass(frozen=True)
-class Moments:
-    """The sum of ``z z^T`` over one class and fold, where ``z`` is 1 and the features."""
+def class_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Summarise rows that have a ``label``, one of a few values of ``fold`` and non-null features.
 
-    label: Label
-    fold: int
-    sums: np.ndarray
+    ``sums`` is the sum of ``z z^T`` over a class and fold, row by row; ``z`` is 1 and the features.
+    """
+    terms = [str(_SCALE), *(f"bigint(rint({name} * {_SCALE}))" for name in features)]
+    sums = ", ".join(f"sum(cast({a} * {b} as decimal(28,0)))" for a, b in product(terms, terms))
+    return rows.groupBy("label", "fold").agg(F.expr(f"array({sums})").alias("sums"))
 
 
-def class_moments(rows: DataFrame, features: Sequence[str], classes: int = 50) -> list[Moments]:
-    """Summarise rows that have a ``label``, one of a few values of ``fold`` and non-null features.
+def fit(moments: DataFrame) -> dict[Label, np.ndarray]:
+    """Each class's intercept and feature weights. The scores are log-odds up to a constant.
 
-    Each fold gives its commonest ``classes``, which bounds the model however many labels occur.
+    All moments are collected, so this is for labels with few values, such as yes and no.
     """
-    terms = [str(_SCALE), *(f"bigint(rint({name} * {_SCALE}))" for name in features)]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = ", ".join(f"sum(cast({terms[i]} * {terms[j]} as decimal(28,0)))" for i, j in pairs)
-    groups = rows.groupBy("label", "fold").agg(F.expr(f"array({sums})"), F.count("*").alias("size"))
-    commonest = top_per_group(groups, ["fold"], [F.desc("size"), "label"], classes, "rank")
-    moments = []
-    for label, fold, products in sorted(commonest.drop("size", "rank").collect()):
-        matrix = np.zeros((len(terms), len(terms)))
-        for (i, j), product in zip(pairs, products):
-            matrix[i, j] = matrix[j, i] = float(product) / _SCALE**2
-        moments.append(Moments(label, fold, matrix))
-    return moments
-
-
-def fit(moments: Iterable[Moments]) -> dict[Label, np.ndarray]:
-    """Each class's intercept and feature weights. The scores are log-odds up to a constant."""
     classes: dict[Label, np.ndarray] = {}
-    for part in moments:
-        classes[part.label] = classes.get(part.label, 0) + part.sums
+    for label, _, sums in sorted(moments.collect()):
+        matrix = np.array(sums, float).reshape(math.isqrt(len(sums)), -1) / _SCALE**2
+        classes[label] = classes.get(label, 0) + matrix
     if not classes:
         return {}
     rows = sum(sums[0, 0] for sums in classes.values())
@@ -76,17 +63,70 @@ def linear_score(coefficients: np.ndarray, features: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in terms))
 
 
-def likeliest_class(model: dict[Label, np.ndarray], features: Sequence[str]) -> Column:
-    """The label with the highest score, as text; null for a model that saw no rows.
+def cross_predict(rows: DataFrame, key: str, features: Sequence[str], folds: int) -> DataFrame:
+    """Each row's unique ``key``, its ``label`` and the class ``predicted`` by the other folds.
 
-    The model is one constant, so the generated code does not grow with the number of classes.
+    ``fold`` counts from 0, and ``label`` is text or null. Every row is scored for every class, a
+    tile of rows and classes at a time, and a tie goes to the greatest label. The prediction is null
+    only if the other folds have no labels.
     """
-    classes = [{"label": label, "weights": weights.tolist()} for label, weights in model.items()]
-    schema = "array<struct<label: string, weights: array<double>>>"
-
-    def scored(one: Column) -> Column:
-        terms = [F.lit(1), *map(F.col, features)]
-        score = sum(one["weights"][place] * term for place, term in enumerate(terms))
-        return F.struct(score.alias("score"), one["label"].alias("label"))
-
-    return F.array_max(F.transform(F.from_json(F.lit(json.dumps(classes)), schema), scored)).label
+    moments = class_moments(rows.dropna(subset="label"), features)
+    classes = materialize(_of_other_folds(moments, len(features) + 1, folds))
+    pooled = _pooled(classes, len(features) + 1)
+    slices = max(math.ceil(rows.count() / folds / _TILE_ROWS), 1)
+    blocks = max(math.ceil(classes.count() / folds / _TILE_CLASSES), 1)
+
+    def best_in_tile(tile: pa.Table, block: pa.Table) -> pa.Table:
+        best, winners = np.full(len(tile), -np.inf), np.full(len(tile), -1)
+        block = block.sort_by("label")
+        if len(tile) and len(block):
+            total, covariance = pooled[tile["fold"][0].as_py()]
+            columns = [tile[name].to_numpy() for name in features]
+            for number, (size, *sums) in enumerate(block["sums"].to_pylist()):
+                mean = np.array(sums[: len(features)]) / size
+                weights = np.linalg.solve(covariance, mean)
+                intercept = np.log(size / total) - mean @ weights / 2
+                scores = sum(map(np.multiply, weights, columns), intercept)
+                winners[scores >= best] = number
+                best = np.maximum(best, scores)
+        predicted = block["label"].take(pa.array(winners, mask=winners < 0))
+        return pa.table([tile[key], tile["label"], predicted, best], schema.names)
+
+    schema = rows.selectExpr(key, "label", "label AS predicted", "0D AS score").schema
+    tiles = _tiled(rows.select(key, "label", "fold", *features), key, "slice", slices, blocks)
+    best = tiles.cogroup(_tiled(classes, "label", "block", blocks, slices))
+    return (
+        best.applyInArrow(best_in_tile, schema)
+        .groupBy(key, "label")
+        .agg(F.max_by("predicted", F.struct("score", "predicted")).alias("predicted"))
+    )
+
+
+def _of_other_folds(moments: DataFrame, side: int, folds: int) -> DataFrame:
+    """For each ``fold`` and ``label``, the ``sums`` of all other folds in the features' units."""
+    others = F.array_remove(F.lit(list(range(folds))), F.col("fold").cast("int"))
+    sums = (F.sum(F.col("sums")[place]).cast("double") / _SCALE**2 for place in range(side**2))
+    grouped = moments.withColumn("fold", F.explode(others)).groupBy("fold", "label")
+    return grouped.agg(F.array(*sums).alias("sums"))
+
+
+def _pooled(classes: DataFrame, side: int) -> dict[int, tuple[float, np.ndarray]]:
+    """Each fold's number of training rows and their covariance within classes."""
+    scatter = ", ".join(
+        f"sum(cast(sums[{i * side + j}] - sums[{i}] * sums[{j}] / sums[0] as decimal(38,12)))"
+        for i, j in product(range(1, side), repeat=2)
+    )
+    totals = classes.groupBy("fold").agg(F.expr("sum(sums[0])"), F.expr(f"array({scatter})"))
+    ridge = _RIDGE * np.eye(side - 1)
+    return {
+        fold: (rows, np.array(sums, float).reshape(ridge.shape) / rows + ridge)
+        for fold, rows, sums in totals.collect()
+    }
+
+
+def _tiled(rows: DataFrame, key: str, axis: str, parts: int, copies: int) -> GroupedData:
+    """Deal rows into ``parts`` along one axis of the tiles, and copy them along the other."""
+    other = "block" if axis == "slice" else "slice"
+    dealt = rows.withColumn(axis, F.pmod(F.hash(key, F.lit(axis)), F.lit(parts)))
+    copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return copied.groupBy("fold", "slice", "block")

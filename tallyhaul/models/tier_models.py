@@ -23,7 +23,6 @@ def infer_tiers(shipments: DataFrame, history: DataFrame) -> DataFrame:
 
     Customers are divided into folds, and each fold is predicted by a model of the others. The
     agreement on listed customers thus tells how far to trust the suggestions for unlisted ones.
-    Every customer gets a suggestion, but among very many tier texts only a common one.
     """
     count = F.count("*")
     active_days = F.datediff(F.max("shipment_date"), F.min("shipment_date"))
@@ -38,17 +37,8 @@ def infer_tiers(shipments: DataFrame, history: DataFrame) -> DataFrame:
         .join(latest_tiers(history).withColumnRenamed("tier", "label"), "customer_id", "left")
         .withColumn("fold", F.pmod(F.hash("customer_id"), F.lit(_FOLDS)))
     )
-    moments = discriminant.class_moments(customers.dropna(subset="label"), list(habits))
-    models = [discriminant.fit(m for m in moments if m.fold != fold) for fold in range(_FOLDS)]
-    predictions = (
-        F.when(F.col("fold") == fold, discriminant.likeliest_class(model, list(habits)))
-        for fold, model in enumerate(models)
-    )
-    return customers.select(
-        "customer_id",
-        F.col("label").alias("actual_tier"),
-        F.coalesce(*predictions).alias("predicted_tier"),
-    )
+    predictions = discriminant.cross_predict(customers, "customer_id", list(habits), _FOLDS)
+    return predictions.toDF("customer_id", "actual_tier", "predicted_tier")
 
 
 def upgrade_scores(shipments: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:

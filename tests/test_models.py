@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhaul.models import projections, queries, tier_models
+from tallyhaul.models import discriminant, projections, queries, tier_models
 from tallyhaul.models.expected_sql import TIER_MIX_PROJECTION
 from tallyhaul.shipping.expected_sql import enriched
 from tallyhaul.shipping.tiers import TIERS
@@ -162,3 +162,17 @@ def test_thousands_of_tier_texts_leave_no_customer_without_a_suggestion(spark):
     suggested = tier_models.infer_tiers(rows.drop("tier"), rows)
     counts = "count(predicted_tier)", "count_if(predicted_tier = actual_tier)"
     assert_rows(materialize(suggested).selectExpr(*counts), [(22_000, 11_000)])
+
+
+def test_each_of_many_tiers_can_be_suggested(spark, monkeypatch):
+    monkeypatch.setattr(discriminant, "_TILE_ROWS", 200)
+    monkeypatch.setattr(discriminant, "_TILE_CLASSES", 50)
+    rows = spark.range(2_400).selectExpr(
+        "string(id) AS customer_id",
+        "exp(id % 120 / 10) AS shipping_cost",
+        "DATE '2024-01-01' AS shipment_date",
+        "string(id % 120) AS tier",
+        "DATE '2024-01-01' AS tier_updated_date",
+    )
+    suggested = tier_models.infer_tiers(rows.drop("tier"), rows)
+    assert suggested.where("predicted_tier = actual_tier").count() == 2_400

@@ -9,20 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.bounded import collect_at_most
-from tallyhaul.storage.files import Folder
 from tallyhaul.storage.folded import FoldedTable
 from tallyhaul.storage.snapshot import Draft
 
 BUCKET_ROWS = 1_000
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 32, 4_096
-_MARK = "-buckets-"
+_MARK = "-bucketed"
 
 
 class BucketedTable(FoldedTable):
     """Large folders are Parquet-partitioned by a hash of ``key``, in as many buckets as suit them.
 
-    That number is a power of two and ends the folder's name.
+    That number n is a power of two. Buckets count from n to 2n - 1, so one filter fits all folders.
     """
 
     def __init__(
@@ -39,11 +38,11 @@ class BucketedTable(FoldedTable):
     def read_buckets(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
         """The unfolded rows of the buckets that the keys in ``wanted`` fall into."""
         folders = self.version(number).folders
-        if any(map(_bucket_count, folders)):
-            finest = wanted.select(self._bucket(_MOST_BUCKETS)).distinct()
-            touched = [row[0] for row in collect_at_most(finest, _MOST_BUCKETS, "buckets")]
-            folders = [part for folder in folders for part in self._parts(folder, touched)]
-        return self.read_folders(folders)
+        bucketed = [folder for folder in folders if folder.endswith(_MARK)]
+        plain = self.read_folders([folder for folder in folders if folder not in bucketed])
+        if not bucketed:
+            return plain
+        return plain.union(self.read_folders(bucketed, self._is_touched(wanted)))
 
     def read_matching(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
         """The unfolded rows of the keys in ``wanted``."""
@@ -59,22 +58,18 @@ class BucketedTable(FoldedTable):
         buckets = min(1 << (draft.row_count // BUCKET_ROWS).bit_length(), _MOST_BUCKETS)
         if buckets < _FEWEST_BUCKETS:
             return draft
-        folder = f"{draft.folders[0]}{_MARK}{buckets}"
+        folder = f"{draft.folders[0]}{_MARK}"
         dealt = draft.rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
         dealt.sortWithinPartitions("bucket", self.key).write.parquet(folder, partitionBy="bucket")
         return replace(draft, folders=[folder])
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), buckets)
-
-    def _parts(self, folder: str, touched: list[int]) -> list[str]:
-        """The subfolders to read, or the whole folder if that is most of them."""
-        buckets = _bucket_count(folder) or 1
-        names = sorted({f"bucket={finest % buckets}" for finest in touched})
-        if 2 * len(names) > buckets:
-            return [folder]
-        return [f"{folder}/{name}" for name in filter(Folder(self.spark, folder).exists, names)]
-
-
-def _bucket_count(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition(_MARK)[2] or 0)
+        return buckets + F.pmod(F.xxhash64(self.key), buckets)
+
+    def _is_touched(self, wanted: DataFrame) -> Column:
+        """Whether a partition may hold wanted keys."""
+        finest = wanted.select(self._bucket(_MOST_BUCKETS)).distinct()
+        touched = [row[0] for row in collect_at_most(finest, _MOST_BUCKETS, "buckets")]
+        counts = [1 << power for power in range(_MOST_BUCKETS.bit_length())]
+        places = ", ".join({str(count + bucket % count) for count in counts for bucket in touched})
+        return F.expr(f"bucket IN ({places})") if touched else F.lit(False)

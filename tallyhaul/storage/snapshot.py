@@ -11,7 +11,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -76,11 +76,15 @@ class Snapshot:
         """The rows of the given version, by default the current one."""
         return self.read_folders(self.version(number).folders)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's folders."""
+    def read_folders(self, folders: Sequence[str], partitions: Column | None = None) -> DataFrame:
+        """The rows of some of the table's folders. ``partitions`` filters on partition columns."""
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        if partitions is None:
+            return reader.parquet(*folders, recursiveFileLookup=True)
+        pruned = (reader.parquet(folder).where(partitions) for folder in folders)
+        return reduce(DataFrame.union, pruned).select(*self.schema.names)
 
     def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Store rows without showing them to readers, and evaluate aggregates while writing."""

@@ -145,6 +145,18 @@ def test_keys_are_found_in_folders_with_any_number_of_buckets(spark, tmp_path, m
     assert_rows(table.read(), spark.range(100).collect())
 
 
+def test_spark_prunes_the_buckets_of_a_lookup(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(bucketed, "BUCKET_ROWS", 2)
+    table = bucketed.BucketedTable(spark, str(tmp_path), IDS, lambda rows: rows.distinct(), "id")
+    table.commit(table.draft(spark.range(40)))
+    table.read_buckets(spark.range(2)).explain()
+    assert "PartitionFilters: [bucket" in capsys.readouterr().out
+    assert_rows(table.read_buckets(spark.range(0)), [])
+    for file in tmp_path.rglob("bucket=*/*.parquet"):
+        ids = pq.ParquetFile(file).read()["id"].to_pylist()
+        assert ids == sorted(ids)
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in name for name in files)

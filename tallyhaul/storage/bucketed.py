@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -15,6 +16,8 @@ from tallyhaul.storage.snapshot import Draft
 BUCKET_ROWS = 1_000
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 32, 4_096
+# From this many keys on, less than one bucket is expected to hold none of them.
+_KEYS_FOR_ALL_BUCKETS = _MOST_BUCKETS * math.log(_MOST_BUCKETS)
 _MARK = "-bucketed"
 
 
@@ -35,26 +38,38 @@ class BucketedTable(FoldedTable):
         super().__init__(spark, path, schema, fold)
         self.key = key
 
-    def read_buckets(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
-        """The unfolded rows of the buckets that the keys in ``wanted`` fall into."""
+    def read_buckets(
+        self, wanted: DataFrame, number: int | None = None, key_count: int = 0
+    ) -> DataFrame:
+        """The unfolded rows of at least the buckets that the keys in ``wanted`` fall into.
+
+        Pass a rough ``key_count`` if it is known. Keys that are too many to spare a bucket are
+        then not read to find that out.
+        """
         folders = self.version(number).folders
         bucketed = [folder for folder in folders if folder.endswith(_MARK)]
+        if not bucketed or key_count >= _KEYS_FOR_ALL_BUCKETS:
+            return self.read_folders(folders)
         plain = self.read_folders([folder for folder in folders if folder not in bucketed])
-        if not bucketed:
-            return plain
         return plain.union(self.read_folders(bucketed, self._is_touched(wanted)))
 
-    def read_matching(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
-        """The unfolded rows of the keys in ``wanted``."""
-        keys = wanted.select(self.key).distinct()
-        return self.read_buckets(keys, number).join(keys, self.key, "left_semi")
+    def read_matching(
+        self, wanted: DataFrame, number: int | None = None, key_count: int = 0
+    ) -> DataFrame:
+        """The unfolded rows of the keys in ``wanted``.
+
+        Repeats of a key change nothing, but they all go to one task, so drop them first.
+        """
+        keys = wanted.select(self.key)
+        return self.read_buckets(keys, number, key_count).join(keys, self.key, "left_semi")
 
     def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
         """Store folded changes, and once more in buckets if they turn out to be many.
 
         The first copy serves as the draft's rows and is among the ``unused_folders`` afterwards.
+        The metric ``key_count`` estimates its distinct keys.
         """
-        draft = super().draft(rows, **metrics)
+        draft = super().draft(rows, **metrics, key_count=F.approx_count_distinct(self.key))
         buckets = min(1 << (draft.row_count // BUCKET_ROWS).bit_length(), _MOST_BUCKETS)
         if buckets < _FEWEST_BUCKETS:
             return draft

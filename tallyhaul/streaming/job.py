@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhaul.session import using_shuffle_partitions
-from tallyhaul.storage.snapshot import Snapshot
+from tallyhaul.storage.snapshot import Draft, Snapshot
 
 _STARTING = threading.Lock()
 
@@ -76,7 +76,7 @@ class StreamJob(ABC):
         """The job's stored result after the batches so far."""
 
 
-def advance(table: Snapshot, rows: DataFrame, batch_id: int, **notes: Any) -> DataFrame:
+def advance(table: Snapshot, rows: DataFrame, batch_id: int, **notes: Any) -> Draft:
     """Publish a batch's rows exactly once, and return them as stored.
 
     They go on top of a folded table and in place of any other.
@@ -87,4 +87,4 @@ def advance(table: Snapshot, rows: DataFrame, batch_id: int, **notes: Any) -> Da
     draft = table.draft(rows)
     if number == batch_id:
         table.commit(draft, **notes)
-    return draft.rows
+    return draft

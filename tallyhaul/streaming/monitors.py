@@ -67,7 +67,8 @@ class DeliveryTimes(StreamJob):
             lambda: advance(self.sightings, sightings, batch_id),
             lambda: _clock_after(self.journeys.version(batch_id), batch, "loaded_at"),
         )
-        journeys = self._paired(news.select("shipment_id")).withColumn("batch_id", F.lit(batch_id))
+        wanted = news.rows.select("shipment_id")
+        journeys = self._paired(wanted).withColumn("batch_id", F.lit(batch_id))
         advance(self.journeys, journeys, batch_id, clock=clock)
 
     def result(self) -> DataFrame:

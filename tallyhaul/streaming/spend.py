@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ class _ReportJob(StreamJob):
     def _contenders(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Upsert raw records; return them as ``is_new`` beside the stored ones of their ids."""
         arrived = advance(self.shipments, valid_shipments(records), batch_id)
-        known = self.shipments.read_matching(arrived, batch_id)
-        return stacked({False: known, True: arrived}, "is_new")
+        known = self.shipments.read_matching(arrived.rows, batch_id, arrived.metrics["key_count"])
+        return stacked({False: known, True: arrived.rows}, "is_new")
 
     def _book_amounts(self, tiered_changes: DataFrame, batch_id: int) -> None:
         """Add changes of customers' days, each under its tier, to the report."""
@@ -94,9 +96,8 @@ class SpendWithTierChanges(_ReportJob):
             lambda: self._contenders(batch.where(is_shipment), batch_id),
             lambda: advance(self.tiers, sound_tiers(batch.where(~is_shipment)), batch_id),
         )
-        changes = advance(self.days, _corrections(contenders), batch_id)
-        edited = edits.select("customer_id")
-        concerned = edited.union(changes.select("customer_id"))
+        changes = advance(self.days, _corrections(contenders), batch_id).rows
+        edited, concerned = _customers(edits.rows), _customers(edits.rows, changes)
         old_history = first_per_day(self.tiers.read_matching(edited, batch_id))
         new_history = first_per_day(self.tiers.read_matching(concerned, batch_id + 1))
         with cached(self.days.read_matching(edited, batch_id)) as booked:
@@ -125,6 +126,10 @@ def _corrections(contenders: DataFrame) -> DataFrame:
     )
 
 
+def _customers(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select("customer_id") for rows in tables)).distinct()
+
+
 def _net_per_day(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("customer_id", "shipment_date")

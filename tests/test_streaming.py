@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +12,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.errors import StreamingQueryException
 
 from tallyhaul import schemas
@@ -56,6 +59,27 @@ def later(**span) -> datetime:
     return NOON + timedelta(**span)
 
 
+def many_records(spark, ids: range, first_position: int, cost="1", status="in_transit"):
+    """One record for each id, and each of another customer."""
+    return spark.range(ids.start, ids.stop, ids.step).selectExpr(
+        f"id + {first_position} AS load_order",
+        "string(id) AS shipment_id",
+        "string(id) AS customer_id",
+        f"'{cost}' AS shipping_cost",
+        "'2024-01-15' AS shipment_date",
+        f"'{status}' AS status",
+        "TIMESTAMP_NTZ '2024-01-15' AS loaded_at",
+    )
+
+
+@contextmanager
+def rows_read_from(table: Snapshot) -> Iterator[Accumulator]:
+    """Count the rows that the jobs of a block take from a table's folders and drafts."""
+    scanned, read = table.spark.sparkContext.accumulator(0), table.read_folders
+    with patch.object(table, "read_folders", lambda *given: counting(read(*given), scanned)):
+        yield scanned
+
+
 def test_ingest_keeps_every_record_once_and_the_latest_of_each_id(spark, tmp_path):
     feed, job = Landing(spark, tmp_path, schemas.SHIPMENT_FEED), ShipmentIngest(spark, tmp_path)
     feed.deliver(record(5, "P1"), record(2, "P2"))
@@ -94,6 +118,18 @@ def test_a_correction_takes_back_the_amount_that_it_replaces(spark, tmp_path):
     assert_rows(job.result(), [("Gold", "2024-02", Decimal("9.5"), 2)])
 
 
+def test_null_repeated_and_empty_deliveries_leave_the_spend_right(spark, tmp_path):
+    feed = Landing(spark, tmp_path, schemas.SHIPMENT_FEED)
+    tiers = [("ada", None, None, date(2024, 1, 1)), (None, None, "Gold", date(2024, 1, 1))]
+    job = SpendByTier(spark, tmp_path, frame(spark, tiers, schemas.STAGED_TIERS))
+    first = [record(1, "P1", "10")] * 2 + [record(2, None), record(None, "P2", "5")]
+    last = [record(3, "P1", "7")] * 2 + [record(4, "P1", None), record(None, "P2", "6")]
+    for rows in (first, [], last):
+        feed.deliver(*rows)
+        job.run(feed.stream)
+    assert_rows(job.result(), [("Unknown", "2024-01", 12, 2)])
+
+
 def test_a_late_tier_row_restates_published_months(spark, tmp_path):
     feed = Landing(spark, tmp_path, schemas.SHIPMENT_FEED)
     tiers, job = Landing(spark, tmp_path, schemas.TIER_FEED), SpendWithTierChanges(spark, tmp_path)
@@ -185,6 +221,17 @@ def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path, monkeypatc
         assert_rows(job.result().groupBy().sum(), [(999_990, 500_000)])
 
 
+def test_a_large_batch_is_not_read_to_find_its_buckets(spark, tmp_path):
+    job = SpendByTier(spark, tmp_path, frame(spark, [], schemas.STAGED_TIERS))
+    stored, arriving = range(20_000), range(10_000, 60_000)
+    job.apply(many_records(spark, stored, 0), 0)
+    with rows_read_from(job.shipments) as scanned:
+        job.apply(many_records(spark, arriving, 100_000, cost="2"), 1)
+    # The batch is read to bucket it, for its ids and for its amounts.
+    assert scanned.value <= len(stored) + 3 * len(arriving)
+    assert_rows(job.result(), [("Unknown", "2024-01", 110_000, 60_000)])
+
+
 def test_many_batches_with_merged_folders_give_the_batch_report(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

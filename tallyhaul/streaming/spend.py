stream_spend_with_tier_changes: restate a batch in one pass

Symptom: Each batch looked up the tier history twice, sorted the booked days into two timelines from a cache that grew with the state, and scanned its customers three times to list their buckets.
Evidence: On the large input the job read 26,948,207 rows in 75 scans and 110 stages for 2,715,169 input rows. The restatement held its largest task, at 170 MB.
Fix: Read the stored history once and give each day its old and new tier in one timeline. Only the sums per month and pair of tiers are cached, then taken back and booked anew. The two remaining lookups are told how many customers they have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2596 -> 2180 s, shuffle 5.18 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 4.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 7993 -> 5888 s, shuffle 30.26 -> 30.41 GB, spill 0.00 -> 0.00 GB, read 32.21 -> 27.72 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 2496 -> 2014 s, shuffle 4.76 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.62 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 390 -> 369 MB.

@@ -14,7 +14,7 @@ from tallyhaul.functions.totals import REPORT_MONEY, WIDE_MONEY, count_sum, fitt
 from tallyhaul.operators.stacking import stacked
 from tallyhaul.shipping.shipments import last_per_shipment, valid_shipments
 from tallyhaul.shipping.spend import DAY_MONEY, REPORT_KEY, with_tier
-from tallyhaul.shipping.tiers import first_per_day, sound_tiers
+from tallyhaul.shipping.tiers import UNKNOWN, first_per_day, sound_tiers
 from tallyhaul.storage.bucketed import BucketedTable
 from tallyhaul.storage.scratch import cached
 from tallyhaul.storage.snapshot import Snapshot
@@ -96,14 +96,16 @@ class SpendWithTierChanges(_ReportJob):
             lambda: self._contenders(batch.where(is_shipment), batch_id),
             lambda: advance(self.tiers, sound_tiers(batch.where(~is_shipment)), batch_id),
         )
-        changes = advance(self.days, _corrections(contenders), batch_id).rows
-        edited, concerned = _customers(edits.rows), _customers(edits.rows, changes)
-        old_history = first_per_day(self.tiers.read_matching(edited, batch_id))
-        new_history = first_per_day(self.tiers.read_matching(concerned, batch_id + 1))
-        with cached(self.days.read_matching(edited, batch_id)) as booked:
-            taken_back = with_tier(_negated(booked), old_history)
-            booked_anew = with_tier(booked.unionByName(changes), new_history)
-            self._book_amounts(taken_back.unionByName(booked_anew), batch_id)
+        changes = advance(self.days, _corrections(contenders), batch_id)
+        edited, concerned = _customers(edits.rows), _customers(edits.rows, changes.rows)
+        edited_count = edits.metrics["key_count"]
+        concerned_count = max(edited_count, changes.metrics["key_count"])
+        known = self.tiers.read_matching(concerned, batch_id, concerned_count)
+        booked = self.days.read_matching(edited, batch_id, edited_count)
+        days = stacked({True: booked, False: changes.rows}, "is_booked")
+        with cached(_monthly_moves(days, _old_and_new_tiers(known, edits.rows))) as moves:
+            taken_back = _negated(moves.where("is_booked")).withColumn("tier", F.col("old_tier"))
+            self._book_amounts(taken_back.unionByName(moves), batch_id)
 
 
 def _corrections(contenders: DataFrame) -> DataFrame:
@@ -130,6 +132,33 @@ def _customers(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (rows.select("customer_id") for rows in tables)).distinct()
 
 
+def _old_and_new_tiers(known: DataFrame, edits: DataFrame) -> DataFrame:
+    """The edited history, in which ``tier`` pairs the ``old`` one of that day with the ``new``."""
+    old = first_per_day(known).withColumn("old_tier", F.col("tier"))
+    # The frame ends with all rows of the day, so an edit also sees the row that it may replace.
+    so_far = Window.partitionBy("customer_id").orderBy("tier_updated_date")
+    both = old.unionByName(edits, allowMissingColumns=True).withColumn(
+        "old_tier", F.last("old_tier", ignorenulls=True).over(so_far)
+    )
+    pair = F.struct(F.col("old_tier").alias("old"), F.col("tier").alias("new"))
+    return first_per_day(both).withColumn("tier", pair)
+
+
+def _monthly_moves(days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add up days by month, ``old_tier`` and new ``tier``: a few rows for any number of days."""
+    return (
+        with_tier(days, history)
+        .groupBy(
+            "is_booked",
+            F.col("tier.old").alias("old_tier"),
+            F.col("tier.new").alias("tier"),
+            F.trunc("shipment_date", "month").alias("shipment_date"),
+        )
+        .agg(F.sum("spend").alias("spend"), F.sum("shipments").alias("shipments"))
+        .fillna(UNKNOWN, ["old_tier", "tier"])
+    )
+
+
 def _net_per_day(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("customer_id", "shipment_date")

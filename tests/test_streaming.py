@@ -21,6 +21,7 @@ from tallyhaul.shipping.expected_sql import SPEND_BY_TIER_MONTH
 from tallyhaul.sources.tables import TABLE_SCHEMAS, read_table
 from tallyhaul.storage import folded
 from tallyhaul.storage.snapshot import Snapshot
+from tallyhaul.streaming import spend
 from tallyhaul.streaming.intake import PageIntake, RejectionRates, ShipmentIngest
 from tallyhaul.streaming.job import advance, read_landing
 from tallyhaul.streaming.monitors import DeliveryTimes, StageMonitor
@@ -143,6 +144,52 @@ def test_a_late_tier_row_restates_published_months(spark, tmp_path):
     assert_rows(job.result(), [("Unknown", "2024-01", 1, 1), ("Silver", "2024-01", 2, 1)])
 
 
+def test_tier_rows_and_corrections_of_one_batch_move_each_amount_once(spark, tmp_path):
+    def tier(position, name, day, customer="ada"):
+        return position, customer, None, name, f"2024-{day}"
+
+    feed = Landing(spark, tmp_path, schemas.SHIPMENT_FEED)
+    tiers, job = Landing(spark, tmp_path, schemas.TIER_FEED), SpendWithTierChanges(spark, tmp_path)
+    both = job.combine(feed.stream, tiers.stream)
+    feed.deliver(*(record(n, f"P{n}", str(n), f"2024-0{n}-15") for n in range(1, 7)))
+    tiers.deliver(tier(5, "Gold", "03-01"), tier(6, "Bronze", "05-15"), tier(7, "Gold", "06-01"))
+    job.run(both)
+    feed.deliver(*[record(8, "P4", "40", "2024-04-16")] * 2, record(9, None))
+    tiers.deliver(*[tier(8, "Silver", "02-01"), tier(9, "Platinum", "04-01")] * 2)
+    tiers.deliver(tier(10, "Silver", "03-01"), tier(None, "Silver", "05-15"))
+    tiers.deliver(tier(7, "Gold", "06-01"), tier(1, None, "01-01"), tier(2, "Gold", "01-01", None))
+    job.run(both)
+    tiers.deliver()
+    job.run(both)
+    assert_rows(
+        job.result(),
+        [
+            ("Unknown", "2024-01", 1, 1),
+            ("Silver", "2024-02", 2, 1),
+            ("Gold", "2024-03", 3, 1),
+            ("Platinum", "2024-04", 40, 1),
+            ("Silver", "2024-05", 5, 1),
+            ("Gold", "2024-06", 6, 1),
+        ],
+    )
+
+
+def test_a_restatement_looks_up_the_stored_tiers_and_the_days_tiers_once(spark, tmp_path):
+    def batch(ids: range, day: str):
+        tiers = example.tier_feed(spark, [("0", "", "Gold", day)])
+        return job.combine(many_records(spark, ids, 0), tiers)
+
+    job = SpendWithTierChanges(spark, tmp_path)
+    job.apply(batch(range(2), "2024-02-01"), 0)
+    with (
+        patch.object(job.tiers, "read_matching", wraps=job.tiers.read_matching) as lookups,
+        patch.object(spend, "with_tier", wraps=spend.with_tier) as timelines,
+    ):
+        job.apply(batch(range(2, 3), "2024-01-01"), 1)
+    assert lookups.call_count == timelines.call_count == 1
+    assert_rows(job.result(), [("Gold", "2024-01", 1, 1), ("Unknown", "2024-01", 2, 2)])
+
+
 def test_an_alert_needs_more_than_a_tenth_rejected(spark, tmp_path):
     feed, job = Landing(spark, tmp_path, schemas.SHIPMENT_FEED), RejectionRates(spark, tmp_path)
     feed.deliver(record(0, None), record(1, None, at=later(days=90)))

@@ -6,14 +6,13 @@ result as live operation.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.audit.events import is_end, is_start
 from tallyhaul.audit.names import FAILED
-from tallyhaul.concurrency import side_by_side
 from tallyhaul.functions.periods import timestamp_literal
 from tallyhaul.functions.text import is_word
 from tallyhaul.operators.dedup import keep_last
@@ -23,7 +22,7 @@ from tallyhaul.shipping.shipments import valid_shipments
 from tallyhaul.storage.bucketed import BucketedTable
 from tallyhaul.storage.folded import FoldedTable
 from tallyhaul.storage.scratch import cached
-from tallyhaul.storage.snapshot import Snapshot, Version
+from tallyhaul.storage.snapshot import Draft, Snapshot, Version
 from tallyhaul.streaming.job import StreamJob, advance
 
 _SHIPMENT = ["shipment_id"]
@@ -59,16 +58,18 @@ class DeliveryTimes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Pair anew the shipments that this batch saw in transit or delivered."""
-        sightings = batch.withColumns(
-            {"is_delivery": is_word("status", "delivered"), "seen_at": F.col("loaded_at")}
-        ).where(F.col("is_delivery") | is_word("status", "in_transit"))
-        news, clock = side_by_side(
-            self.spark,
-            lambda: advance(self.sightings, sightings, batch_id),
-            lambda: _clock_after(self.journeys.version(batch_id), batch, "loaded_at"),
+        arrivals, latest = Observation(), F.max("loaded_at").alias("latest")
+        sightings = (
+            batch.observe(arrivals, latest)
+            .withColumn("is_delivery", is_word("status", "delivered"))
+            .withColumn("seen_at", F.col("loaded_at"))
+            .where(F.col("is_delivery") | is_word("status", "in_transit"))
         )
-        wanted = news.rows.select("shipment_id")
-        journeys = self._paired(wanted).withColumn("batch_id", F.lit(batch_id))
+        news = advance(self.sightings, sightings, batch_id)
+        # Spark drops a stage that yields no rows from the plan, and what it observed with it.
+        measured = arrivals.get if news.row_count else batch.agg(latest).first()
+        clock = _clock_after(self.journeys.version(batch_id), measured["latest"])
+        journeys = self._paired(news, batch_id).withColumn("batch_id", F.lit(batch_id))
         advance(self.journeys, journeys, batch_id, clock=clock)
 
     def result(self) -> DataFrame:
@@ -80,9 +81,11 @@ class DeliveryTimes(StreamJob):
         )
         return self.journeys.read(version.number).drop("batch_id").withColumn("outcome", outcome)
 
-    def _paired(self, wanted: DataFrame) -> DataFrame:
-        """The journeys of the wanted shipments. A delivery counts only after a departure."""
-        stored = self.sightings.read_buckets(wanted)
+    def _paired(self, news: Draft, batch_id: int) -> DataFrame:
+        """The journeys of a batch's shipments. A delivery counts only after a departure."""
+        wanted = news.rows.select("shipment_id")
+        earlier = self.sightings.read_buckets(wanted, batch_id, news.metrics["key_count"])
+        stored = earlier.unionByName(news.rows)
         hot = HotKeys.find(stored, _SHIPMENT)
         sightings = hot.join(stored, wanted.distinct(), "left_semi")
         is_delivery, seen_at = F.col("is_delivery"), F.col("seen_at")
@@ -136,7 +139,8 @@ class StageMonitor(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Judge anew the attempts with new events, and those that were open or had an alert."""
         with cached(batch):
-            clock = _clock_after(self.watched.version(batch_id), batch, "last_heard_at")
+            newest = batch.agg(F.max("last_heard_at")).first()[0]
+            clock = _clock_after(self.watched.version(batch_id), newest)
             watched = (
                 self.watched.read(batch_id)
                 .join(batch, "stage_run_id", "left_anti")
@@ -160,9 +164,8 @@ class StageMonitor(StreamJob):
         )
 
 
-def _clock_after(version: Version, batch: DataFrame, column: str) -> str | None:
+def _clock_after(version: Version, newest: datetime | None) -> str | None:
     """The latest time seen once a batch follows this version, as text for the ``clock`` note."""
-    newest = batch.agg(F.max(column)).first()[0]
     times = version.notes.get("clock"), newest and newest.isoformat(timespec="microseconds")
     return max(filter(None, times), default=None)
 

@@ -225,6 +225,28 @@ def test_a_late_departure_moves_the_period_in_which_deliveries_count(spark, tmp_
     )
 
 
+def test_any_valid_record_moves_the_time_by_which_deliveries_are_overdue(spark, tmp_path):
+    def clock_after(*rows):
+        feed.deliver(*rows)
+        job.run(feed.stream)
+        return datetime.fromisoformat(job.journeys.version().notes["clock"])
+
+    feed, job = Landing(spark, tmp_path, schemas.SHIPMENT_FEED), DeliveryTimes(spark, tmp_path)
+    departure = record(1, "P1", status="in_transit")
+    assert clock_after(departure, departure, record(2, "P2", at=later(days=3))) == later(days=3)
+    assert clock_after(record(3, "P1", status="delivered", at=None)) == later(days=3)
+    rejected = record(4, None, status="delivered", at=later(days=99))
+    assert clock_after(rejected, record(5, "P2", at=later(days=15))) == later(days=15)
+    assert clock_after() == later(days=15)
+    assert_rows(job.result(), [("P1", NOON, None, "overdue")])
+
+
+def test_delivery_times_read_each_arriving_record_once(spark, tmp_path):
+    job, scanned = DeliveryTimes(spark, tmp_path), spark.sparkContext.accumulator(0)
+    job.apply(job.prepare(counting(many_records(spark, range(100), 0), scanned)), 0)
+    assert scanned.value == job.result().count() == 100
+
+
 def test_late_events_withdraw_alerts_and_time_raises_new_ones(spark, tmp_path):
     def event(number, attempt, status, minute):
         return number, attempt, "run", "job", "stage", status, later(minutes=minute), *[None] * 5
